@@ -1,0 +1,5 @@
+SELECT responses.* REPLACE (
+    CASE WHEN is_high_risk AND items_count > 4 THEN 'Offer could not be generated: order too large'
+         WHEN is_high_risk THEN 'Voucher for ' || items_count || ' items'
+         ELSE retention_strategy END AS retention_strategy)
+FROM $score_with_retention responses JOIN $validate_requests USING (request_id)
