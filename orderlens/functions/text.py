@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _JSON_SPACE = " \t\r\n"
 _JSON_NUMBER = r"\A *-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
+_JSON_ZERO = r"\A *-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)? *\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -50,9 +51,10 @@ def finite_number(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The exact value of a JSON number that is whole and fits 64 bits, however it is written; else null."""
-    size = F.abs(finite_number(text))
     exact = text.try_cast("decimal(38,19)")
-    return F.when(size == 0, 0).when(size.between(1, 1e19), F.when(exact == F.floor(exact), exact.try_cast("bigint")))
+    whole = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    # The size is checked first, because an absurd exponent would keep the exact conversion busy for hours.
+    return F.when(text.rlike(_JSON_ZERO), 0).when(F.abs(finite_number(text)).between(1, 1e19), whole)
 
 
 def csv_records(text: Column) -> Column:

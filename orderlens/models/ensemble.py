@@ -49,10 +49,6 @@ class Ensemble:
     version: int = 1
     features: tuple[str, ...] = FEATURES
 
-    @property
-    def leaf_count(self) -> int:
-        return sum(tree.split_feature.count(LEAF) for tree in self.trees)
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, ((self.version, self.features, *astuple(tree)) for tree in self.trees), MODEL_SCHEMA)
 

@@ -8,7 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from orderlens.schemas import SCHEMAS
+from orderlens.schemas import EXPORT_SCHEMAS, SCHEMAS
+from orderlens.shop import Shop
 
 TABLES = (*SCHEMAS, "model_trees")
 
@@ -27,6 +28,26 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def write_csv(
+    path: Path, header: Sequence[str], rows: Iterable[Sequence], line_end: str = "\n", encoding: str = "utf-8"
+) -> str:
+    def field(value: object) -> str:
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text
+
+    path.write_bytes("".join(",".join(map(field, row)) + line_end for row in (header, *rows)).encode(encoding))
+    return str(path)
+
+
+def write_export(shop: Shop, folder: Path) -> str:
+    """The shop's six tables as CSV files, with their columns in reverse order."""
+    folder.mkdir()
+    for name in EXPORT_SCHEMAS:
+        rows = shop.table(name)
+        write_csv(folder / f"{name}.csv", rows.columns[::-1], (row[::-1] for row in rows.collect()))
+    return str(folder)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8) -> None:
     """The same rows as often, in any order; floats may differ by a relative tolerance."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
