@@ -1,46 +1,49 @@
 """Strict readings of JSON and CSV held in text columns."""
 
-from collections.abc import Mapping, Sequence
+import secrets
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_SPACE = " \t\r\n"
 _JSON_NUMBER = r"\A *-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
 _JSON_ZERO = r"\A *-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)? *\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
+# A member name that no sender can know, and so cannot forge.
+_MARKER = f"m{secrets.token_hex(8)}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def failed_names(failures: Mapping[str, Column]) -> Column:
     """The names whose condition holds, comma-separated; null if there is none."""
     names = F.concat_ws(",", *(F.when(failed, name) for name, failed in failures.items()))
     return F.nullif(names, F.lit(""))
 
 
-def json_members(body: Column, names: Sequence[str]) -> Column:
-    """Read the named top-level members as text. Ask ``is_json_object`` whether the result can be trusted.
+def json_object(body: Column, members: Sequence[str], member_type: str) -> Column:
+    """The named top-level members; null unless the body is exactly one strict JSON object whose members fit the type.
 
-    ``from_json`` ignores whatever follows the first object. So the body's hash is slipped in as a last member,
-    before its final brace: the hash is read back only if that brace closes the first object.
+    ``from_json`` alone would ignore whatever follows the first object. So the body is parsed as the first of two
+    list items, and counts only if the second turns out to be the marker that was put behind it.
     """
-    trimmed = F.rtrim(body, F.lit(_JSON_SPACE))
-    opened = F.rtrim(F.left(trimmed, F.length(trimmed) - 1), F.lit(_JSON_SPACE))
-    comma = F.when(opened.endswith("{"), "").otherwise(",")
-    sealed = F.when(trimmed.endswith("}"), F.concat(opened, comma, F.lit('"_seal":'), _seal(body), F.lit("}")))
-    return F.from_json(sealed, ", ".join(f"{name} STRING" for name in (*names, "_seal", "_broken")), _STRICT_JSON)
-
-
-def is_json_object(body: Column, members: Column) -> Column:
-    """Whether the body that gave these ``json_members`` is exactly one well-formed JSON object."""
-    return members["_broken"].isNull() & members["_seal"].eqNullSafe(_seal(body))
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}": ['), body, F.lit(f', {{"{_MARKER}": true}}]}}'))
+    item = ", ".join([f"{_MARKER} BOOLEAN", *(f"{name} {member_type}" for name in members)])
+    parsed = F.from_json(wrapped, f"{_MARKER} ARRAY<STRUCT<{item}>>, broken STRING", _STRICT_JSON)
 
+    def first_item(found: Column) -> Column:
+        items = found[_MARKER]
+        return F.when(found["broken"].isNull() & F.get(items, 1)[_MARKER], F.get(items, 0))
 
-def _seal(body: Column) -> Column:
-    return F.xxhash64(body).cast("string")
+    return once(parsed, first_item)
 
 
 def finite_number(text: Column) -> Column:

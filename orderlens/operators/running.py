@@ -47,8 +47,9 @@ def _accumulate(
     descending: bool,
     combine: Callable[[str], Column],
 ) -> DataFrame:
+    partitions = shuffle_partitions(histogram.sparkSession)
     # The range bounds come from a sample. Storing the result makes both uses below see the same ranges.
-    ranges = histogram.repartitionByRange(shuffle_partitions(histogram.sparkSession), *by, value)
+    ranges = histogram.repartitionByRange(partitions, *by, value)
     rows = materialize(ranges.withColumn("_range", F.spark_partition_id()))
 
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
@@ -66,6 +67,7 @@ def _accumulate(
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(partitions, "_range")
         .select(
             *histogram.columns,
             *(combine(name).over(_earlier(within)).alias(f"{name}_before") for name in columns),

@@ -18,13 +18,30 @@ from orderlens import files
 T = TypeVar("T")
 R = TypeVar("R")
 
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report compiles more classes than the default cache of 100 holds, and most reports share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Join by hashing rather than sorting whenever every measured partition of one side is this small.
+_QUERY_DEFAULTS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Sizing is left to the cluster's own configuration."""
-    builder = SparkSession.builder.appName("orderlens").config(
-        map={"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("orderlens").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in unset_among(spark, _QUERY_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

@@ -1,22 +1,23 @@
 """Turning JSON request bodies into the nine typed features. A bad request fails alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import failed_names, finite_number, is_json_object, json_members, whole_number
+from orderlens.functions.text import failed_names, finite_number, json_object, once, whole_number
 from orderlens.schemas import FEATURES
 
 WHOLE_FEATURES = ("is_delayed", "items_count")
 BODY_ERROR = "body"
 
+# Below this size, a double tells exactly whether a number is whole.
+_PLAIN_LIMIT = 1e15
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``is_object`` and the nine members as text; they are null unless it is a JSON object."""
-    payload, members = F.col("payload"), F.col("members")
-    parsed = requests.withColumn("members", json_members(payload, FEATURES))
-    checked = parsed.withColumn("is_object", is_json_object(payload, members))
-    texts = {name: F.when(F.col("is_object"), members[name]) for name in FEATURES}
-    return checked.withColumns(texts).drop("payload", "members")
+    parsed = requests.withColumn("payload", json_object(F.col("payload"), FEATURES, "STRING"))
+    members = (f"payload.{name}" for name in FEATURES)
+    return parsed.select("*", F.col("payload").isNotNull().alias("is_object"), *members).drop("payload")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -25,16 +26,36 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     The error is ``body`` for anything but one strict JSON object. Otherwise it lists the features that are not a
     finite number, or a string holding one; the flag and the count must also be whole. Ranges are not checked.
     """
-    readers = {name: whole_number if name in WHOLE_FEATURES else finite_number for name in FEATURES}
-    typed = parse_requests(requests).withColumns({name: read(F.col(name)) for name, read in readers.items()})
-    failing = failed_names({name: F.col(name).isNull() for name in FEATURES})
-    judged = typed.withColumn("error", F.when(F.col("is_object"), failing).otherwise(BODY_ERROR))
-
-    outcome = F.struct(*(F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in FEATURES), "error")
-    # Later filters cannot move below a generator. Below it, each one would parse the body again for every feature.
-    return judged.select(*(name for name in requests.columns if name != "payload"), F.inline(F.array(outcome)))
+    payload = F.col("payload")
+    # Reading members as text and judging them costs three times as much, so only unusual bodies go that way.
+    outcome = F.coalesce(
+        once(json_object(payload, FEATURES, "DOUBLE"), _accept_plain),
+        once(json_object(payload, FEATURES, "STRING"), _judge),
+    )
+    # Later filters cannot move below a generator. Below it, each one would parse the body again.
+    return requests.select(*(name for name in requests.columns if name != "payload"), F.inline(F.array(outcome)))
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The typed features of the valid requests only."""
     return validate_requests(requests).where(F.col("error").isNull()).drop("error")
+
+
+def _accept_plain(numbers: Column) -> Column:
+    """The outcome of a valid body of ordinary bare numbers; null for any other."""
+    size = sum(F.abs(numbers[name]) for name in FEATURES)
+    fractions = sum(F.abs(numbers[name]) % 1 for name in WHOLE_FEATURES)
+    values = (numbers[name].cast("bigint" if name in WHOLE_FEATURES else "double").alias(name) for name in FEATURES)
+    return F.when((size < _PLAIN_LIMIT) & (fractions == 0), F.struct(*values, F.lit(None).cast("string").alias("error")))
+
+
+def _judge(texts: Column) -> Column:
+    def outcome(values: Column) -> Column:
+        failing = failed_names({name: values[name].isNull() for name in FEATURES})
+        return once(
+            F.when(texts.isNull(), BODY_ERROR).otherwise(failing),
+            lambda error: F.struct(*(F.when(error.isNull(), values[n]).alias(n) for n in FEATURES), error.alias("error")),
+        )
+
+    readers = {name: whole_number if name in WHOLE_FEATURES else finite_number for name in FEATURES}
+    return once(F.struct(*(read(texts[name]).alias(name) for name, read in readers.items())), outcome)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlens.runtime import session_settings
+from orderlens.runtime import session_settings, unset_among
 from orderlens.schemas import SCHEMAS
 
 # State that must outlast any lateness is kept on disk, and each batch checkpoints only its changes.
@@ -37,8 +37,7 @@ class StreamRun:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-        with session_settings(spark, unset):
+        with session_settings(spark, unset_among(spark, _STATE_DEFAULTS)):
             return writer.start(checkpointLocation=f"{self.progress}/checkpoint")
 
     def for_each_batch(

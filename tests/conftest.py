@@ -12,7 +12,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
