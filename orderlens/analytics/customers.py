@@ -1,13 +1,17 @@
 """Buyers across orders. A ``customer_id`` is new for every order; ``customer_unique_id`` names the buyer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.analytics.delivery import review_sample
+from orderlens.analytics.cleaning import delivery_columns, is_delivered
+from orderlens.analytics.delivery import scored_reviews
 from orderlens.functions.risk import is_high_risk
 from orderlens.functions.times import month_start
 from orderlens.operators.joins import lookup_join, many_to_many_join
 from orderlens.operators.rows import top_per_group
+from orderlens.runtime import materialize
 
 _BUYER = "customer_unique_id"
 
@@ -15,34 +19,37 @@ _BUYER = "customer_unique_id"
 _SKETCH_BITS = 14
 
 
-def _with_buyers(rows: DataFrame, customers: DataFrame, *details: str) -> DataFrame:
+def _with_buyers(rows: DataFrame, orders: DataFrame, customers: DataFrame, *details: str) -> DataFrame:
+    """In rows that were derived from ``orders``, replace the customer id by each distinct buyer that it names."""
     buyers = customers.select("customer_id", _BUYER, *details).dropna().distinct()
-    return many_to_many_join(rows, buyers, "customer_id").drop("customer_id")
+    return many_to_many_join(rows, buyers, "customer_id", keys_like=(orders, customers)).drop("customer_id")
 
 
-def repeat_purchases(
-    all_orders: DataFrame, delivered: DataFrame, reviews: DataFrame, customers: DataFrame
-) -> DataFrame:
+def repeat_purchases(orders: DataFrame, reviews: DataFrame, customers: DataFrame, as_of: date | None = None) -> DataFrame:
     """Per score and delay flag, how often the buyer placed another order, of any status, after the reviewed one.
 
     A later order exists exactly if one of the buyer's two latest orders is a different, later one. So only those
     two are kept, and even a reseller's orders are never compared in pairs.
     """
-    purchases = all_orders.select("customer_id", "order_id", F.col("order_purchase_timestamp").alias("time")).dropna()
-    history = _with_buyers(purchases, customers).groupBy(_BUYER, "order_id").agg(F.max("time").alias("time"))
-    latest = top_per_group(history, [_BUYER], [F.desc("time"), F.asc("order_id")], 2, "recency")
-    latest = latest.groupBy(_BUYER).agg(F.collect_list(F.struct("order_id", "time")).alias("latest"))
+    flag = F.when(is_delivered(), F.col("is_delayed")).alias("is_delayed")
+    placed = orders.select(*delivery_columns(as_of)).select("customer_id", "order_id", "purchase_time", flag)
+    placed = placed.dropna(subset=["order_id", "purchase_time"])
+    purchases = materialize(_with_buyers(placed, orders, customers).distinct())
 
-    case = ("order_id", "purchase_time", "is_delayed")
-    reviewed = review_sample(delivered.select("customer_id", *case).dropna(), reviews).drop("reviews")
-    cases = _with_buyers(reviewed, customers).distinct()
+    history = purchases.groupBy(_BUYER, "order_id").agg(F.max("purchase_time").alias("time"))
+    latest = top_per_group(history, [_BUYER], [F.desc("time"), F.asc("order_id")], 2, "recency")
+    latest = latest.groupBy(_BUYER).agg(F.collect_list(F.struct("order_id", "time")).alias("latest_two"))
     returned = F.exists(
-        "latest", lambda other: (other["order_id"] != F.col("order_id")) & (other["time"] > F.col("purchase_time"))
+        "latest_two", lambda other: (other["order_id"] != F.col("order_id")) & (other["time"] > F.col("purchase_time"))
     )
+    followed = lookup_join(purchases.dropna(subset="is_delayed"), latest, _BUYER)
+    followed = followed.select("order_id", "is_delayed", returned.alias("returned"))
+
+    scores = scored_reviews(reviews).select("order_id", "review_score").distinct()
     return (
-        lookup_join(cases, latest, _BUYER)
+        lookup_join(followed, scores, "order_id", keys_like=purchases)
         .groupBy("review_score", "is_delayed")
-        .agg(F.count("*").alias("case_count"), F.count_if(returned).alias("returned_count"))
+        .agg(F.count("*").alias("case_count"), F.count_if("returned").alias("returned_count"))
         .withColumn("return_rate", F.col("returned_count") / F.col("case_count"))
     )
 
@@ -50,9 +57,10 @@ def repeat_purchases(
 def riskiest_buyers(scored: DataFrame, orders: DataFrame, customers: DataFrame, per_state: int = 20) -> DataFrame:
     """In each state, the buyers with a high-risk order, ranked by their riskiest one; ties go by buyer id."""
     risks = scored.groupBy("order_id").agg(F.max("probability").alias("risk"))
-    placed = _with_buyers(orders.select("order_id", "customer_id"), customers, "customer_state").distinct()
+    placed = lookup_join(orders.select("order_id", "customer_id"), risks, "order_id")
     buyers = (
-        lookup_join(placed, risks, "order_id")
+        _with_buyers(placed, orders, customers, "customer_state")
+        .distinct()
         .groupBy("customer_state", _BUYER)
         .agg(
             F.max("risk").alias("max_probability"),
@@ -73,7 +81,7 @@ def estimate_delayed_buyers(orders: DataFrame, customers: DataFrame) -> DataFram
     Each month is sketched once, and the overall figures merge the months' sketches.
     """
     period = F.date_format(month_start(F.col("purchase_time")), "yyyy-MM").alias("period")
-    served = _with_buyers(orders.select("customer_id", period, "is_delayed").dropna(), customers)
+    served = _with_buyers(orders.select("customer_id", period, "is_delayed").dropna(), orders, customers)
     buyer = F.xxhash64(_BUYER)
     counted = {"approx_buyers": buyer, "approx_delayed_buyers": F.when(F.col("is_delayed") == 1, buyer)}
     months = served.groupBy("period").agg(

@@ -104,7 +104,8 @@ def labelled_features(reviewed: DataFrame, baskets: DataFrame) -> DataFrame:
 def order_lines(orders: DataFrame, reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Every combination of cleaned order, review, line and cleaned product that ``order_features`` sums up."""
     listings = count_copies(products.select("product_id", "product_category", *AVERAGES.values()), "listings")
-    lines = many_to_many_join(items.select("order_id", "product_id", *TOTALS.values()), listings, "product_id")
+    items = items.select("order_id", "product_id", *TOTALS.values())
+    lines = many_to_many_join(items, listings, "product_id", keys_like=(items, products))
     counted = lookup_join(lines, reviewed_deliveries(orders, reviews), "order_id", keys_like=items).select(
         "order_id",
         "review_score",

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.analytics.cleaning import clean_orders, delivery_columns, is_delivered
 from orderlens.sources.order_updates import (
@@ -42,7 +43,8 @@ class OrderStore:
     def apply(self, updates: DataFrame, strict: bool = False) -> DataFrame:
         """Merge a batch of updates. Returns the ids that its valid updates name, whether or not they were newer."""
         states = latest_states(self.screen(updates, strict))
-        self.table.merge(self._updated_rows(newer_states(states, self.table.read(with_deleted=True))))
+        applied = self.table.last_written(updates, only=F.col("update_id").isNotNull())
+        self.table.merge(self._updated_rows(newer_states(states, applied)))
         return states.select("order_id")
 
     def read(self) -> DataFrame:

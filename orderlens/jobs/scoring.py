@@ -42,7 +42,7 @@ def rescore(requests: DataFrame, model: Ensemble, path: str) -> KeyedTable:
     table = KeyedTable(requests.sparkSession, path, "request_id")
     previous = {"previous_probability": F.lit(None).cast("double"), "was_high_risk": F.lit(None).cast("boolean")}
     if table.exists():
-        requests = requests.join(table.read(), "request_id", "left")
+        requests = requests.join(table.last_written(requests), "request_id", "left")
         requests = requests.where(~F.col("model_version").eqNullSafe(model.version))
         previous = {"previous_probability": F.col("churn_probability"), "was_high_risk": F.col("is_high_risk")}
 

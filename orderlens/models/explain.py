@@ -11,7 +11,6 @@ from orderlens.models.leaves import Explainer
 from orderlens.models.predict import as_numbers, model_inputs
 from orderlens.operators.running import running_totals
 from orderlens.operators.sampling import exact_sample
-from orderlens.runtime import materialize
 
 # Smaller attributions are floating-point noise and are reported as 0.
 SMALLEST_ATTRIBUTION = 1e-9
@@ -64,14 +63,14 @@ def summary(rows: DataFrame, model: Ensemble) -> DataFrame:
 
 def estimate_summary(rows: DataFrame, model: Ensemble, sample_rows: int = 2000, seed: int = 42) -> DataFrame:
     """Rank the features from a uniform sample, for tables that cost too much to explain in full."""
-    rows = materialize(rows)
+    sample, row_count = exact_sample(rows, sample_rows, seed)
     # Summed as decimals, so that the estimate does not depend on the order of addition.
     size = F.sum(F.abs("attribution").cast("decimal(28,20)")).cast("double") / F.count("*")
     features = (
-        _long_attributions(exact_sample(rows, sample_rows, seed), model)
+        _long_attributions(sample, model)
         .groupBy("position", "feature")
         .agg(
-            F.lit(rows.count()).cast("bigint").alias("row_count"),
+            F.lit(row_count).cast("bigint").alias("row_count"),
             F.count("*").alias("sample_rows"),
             size.alias("mean_abs_estimate"),
         )

@@ -35,14 +35,19 @@ def lookup_join(
     lookup = lookup.where(F.col(key).isNotNull())
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    if fits_broadcast(facts):
+        # A small batch against a large table: only the rows that the batch needs are shuffled.
+        return facts.join(lookup.join(F.broadcast(facts.select(key).distinct()), key, "left_semi"), key, how)
     return _salted_join(facts, lookup, key, how, hot_keys(facts if keys_like is None else keys_like, key), {})
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, keys_like: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both. Pass the smaller side on the right."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key)
-    return _salted_join(left, right, key, "inner", hot_keys(left, key), hot_keys(right, key))
+    return _salted_join(left, right, key, "inner", *(hot_keys(side, key) for side in keys_like or (left, right)))
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -53,10 +53,13 @@ def repeat_rows(counted: DataFrame, copies: str = "copies") -> DataFrame:
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1. The order must leave no ties.
 
-    Each group is first cut into heats that are ranked apart, so only the heats' winners meet in one task.
+    Up to a count of ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark itself trims each group before the
+    shuffle. Beyond it, groups are cut into heats that are ranked apart. Either way only winners meet in one task.
     """
-    heat = F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-    for group in ([*by, heat], by):
+    spark = rows.sparkSession
+    trimmed_by_spark = count <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    heat = F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(spark)))
+    for group in [by] if trimmed_by_spark else [[*by, heat], by]:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         rows = rows.withColumn(rank, place).where(F.col(rank) <= count)
     return rows

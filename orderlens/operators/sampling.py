@@ -7,8 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.aggregates import total
 from orderlens.operators.rows import count_copies, repeat_rows
 from orderlens.operators.running import running_totals_on_scale
+from orderlens.runtime import materialize
 
 _DRAW_BITS = 60
 _BITS_PER_PASS = 10
@@ -56,7 +58,13 @@ def _find_edge(drawn: DataFrame, wanted: int) -> tuple[int, int, int]:
     return low, high, wanted
 
 
-def exact_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """A uniform sample of ``size`` rows without replacement, or all if there are fewer. Copies draw independently."""
-    numbered = repeat_rows(count_copies(rows, "_copy"), "_copy")
-    return numbered.orderBy(F.xxhash64(F.lit(seed), *numbered.columns), *numbered.columns).limit(size).drop("_copy")
+def exact_sample(rows: DataFrame, size: int, seed: int) -> tuple[DataFrame, int]:
+    """A uniform sample of ``size`` rows without replacement, or all if there are fewer, and the number drawn from.
+
+    Copies of a row draw independently. Each task keeps only its ``size`` lowest draws, so the table is not sorted.
+    """
+    counted = materialize(count_copies(rows, "_copy"))
+    numbered = repeat_rows(counted, "_copy")
+    lowest = numbered.orderBy(F.xxhash64(F.lit(seed), *numbered.columns), *numbered.columns).limit(size)
+    # Stored, or Spark would move a caller's UDF below the limit and then have to sort everything after all.
+    return materialize(lowest).drop("_copy"), counted.agg(total("_copy")).first()[0]

@@ -53,7 +53,7 @@ def low_rating_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a low review really signals churn: how often buyers order again after each score."""
     shop = open_shop(spark, data_dir)
-    return customers.repeat_purchases(shop.orders, shop.clean_orders, shop.reviews, shop.customers)
+    return customers.repeat_purchases(shop.orders, shop.reviews, shop.customers, shop.as_of)
 
 
 def approx_delayed_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,11 +43,10 @@ def latest_states(validated: DataFrame) -> DataFrame:
     return states.select("order_id", "state.*").select(*ORDER_STATE, *VERSION)
 
 
-def newer_states(states: DataFrame, stored: DataFrame) -> DataFrame:
-    """The states that outrank what is stored. Exported rows have no version, and any update outranks them."""
-    versions = stored.where(F.col("update_id").isNotNull()).select("order_id", F.struct(*VERSION).alias("stored"))
-    compared = states.join(versions, "order_id", "left")
-    return compared.where(F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored"))).drop("stored")
+def newer_states(states: DataFrame, applied: DataFrame) -> DataFrame:
+    """The states that outrank the update last applied to their order, if any. Both sides have one row per order."""
+    compared = states.join(applied.select("order_id", F.struct(*VERSION).alias("applied")), "order_id", "left")
+    return compared.where(F.col("applied").isNull() | (F.struct(*VERSION) > F.col("applied"))).drop("applied")
 
 
 def no_version() -> dict[str, Column]:

@@ -11,11 +11,11 @@ Every write goes into a new numbered folder below the table's path and counts on
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import files
-from orderlens.operators.joins import lookup_join
+from orderlens.operators.joins import lookup_join, rows_with_keys
 from orderlens.operators.rows import stack
 
 DELETED = "is_deleted"
@@ -111,29 +111,38 @@ class KeyedTable(StoredTable):
         """Replace all stored rows of these rows' keys. A row whose ``DELETED`` column is true only removes its key."""
         write = self._write(rows.where(F.col(self.key).isNotNull()), "merge", label)
         if len(self._current()) > self._compact_after:
-            self.replace(self.read(with_deleted=True))
+            self.replace(self._with_removals())
         return write
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> Write:
         """Merge rows, and remove those of the ``keys`` that have none."""
         return self.merge(stack([rows, keys.select(self.key, F.lit(True).alias(DELETED))]), label)
 
-    def read(self, with_deleted: bool = False) -> DataFrame:
-        """The current rows; on request also the ``DELETED`` column and the rows that record a removal."""
+    def read(self) -> DataFrame:
+        return self._with_removals().where(~F.col(DELETED)).drop(DELETED)
+
+    def last_written(self, keys: DataFrame, only: Column | None = None) -> DataFrame:
+        """For each of the keys, the one row that was written last, even if it records a removal.
+
+        This is far cheaper than ``read`` for a batch of keys. Rows that fail ``only`` are skipped in the scan.
+        """
+        rows = self._numbered(self._current())
+        wanted = rows_with_keys(rows if only is None else rows.where(only), keys, self.key)
+        others = (name for name in rows.columns if name not in (self.key, DELETED, "_write"))
+        return wanted.groupBy(self.key).agg(*(F.max_by(name, "_write").alias(name) for name in others))
+
+    def _with_removals(self) -> DataFrame:
         current = self._current()
-        plain = [write for write in current if write.kind != "merge"]
-        merges = [write for write in current if write.kind == "merge"]
-        rows = self._overlay(plain, merges) if merges else self.read_writes(*plain)
-        return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
-
-    def _overlay(self, plain: list[Write], merges: list[Write]) -> DataFrame:
-        def numbered(writes: list[Write]) -> DataFrame:
-            return stack(self.read_writes(write).withColumn("_write", F.lit(write.number)) for write in writes)
-
-        rows = numbered(plain + merges)
-        newest = numbered(merges).groupBy(self.key).agg(F.max("_write").alias("_newest"))
-        current = F.col("_write") >= F.coalesce("_newest", F.lit(0))
-        return lookup_join(rows, newest, self.key, "left").where(current).select(rows.columns).drop("_write")
+        merges = [write for write in current[1:] if write.kind == "merge"]
+        if not merges:
+            return self.read_writes(*current)
+        rows = self._numbered(current)
+        newest = self._numbered(merges).groupBy(self.key).agg(F.max("_write").alias("_newest"))
+        standing = F.col("_write") >= F.coalesce("_newest", F.lit(0))
+        return lookup_join(rows, newest, self.key, "left").where(standing).select(rows.columns).drop("_write")
+
+    def _numbered(self, writes: list[Write]) -> DataFrame:
+        return stack(self.read_writes(write).withColumn("_write", F.lit(write.number)) for write in writes)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.analytics.features import basket_sums, labelled_features, product_sums, reviewed_deliveries
 from orderlens.jobs.orders import CleanOrderStore
-from orderlens.operators.joins import rows_with_keys
 from orderlens.operators.rows import add_up
 from orderlens.runtime import in_parallel, materialize
 from orderlens.shop import Shop
@@ -37,7 +36,7 @@ def start_features(spark: SparkSession, lines_folder: str, shop: Shop, run: Stre
     def update(lines: DataFrame, label: str) -> None:
         sums = basket_sums(lines, catalogue)
         if baskets.exists():
-            sums = add_up([sums, rows_with_keys(baskets.read(), lines, "order_id")], "order_id")
+            sums = add_up([sums, baskets.last_written(lines)], "order_id")
         features.merge(labelled_features(reviewed, baskets.read_writes(baskets.merge(sums, label))), label)
 
     return run.for_each_batch(run.read(spark, lines_folder, "order_items"), update)

@@ -53,6 +53,13 @@ def test_salted_lookup_equals_the_plain_join(spark, facts, how, no_broadcasts):
     assert_same_rows(joined.collect(), plain.collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_small_batch_narrows_a_large_lookup(spark, facts, how):
+    batch = small_frame(spark, [(4,), (4,), (None,), (-1,)], "id LONG")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert_same_rows(lookup_join(batch, facts, "id", how).collect(), batch.join(facts, "id", how).collect())
+
+
 def test_salting_spreads_hot_and_null_keys(spark, facts, no_broadcasts, fixed_partitions):
     lookup = small_frame(spark, [("0", 1)], "key STRING, v INT")
     assert largest_task_share(facts.join(lookup, "key", "left")) > 1 / 3
@@ -97,10 +104,11 @@ def test_repeated_rows_are_numbered_and_spread(spark):
     assert largest_task_share(repeated) < 1 / 3
 
 
-def test_top_per_group_equals_one_window(facts):
+@pytest.mark.parametrize("count", [3, 1500])
+def test_top_per_group_equals_one_window(facts, count):
     plain = facts.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))
-    top = top_per_group(facts, ["key"], [F.desc("id")], 3, "place")
-    assert_same_rows(top.collect(), plain.where("place <= 3").collect())
+    top = top_per_group(facts, ["key"], [F.desc("id")], count, "place")
+    assert_same_rows(top.collect(), plain.where(plain.place <= count).collect())
 
 
 @pytest.mark.parametrize("size, share", [(0, 0.8), (1, 0.8), (5, 0.8), (100, 0.29), (7, 0.0), (7, 1.0)])
@@ -123,11 +131,15 @@ def test_split_cuts_through_identical_rows(spark):
 
 
 def test_sample_draws_copies_independently(facts):
-    keys = facts.select("key")
-    sample = Counter(key for key, in sampling.exact_sample(keys, 600, seed=3).collect())
+    def draw(rows, size):
+        sample, population = sampling.exact_sample(rows.select("key"), size, seed=3)
+        assert population == 6000
+        return Counter(row.key for row in sample.collect())
+
+    sample = draw(facts, 600)
     assert sample.total() == 600 and 150 < sample["0"] < 250 and 150 < sample[None] < 250
-    assert Counter(key for key, in sampling.exact_sample(keys.repartition(5), 600, seed=3).collect()) == sample
-    assert sampling.exact_sample(keys, 10_000, seed=3).count() == 6000
+    assert draw(facts.repartition(5), 600) == sample
+    assert draw(facts, 10_000).total() == 6000
 
 
 def test_logistic_fit_recovers_known_log_odds(spark):
