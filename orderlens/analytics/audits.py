@@ -103,9 +103,9 @@ def row_attrition(orders: DataFrame, reviews: DataFrame, items: DataFrame, produ
     """Count the source's order ids by the first step that keeps them out of the training table, or as ``kept``."""
     catalogue = products.select("product_id", F.lit(True).alias("known")).distinct()
     lines = lookup_join(items, catalogue, "product_id", "left")
-    known = F.col("known")
+    known, delivered = F.col("known"), is_delivered()
     evidence = [
-        (orders, {"ordered": F.lit(True), "delivered": is_delivered(), "timed": is_delivered() & _filled(*ORDER_TIMES)}),
+        (orders, {"ordered": F.lit(True), "delivered": delivered, "timed": delivered & _filled(*ORDER_TIMES)}),
         (reviews, {"reviewed": F.lit(True)}),
         (
             lines,

@@ -25,7 +25,9 @@ def _with_buyers(rows: DataFrame, orders: DataFrame, customers: DataFrame, *deta
     return many_to_many_join(rows, buyers, "customer_id", keys_like=(orders, customers)).drop("customer_id")
 
 
-def repeat_purchases(orders: DataFrame, reviews: DataFrame, customers: DataFrame, as_of: date | None = None) -> DataFrame:
+def repeat_purchases(
+    orders: DataFrame, reviews: DataFrame, customers: DataFrame, as_of: date | None = None
+) -> DataFrame:
     """Per score and delay flag, how often the buyer placed another order, of any status, after the reviewed one.
 
     A later order exists exactly if one of the buyer's two latest orders is a different, later one. So only those

@@ -51,7 +51,7 @@ def _importance_rank(size: str) -> Column:
 
 
 def summary(rows: DataFrame, model: Ensemble) -> DataFrame:
-    """Rank the features by mean absolute attribution. ``value_correlation`` shows the direction of each one's effect."""
+    """Rank the features by mean absolute attribution. ``value_correlation`` shows the direction of the effect."""
     features = _long_attributions(rows, model).groupBy("position", "feature").agg(
         F.avg(F.abs("attribution")).alias("mean_abs_attribution"),
         F.min("attribution").alias("min_attribution"),

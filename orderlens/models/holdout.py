@@ -41,12 +41,14 @@ def backtest(dated: DataFrame, months: Sequence[date], settings: Settings = Sett
     seen = rows.select("purchase_month", LABEL).dropna().distinct().collect()
 
     def can_test(tested: date) -> bool:
-        return any(start == tested for start, _ in seen) and {label for start, label in seen if start < tested} == {0, 1}
+        earlier_classes = {label for start, label in seen if start < tested}
+        return earlier_classes == {0, 1} and any(start == tested for start, _ in seen)
 
     def predict(tested: date) -> DataFrame:
         earlier = TrainingSet(rows.where(month < tested))
         scored = earlier.fit(settings).predict(rows.where(month == tested))
-        return scored.select(month.alias("test_month"), F.lit(earlier.size).alias("train_rows"), *_REPORTED, "probability")
+        train_rows = F.lit(earlier.size).alias("train_rows")
+        return scored.select(month.alias("test_month"), train_rows, *_REPORTED, "probability")
 
     schema = f"test_month DATE, train_rows LONG, order_id STRING, {LABEL} INT, is_delayed INT, probability DOUBLE"
     return stack([small_frame(spark, [], schema), *in_parallel(spark, predict, filter(can_test, sorted(set(months))))])

@@ -1,137 +1,150 @@
 """Lookup tables that score and explain one batch of rows inside a task.
 
-A leaf is a box: an interval for each feature. Between two neighbouring thresholds of a feature, all values lie in
-the same boxes, so a few table lookups per row replace the walk through every tree.
+A leaf is a box: an interval for each feature. The borders of a few neighbouring leaves cut the feature space into a
+small grid, and within a cell of it those leaves add the same to every row. So that is worked out once per cell, and
+a row needs one lookup per grid instead of a walk through every tree.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from orderlens.models.ensemble import LEAF, Ensemble
+from orderlens.models.ensemble import LEAF, Ensemble, Tree
 
-_WORD_BITS = 64
+_CELLS_PER_GRID = 256
 
-# Rows are taken in slices whose intermediate arrays hold about this many numbers, to stay in the CPU cache.
-_SLICE_CELLS = 1 << 16
+# Rows are taken in slices that need about this many lookups, so that intermediate arrays stay in the CPU cache.
+_LOOKUPS_PER_SLICE = 1 << 15
 
 
-class _Boxes:
-    """Per leaf: its tree's number, its value and, per feature, its interval and the share of weight that gets there."""
+class _Side(NamedTuple):
+    """A leaf's interval for one feature, and the share of training weight that passes its splits on that feature."""
 
-    def __init__(self, model: Ensemble):
-        width, leaves = len(model.features), []
-        for index, tree in enumerate(model.trees):
-            waiting = [(0, np.tile([[-np.inf], [np.inf], [1.0]], width))]
-            while waiting:
-                node, box = waiting.pop()
-                feature, threshold = tree.split_feature[node], tree.split_threshold[node]
-                if feature == LEAF:
-                    leaves.append((index, tree.leaf_value[node], *box))
-                    continue
-                for child, bound, tighter in ((tree.left_child[node], 1, min), (tree.right_child[node], 0, max)):
-                    part = box.copy()
-                    part[bound, feature] = tighter(part[bound, feature], threshold)
-                    part[2, feature] *= tree.node_cover[child] / tree.node_cover[node]
-                    waiting.append((child, part))
-        self.tree, self.value, self.lower, self.upper, self.share = map(np.array, zip(*leaves))
-        self.edges = [np.unique([self.lower[:, f], self.upper[:, f]])[:-1] for f in range(width)]
-
-    def admitted(self, feature: int) -> np.ndarray:
-        """For each stretch between the feature's thresholds, which leaves admit its values."""
-        starts = self.edges[feature][:, None]
-        return (self.lower[:, feature] <= starts) & (starts < self.upper[:, feature])
-
-
-def _by_slices(edges: list, columns: list, cells_per_row: int, compute: Callable) -> np.ndarray:
-    stretches = np.array([np.searchsorted(starts, column, "right") - 1 for starts, column in zip(edges, columns)])
-    slices = 1 + stretches.shape[1] * cells_per_row // _SLICE_CELLS
-    return np.concatenate([compute(part) for part in np.array_split(stretches, slices, axis=1)])
+    lower: float = -math.inf
+    upper: float = math.inf
+    share: float = 1.0
+
+
+class _Leaf(NamedTuple):
+    value: float
+    sides: tuple[_Side, ...]
+
+
+class _Grid(NamedTuple):
+    """Some leaves of one tree, and where each feature's stretches between their borders start."""
+
+    tree_no: int
+    leaves: list[_Leaf]
+    starts: list[list[float]]
+
+    def tabulate(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The leaves' values, their shares, and by feature, leaf and cell whether the leaf's interval admits it."""
+        stretches = np.indices(list(map(len, self.starts))).reshape(len(self.starts), 1, -1)
+        corners = np.array([np.array(starts)[stretch] for starts, stretch in zip(self.starts, stretches)])
+        values, sides = zip(*self.leaves)
+        lower, upper, share = np.array(sides).T[..., None]
+        return np.array(values), share, (lower <= corners) & (corners < upper)
+
+
+def _leaves(tree: Tree, node: int, sides: tuple[_Side, ...]) -> Iterator[_Leaf]:
+    feature, threshold = tree.split_feature[node], tree.split_threshold[node]
+    if feature == LEAF:
+        yield _Leaf(tree.leaf_value[node], sides)
+        return
+    lower, upper, share = sides[feature]
+    left = (tree.left_child[node], lower, min(upper, threshold))
+    right = (tree.right_child[node], max(lower, threshold), upper)
+    for child, *interval in (left, right):
+        side = _Side(*interval, share * tree.node_cover[child] / tree.node_cover[node])
+        yield from _leaves(tree, child, (*sides[:feature], side, *sides[feature + 1 :]))
+
+
+def _grids(model: Ensemble) -> Iterator[_Grid]:
+    """Gather each tree's leaves from left to right, and close a grid when one more leaf would make it too fine."""
+    for tree in model.trees:
+        gathered, starts = [], [set() for _ in model.features]
+        for leaf in _leaves(tree, 0, (_Side(),) * len(model.features)):
+            own = [{-math.inf, side.lower, side.upper} - {math.inf} for side in leaf.sides]
+            joint = list(map(set.union, starts, own))
+            if gathered and math.prod(map(len, joint)) > _CELLS_PER_GRID:
+                yield _Grid(tree.tree_no, gathered, list(map(sorted, starts)))
+                gathered, joint = [], own
+            gathered, starts = [*gathered, leaf], joint
+        yield _Grid(tree.tree_no, gathered, list(map(sorted, starts)))
+
+
+class _Locator:
+    """Finds each row's cell in every grid, with the cells of all grids numbered through."""
+
+    def __init__(self, grids: list[_Grid]):
+        shapes = np.array([list(map(len, grid.starts)) for grid in grids])
+        sizes = shapes.prod(axis=1)
+        strides = sizes[:, None] // shapes.cumprod(axis=1)
+        self._starts, self._steps = [], []
+        for feature, own_starts in enumerate(zip(*(grid.starts for grid in grids))):
+            starts = np.unique(np.concatenate(own_starts))
+            stretches = np.column_stack([np.searchsorted(own, starts, "right") - 1 for own in own_starts])
+            self._starts.append(starts)
+            self._steps.append((stretches * strides[:, feature]).astype(np.min_scalar_type(sizes.max() - 1)))
+        self._first_cells = sizes.cumsum() - sizes
+
+    def cells(self, columns: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """For one slice of rows after another, their cells by row and grid."""
+        stretches = np.array([np.searchsorted(starts, x, "right") - 1 for starts, x in zip(self._starts, columns)])
+        slices = 1 + stretches.shape[1] * len(self._first_cells) // _LOOKUPS_PER_SLICE
+        for part in np.array_split(stretches, slices, axis=1):
+            yield self._first_cells + sum(steps.take(stretch, axis=0) for steps, stretch in zip(self._steps, part))
 
 
 class Scorer:
-    """Keeps each tree's leaves as bits. Combining the features' bit masks leaves just the leaf that is reached."""
+    """Sums the leaves that rows reach."""
 
     def __init__(self, model: Ensemble):
-        boxes = _Boxes(model)
-        slot = (np.arange(len(boxes.tree)) - np.searchsorted(boxes.tree, boxes.tree)) % _WORD_BITS
-        word_starts = np.flatnonzero(slot == 0)
-        bits = np.uint64(1) << slot.astype(np.uint64)
-        self._edges = boxes.edges
-        self._masks = [np.add.reduceat(boxes.admitted(f) * bits, word_starts, axis=1) for f in range(len(boxes.edges))]
-
-        # A word with no bit left points at one more slot, which is worth nothing.
-        self._offsets = np.arange(len(word_starts)) * (_WORD_BITS + 1)
-        self._values = np.zeros(len(word_starts) * (_WORD_BITS + 1))
-        self._values[self._offsets[np.cumsum(slot == 0) - 1] + slot] = boxes.value
-
-        word_numbers = np.array([tree.tree_no for tree in model.trees], np.int32)[boxes.tree[word_starts]]
-        self.tree_numbers = np.unique(word_numbers)
-        self._last_words = np.searchsorted(word_numbers, self.tree_numbers, "right") - 1
+        grids = list(_grids(model))
+        self._locator = _Locator(grids)
+        tables = (grid.tabulate() for grid in grids)
+        self._table = np.concatenate([values @ admitted.all(axis=0) for values, _, admitted in tables])
+        numbers = np.array([grid.tree_no for grid in grids], np.int32)
+        self.tree_numbers = np.unique(numbers)
+        self._last_grids = np.searchsorted(numbers, self.tree_numbers, "right") - 1
 
     def margins(self, columns: list[np.ndarray]) -> np.ndarray:
-        return _by_slices(self._edges, columns, len(self._offsets), lambda part: self._reached(part).sum(axis=1))
+        return np.concatenate([self._table.take(cells).sum(axis=1) for cells in self._locator.cells(columns)])
 
     def staged_margins(self, columns: list[np.ndarray]) -> np.ndarray:
         """Each row's margin after each of ``tree_numbers``."""
-        return _by_slices(self._edges, columns, len(self._offsets), self._reached).cumsum(axis=1)[:, self._last_words]
-
-    def _reached(self, stretches: np.ndarray) -> np.ndarray:
-        left = self._masks[0][stretches[0]]
-        for masks, stretch in zip(self._masks[1:], stretches[1:]):
-            left &= masks[stretch]
-        return self._values.take(self._offsets + np.bitwise_count(left - np.uint64(1)))
+        running = (self._table.take(cells).cumsum(axis=1) for cells in self._locator.cells(columns))
+        return np.concatenate([margins[:, self._last_grids] for margins in running])
 
 
 class Explainer:
     """Exact path-dependent Shapley values (Lundberg et al., 2020), with unknown features averaged by node cover.
 
-    What a leaf contributes depends only on which of its tested features admit the row, so each such pattern is
-    worked out once per model and then looked up.
+    A leaf counts with one factor per feature: its share while the feature is unknown, and 1 or 0 once it is known.
+    The Shapley values of such a product are integrals of a polynomial (Owen, 1972), exact at a few Gauss points.
     """
 
     def __init__(self, model: Ensemble):
-        boxes = _Boxes(model)
-        tested = np.isfinite(boxes.lower) | np.isfinite(boxes.upper)
-        depth = tested.sum(axis=1)
-        bits = (tested << (tested.cumsum(axis=1) - tested)).astype(np.min_scalar_type(2 ** depth.max() - 1))
-        self.base_value = float(boxes.value @ boxes.share.prod(axis=1))
-        self._edges = boxes.edges
-        self._bits = [boxes.admitted(f) * bits[:, f] for f in range(len(boxes.edges))]
-        self._offsets = np.cumsum(2**depth) - 2**depth
-        self._leaves_testing = [np.flatnonzero(column) for column in tested.T]
-
-        self._table = np.zeros((len(boxes.edges), (2**depth).sum()))
-        for size in np.unique(depth[depth > 0]):
-            leaves = np.flatnonzero(depth == size)
-            features = np.nonzero(tested[leaves])[1].reshape(-1, 1, size)
-            patterns = self._offsets[leaves, None, None] + np.arange(2**size)[:, None]
-            weights = _shapley_weights(boxes.share[leaves[:, None, None], features])
-            self._table[features, patterns] = boxes.value[leaves, None, None] * weights
+        grids = list(_grids(model))
+        quadrature = np.polynomial.legendre.leggauss((len(model.features) + 1) // 2)
+        self._locator = _Locator(grids)
+        self._table = np.ascontiguousarray(np.hstack([_shapley(*grid.tabulate(), *quadrature) for grid in grids]).T)
+        leaves = (leaf for grid in grids for leaf in grid.leaves)
+        self.base_value = math.fsum(leaf.value * math.prod(side.share for side in leaf.sides) for leaf in leaves)
 
     def attributions(self, columns: list[np.ndarray]) -> np.ndarray:
         """One row of Shapley values, in log-odds, per input row."""
-        return _by_slices(self._edges, columns, len(self._offsets) // 2, self._look_up)
-
-    def _look_up(self, stretches: np.ndarray) -> np.ndarray:
-        patterns = sum(bits[stretch] for bits, stretch in zip(self._bits, stretches))
-        return np.column_stack(
-            [
-                table.take(patterns.take(leaves, axis=1) + self._offsets[leaves]).sum(axis=1)
-                for table, leaves in zip(self._table, self._leaves_testing)
-            ]
-        )
-
-
-def _shapley_weights(share: np.ndarray) -> np.ndarray:
-    """Shapley values, by leaf, pattern and feature, of a product whose factors go from ``share`` to 0 or 1.
-
-    They are integrals of a polynomial along the diagonal (Owen, 1972), which Gauss-Legendre points give exactly.
-    """
-    size = share.shape[-1]
-    gain = ((np.arange(2**size)[:, None] >> np.arange(size)) & 1) - share
-    integral = 0.0
-    for point, weight in zip(*np.polynomial.legendre.leggauss((size + 1) // 2)):
-        factors = share + gain * (point + 1) / 2
-        integral = integral + weight / 2 * factors.prod(axis=-1, keepdims=True) / factors
-    return gain * integral
+        return np.concatenate([self._table.take(cells.T, axis=0).sum(axis=0) for cells in self._locator.cells(columns)])
+
+
+def _shapley(
+    values: np.ndarray, share: np.ndarray, admitted: np.ndarray, points: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """What a grid's leaves attribute, by feature and cell."""
+    gain, integral = admitted - share, 0.0
+    for point, weight in zip((points + 1) / 2, weights / 2):
+        factors = share + gain * point
+        integral = integral + weight * factors.prod(axis=0) / factors
+    return (values[:, None] * gain * integral).sum(axis=1)

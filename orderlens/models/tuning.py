@@ -1,4 +1,4 @@
-"""A seeded random search for the classifier's settings. Each trial is a distributed fit, and trials run side by side."""
+"""A seeded random search for the classifier's settings. The trials are distributed fits that run side by side."""
 
 import random
 from dataclasses import astuple, dataclass
@@ -82,4 +82,5 @@ def tune(train: DataFrame, validation: DataFrame, search: Search = Search()) ->
     fitted = in_parallel(train.sparkSession, lambda one: rows.fit(one, search.seed), drawn, search.parallel_trials)
     scored = stack(model.predict(validation).withColumn("trial", F.lit(i)) for i, model in enumerate(fitted))
     quality = dict(roc_auc(scored, ["trial"]).collect())
-    return Study(tuple(Trial(i, drawn[i], fitted[i], quality[i]) for i in range(len(drawn))), rows.size, validation_rows)
+    trials = tuple(Trial(i, settings, fitted[i], quality[i]) for i, settings in enumerate(drawn))
+    return Study(trials, rows.size, validation_rows)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from orderlens.operators.running import running_totals
 from orderlens.runtime import materialize, shuffle_partitions
 
+_SPAN_SCHEMA = "replicate LONG, start DOUBLE, positives DOUBLE, negatives DOUBLE, wins DOUBLE"
+
 # Constants of the SplitMix64 generator: its increment and its two (shift, multiplier) mixing steps.
 _INCREMENT = 0x9E3779B97F4A7C15
 _MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
@@ -47,7 +49,7 @@ def resampled_auc(
                 }
             )
 
-    spans = ordered.mapInArrow(summarize, "replicate LONG, start DOUBLE, positives DOUBLE, negatives DOUBLE, wins DOUBLE")
+    spans = ordered.mapInArrow(summarize, _SPAN_SCHEMA)
     ranked = running_totals(materialize(spans), "start", ["negatives"], ["replicate"])
     wins = F.sum(F.col("wins") + F.col("positives") * F.col("negatives_before"))
     return ranked.groupBy("replicate").agg(F.try_divide(wins, F.sum("positives") * F.sum("negatives")).alias("auc"))

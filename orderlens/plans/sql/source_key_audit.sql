@@ -8,7 +8,8 @@ WITH keyed AS (
 keys AS (
     SELECT source_table, key, count(*) AS size, count(DISTINCT whole) AS forms FROM keyed GROUP BY ALL
     UNION ALL
-    SELECT unnest(['shop_orders', 'order_reviews', 'order_items', 'products', 'category_translation', 'shop_customers']),
+    SELECT unnest(['shop_orders', 'order_reviews', 'order_items', 'products', 'category_translation',
+                   'shop_customers']),
            NULL, 0, 0)
 SELECT source_table, sum(size)::BIGINT AS row_count, (sum(size) FILTER (key IS NULL))::BIGINT AS null_key_rows,
        count(key) AS distinct_keys, count(key) FILTER (size > 1) AS repeated_keys,

@@ -15,7 +15,8 @@ ends(name, link, key) AS (
     UNION ALL SELECT 'shop_customers', 'customer', customer_id FROM shop_customers),
 matched AS (
     SELECT from_table, to_table, near.name, near.key,
-           (SELECT count(*) FROM ends far WHERE far.name = to_table AND far.link = links.link AND far.key = near.key) AS n
+           (SELECT count(*) FROM ends far
+            WHERE far.name = to_table AND far.link = links.link AND far.key = near.key) AS n
     FROM links LEFT JOIN ends near ON near.name = from_table AND near.link = links.link)
 SELECT from_table, to_table, count(name) AS row_count, count(name) - count(key) AS null_key_rows,
        count(key) FILTER (n = 0) AS unmatched_rows, count(key) FILTER (n = 1) AS single_match_rows,

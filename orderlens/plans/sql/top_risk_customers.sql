@@ -1,6 +1,7 @@
 WITH risks AS (SELECT order_id, max(p) AS risk FROM $served_scores GROUP BY order_id),
 placed AS (
-    SELECT DISTINCT order_id, customer_state, customer_unique_id FROM $clean_orders JOIN shop_customers USING (customer_id)
+    SELECT DISTINCT order_id, customer_state, customer_unique_id
+    FROM $clean_orders JOIN shop_customers USING (customer_id)
     WHERE customer_state IS NOT NULL AND customer_unique_id IS NOT NULL)
 SELECT customer_state, customer_unique_id,
        (row_number() OVER (PARTITION BY customer_state ORDER BY max(risk) DESC, customer_unique_id))::INT AS risk_rank,

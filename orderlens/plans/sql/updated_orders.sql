@@ -5,4 +5,5 @@ WITH winners AS (
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, update_id DESC) = 1)
 SELECT * FROM winners
 UNION ALL
-SELECT * EXCLUDE (order_approved_at, order_delivered_carrier_date), NULL FROM shop_orders ANTI JOIN winners USING (order_id)
+SELECT * EXCLUDE (order_approved_at, order_delivered_carrier_date), NULL
+FROM shop_orders ANTI JOIN winners USING (order_id)

@@ -110,7 +110,7 @@ def join_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product measures that each of those lines brings into its order's averages."""
+    """The product measures that each line of a reviewed delivery brings into its order's averages."""
     lines = tables.order_line_facts(spark, data_dir)
     return lines.select("order_id", "review_score", "product_id", *features.AVERAGES.values())
 
@@ -170,18 +170,18 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That probability beside the four-place figure that callers get."""
+    """Each valid request's probability beside the four-place figure that callers get."""
     scored = predict_probability(spark, data_dir)
     return scored.withColumn("churn_probability", reported_probability(scored.probability))
 
 
 def high_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That probability beside the risk flag."""
+    """Each valid request's probability beside its risk flag."""
     scored = predict_probability(spark, data_dir)
     return scored.withColumn("is_high_risk", is_high_risk(scored.probability))
 
 
 def route_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That probability beside the retention text that it leads to when no generator is set."""
+    """Each valid request's probability beside the retention text that it leads to when no generator is set."""
     scored = predict_probability(spark, data_dir)
     return scored.select("*", responses.retention_strategy(scored.probability))

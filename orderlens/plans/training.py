@@ -75,7 +75,7 @@ def tune_classifier(spark: SparkSession, data_dir: str, search: Search = QUICK_S
 
 
 def best_trial(spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH) -> DataFrame:
-    """The winning settings of such a search."""
+    """The settings with the highest validation AUC, by default in a quick search over small models."""
     return tune_classifier(spark, data_dir, search).where("is_best").drop("is_best")
 
 

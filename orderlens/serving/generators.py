@@ -45,7 +45,7 @@ class ChatGenerator:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "ChatGenerator | None":
-        """The generator named by ``spark.orderlens.offers.url``, ``.model`` and ``.keyVariable``; none without a URL."""
+        """The generator named by ``spark.orderlens.offers.url``, ``.model`` and ``.keyVariable``, if any."""
         url, model, key = (spark.conf.get(_SETTINGS_PREFIX + name, None) for name in ("url", "model", "keyVariable"))
         if url and not model:
             raise ValueError(f"{_SETTINGS_PREFIX}url is set, but {_SETTINGS_PREFIX}model is not.")

@@ -69,6 +69,7 @@ def generated_offer(wanted: Column, probability: Column, generator: TextGenerato
             calls = [details and pool.submit(offer, details) for details in requests.to_pylist()]
             return pa.array([call and call.result() for call in calls], pa.string())
 
+    prompt = retention_prompt(probability).alias("prompt")
+    details = F.struct("request_id", prompt, F.struct(*FEATURES).alias("features"))
     # Spark evaluates a UDF for every row even inside a CASE, so the condition has to go into its argument.
-    details = F.struct("request_id", retention_prompt(probability).alias("prompt"), F.struct(*FEATURES).alias("features"))
     return generate_offers.asNondeterministic()(F.when(wanted, details))

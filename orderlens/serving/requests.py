@@ -46,16 +46,20 @@ def _accept_plain(numbers: Column) -> Column:
     size = sum(F.abs(numbers[name]) for name in FEATURES)
     fractions = sum(F.abs(numbers[name]) % 1 for name in WHOLE_FEATURES)
     values = (numbers[name].cast("bigint" if name in WHOLE_FEATURES else "double").alias(name) for name in FEATURES)
-    return F.when((size < _PLAIN_LIMIT) & (fractions == 0), F.struct(*values, F.lit(None).cast("string").alias("error")))
+    no_error = F.lit(None).cast("string").alias("error")
+    return F.when((size < _PLAIN_LIMIT) & (fractions == 0), F.struct(*values, no_error))
 
 
 def _judge(texts: Column) -> Column:
+    """The outcome of any body, from its members as text."""
+
     def outcome(values: Column) -> Column:
         failing = failed_names({name: values[name].isNull() for name in FEATURES})
-        return once(
-            F.when(texts.isNull(), BODY_ERROR).otherwise(failing),
-            lambda error: F.struct(*(F.when(error.isNull(), values[n]).alias(n) for n in FEATURES), error.alias("error")),
-        )
+        return once(F.when(texts.isNull(), BODY_ERROR).otherwise(failing), lambda error: _unless(error, values))
 
     readers = {name: whole_number if name in WHOLE_FEATURES else finite_number for name in FEATURES}
     return once(F.struct(*(read(texts[name]).alias(name) for name, read in readers.items())), outcome)
+
+
+def _unless(error: Column, values: Column) -> Column:
+    return F.struct(*(F.when(error.isNull(), values[name]).alias(name) for name in FEATURES), error.alias("error"))

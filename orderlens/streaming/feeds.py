@@ -17,6 +17,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark silently skips a file that is dated a week before the newest one, as a late copy may be.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -33,7 +36,8 @@ class StreamRun:
 
     def read(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
         """The files that arrive in a folder, as a stream with the named table's schema."""
-        return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch).parquet(folder)
+        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.option("maxFileAge", _ANY_AGE).parquet(folder)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)

@@ -111,13 +111,14 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
         received = dice.choice([SKIPPED_MIDNIGHT, datetime(2018, 6, 7, 23, 59), datetime(2018, 6, 8)])
         return number, received, good if dice.random() < 0.8 else dice.choice(bad)
 
+    translations = [("café", "coffee"), ("jogos", "games"), ("jogos", "toys"), (None, "x"), ("novo", None)]
     updates, logged = [update(number) for number in range(60)], [request(number) for number in range(80)]
     return {
         "shop_orders": rows(100, order),
         "order_items": rows(150, line),
         "order_reviews": rows(100, review),
         "products": rows(30, product),
-        "category_translation": [("café", "coffee"), ("jogos", "games"), ("jogos", "toys"), (None, "x"), ("novo", None)],
+        "category_translation": translations,
         "shop_customers": rows(80, customer),
         "order_updates": updates + updates[:9],
         "review_files": [(1, SKIPPED_MIDNIGHT, "order_id,review_score\no1,5\no1,5\no0,\no80,1\no2,bad\n,3")],

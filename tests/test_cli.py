@@ -55,7 +55,8 @@ def test_sql_sees_the_views_and_unrelated_tables_stay(spark, run, messy_folder):
 
 
 def test_batch_updates(spark, run, messy_folder, tmp_path):
-    run("update-orders", "--data", messy_folder, "--updates", f"{messy_folder}/order_updates.parquet", "--output", tmp_path)
+    updates = f"{messy_folder}/order_updates.parquet"
+    run("update-orders", "--data", messy_folder, "--updates", updates, "--output", tmp_path)
     assert_matches_sql(OrderStore(spark, str(tmp_path)).read(), messy_folder, sql.statement("updated_orders"))
     run("load-reviews", "--review-files", f"{messy_folder}/review_files.parquet", "--output", tmp_path)
     assert KeyedTable(spark, f"{tmp_path}/reviews", "file_id").read().count() == 5

@@ -82,7 +82,8 @@ def test_buyer_counts_are_close(spark, shop):
               FROM $clean_orders JOIN shop_customers USING (customer_id) WHERE period NOT NULL AND buyer NOT NULL)
         GROUP BY ROLLUP (period)"""
     expected = {period: counts for period, *counts in duckdb_over(shop.folder).sql(sql.expand(exact)).fetchall()}
-    found = {period: counts for period, *counts in plans.delivery.approx_delayed_customers(spark, shop.folder).collect()}
+    estimates = plans.delivery.approx_delayed_customers(spark, shop.folder).collect()
+    found = {period: counts for period, *counts in estimates}
     assert found == {period: pytest.approx(counts, rel=0.03) for period, counts in expected.items()}
 
 

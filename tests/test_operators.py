@@ -87,7 +87,8 @@ def test_running_totals_equal_a_plain_scan(spark, descending):
         )
         for row in rows
     ]
-    assert Counter(map(tuple, running_totals(histogram, "value", ["n"], ["part"], descending).collect())) == Counter(expected)
+    result = running_totals(histogram, "value", ["n"], ["part"], descending)
+    assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
 def test_running_minimum(spark):

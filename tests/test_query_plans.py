@@ -15,7 +15,8 @@ from tests.support import data_folder
 
 @pytest.fixture
 def folder(spark):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}):
+    unabridged = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}
+    with session_settings(spark, unabridged):
         yield data_folder("sf0.001")
 
 
@@ -45,11 +46,19 @@ def test_answering_requests_needs_no_shuffle_and_repeats_no_work(spark, folder):
 
 
 def test_a_large_state_is_trimmed_before_the_shuffle(spark, folder):
-    assert re.search(r"WindowGroupLimit \[customer_state.*Partial", plan_of(plans.model_quality.top_risk_customers(spark, folder)))
+    plan = plan_of(plans.model_quality.top_risk_customers(spark, folder))
+    assert re.search(r"WindowGroupLimit \[customer_state.*Partial", plan)
 
 
 @pytest.mark.parametrize(
-    "name", ["score_reviewed_orders", "score_unreviewed_orders", "risk_threshold_sweep", "tree_attributions", "high_risk_reasons"]
+    "name",
+    [
+        "score_reviewed_orders",
+        "score_unreviewed_orders",
+        "risk_threshold_sweep",
+        "tree_attributions",
+        "high_risk_reasons",
+    ],
 )
 def test_the_model_is_applied_once(spark, folder, name):
     plan = plan_of(plans.catalog()[name](spark, folder))

@@ -141,7 +141,13 @@ def test_tied_reasons_go_in_model_order(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["tree_attributions", "attribution_summary", "approx_attribution_summary", "attribution_dependence", "high_risk_reasons"],
+    [
+        "tree_attributions",
+        "attribution_summary",
+        "approx_attribution_summary",
+        "attribution_dependence",
+        "high_risk_reasons",
+    ],
 )
 def test_nothing_to_explain(spark, empty_folder, name):
     assert plans.catalog()[name](spark, empty_folder).collect() == []
@@ -187,7 +193,11 @@ def test_registry_numbers_versions_and_never_alters_them(spark, tmp_path):
     leaves = sum(tree.split_feature.count(LEAF) for tree in old.trees)
     assert_same_rows(
         registry.describe("risk").drop("registered_at").collect(),
-        [("risk", 1, 1, 8, leaves, False, ""), ("risk", 2, 9, 3, 257, False, ""), ("risk", 3, 9, 3, 257, True, "unchanged")],
+        [
+            ("risk", 1, 1, 8, leaves, False, ""),
+            ("risk", 2, 9, 3, 257, False, ""),
+            ("risk", 3, 9, 3, 257, True, "unchanged"),
+        ],
     )
     with pytest.raises(ValueError):
         registry.register(saved, "../escape")

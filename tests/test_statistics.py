@@ -35,7 +35,8 @@ def test_t_critical_matches_published_tables(spark, confidence, known):
 
 
 def rank_test(spark, histogram):
-    return delivery.delay_test(small_frame(spark, histogram, "review_score INT, n_on_time LONG, n_delayed LONG")).first()
+    counts = small_frame(spark, histogram, "review_score INT, n_on_time LONG, n_delayed LONG")
+    return delivery.delay_test(counts).first()
 
 
 def test_rank_test_with_ties(spark):

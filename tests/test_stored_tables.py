@@ -67,7 +67,8 @@ def test_which_time_texts_are_good_missing_or_bad(spark):
     bad = ["2018-02-30", "0000-01-01", "01/06/2018", "2018-6-1", "2018", "2018-06-01\n", "\t2018-06-01", "n/a"]
     bad += [f"2018-06-01{clock}" for clock in (" 24:00:00", " 10:00:60", " 10:00", " 10:00:00Z", " 10:00:00.5", "T")]
     updates = made_up.table(spark, "order_updates", [update(i, purchase=text) for i, text in enumerate([*good, *bad])])
-    found = {row.order_purchase_timestamp: (row.purchase_time, row.error) for row in validate_updates(updates).collect()}
+    validated = validate_updates(updates).collect()
+    found = {row.order_purchase_timestamp: (row.purchase_time, row.error) for row in validated}
     expected = {text: (time, None) for text, time in good.items()}
     assert found == expected | dict.fromkeys(bad, (None, "order_purchase_timestamp"))
 
@@ -104,7 +105,8 @@ def features_after_all_deliveries(folder):
 
 def test_refreshed_features_equal_a_full_rebuild(spark):
     folder = data_folder("sf0.01")
-    assert_same_rows(plans.tables.refresh_order_features(spark, folder).collect(), features_after_all_deliveries(folder))
+    refreshed = plans.tables.refresh_order_features(spark, folder)
+    assert_same_rows(refreshed.collect(), features_after_all_deliveries(folder))
 
 
 def test_refreshes_build_on_each_other_and_survive_a_stop(spark, messy_folder, tmp_path, monkeypatch):

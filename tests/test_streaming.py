@@ -1,5 +1,6 @@
 """Each stream gets its rows in shuffled batches, is stopped, and has to repeat its last batch when it resumes."""
 
+import os
 import random
 from datetime import date
 
@@ -15,6 +16,9 @@ from orderlens.streaming import orders, requests, reviews
 from orderlens.streaming.feeds import StreamRun
 from tests.support import assert_matches_sql
 
+# The last delivery keeps an old file time, like a late copy.
+LONG_AGO = 1_500_000_000
+
 
 class Replay:
     def __init__(self, folder, scratch):
@@ -39,6 +43,8 @@ class Replay:
         for mark in ("1", ".1.crc"):
             (self.scratch / "progress" / "checkpoint" / "commits" / mark).unlink()
         self.deliver(tables, 2)
+        for table in tables:
+            os.utime(f"{self.inbox(table)}/2.parquet", (LONG_AGO, LONG_AGO))
         resumed = start(*map(self.inbox, tables))
         resumed.awaitTermination()
         assert [progress.batchId for progress in resumed.recentProgress] == [1, 2]
@@ -83,7 +89,8 @@ def test_cleaned_orders_follow_the_newest_updates(spark, replay):
 
 
 def test_features_take_in_late_lines(spark, replay, no_broadcasts):
-    replay(lambda inbox: orders.start_features(spark, inbox, open_shop(spark, replay.folder), replay.run), "order_items")
+    shop = open_shop(spark, replay.folder)
+    replay(lambda inbox: orders.start_features(spark, inbox, shop, replay.run), "order_items")
     replay.check(orders.read_features(spark, replay.run.output), "FROM $order_features")
 
 
@@ -92,11 +99,12 @@ def test_statistics_are_published_after_each_batch(spark, replay):
     replay(lambda inbox: reviews.start_statistics(spark, inbox, shop, replay.run), "order_reviews")
     published = StoredTable(spark, replay.run.output)
     assert len(published.writes()) == 3
-    replay.check(published.read(), "FROM (SELECT n_on_time, n_delayed FROM $mann_whitney_u) POSITIONAL JOIN $delivery_review_stats")
+    in_one_go = "FROM (SELECT n_on_time, n_delayed FROM $mann_whitney_u) POSITIONAL JOIN $delivery_review_stats"
+    replay.check(published.read(), in_one_go)
 
 
 def test_each_pair_is_written_once_whichever_side_comes_first(spark, replay, no_broadcasts):
-    replay(lambda *inboxes: reviews.start_pairs(spark, *inboxes, replay.run, EXPORT_DATE), "shop_orders", "order_reviews")
+    replay(lambda *both: reviews.start_pairs(spark, *both, replay.run, EXPORT_DATE), "shop_orders", "order_reviews")
     replay.check(
         StoredTable(spark, replay.run.output).read(),
         """SELECT order_id, review_id, review_score, actual_delivery_days,

@@ -58,8 +58,8 @@ def test_the_same_rows_give_the_same_model_and_its_trees_score_as_it_does(rows):
     model = classifier.to_ensemble()
     assert TrainingSet(side(rows, TRAIN).repartition(7)).fit(SMALL).to_ensemble() == model
 
-    root = model.trees[0]
-    on_threshold = rows.withColumn(FEATURES[root.split_feature[0]], F.lit(np.nextafter(root.split_threshold[0], -np.inf)))
+    feature, threshold = model.trees[0].split_feature[0], model.trees[0].split_threshold[0]
+    on_threshold = rows.withColumn(FEATURES[feature], F.lit(np.nextafter(threshold, -np.inf)))
     predicted = classifier.predict(rows.union(on_threshold)).toPandas()
     margins = brute_force.margins(model, predicted[list(FEATURES)].to_numpy(float))
     np.testing.assert_allclose(1 / (1 + np.exp(-margins)), predicted.probability, rtol=0, atol=1e-13)
@@ -101,7 +101,8 @@ def test_the_earliest_of_the_best_trials_wins(spark):
 def test_quick_search_reports_its_winner(spark, messy_folder):
     search = Search(trials=2, n_estimators=(2, 3))
     trials = plans.training.tune_classifier(spark, messy_folder, search).collect()
-    assert plans.training.best_trial(spark, messy_folder, search).collect() == [max(trials, key=lambda t: t.roc_auc)[:-1]]
+    winner = max(trials, key=lambda trial: trial.roc_auc)
+    assert plans.training.best_trial(spark, messy_folder, search).collect() == [winner[:-1]]
 
 
 def test_cross_validation_keeps_orders_together(spark, shop):
