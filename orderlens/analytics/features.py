@@ -106,7 +106,7 @@ def order_lines(orders: DataFrame, reviews: DataFrame, items: DataFrame, product
     listings = count_copies(products.select("product_id", "product_category", *AVERAGES.values()), "listings")
     items = items.select("order_id", "product_id", *TOTALS.values())
     lines = many_to_many_join(items, listings, "product_id", keys_like=(items, products))
-    counted = lookup_join(lines, reviewed_deliveries(orders, reviews), "order_id", keys_like=items).select(
+    counted = many_to_many_join(lines, reviewed_deliveries(orders, reviews), "order_id", (items, orders)).select(
         "order_id",
         "review_score",
         *DELIVERY,

@@ -16,13 +16,13 @@ from orderlens.jobs.orders import OrderStore
 from orderlens.models.ensemble import load_model
 from orderlens.models.registry import Registry
 from orderlens.models.tuning import Search
-from orderlens.plans.inputs import AS_OF_SETTING, SERVED_VERSION_SETTING
+from orderlens.plans.inputs import AS_OF_SETTING, MODELS_SETTING, REQUESTS_SETTING, SERVED_VERSION_SETTING
 from orderlens.runtime import build_session, session_settings
 from orderlens.schemas import EXPORT_SCHEMAS, SCHEMAS
 from orderlens.serving.generators import ChatGenerator
 from orderlens.shop import Shop
 from orderlens.sources.exports import detect_types
-from orderlens.sources.stored import StoredTable
+from orderlens.sources.stored import StoredTable, read_table
 from orderlens.streaming import orders, requests, reviews
 from orderlens.streaming.feeds import StreamRun
 
@@ -33,6 +33,7 @@ _SHOWN_ROWS = 50
 _OPTIONS = {
     "report": {"choices": plans.catalog(), "metavar": "REPORT", "help": "one of the names that 'reports' lists"},
     "statement": {"help": "SQL over the orderlens_* views"},
+    "table": {"help": "the folder of a table that a job has written"},
     "files": {"nargs": "+", "help": "CSV files or folders of part files"},
     "--csv": {"required": True, "help": "folder with the six CSV files of an export"},
     "--data": {"required": True, "help": "folder of typed tables: the output of 'ingest', or <table>.parquet files"},
@@ -41,9 +42,10 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "the day, YYYY-MM-DD, by which undated deliveries are judged"},
     "--trials": {"type": int, "default": Search.trials, "help": "number of settings to try"},
     "--trees": {"type": int, "nargs": 2, "default": Search.n_estimators, "help": "fewest and most trees to try"},
-    "--parallel-trials": {"type": int, "default": Search.parallel_trials, "help": "fits to run side by side"},
     "--attachments": {"help": "where to put copies of each run's files"},
     "--model": {"required": True, "help": "a saved model, a registered version's location or a table of trees"},
+    "--models": {"help": "saved models to report on, instead of model_trees.parquet among the tables"},
+    "--request-log": {"help": "requests to report on, instead of score_requests.parquet among the tables"},
     "--model-version": {"type": int, "help": "the version to use, where a table holds several"},
     "--registry": {"required": True, "help": "the registry's folder"},
     "--name": {"required": True, "help": "the model's name in the registry"},
@@ -91,10 +93,10 @@ def _stream_run(args: Arguments) -> StreamRun:
     return StreamRun(args.output, args.progress, args.files_per_batch, args.interval)
 
 
-@_command("analyze", "--csv --output --as-of --trials --trees --parallel-trials --attachments")
+@_command("analyze", "--csv --output --as-of --trials --trees --attachments")
 def _analyze(spark: SparkSession, args: Arguments) -> None:
     """From a CSV export to delivery statistics and a tuned, explained, saved and logged model."""
-    search = Search(args.trials, tuple(args.trees), parallel_trials=args.parallel_trials)
+    search = Search(args.trials, tuple(args.trees))
     run = analysis.analyze_export(spark, args.csv, args.output, args.as_of, search, args.attachments)
     print(json.dumps(run.record.first().asDict(), default=str))
 
@@ -112,10 +114,15 @@ def _detect_types(spark: SparkSession, args: Arguments) -> None:
     _deliver(detect_types(spark, {PurePosixPath(path).stem: path for path in args.files}), args)
 
 
-@_command("report", "report --data --as-of --model-version --save-to")
+@_command("report", "report --data --as-of --models --model-version --request-log --save-to")
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made report."""
-    chosen = {AS_OF_SETTING: args.as_of, SERVED_VERSION_SETTING: args.model_version}
+    chosen = {
+        AS_OF_SETTING: args.as_of,
+        MODELS_SETTING: args.models,
+        SERVED_VERSION_SETTING: args.model_version,
+        REQUESTS_SETTING: args.request_log,
+    }
     with session_settings(spark, {name: str(value) for name, value in chosen.items() if value is not None}):
         _deliver(plans.catalog()[args.report](spark, args.data), args)
 
@@ -127,6 +134,12 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+@_command("show", "table --save-to")
+def _show(spark: SparkSession, args: Arguments) -> None:
+    """Show the current rows of a stored table, or copy them out as plain Parquet."""
+    _deliver(read_table(spark, args.table), args)
+
+
 @_command("register", "--model --model-version --registry --name --description")
 def _register(spark: SparkSession, args: Arguments) -> None:
     """Publish a saved model as the next version of a name."""

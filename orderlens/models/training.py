@@ -27,6 +27,7 @@ _FEWEST_LEAF_ROWS = 20
 _FEW_TASKS = 8
 _FEWEST_TASK_ROWS = 15_000
 _MOST_TASK_ROWS = 1_000_000
+_TASKS_PER_CORE = 5
 
 
 @dataclass(frozen=True)
@@ -97,6 +98,18 @@ def _tree_entry(node: Row, weight: float) -> tuple:
     return node.split.featureIndex, threshold, node.leftChild, node.rightChild, 0.0, float(node.rawCount)
 
 
+def _tasks(rows: int) -> int:
+    return max(1, min(_FEW_TASKS, math.ceil(rows / _FEWEST_TASK_ROWS)), math.ceil(rows / _MOST_TASK_ROWS))
+
+
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many fits on this many rows to run side by side.
+
+    Small fits leave most cores idle. One that fills the cluster runs alone, because each caches its own binned rows.
+    """
+    return max(1, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism // _tasks(rows))
+
+
 class TrainingSet:
     """Labelled rows, prepared once for any number of fits.
 
@@ -106,10 +119,9 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame):
         self.size = count_both_classes(rows, "training")
-        tasks = max(min(_FEW_TASKS, math.ceil(self.size / _FEWEST_TASK_ROWS)), math.ceil(self.size / _MOST_TASK_ROWS))
         content = ("order_id", *FEATURES, LABEL)
         ensure_checkpoint_folder(rows.sparkSession)
-        laid_out = rows.select(*content).repartition(tasks, *content).sortWithinPartitions(*content)
+        laid_out = rows.select(*content).repartition(_tasks(self.size), *content).sortWithinPartitions(*content)
         self._rows = assemble(laid_out).select(LABEL, "features").checkpoint()
 
     def fit(self, settings: Settings = Settings(), seed: int = SEED) -> Classifier:

@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.models.evaluation import roc_auc
-from orderlens.models.training import SEED, SETTINGS_SCHEMA, Classifier, Settings, TrainingSet, count_both_classes
+from orderlens.models.training import (
+    SEED,
+    SETTINGS_SCHEMA,
+    Classifier,
+    Settings,
+    TrainingSet,
+    count_both_classes,
+    fits_at_once,
+)
 from orderlens.operators.rows import stack
 from orderlens.runtime import in_parallel, small_frame
 
 
 @dataclass(frozen=True)
 class Search:
-    """The number of trials and the inclusive range of each setting.
-
-    Every running trial caches its own binned copy of the training rows; lower ``parallel_trials`` if those do not
-    fit the cluster's memory together.
-    """
+    """The number of trials and the inclusive range of each setting."""
 
     trials: int = 10
     n_estimators: tuple[int, int] = (50, 150)
@@ -27,7 +31,6 @@ class Search:
     subsample: tuple[float, float] = (0.6, 1.0)
     colsample_bytree: tuple[float, float] = (0.6, 1.0)
     seed: int = SEED
-    parallel_trials: int = 10
 
     def draw(self) -> list[Settings]:
         """The trials' settings, the same on every run."""
@@ -78,8 +81,8 @@ def tune(train: DataFrame, validation: DataFrame, search: Search = Search()) ->
     The best AUC is slightly optimistic, because the same rows pick the winner.
     """
     validation_rows = count_both_classes(validation, "validation")
-    rows, drawn = TrainingSet(train), search.draw()
-    fitted = in_parallel(train.sparkSession, lambda one: rows.fit(one, search.seed), drawn, search.parallel_trials)
+    spark, rows, drawn = train.sparkSession, TrainingSet(train), search.draw()
+    fitted = in_parallel(spark, lambda settings: rows.fit(settings, search.seed), drawn, fits_at_once(spark, rows.size))
     scored = stack(model.predict(validation).withColumn("trial", F.lit(i)) for i, model in enumerate(fitted))
     quality = dict(roc_auc(scored, ["trial"]).collect())
     trials = tuple(Trial(i, settings, fitted[i], quality[i]) for i, settings in enumerate(drawn))

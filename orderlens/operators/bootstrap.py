@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.running import running_totals
-from orderlens.runtime import materialize, shuffle_partitions
+from orderlens.runtime import materialize
 
 _SPAN_SCHEMA = "replicate LONG, start DOUBLE, positives DOUBLE, negatives DOUBLE, wins DOUBLE"
 
@@ -29,7 +29,7 @@ def resampled_auc(
     Draws are a function of the seed, the score and the class, so neither partitioning nor retries change them.
     """
     ordered = (
-        histogram.repartitionByRange(shuffle_partitions(histogram.sparkSession), score)
+        histogram.repartitionByRange(score)
         .sortWithinPartitions(score)
         .select(score, positives, negatives, *(F.xxhash64(F.lit(seed), F.lit(label), score) for label in (1, 0)))
     )

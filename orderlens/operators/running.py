@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlens.runtime import materialize, shuffle_partitions
+from orderlens.runtime import materialize
 
 
 def running_totals(
@@ -47,10 +47,8 @@ def _accumulate(
     descending: bool,
     combine: Callable[[str], Column],
 ) -> DataFrame:
-    partitions = shuffle_partitions(histogram.sparkSession)
     # The range bounds come from a sample. Storing the result makes both uses below see the same ranges.
-    ranges = histogram.repartitionByRange(partitions, *by, value)
-    rows = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    rows = materialize(histogram.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id()))
 
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
     subtotals = rows.groupBy(*by, "_range").agg(*(combine(name).alias(name) for name in columns))
@@ -67,7 +65,7 @@ def _accumulate(
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.unionByName(carried, allowMissingColumns=True)
-        .repartitionById(partitions, "_range")
+        .repartitionById(len(rows.inputFiles()) + 1, "_range")
         .select(
             *histogram.columns,
             *(combine(name).over(_earlier(within)).alias(f"{name}_before") for name in columns),

@@ -1,4 +1,4 @@
-"""What the reports read from a folder of tables, and the two session settings that they follow."""
+"""What the reports read from a folder of tables, and the session settings that they follow."""
 
 from datetime import date
 
@@ -11,8 +11,10 @@ from orderlens.shop import Shop
 
 AS_OF_SETTING = "spark.orderlens.asOf"
 SERVED_VERSION_SETTING = "spark.orderlens.servedVersion"
+MODELS_SETTING = "spark.orderlens.models"
+REQUESTS_SETTING = "spark.orderlens.requests"
 
-# The day of the current export, and the model version in service.
+# The day of the current export, and the version in service among the folder's own models.
 EXPORT_DATE = date(2018, 6, 1)
 SERVED_VERSION = 3
 
@@ -21,28 +23,31 @@ def open_shop(spark: SparkSession, data_dir: str) -> Shop:
     return Shop.from_folder(spark, data_dir, date.fromisoformat(spark.conf.get(AS_OF_SETTING, str(EXPORT_DATE))))
 
 
-def requests_path(data_dir: str) -> str:
-    return f"{data_dir}/score_requests.parquet"
+def requests_path(spark: SparkSession, data_dir: str) -> str:
+    return spark.conf.get(REQUESTS_SETTING, f"{data_dir}/score_requests.parquet")
 
 
 def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_requests(spark, requests_path(data_dir))
+    return read_requests(spark, requests_path(spark, data_dir))
 
 
-def models_path(data_dir: str) -> str:
-    return f"{data_dir}/model_trees.parquet"
+def models_path(spark: SparkSession, data_dir: str) -> str:
+    return spark.conf.get(MODELS_SETTING, f"{data_dir}/model_trees.parquet")
 
 
-def served_version(spark: SparkSession) -> int:
-    return int(spark.conf.get(SERVED_VERSION_SETTING, str(SERVED_VERSION)))
+def served_version(spark: SparkSession) -> int | None:
+    """The version that is set; else ``SERVED_VERSION``, or None for the highest if other models are named."""
+    if chosen := spark.conf.get(SERVED_VERSION_SETTING, None):
+        return int(chosen)
+    return None if spark.conf.get(MODELS_SETTING, None) else SERVED_VERSION
 
 
 def served_model(spark: SparkSession, data_dir: str) -> Ensemble:
-    return load_model(spark, models_path(data_dir), served_version(spark))
+    return load_model(spark, models_path(spark, data_dir), served_version(spark))
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> list[Ensemble]:
-    return load_models(spark, models_path(data_dir))
+    return load_models(spark, models_path(spark, data_dir))
 
 
 def scored_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def score_with_retention(
     spark: SparkSession, data_dir: str, generator: offers.TextGenerator | None = None
 ) -> DataFrame:
     """The response to every request: probability, risk flag and retention text, or the reason for refusing it."""
-    paths = (requests_path(data_dir), models_path(data_dir), scratch_folder(spark))
+    paths = (requests_path(spark, data_dir), models_path(spark, data_dir), scratch_folder(spark))
     return answer_requests(spark, *paths, served_version(spark), generator).read()
 
 
@@ -68,10 +68,11 @@ def high_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_responses(spark: SparkSession, data_dir: str, switch_date: date = SWITCH_DATE) -> DataFrame:
     """The stored responses once the served version has replaced its predecessor, and who is newly due an offer."""
-    predecessor = load_model(spark, models_path(data_dir), served_version(spark) - 1)
+    served = served_model(spark, data_dir)
+    predecessor = load_model(spark, models_path(spark, data_dir), served.version - 1)
     logged, table = logged_requests(spark, data_dir), scratch_folder(spark)
     rescore(logged.where(F.col("received_at") < F.lit(str(switch_date)).cast("timestamp_ntz")), predecessor, table)
-    return rescore(logged, served_model(spark, data_dir), table).read()
+    return rescore(logged, served, table).read()
 
 
 def request_error_report(spark: SparkSession, data_dir: str) -> DataFrame:

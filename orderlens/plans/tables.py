@@ -27,11 +27,13 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sources and the cleaned tables for ad-hoc SQL, and report each view's size."""
+    """Publish the sources and the cleaned tables for SQL, and report each view's size after publishing over them."""
+    shop = open_shop(spark, data_dir)
+    shop.publish_views()
     sizes = [
         f"SELECT '{name}' AS view_name, count(*) AS row_count,"
         f" {len(spark.table(VIEW_PREFIX + name).columns)} AS column_count FROM {VIEW_PREFIX}{name}"
-        for name in open_shop(spark, data_dir).publish_views()
+        for name in shop.publish_views()
     ]
     return spark.sql(" UNION ALL ".join(sizes))
 

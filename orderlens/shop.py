@@ -6,6 +6,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens import files
 from orderlens.analytics import cleaning, delivery, features
 from orderlens.schemas import SCHEMAS
 from orderlens.sources.exports import find_exports, read_export
@@ -29,6 +30,8 @@ class Shop:
             ingested = StoredTable(spark, f"{folder}/{name}", schema=SCHEMAS[name])
             if ingested.exists():
                 return ingested.read()
+            if not files.exists(spark, f"{folder}/{name}.parquet"):
+                raise FileNotFoundError(f"{folder} has no table {name}.")
             return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
         return cls(read_table, as_of)

@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,7 +21,7 @@ _DIALECT = {"escape": '"', "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_
 _BLANK_LINES = ("", "\r")
 
 
-def read_csv_as_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+def read_csv_as_text(spark: SparkSession, path: str | list[str], required: Sequence[str] = ()) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of them, into text columns. Empty fields are null; nothing is trimmed.
 
     A file that lacks a ``required`` column is refused, and a record with too few or too many fields fails the read.
@@ -69,7 +69,7 @@ def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def _describe_files(spark: SparkSession, path: str) -> list:
+def _describe_files(spark: SparkSession, path: str | list[str]) -> list[Row]:
     """One short row per file, as many as Spark's own listing of the folder holds."""
     early = F.when((F.col("split") == 0) & ~F.col("text").isin(*_BLANK_LINES), F.col("position"))
     described = _lines(spark, path).groupBy("file", "size").agg(

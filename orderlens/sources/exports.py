@@ -26,18 +26,18 @@ EXPORT_FILE_PATTERNS = {
 _INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
 
 
-def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Map each table to its CSV file or folder of part files. One error names all that are missing."""
-    paths = {}
-    for table, pattern in EXPORT_FILE_PATTERNS.items():
-        candidates = (f"{folder}/{table}.csv", f"{folder}/{pattern}")
-        paths[table] = next((path for path in candidates if files.matching(spark, path)), None)
-    if missing := [f"{table}.csv" for table, path in paths.items() if path is None]:
+def find_exports(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Map each table to its CSV files or folder of part files. One error names all that are missing."""
+    paths = {
+        table: files.matching(spark, f"{folder}/{table}.csv") or files.matching(spark, f"{folder}/{pattern}")
+        for table, pattern in EXPORT_FILE_PATTERNS.items()
+    }
+    if missing := [f"{table}.csv" for table, found in paths.items() if not found]:
         raise FileNotFoundError(f"Missing from {folder}: {', '.join(missing)}.")
     return paths
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
     """Read one export with its table's types. A value that its type would alter or lose fails the read."""
     schema = StructType.fromDDL(EXPORT_SCHEMAS[table])
     return read_csv_as_text(spark, path, schema.names).select(*(_typed(table, field) for field in schema))
@@ -57,7 +57,7 @@ def _typed(table: str, field: StructField) -> Column:
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
 
 
-def detect_types(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def detect_types(spark: SparkSession, paths: Mapping[str, str | list[str]]) -> DataFrame:
     """Name the narrowest of integer, decimal, timestamp and text that fits all non-empty fields of each CSV column.
 
     Every field is judged, so one misfit decides. Numbers with leading zeros, such as postal codes, stay text.

@@ -15,6 +15,9 @@ _COLUMNS = (
     "review_answer_timestamp",
 )
 
+# Finding records is cheap and reading their fields is not, so a long file is dealt out to tasks in chunks.
+_RECORDS_PER_CHUNK = 1000
+
 
 def parse_review_files(files: DataFrame) -> DataFrame:
     """One typed row per record, bound by its own file's header. Absent columns and empty fields are null.
@@ -28,7 +31,9 @@ def parse_review_files(files: DataFrame) -> DataFrame:
         F.transform(csv_fields(F.get("records", 0)), csv_value).alias("header"),
         F.slice("records", 2, F.size("records")).alias("records"),
     )
-    records = headed.select("file_id", "header", F.explode_outer("records").alias("record")).dropna(subset="record")
+    # An inner explode would make Spark split each file a second time, to see whether it has records at all.
+    records = headed.select("file_id", "header", F.posexplode_outer("records").alias("number", "record"))
+    records = records.dropna(subset="record").repartition("file_id", F.floor(F.col("number") / _RECORDS_PER_CHUNK))
     texts = records.withColumn("fields", csv_fields(F.col("record"))).select(
         "file_id",
         "record",

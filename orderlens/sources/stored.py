@@ -146,4 +146,12 @@ class KeyedTable(StoredTable):
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
+        files.claim(self.spark, f"{self.path}/_key/{self.key}")
         return super()._write(rows.withColumn(DELETED, deleted), kind, label)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that any job has written, whatever its key or file format."""
+    if keys := files.matching(spark, f"{path}/_key/*"):
+        return KeyedTable(spark, path, keys[0].rpartition("/")[2]).read()
+    return StoredTable(spark, path, "json" if files.matching(spark, f"{path}/*-full/*.json") else "parquet").read()

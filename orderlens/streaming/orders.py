@@ -40,7 +40,3 @@ def start_features(spark: SparkSession, lines_folder: str, shop: Shop, run: Stre
         features.merge(labelled_features(reviewed, baskets.read_writes(baskets.merge(sums, label))), label)
 
     return run.for_each_batch(run.read(spark, lines_folder, "order_items"), update)
-
-
-def read_features(spark: SparkSession, output: str) -> DataFrame:
-    return KeyedTable(spark, output, "order_id").read()

@@ -47,10 +47,6 @@ def start_monitor(
     return run.for_each_batch(hourly_traffic(scored), lambda changed, _: hours.merge(changed), "update")
 
 
-def read_hourly_traffic(spark: SparkSession, output: str) -> DataFrame:
-    return KeyedTable(spark, output, "hour_start").read()
-
-
 def _first_arrivals(requests: DataFrame) -> DataFrame:
     """Streaming deduplication shuffles every copy to one task, so a flood of copies is thinned out before it."""
 

@@ -21,9 +21,10 @@ def spark():
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Makes small tables take the paths that large ones take."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    """Makes small tables take the paths that large ones take: no broadcasts, and no merging of small partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
         yield
 
 

@@ -11,7 +11,7 @@ from orderlens.plans import sql
 from orderlens.plans.inputs import open_shop
 from orderlens.runtime import ensure_checkpoint_folder, materialize
 from orderlens.serving.responses import RESPONSE_SCHEMA
-from orderlens.sources.stored import KeyedTable, StoredTable
+from orderlens.sources.stored import read_table
 from tests.support import assert_matches_sql, write_export
 
 
@@ -45,6 +45,7 @@ def test_from_csv_to_responses(spark, run, messy_folder, tmp_path):
     log = f"{messy_folder}/score_requests.parquet"
     written = run("score", "--requests", log, "--model", entry["location"], "--output", tmp_path / "responses")
     assert spark.read.json(written, RESPONSE_SCHEMA).count() == 80
+    assert "retention_strategy" in run("show", tmp_path / "responses")
 
 
 def test_sql_sees_the_views_and_unrelated_tables_stay(spark, run, messy_folder):
@@ -59,14 +60,14 @@ def test_batch_updates(spark, run, messy_folder, tmp_path):
     run("update-orders", "--data", messy_folder, "--updates", updates, "--output", tmp_path)
     assert_matches_sql(OrderStore(spark, str(tmp_path)).read(), messy_folder, sql.statement("updated_orders"))
     run("load-reviews", "--review-files", f"{messy_folder}/review_files.parquet", "--output", tmp_path)
-    assert KeyedTable(spark, f"{tmp_path}/reviews", "file_id").read().count() == 5
+    assert read_table(spark, f"{tmp_path}/reviews").count() == 5
 
 
 def test_a_stream_ends_when_it_has_caught_up(spark, run, messy_folder, tmp_path):
     open_shop(spark, messy_folder).reviews.write.parquet(str(tmp_path / "inbox"))
     folders = ("--reviews", tmp_path / "inbox", "--output", tmp_path / "output", "--progress", tmp_path / "progress")
     run("stream-statistics", "--data", messy_folder, "--as-of", "2018-06-01", *folders)
-    published = StoredTable(spark, str(tmp_path / "output")).read().drop("n_on_time", "n_delayed")
+    published = read_table(spark, str(tmp_path / "output")).drop("n_on_time", "n_delayed")
     assert_matches_sql(published, messy_folder, sql.statement("delivery_review_stats"))
 
 

@@ -55,7 +55,7 @@ def test_bootstrap_interval_agrees_with_delong(spark, shop):
     assert found[2:] == pytest.approx((exact - 1.96 * error, exact + 1.96 * error), abs=0.7 * error)
 
 
-def test_bootstrap_handles_heavy_ties_and_ignores_partitioning(spark):
+def test_bootstrap_handles_heavy_ties_and_ignores_partitioning(spark, as_if_large):
     rows = [(int(i % 7 < 1 + i % 3), i % 3 / 4) for i in range(4000)]
     scored = small_frame(spark, rows, f"{LABEL} INT, probability DOUBLE")
     found, error = evaluation.auc_interval(scored).first(), delong_error(*zip(*rows))

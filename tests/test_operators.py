@@ -46,7 +46,7 @@ def test_only_a_side_of_known_small_size_is_broadcast(spark, facts):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_the_plain_join(spark, facts, how, no_broadcasts):
+def test_salted_lookup_equals_the_plain_join(spark, facts, how, as_if_large):
     lookup = small_frame(spark, [("0", 1), ("0", 2), ("0", 2), ("4", 3), (None, 4), ("absent", 5)], "key STRING, v INT")
     joined, plain = lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how)
     assert joined.columns == plain.columns
@@ -60,13 +60,13 @@ def test_a_small_batch_narrows_a_large_lookup(spark, facts, how):
         assert_same_rows(lookup_join(batch, facts, "id", how).collect(), batch.join(facts, "id", how).collect())
 
 
-def test_salting_spreads_hot_and_null_keys(spark, facts, no_broadcasts, fixed_partitions):
+def test_salting_spreads_hot_and_null_keys(spark, facts, as_if_large, fixed_partitions):
     lookup = small_frame(spark, [("0", 1)], "key STRING, v INT")
     assert largest_task_share(facts.join(lookup, "key", "left")) > 1 / 3
     assert largest_task_share(lookup_join(facts, lookup, "key", "left")) < 1 / 4
 
 
-def test_a_key_that_is_hot_on_both_sides_is_split_on_both(facts, no_broadcasts, fixed_partitions):
+def test_a_key_that_is_hot_on_both_sides_is_split_on_both(facts, as_if_large, fixed_partitions):
     left, right = facts.where("id < 600"), facts.where("id < 300").withColumnRenamed("id", "other")
     joined = many_to_many_join(left, right, "key")
     assert_same_rows(joined.collect(), left.join(right, "key").collect())
@@ -74,7 +74,7 @@ def test_a_key_that_is_hot_on_both_sides_is_split_on_both(facts, no_broadcasts,
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_totals_equal_a_plain_scan(spark, descending):
+def test_running_totals_equal_a_plain_scan(spark, descending, as_if_large):
     dice = random.Random(1)
     values = [-1e300, -2.5, 0.0, 5e-324, 1e300] + [1 + i * 1e-12 for i in range(200)]
     rows = [(group, value, dice.randrange(5)) for group in ("a", "b", None) for value in dice.sample(values, 150)]
@@ -91,7 +91,7 @@ def test_running_totals_equal_a_plain_scan(spark, descending):
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
-def test_running_minimum(spark):
+def test_running_minimum(spark, as_if_large):
     dice = random.Random(2)
     rows = [(value, value + dice.uniform(0, 60)) for value in range(200)]
     result = running_minimum(small_frame(spark, rows, "value INT, x DOUBLE"), "value", "x", descending=True)

@@ -32,7 +32,7 @@ def test_features_read_each_source_once_and_only_what_they_need(spark, folder):
         assert unused not in plan
 
 
-def test_features_broadcast_no_table_beyond_the_size_limit(spark, folder, no_broadcasts):
+def test_features_broadcast_no_table_beyond_the_size_limit(spark, folder, as_if_large):
     plan = plan_of(plans.tables.order_features(spark, folder))
     broadcast = re.findall(r"BroadcastExchange.*\n(.*)", plan)
     assert broadcast and all("LocalTableScan [_hot_key" in child for child in broadcast)

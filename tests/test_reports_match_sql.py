@@ -20,7 +20,7 @@ def test_on_the_sample_shop(spark, name):
 
 
 @pytest.mark.parametrize("name", MAIN_REPORTS)
-def test_on_messy_tables_with_hot_keys(spark, name, messy_folder, no_broadcasts):
+def test_on_messy_tables_with_hot_keys(spark, name, messy_folder, as_if_large):
     check(spark, name, messy_folder)
 
 

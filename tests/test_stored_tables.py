@@ -43,7 +43,7 @@ def test_a_labelled_write_happens_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize("compact_after", [2, 32])
-def test_merges_replace_whole_keys(spark, tmp_path, compact_after, no_broadcasts):
+def test_merges_replace_whole_keys(spark, tmp_path, compact_after, as_if_large):
     table = KeyedTable(spark, str(tmp_path), "key", compact_after)
     table.replace(pairs(spark, ("a", 1), ("a", 1), ("b", 1), ("c", 1), ("c", 1), ("e", 1), *[(None, 1)] * 30))
     table.merge(pairs(spark, ("a", 2), ("d", 2), ("d", 2)))

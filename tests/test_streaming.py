@@ -11,7 +11,7 @@ from orderlens.models.ensemble import ModelNotFoundError
 from orderlens.plans import sql
 from orderlens.plans.inputs import EXPORT_DATE, models_path, open_shop
 from orderlens.shop import Shop
-from orderlens.sources.stored import StoredTable
+from orderlens.sources.stored import StoredTable, read_table
 from orderlens.streaming import orders, requests, reviews
 from orderlens.streaming.feeds import StreamRun
 from tests.support import assert_matches_sql
@@ -59,7 +59,8 @@ def replay(messy_folder, tmp_path):
 
 
 def test_each_request_is_answered_once(spark, replay):
-    replay(lambda inbox: requests.start_scoring(spark, inbox, models_path(replay.folder), replay.run), "score_requests")
+    model = models_path(spark, replay.folder)
+    replay(lambda inbox: requests.start_scoring(spark, inbox, model, replay.run), "score_requests")
     replay.check(requests.read_responses(spark, replay.run.output), "FROM $score_with_retention")
 
 
@@ -70,9 +71,10 @@ def test_scoring_does_not_start_without_a_model(spark, replay, tmp_path):
 
 
 def test_each_request_is_counted_once_in_its_hour(spark, replay):
-    replay(lambda inbox: requests.start_monitor(spark, inbox, models_path(replay.folder), replay.run), "score_requests")
+    model = models_path(spark, replay.folder)
+    replay(lambda inbox: requests.start_monitor(spark, inbox, model, replay.run), "score_requests")
     replay.check(
-        requests.read_hourly_traffic(spark, replay.run.output),
+        read_table(spark, replay.run.output),
         """SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS request_count, count(error) AS error_count,
                   count(*) FILTER (p >= 0.5) AS high_risk_count, avg(p) AS mean_probability
            FROM $request_scores WHERE model_version = 3 GROUP BY 1""",
@@ -88,10 +90,10 @@ def test_cleaned_orders_follow_the_newest_updates(spark, replay):
     )
 
 
-def test_features_take_in_late_lines(spark, replay, no_broadcasts):
+def test_features_take_in_late_lines(spark, replay, as_if_large):
     shop = open_shop(spark, replay.folder)
     replay(lambda inbox: orders.start_features(spark, inbox, shop, replay.run), "order_items")
-    replay.check(orders.read_features(spark, replay.run.output), "FROM $order_features")
+    replay.check(read_table(spark, replay.run.output), "FROM $order_features")
 
 
 def test_statistics_are_published_after_each_batch(spark, replay):
@@ -103,10 +105,10 @@ def test_statistics_are_published_after_each_batch(spark, replay):
     replay.check(published.read(), in_one_go)
 
 
-def test_each_pair_is_written_once_whichever_side_comes_first(spark, replay, no_broadcasts):
+def test_each_pair_is_written_once_whichever_side_comes_first(spark, replay, as_if_large):
     replay(lambda *both: reviews.start_pairs(spark, *both, replay.run, EXPORT_DATE), "shop_orders", "order_reviews")
     replay.check(
-        StoredTable(spark, replay.run.output).read(),
+        read_table(spark, replay.run.output),
         """SELECT order_id, review_id, review_score, actual_delivery_days,
                   if(is_delayed = 1, 'delayed', 'on_time') AS cohort, (review_score <= 2)::INT AS is_low_rating
            FROM $review_sample""",

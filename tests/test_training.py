@@ -16,7 +16,7 @@ from orderlens.models.tuning import Search, Study, Trial, tune
 from orderlens.plans import sql
 from orderlens.plans.inputs import EXPORT_DATE, open_shop
 from orderlens.schemas import FEATURES, LABEL
-from orderlens.sources.stored import StoredTable
+from orderlens.sources.stored import read_table
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, write_export
 
@@ -138,7 +138,7 @@ def test_whole_analysis_agrees_with_what_it_stores_and_can_be_rerun(spark, shop,
     (tmp_path / "a file").touch()
     run = analyze_export(spark, export, output, EXPORT_DATE, search, attachments=str(tmp_path / "a file"))
     record, model = run.record.first(), load_model(spark, f"{output}/model")
-    assert_same_rows(StoredTable(spark, f"{output}/runs").read().collect(), [first, record])
+    assert_same_rows(read_table(spark, f"{output}/runs").collect(), [first, record])
     assert record[:-3] == first[:-3] and model.version == 2 and len(model.trees) == record.n_estimators
     statistics = run.record.select(run.record.columns[:6])
     assert_matches_sql(statistics, data_folder("sf0.01"), sql.statement("delivery_review_stats"))
@@ -149,4 +149,4 @@ def test_whole_analysis_agrees_with_what_it_stores_and_can_be_rerun(spark, shop,
     assert record.roc_auc == max(trial.roc_auc for trial in run.trials.collect())
     assert record.roc_auc == pytest.approx(brute_force.auc(held_out[LABEL], brute_force.margins(model, values)))
     assert record.top_feature == FEATURES[np.abs(brute_force.shapley_values(model, values)).mean(axis=0).argmax()]
-    assert StoredTable(spark, f"{output}/attribution_summary").read().count() == 9
+    assert read_table(spark, f"{output}/attribution_summary").count() == 9
