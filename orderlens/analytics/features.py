@@ -81,7 +81,8 @@ def basket_sums(items: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _cents(amount: str) -> Column:
-    return (F.col(amount).cast("decimal(12,2)") * 100).cast("bigint")
+    """Exact for amounts of twelve digits, and much cheaper than decimal arithmetic."""
+    return F.rint(F.col(amount).cast("double") * 100).cast("bigint")
 
 
 def with_baskets(counted: DataFrame, baskets: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from orderlens.analytics.cleaning import clean_orders
 from orderlens.analytics.features import order_features
 from orderlens.jobs.ingest import ReviewStore
 from orderlens.jobs.orders import OrderStore
-from orderlens.operators.joins import lookup_join
+from orderlens.operators.batches import rows_with_keys
 from orderlens.operators.rows import stack
 from orderlens.runtime import in_parallel, materialize
 from orderlens.shop import Shop
@@ -37,11 +37,9 @@ def refresh_features(
     )
     touched = materialize(changed.union(reviewed.select("order_id")).dropna().distinct())
 
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, touched, "order_id", "left_semi")
-
     reviews = stack(rows.select("order_id", "review_score") for rows in (export.reviews, late.reviews.read()))
     lines = export.items.select("order_id", "product_id", "price", "freight_value")
-    sources = map(of_touched, (clean_orders(orders.read(), export.as_of), reviews, lines))
+    delivered = clean_orders(orders.read(), export.as_of)
+    sources = (rows_with_keys(rows, touched, "order_id") for rows in (delivered, reviews, lines))
     features.replace_keys(touched, order_features(*sources, export.clean_products))
     return features

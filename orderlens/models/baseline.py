@@ -29,6 +29,7 @@ def logistic_baseline(features: DataFrame, penalty: float = 0.005) -> DataFrame:
         return small_frame(spark, [], _SCHEMA)
 
     standardized = {name: (F.col(name) - scales[name].mean) / scales[name].spread for name in FEATURES if scales[name]}
-    fit = fit_logistic(rows.withColumns({**standardized, "one": F.lit(1)}), list(standardized), LABEL, "one", penalty)
+    inputs = rows.withColumns({**standardized, "weight": F.lit(1)})
+    fit = fit_logistic(inputs, list(standardized), LABEL, "weight", penalty, base_rate=scales[LABEL].mean)
     terms = {"intercept": fit.intercept} | dict.fromkeys(FEATURES, 0.0) | dict(zip(standardized, fit.coefficients))
     return small_frame(spark, ((term, value, math.exp(value)) for term, value in terms.items()), _SCHEMA)

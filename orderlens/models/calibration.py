@@ -39,6 +39,7 @@ def recalibrate(features: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
     overviews = counts.groupBy("model_version").agg(
         weighted_mean(log_loss(margin, F.col(LABEL)), "copies").alias("loss"),
         weighted_mean(margin, "copies").alias("centre"),
+        weighted_mean(LABEL, "copies").alias("base_rate"),
         ((F.min(low) < F.max(other)) & (F.min(other) < F.max(low))).alias("overlap"),
     )
     overview_of = {row.model_version: row for row in overviews.collect()}
@@ -48,7 +49,7 @@ def recalibrate(features: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
         if overview is None or not overview.overlap:
             return model.version, None, None, overview and overview.loss, None
         centred = counts.where(F.col("model_version") == model.version).withColumn("margin", margin - overview.centre)
-        fit = fit_logistic(centred, ["margin"], LABEL, "copies")
+        fit = fit_logistic(centred, ["margin"], LABEL, "copies", base_rate=overview.base_rate)
         slope = fit.coefficients[0]
         return model.version, fit.intercept - slope * overview.centre, slope, overview.loss, fit.objective
 

@@ -23,10 +23,9 @@ TRAIN, VALIDATION = "train", "validation"
 _BINS = 64
 _FEWEST_LEAF_ROWS = 20
 
-# Small tables still get a few tasks; beyond that, a task takes a fixed number of rows.
-_FEW_TASKS = 8
-_FEWEST_TASK_ROWS = 15_000
-_MOST_TASK_ROWS = 1_000_000
+# Starting a task costs about as much as passing over this many rows.
+_TASK_OVERHEAD_ROWS = 20_000
+_MOST_TASK_ROWS = 2_000_000
 _TASKS_PER_CORE = 5
 
 
@@ -99,7 +98,8 @@ def _tree_entry(node: Row, weight: float) -> tuple:
 
 
 def _tasks(rows: int) -> int:
-    return max(1, min(_FEW_TASKS, math.ceil(rows / _FEWEST_TASK_ROWS)), math.ceil(rows / _MOST_TASK_ROWS))
+    """A fit runs hundreds of short jobs, which are quickest with about the square root of the work as tasks."""
+    return math.ceil(max(1, math.sqrt(rows / _TASK_OVERHEAD_ROWS), rows / _MOST_TASK_ROWS))
 
 
 def fits_at_once(spark: SparkSession, rows: int) -> int:

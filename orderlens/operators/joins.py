@@ -50,11 +50,6 @@ def many_to_many_join(
     return _salted_join(left, right, key, "inner", *(hot_keys(side, key) for side in keys_like or (left, right)))
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``keys``."""
-    return lookup_join(rows, keys.select(key).distinct(), key, "left_semi")
-
-
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """For each key that would fill over a quarter of a shuffle partition, the number of pieces to cut it into.
 

@@ -22,13 +22,17 @@ class LogisticFit:
     objective: float
 
 
-def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str, weight: str, penalty: float = 0.0) -> LogisticFit:
+def fit_logistic(
+    rows: DataFrame, inputs: Sequence[str], label: str, weight: str, penalty: float = 0.0, base_rate: float = 0.5
+) -> LogisticFit:
     """Minimise the weighted mean log loss plus ``penalty`` times the squared coefficients, sparing the intercept.
 
-    Each Newton step is one aggregation. The inputs should be of similar scale, and a finite minimum must exist.
+    Each Newton step is one aggregation. The inputs should be centred, and a finite minimum must exist. Passing the
+    mean label as ``base_rate`` saves a step or two.
     """
     ridge = np.diag([0.0] + [2 * penalty] * len(inputs))
     accepted, step, lowest = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    accepted[0] = np.log(base_rate / (1 - base_rate))
     for _ in range(_MOST_PASSES):
         point = accepted + step
         loss, gradient, hessian = _derivatives(rows, inputs, label, weight, point)

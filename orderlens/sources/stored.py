@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import files
-from orderlens.operators.joins import lookup_join, rows_with_keys
+from orderlens.operators.batches import rows_with_keys, sift
+from orderlens.operators.joins import lookup_join
 from orderlens.operators.rows import stack
 
 DELETED = "is_deleted"
@@ -136,10 +137,11 @@ class KeyedTable(StoredTable):
         merges = [write for write in current[1:] if write.kind == "merge"]
         if not merges:
             return self.read_writes(*current)
-        rows = self._numbered(current)
         newest = self._numbered(merges).groupBy(self.key).agg(F.max("_write").alias("_newest"))
         standing = F.col("_write") >= F.coalesce("_newest", F.lit(0))
-        return lookup_join(rows, newest, self.key, "left").where(standing).select(rows.columns).drop("_write")
+        touched, untouched = sift(self._numbered(current), newest, self.key)
+        resolved = lookup_join(touched, newest, self.key, "left").where(standing).drop("_newest")
+        return untouched.unionByName(resolved).drop("_write")
 
     def _numbered(self, writes: list[Write]) -> DataFrame:
         return stack(self.read_writes(write).withColumn("_write", F.lit(write.number)) for write in writes)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.analytics.features import basket_sums, labelled_features, product_sums, reviewed_deliveries
 from orderlens.jobs.orders import CleanOrderStore
+from orderlens.operators.batches import candidates
 from orderlens.operators.rows import add_up
 from orderlens.runtime import in_parallel, materialize
 from orderlens.shop import Shop
@@ -34,9 +35,10 @@ def start_features(spark: SparkSession, lines_folder: str, shop: Shop, run: Stre
     features = KeyedTable(spark, run.output, "order_id")
 
     def update(lines: DataFrame, label: str) -> None:
-        sums = basket_sums(lines, catalogue)
+        sums = basket_sums(lines, candidates(catalogue, lines, "product_id"))
         if baskets.exists():
             sums = add_up([sums, baskets.last_written(lines)], "order_id")
-        features.merge(labelled_features(reviewed, baskets.read_writes(baskets.merge(sums, label))), label)
+        changed = baskets.read_writes(baskets.merge(sums, label))
+        features.merge(labelled_features(candidates(reviewed, changed, "order_id"), changed), label)
 
     return run.for_each_batch(run.read(spark, lines_folder, "order_items"), update)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.analytics.cleaning import clean_orders
 from orderlens.analytics.delivery import cohort, review_sample, score_histogram, scored_reviews, summarize
 from orderlens.functions.risk import is_low_rating
+from orderlens.operators.batches import candidates
 from orderlens.operators.joins import many_to_many_join
 from orderlens.operators.rows import add_up, count_copies, repeat_rows, stack
 from orderlens.schemas import LABEL
@@ -28,7 +29,8 @@ def start_statistics(spark: SparkSession, reviews_folder: str, shop: Shop, run:
     so_far, published = StoredTable(spark, f"{run.progress}/histogram"), StoredTable(spark, run.output)
 
     def update(reviews: DataFrame, label: str) -> None:
-        histogram = score_histogram(review_sample(shop.clean_orders.select(*_ORDER), reviews))
+        orders = candidates(shop.clean_orders.select(*_ORDER), reviews, "order_id")
+        histogram = score_histogram(review_sample(orders, reviews))
         if so_far.exists():
             histogram = add_up([histogram, so_far.read()], "review_score")
         published.replace(summarize(so_far.read_writes(so_far.replace(histogram, label))), label)
@@ -42,8 +44,8 @@ def start_pairs(
     """Append each pair of a delivered order and a scored review as soon as both have arrived, in either order.
 
     A partner may come at any time, so nothing can be forgotten, and Spark's own stream join would hold all rows of
-    a hot order in one task for good. Arrivals are kept as counted rows in tables instead. Each batch is joined to
-    them, and while it is small enough to broadcast they are only scanned, never shuffled.
+    a hot order in one task for good. Arrivals are kept as counted rows in tables instead. Each batch scans
+    them, and shuffles at most the rows that may be its partners.
     """
     arriving = stack(
         [
@@ -59,9 +61,9 @@ def start_pairs(
         new_orders = orders.append(count_copies(batch.where(is_order).select(*_ORDER), "orders"), label)
         new_reviews = reviews.append(count_copies(batch.where(~is_order).select(*_REVIEW), "reviews"), label)
 
-        met = [many_to_many_join(reviews.read(), orders.read_writes(new_orders), "order_id")]
+        met = [_meet(reviews.read(), orders.read_writes(new_orders))]
         if earlier := [write for write in orders.writes() if write.number < new_orders.number]:
-            met.append(many_to_many_join(orders.read_writes(*earlier), reviews.read_writes(new_reviews), "order_id"))
+            met.append(_meet(orders.read_writes(*earlier), reviews.read_writes(new_reviews)))
         counted = stack(met).select(
             *_REVIEW,
             "actual_delivery_days",
@@ -72,3 +74,7 @@ def start_pairs(
         pairs.append(repeat_rows(counted).drop("copies"), label)
 
     return run.for_each_batch(arriving, update)
+
+
+def _meet(history: DataFrame, new: DataFrame) -> DataFrame:
+    return many_to_many_join(candidates(history, new, "order_id"), new, "order_id")

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import sampling
+from orderlens.operators.batches import rows_with_keys, sift
 from orderlens.operators.joins import fits_broadcast, hot_keys, lookup_join, many_to_many_join
 from orderlens.operators.logistic import fit_logistic
 from orderlens.operators.rows import repeat_rows, top_per_group
@@ -60,6 +61,15 @@ def test_a_small_batch_narrows_a_large_lookup(spark, facts, how):
         assert_same_rows(lookup_join(batch, facts, "id", how).collect(), batch.join(facts, "id", how).collect())
 
 
+def test_sifting_keeps_every_match_and_little_else(spark, facts, as_if_large):
+    batch = materialize(facts.where("id < 150").select("key").coalesce(1))
+    wanted = facts.join(batch, "key", "left_semi").collect()
+    kept, rest = (part.collect() for part in sift(facts, batch, "key"))
+    assert_same_rows(kept + rest, facts.collect())
+    assert set(wanted) <= set(kept) and len(kept) < len(wanted) + 200
+    assert_same_rows(rows_with_keys(facts, batch, "key").collect(), wanted)
+
+
 def test_salting_spreads_hot_and_null_keys(spark, facts, as_if_large, fixed_partitions):
     lookup = small_frame(spark, [("0", 1)], "key STRING, v INT")
     assert largest_task_share(facts.join(lookup, "key", "left")) > 1 / 3

@@ -53,6 +53,14 @@ def test_merges_replace_whole_keys(spark, tmp_path, compact_after, as_if_large):
     assert len(table.superseded()) == (3 if compact_after == 2 else 0)
 
 
+def test_a_small_merge_into_a_large_table(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path), "key")
+    table.replace(pairs(spark, *((str(i), 0) for i in range(5000))))
+    table.merge(pairs(spark, ("7", 1), ("new", 1)))
+    assert_same_rows(table.read().collect(), [("new", 1), *((str(i), int(i == 7)) for i in range(5000))])
+    assert_same_rows(table.last_written(pairs(spark, ("7", 9), ("8", 9), ("none", 9))).collect(), [("7", 1), ("8", 0)])
+
+
 def update(number, order="o1", purchase=None, day=1, status="delivered"):
     return number, datetime(2018, 6, day), order, "c1", status, purchase, "2018-06-02", None
 
