@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens import plans
 from orderlens.jobs import analysis, ingest, refresh, scoring
 from orderlens.jobs.orders import OrderStore
-from orderlens.models.ensemble import load_model
+from orderlens.models.ensemble import load_model, save_model
+from orderlens.models.imported import import_xgboost
 from orderlens.models.registry import Registry
 from orderlens.models.tuning import Search
 from orderlens.plans.inputs import AS_OF_SETTING, MODELS_SETTING, REQUESTS_SETTING, SERVED_VERSION_SETTING
@@ -33,6 +34,7 @@ _SHOWN_ROWS = 50
 _OPTIONS = {
     "report": {"choices": plans.catalog(), "metavar": "REPORT", "help": "one of the names that 'reports' lists"},
     "statement": {"help": "SQL over the orderlens_* views"},
+    "model_file": {"help": "a model in XGBoost's JSON format"},
     "table": {"help": "the folder of a table that a job has written"},
     "files": {"nargs": "+", "help": "CSV files or folders of part files"},
     "--csv": {"required": True, "help": "folder with the six CSV files of an export"},
@@ -140,6 +142,12 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     _deliver(read_table(spark, args.table), args)
 
 
+@_command("import-model", "model_file --output")
+def _import_model(spark: SparkSession, args: Arguments) -> None:
+    """Save a model that was fitted with XGBoost as a table of trees, to be served and explained like any other."""
+    print(save_model(spark, import_xgboost(spark, args.model_file), args.output))
+
+
 @_command("register", "--model --model-version --registry --name --description")
 def _register(spark: SparkSession, args: Arguments) -> None:
     """Publish a saved model as the next version of a name."""

@@ -36,18 +36,20 @@ def answer_requests(
 def rescore(requests: DataFrame, model: Ensemble, path: str) -> KeyedTable:
     """Merge a model's decisions on the valid requests into the stored ones, keeping those that they replace.
 
-    ``needs_offer`` marks requests that are high risk now and were not before. Requests that this version has
+    ``needs_offer`` marks requests that are high risk now and were not before. Requests that this model has
     answered already are skipped unparsed, so merging it again changes nothing, not even the previous values.
     """
     table = KeyedTable(requests.sparkSession, path, "request_id")
+    fingerprint = F.lit(model.fingerprint()).cast("bigint")
     previous = {"previous_probability": F.lit(None).cast("double"), "was_high_risk": F.lit(None).cast("boolean")}
     if table.exists():
         requests = requests.join(table.last_written(requests), "request_id", "left")
-        requests = requests.where(~F.col("model_version").eqNullSafe(model.version))
+        requests = requests.where(~F.col("model_fingerprint").eqNullSafe(fingerprint))
         previous = {"previous_probability": F.col("churn_probability"), "was_high_risk": F.col("is_high_risk")}
 
     decided = with_risk(valid_requests(requests.withColumns(previous)), model).select(
         "request_id", F.lit(model.version).alias("model_version"), *decision(F.col("probability")), *previous
     )
-    table.merge(decided.withColumn("needs_offer", F.col("is_high_risk") & ~F.col("was_high_risk").eqNullSafe(True)))
+    needs_offer = F.col("is_high_risk") & ~F.col("was_high_risk").eqNullSafe(True)
+    table.merge(decided.withColumns({"needs_offer": needs_offer, "model_fingerprint": fingerprint}))
     return table

@@ -3,10 +3,11 @@
 Models that were fitted here and models that come from outside share this form, so one scorer serves both.
 """
 
+import hashlib
 from dataclasses import astuple, dataclass, fields
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from orderlens import files
 from orderlens.runtime import input_bytes, small_frame
@@ -49,6 +50,10 @@ class Ensemble:
     version: int = 1
     features: tuple[str, ...] = FEATURES
 
+    def fingerprint(self) -> int:
+        """Tells apart two models that were fitted in different places and happen to share a version number."""
+        return int.from_bytes(hashlib.sha256(repr(self).encode()).digest()[:8], signed=True)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, ((self.version, self.features, *astuple(tree)) for tree in self.trees), MODEL_SCHEMA)
 
@@ -58,17 +63,22 @@ def save_model(spark: SparkSession, model: Ensemble, path: str) -> str:
     return StoredTable(spark, path).replace(model.to_frame(spark).coalesce(1)).path
 
 
+def collect_model(stored: DataFrame) -> list[Row]:
+    """The rows of a model's files, after a check that they are small."""
+    if (size := input_bytes(stored)) > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {size} bytes is larger than the {MAX_MODEL_BYTES} that are allowed.")
+    return stored.collect()
+
+
 def load_models(spark: SparkSession, path: str) -> list[Ensemble]:
     """Every version in a saved model or a Parquet table of trees, in ascending order."""
     if not files.exists(spark, path):
         raise ModelNotFoundError(f"There is no model at {path}.")
     saved = StoredTable(spark, path, schema=MODEL_SCHEMA)
     table = saved.read() if saved.exists() else spark.read.schema(MODEL_SCHEMA).parquet(path)
-    if input_bytes(table) > MAX_MODEL_BYTES:
-        raise ValueError(f"{path} is larger than the {MAX_MODEL_BYTES} bytes that a table of trees may have.")
 
     models = []
-    rows = sorted(table.dropna(subset="tree_no").collect(), key=lambda row: (row.model_version, row.tree_no))
+    rows = sorted(collect_model(table.dropna(subset="tree_no")), key=lambda row: (row.model_version, row.tree_no))
     for (version, names), own in groupby(rows, key=lambda row: (row.model_version, row.feature_names)):
         trees = tuple(Tree(*(row[field.name] for field in fields(Tree))) for row in own)
         models.append(Ensemble(trees, version, tuple(names or FEATURES)))

@@ -4,7 +4,6 @@ import random
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.models.evaluation import roc_auc
 from orderlens.models.training import (
@@ -16,7 +15,6 @@ from orderlens.models.training import (
     count_both_classes,
     fits_at_once,
 )
-from orderlens.operators.rows import stack
 from orderlens.runtime import in_parallel, small_frame
 
 
@@ -82,8 +80,10 @@ def tune(train: DataFrame, validation: DataFrame, search: Search = Search()) ->
     """
     validation_rows = count_both_classes(validation, "validation")
     spark, rows, drawn = train.sparkSession, TrainingSet(train), search.draw()
-    fitted = in_parallel(spark, lambda settings: rows.fit(settings, search.seed), drawn, fits_at_once(spark, rows.size))
-    scored = stack(model.predict(validation).withColumn("trial", F.lit(i)) for i, model in enumerate(fitted))
-    quality = dict(roc_auc(scored, ["trial"]).collect())
-    trials = tuple(Trial(i, settings, fitted[i], quality[i]) for i, settings in enumerate(drawn))
-    return Study(trials, rows.size, validation_rows)
+
+    def run(number: int) -> Trial:
+        classifier = rows.fit(drawn[number], search.seed)
+        return Trial(number, drawn[number], classifier, roc_auc(classifier.predict(validation)).first().roc_auc)
+
+    trials = in_parallel(spark, run, range(len(drawn)), fits_at_once(spark, rows.size))
+    return Study(tuple(trials), rows.size, validation_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import fits_broadcast, lookup_join
-from orderlens.runtime import input_bytes
+from orderlens.runtime import input_bytes, materialize
 
 # The filter has one 64-bit word for this many bytes of the batch, up to a size that serves some 20 million keys.
 _BYTES_PER_WORD = 128
@@ -34,8 +34,9 @@ def sift(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFr
 
 
 def candidates(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """All rows whose key occurs in the batch, and usually few others."""
-    return sift(rows, batch, key)[0]
+    """All rows whose key occurs in the batch, and usually few others. Sifted rows are stored, to scan only once."""
+    kept, _ = sift(rows, batch, key)
+    return rows if kept is rows else materialize(kept)
 
 
 def rows_with_keys(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -72,7 +72,7 @@ def rescore_responses(spark: SparkSession, data_dir: str, switch_date: date = SW
     predecessor = load_model(spark, models_path(spark, data_dir), served.version - 1)
     logged, table = logged_requests(spark, data_dir), scratch_folder(spark)
     rescore(logged.where(F.col("received_at") < F.lit(str(switch_date)).cast("timestamp_ntz")), predecessor, table)
-    return rescore(logged, served, table).read()
+    return rescore(logged, served, table).read().drop("model_fingerprint")
 
 
 def request_error_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,8 +139,9 @@ class KeyedTable(StoredTable):
             return self.read_writes(*current)
         newest = self._numbered(merges).groupBy(self.key).agg(F.max("_write").alias("_newest"))
         standing = F.col("_write") >= F.coalesce("_newest", F.lit(0))
-        touched, untouched = sift(self._numbered(current), newest, self.key)
-        resolved = lookup_join(touched, newest, self.key, "left").where(standing).drop("_newest")
+        rows = self._numbered(current)
+        touched, untouched = sift(rows, newest, self.key)
+        resolved = lookup_join(touched, newest, self.key, "left", keys_like=rows).where(standing).drop("_newest")
         return untouched.unionByName(resolved).drop("_write")
 
     def _numbered(self, writes: list[Write]) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import csv
 import io
+import json
 import math
 import re
 from collections.abc import Sequence
 from datetime import datetime
+from decimal import Decimal
 
 import numpy as np
 
 from orderlens.models.ensemble import LEAF, Ensemble, Tree
+from orderlens.schemas import FEATURES
 
 
 def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
@@ -53,6 +56,33 @@ def shapley_values(model: Ensemble, rows: np.ndarray) -> np.ndarray:
     return np.where(np.abs(values) < 1e-9, 0.0, values)
 
 
+def request_outcome(body: str) -> tuple:
+    """A request's nine features and its error, read with Python's own JSON parser."""
+    members = _strict_json(body)
+    if not isinstance(members, dict):
+        return (None,) * 9 + ("body",)
+    values = [_feature_value(name, members.get(name)) for name in FEATURES]
+    failing = ",".join(name for name, value in zip(FEATURES, values) if value is None)
+    return (None,) * 9 + (failing,) if failing else (*values, None)
+
+
+def _strict_json(text: str) -> object:
+    try:
+        return json.loads(text, parse_int=Decimal, parse_float=Decimal, parse_constant=int)
+    except ValueError:
+        return None
+
+
+def _feature_value(name: str, member: object) -> float | int | None:
+    if isinstance(member, str) and member.strip(" ") == member.strip():
+        member = _strict_json(member)
+    if not isinstance(member, Decimal) or not math.isfinite(member):
+        return None
+    if name not in ("is_delayed", "items_count"):
+        return float(member)
+    return int(member) if -(2**63) <= member < 2**63 and member == int(member) else None
+
+
 def review_records(file_id: int, text: str) -> list[tuple]:
     """The typed records of a review file, read with Python's own CSV parser."""
     header, *records = [row for row in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if row] or [[]]

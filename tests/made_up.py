@@ -34,6 +34,14 @@ def requests(spark: SparkSession, payloads: list[str | None]) -> DataFrame:
     return table(spark, "score_requests", [(i, SKIPPED_MIDNIGHT, body) for i, body in enumerate(payloads)])
 
 
+def garble(dice: random.Random, text: str, pieces: list[str]) -> str:
+    """The text with up to three random places replaced by one of the pieces."""
+    for _ in range(dice.randint(1, 3)):
+        place = dice.randint(0, len(text))
+        text = text[:place] + dice.choice(pieces) + text[place + dice.randint(0, 1) :]
+    return text
+
+
 def feature_values(dice: random.Random) -> list[int]:
     """Whole numbers, like the thresholds of ``random_model``, so that many values sit exactly on a threshold."""
     return [dice.randint(low - 1, high) for low, high in _FEATURE_SPANS]

@@ -1,5 +1,6 @@
 """Scoring with, explaining, storing and registering tables of trees."""
 
+import json
 import random
 from dataclasses import replace
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from orderlens import plans
+from orderlens.cli import main
 from orderlens.models import ensemble, explain
 from orderlens.models.ensemble import LEAF, Ensemble, ModelNotFoundError, load_model, save_model
 from orderlens.models.evaluation import loss_by_tree
@@ -175,6 +177,28 @@ def test_absent_and_oversized_models_are_refused(spark, tmp_path, monkeypatch):
         load_model(spark, trees)
 
 
+@pytest.mark.parametrize("base_score", ["2E-1", "[2E-1]"])
+def test_an_imported_model_compares_in_single_precision(spark, tmp_path, base_score):
+    # A model file that is made up for the test, with only the members that are read.
+    thresholds = [0.1, 0.3, 19.99]
+    shape = {"left_children": [1, -1, -1], "right_children": [2, -1, -1], "split_indices": [1, 0, 0]}
+    trees = [shape | {"split_conditions": [limit, 0, 1], "sum_hessian": [3, 1, 2]} for limit in thresholds]
+    learner = {
+        "feature_names": ["items_count", "total_order_value"],
+        "objective": {"name": "binary:logistic"},
+        "learner_model_param": {"base_score": base_score},
+        "gradient_booster": {"name": "gbtree", "model": {"trees": trees}},
+    }
+    (tmp_path / "model.json").write_text(json.dumps({"learner": learner}, indent=1))
+    assert main(["import-model", str(tmp_path / "model.json"), "--output", str(tmp_path / "saved")]) == 0
+
+    amounts = np.outer(thresholds, 1 + np.linspace(-2e-7, 2e-7, 41)).ravel()
+    rows = feature_rows(spark, [[0.0] * 4 + [amount] + [0.0] * 4 for amount in amounts])
+    margins = with_risk(rows, load_model(spark, str(tmp_path / "saved"))).orderBy("id").toPandas().margin
+    went_right = np.float32(amounts)[:, None] >= np.float32(thresholds)
+    np.testing.assert_allclose(margins, np.log(0.2 / 0.8) + went_right.sum(axis=1))
+
+
 def test_registry_numbers_versions_and_never_alters_them(spark, tmp_path):
     registry, saved = Registry(spark, str(tmp_path / "registry")), str(tmp_path / "model")
     old, new = MODELS["uneven"], replace(MODELS["128 leaves"], version=9)

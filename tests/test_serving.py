@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import random
 import re
 from urllib.error import HTTPError
 
@@ -18,7 +19,8 @@ from orderlens.serving.generators import ChatGenerator
 from orderlens.serving.offers import OfferRequest, retention_prompt
 from orderlens.serving.requests import parse_requests, validate_requests
 from orderlens.serving.responses import LOW_RISK_TEXT, NO_GENERATOR_TEXT, respond
-from tests.made_up import ORDINARY_FEATURES, payload, requests, stump
+from tests import brute_force
+from tests.made_up import ORDINARY_FEATURES, garble, payload, requests, stump
 from tests.support import assert_same_rows, data_folder
 
 GOOD = payload()
@@ -79,6 +81,19 @@ def test_which_values_count_as_numbers(spark, name, accepted, refused):
     assert found == {raw: (value, None) for raw, value in accepted.items()} | dict.fromkeys(refused, (None, name))
 
 
+def test_garbled_bodies_are_judged_as_python_judges_them(spark):
+    dice = random.Random(11)
+    pieces = ["", *'{}[]",:\\.-+eE019 \t\n/', "e-3", "e19", "null", "true", "NaN", "\\u0031", "\\n", '"x":', "\xa0"]
+    shapes = [GOOD, payload(x=[1, {"y": "z"}]), json.dumps({k: str(v) for k, v in ORDINARY_FEATURES.items()})]
+    names = "|".join(FEATURES)
+    bodies = {garble(dice, shape, pieces) for shape in shapes for _ in range(500)}
+    for shape in shapes * 3000:
+        in_order = iter(FEATURES)
+        bodies.add(re.sub("@", lambda _: next(in_order), garble(dice, re.sub(names, "@", shape), pieces)))
+    for body, row in validated(spark, sorted(bodies)).items():
+        assert row[2:] == brute_force.request_outcome(body), body
+
+
 def test_failing_names_come_in_model_order(spark):
     bodies = ["{}", "{ }", GOOD.replace("is_delayed", "IS_DELAYED")[:-1] + ', "actual_delivery_days": null}']
     errors = [row.error for row in validated(spark, bodies).values()]
@@ -207,7 +222,7 @@ def test_rescoring_twice_keeps_the_previous_values(spark, tmp_path):
     rescore(requests(spark, bodies[:3]), old, str(tmp_path))
     for _ in range(2):
         assert_same_rows(
-            rescore(requests(spark, bodies), new, str(tmp_path)).read().collect(),
+            rescore(requests(spark, bodies), new, str(tmp_path)).read().drop("model_fingerprint").collect(),
             [
                 (0, 2, 0.1192, False, 0.7311, True, False),
                 (1, 2, 0.8808, True, 0.2689, False, True),
@@ -215,3 +230,9 @@ def test_rescoring_twice_keeps_the_previous_values(spark, tmp_path):
                 (3, 2, 0.8808, True, None, None, True),
             ],
         )
+
+
+def test_another_model_with_the_same_version_number_is_not_skipped(spark, tmp_path):
+    for margin in (-1.0, 1.0):
+        table = rescore(requests(spark, [LATE]), stump("is_delayed", 1.0, 0.0, margin), str(tmp_path))
+    assert table.read().select("was_high_risk", "needs_offer").collect() == [(False, True)]
