@@ -3,9 +3,10 @@
 Every write goes into a new numbered folder below the table's path and counts only once Spark has marked it with
 ``_SUCCESS``. Nothing is overwritten or deleted, so readers always find the last complete state.
 
-    orders/000001-full/               the whole table
-    orders/000002-merge-batch-0/      the new rows of the keys that changed
-    quarantine/000001-append-batch-0/ further rows
+    orders/000001-full/           the whole table
+    orders/000002-merge/          the new rows of the keys that changed
+    orders/000034-folded/         all merges since the last full copy, as one
+    pairs/000001-append-batch-0/  further rows
 """
 
 import re
@@ -18,12 +19,16 @@ from orderlens import files
 from orderlens.operators.batches import rows_with_keys, sift
 from orderlens.operators.joins import lookup_join
 from orderlens.operators.rows import stack
+from orderlens.runtime import input_bytes
 
 DELETED = "is_deleted"
 
-_FINISHED_WRITE = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|append|merge)(?:-(?P<label>[^/]+))?)/_SUCCESS")
+_FINISHED_WRITE = re.compile(r"(?P<path>.*/(?P<number>\d{6,})-(?P<kind>[a-z]+)(?:-(?P<label>[^/]+))?)/_SUCCESS")
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
 
+# A keyed table is rewritten in full only once its changes have reached this share of its size.
+_REWRITE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Write:
@@ -35,9 +40,11 @@ class Write:
     path: str
 
 
-class StoredTable:
-    """A table that is replaced as a whole or appended to."""
+def _since_last(kind: str, writes: list[Write]) -> list[Write]:
+    return writes[max((i for i, write in enumerate(writes) if write.kind == kind), default=0) :]
+
 
+class _NumberedWrites:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -54,20 +61,14 @@ class StoredTable:
         return bool(self.writes())
 
     def superseded(self) -> list[str]:
-        """The folders that the current state no longer needs, for a retention policy to remove."""
-        oldest_needed = self._current()[0].number
-        return [write.path for write in self.writes() if write.number < oldest_needed]
+        """The folders that the current state no longer needs, for a retention policy to remove once they are old."""
+        writes, needed = self.writes(), set(self._current())
+        return [write.path for write in writes if write not in needed]
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Write:
         """Make these rows the whole table. A label that was used before makes this, like any write, do nothing."""
         return self._write(rows, "full", label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Write:
-        return self._write(rows, "append", label)
-
-    def read(self) -> DataFrame:
-        return self.read_writes(*self._current())
-
     def read_writes(self, *writes: Write) -> DataFrame:
         """The rows of the given writes alone."""
         rows = self.spark.read.load([write.path for write in writes], self._format, self._schema)
@@ -78,7 +79,7 @@ class StoredTable:
         writes = self.writes()
         if not writes:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        return writes[max((i for i, write in enumerate(writes) if write.kind == "full"), default=0) :]
+        return _since_last("full", writes)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
         if label is not None and not re.fullmatch(r"[\w.-]+", label):
@@ -96,11 +97,21 @@ class StoredTable:
         return Write(number, kind, label, path)
 
 
-class KeyedTable(StoredTable):
+class StoredTable(_NumberedWrites):
+    """A table that is replaced as a whole or appended to."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> Write:
+        return self._write(rows, "append", label)
+
+    def read(self) -> DataFrame:
+        return self.read_writes(*self._current())
+
+
+class KeyedTable(_NumberedWrites):
     """A table whose rows are replaced key by key, for one writer at a time.
 
-    A merge writes only the changed keys, and reading lays them over the last full copy. After ``compact_after``
-    merges a new full copy is written, which keeps reads cheap. Keys may repeat; rows with a null key never change.
+    A merge writes only the changed keys, and reading lays them over the last full copy. Every ``compact_after``
+    merges are folded into one, which keeps reads cheap. Keys may repeat; rows with a null key never change.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 32):
@@ -111,8 +122,7 @@ class KeyedTable(StoredTable):
     def merge(self, rows: DataFrame, label: str | None = None) -> Write:
         """Replace all stored rows of these rows' keys. A row whose ``DELETED`` column is true only removes its key."""
         write = self._write(rows.where(F.col(self.key).isNotNull()), "merge", label)
-        if len(self._current()) > self._compact_after:
-            self.replace(self._with_removals())
+        self._compact()
         return write
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, label: str | None = None) -> Write:
@@ -120,7 +130,7 @@ class KeyedTable(StoredTable):
         return self.merge(stack([rows, keys.select(self.key, F.lit(True).alias(DELETED))]), label)
 
     def read(self) -> DataFrame:
-        return self._with_removals().where(~F.col(DELETED)).drop(DELETED)
+        return self._overlay(self._current()).where(~F.col(DELETED)).drop(DELETED)
 
     def last_written(self, keys: DataFrame, only: Column | None = None) -> DataFrame:
         """For each of the keys, the one row that was written last, even if it records a removal.
@@ -132,21 +142,33 @@ class KeyedTable(StoredTable):
         others = (name for name in rows.columns if name not in (self.key, DELETED, "_write"))
         return wanted.groupBy(self.key).agg(*(F.max_by(name, "_write").alias(name) for name in others))
 
-    def _with_removals(self) -> DataFrame:
-        current = self._current()
-        merges = [write for write in current[1:] if write.kind == "merge"]
-        if not merges:
-            return self.read_writes(*current)
-        newest = self._numbered(merges).groupBy(self.key).agg(F.max("_write").alias("_newest"))
-        standing = F.col("_write") >= F.coalesce("_newest", F.lit(0))
-        rows = self._numbered(current)
+    def _overlay(self, writes: list[Write]) -> DataFrame:
+        """Each key's rows from the last of these writes that has the key, removal records included."""
+        if len(writes) == 1:
+            return self.read_writes(*writes)
+        rows = self._numbered(writes)
+        newest = self._numbered(writes[1:]).groupBy(self.key).agg(F.max("_write").alias("_newest"))
         touched, untouched = sift(rows, newest, self.key)
+        standing = F.col("_write") >= F.coalesce("_newest", F.lit(0))
         resolved = lookup_join(touched, newest, self.key, "left", keys_like=rows).where(standing).drop("_newest")
         return untouched.unionByName(resolved).drop("_write")
 
     def _numbered(self, writes: list[Write]) -> DataFrame:
         return stack(self.read_writes(write).withColumn("_write", F.lit(write.number)) for write in writes)
 
+    def _compact(self) -> None:
+        base, *changes = self._current()
+        if len(changes) < self._compact_after:
+            return
+        if input_bytes(self.read_writes(*changes)) < _REWRITE_SHARE * input_bytes(self.read_writes(base)):
+            self._write(self._overlay(changes), "folded", None)
+        else:
+            self.replace(self._overlay([base, *changes]))
+
+    def _current(self) -> list[Write]:
+        base, *changes = super()._current()
+        return [base, *_since_last("folded", changes)]
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
         files.claim(self.spark, f"{self.path}/_key/{self.key}")

@@ -53,12 +53,19 @@ def test_merges_replace_whole_keys(spark, tmp_path, compact_after, as_if_large):
     assert len(table.superseded()) == (3 if compact_after == 2 else 0)
 
 
-def test_a_small_merge_into_a_large_table(spark, tmp_path, as_if_large):
-    table = KeyedTable(spark, str(tmp_path), "key")
-    table.replace(pairs(spark, *((str(i), 0) for i in range(5000))))
-    table.merge(pairs(spark, ("7", 1), ("new", 1)))
-    assert_same_rows(table.read().collect(), [("new", 1), *((str(i), int(i == 7)) for i in range(5000))])
-    assert_same_rows(table.last_written(pairs(spark, ("7", 9), ("8", 9), ("none", 9))).collect(), [("7", 1), ("8", 0)])
+def test_small_merges_are_folded_and_never_rewrite_a_large_table(spark, tmp_path, as_if_large):
+    table, expected = KeyedTable(spark, str(tmp_path), "key", compact_after=2), {str(i): i for i in range(30_000)}
+    table.replace(pairs(spark, *expected.items()))
+    table.replace_keys(pairs(spark, ("5", expected.pop("5"))), pairs(spark))
+    for change in ({"7": -1, "new": -1}, {"7": -2}):
+        table.merge(pairs(spark, *change.items()))
+        expected |= change
+
+    assert [write.kind for write in table.writes()] == ["full", "merge", "merge", "folded", "merge", "folded"]
+    assert len(table.superseded()) == 4
+    assert_same_rows(table.read().collect(), expected.items())
+    asked = pairs(spark, ("7", 0), ("8", 0), ("absent", 0))
+    assert_same_rows(table.last_written(asked).collect(), [("7", -2), ("8", 8)])
 
 
 def update(number, order="o1", purchase=None, day=1, status="delivered"):
