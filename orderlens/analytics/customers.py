@@ -89,5 +89,7 @@ def estimate_delayed_buyers(orders: DataFrame, customers: DataFrame) -> DataFram
     months = served.groupBy("period").agg(
         *(F.hll_sketch_agg(who, _SKETCH_BITS).alias(name) for name, who in counted.items())
     )
-    periods = months.rollup("period").agg(*(F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in counted))
-    return periods.select(F.coalesce("period", F.lit("all")).alias("purchase_period"), *counted)
+    periods = months.rollup("period").agg(*(F.hll_union_agg(name).alias(name) for name in counted))
+    # A sketch that was never merged estimates from the order of its updates. Merging it with itself ends that.
+    estimates = (F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in counted)
+    return periods.select(F.coalesce("period", F.lit("all")).alias("purchase_period"), *estimates)

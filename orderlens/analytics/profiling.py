@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.aggregates import total, varies
+from orderlens.functions.aggregates import total, varies, weighted_mean
 from orderlens.operators.joins import lookup_join
 from orderlens.operators.rows import count_copies, long_form
 from orderlens.operators.running import running_totals
@@ -72,22 +72,8 @@ def rank_tests(features: DataFrame) -> DataFrame:
 
 def correlations(features: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation for each pair among the label and the features; null if one is constant."""
-    spark, columns = features.sparkSession, (LABEL, *FEATURES)
-    rows = materialize(features.select(*(F.col(name).cast("double") for name in columns)))
-
-    # Stored apart, each column's ranks are sized apart: short scales are broadcast even when money is not.
-    folder = f"{scratch_folder(spark)}/ranks"
-    centred_rank = midrank(F.col("rows"), F.col("rows_before")) - (F.col("rows_total") + 1) / 2
-    ranks = ranked_values(rows, columns).select("value", "rows", centred_rank.alias("rank"), "feature")
-    ranks.write.partitionBy("feature").parquet(folder)
-    reader = spark.read.schema(ranks.schema)
-    centre = F.when(varies("value"), F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).otherwise(F.min("value"))
-    means = dict(reader.parquet(folder).groupBy("feature").agg(centre).collect())
-
-    for name in columns:
-        scale = reader.parquet(f"{folder}/feature={name}" if means else folder)
-        rows = lookup_join(rows, scale.select(F.col("value").alias(name), F.col("rank").alias(f"rank_{name}")), name)
-    centred = rows.withColumns({name: F.col(name) - means.get(name, 0.0) for name in columns})
+    columns = (LABEL, *FEATURES)
+    centred = _centred_with_ranks(materialize(features.select(*(F.col(name).cast("double") for name in columns))))
 
     def cosine(a: str, b: str) -> str:
         return f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b})))"
@@ -102,6 +88,28 @@ def correlations(features: DataFrame) -> DataFrame:
     return centred.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
+def _centred_with_ranks(stored: DataFrame) -> DataFrame:
+    """Centre each column on its mean and add its centred ``rank_<column>``. A constant column becomes exactly 0."""
+    spark, value, count = stored.sparkSession, F.col("value"), F.col("rows")
+    centred_rank = midrank(count, F.col("rows_before")) - (F.col("rows_total") + 1) / 2
+    ranks = ranked_values(stored, tuple(stored.columns)).select(value, count, centred_rank.alias("rank"), "feature")
+
+    # Stored apart, each column's ranks are sized apart: short scales are broadcast even when money is not.
+    folder = f"{scratch_folder(spark)}/ranks"
+    ranks.write.partitionBy("feature").parquet(folder)
+    read = spark.read.schema(ranks.schema).parquet
+    mean = F.when(varies(value), weighted_mean(value, "rows")).otherwise(F.min(value))
+    means = dict(read(folder).groupBy("feature").agg(mean).collect())
+    if not means:
+        return stored.withColumns({f"rank_{name}": F.col(name) for name in stored.columns})
+
+    rows = stored
+    for name in stored.columns:
+        scale = read(f"{folder}/feature={name}").select(value.alias(name), F.col("rank").alias(f"rank_{name}"))
+        rows = lookup_join(rows, scale, name, keys_like=stored)
+    return rows.withColumns({name: F.col(name) - centre for name, centre in means.items()})
+
+
 def estimate_percentiles(features: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
     """Percentiles of the other features for on-time and for delayed orders, from one pass of mergeable sketches."""
     others = [name for name in FEATURES if name != "is_delayed"]

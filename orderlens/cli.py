@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -251,6 +252,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "reports":
         print("\n".join(f"{name:30} {report.__doc__}" for name, report in plans.catalog().items()))
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderlens").setLevel(logging.INFO)
     try:
         _COMMANDS[args.command][0](build_session(), args)
     except (FileNotFoundError, ValueError) as problem:

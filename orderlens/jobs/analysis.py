@@ -17,7 +17,7 @@ from orderlens.jobs.ingest import ingest_export
 from orderlens.models import explain
 from orderlens.models.ensemble import save_model
 from orderlens.models.training import TRAIN, VALIDATION, side, split
-from orderlens.models.tuning import Search, tune
+from orderlens.models.tuning import Search, Study, tune
 from orderlens.runtime import materialize
 from orderlens.shop import Shop
 from orderlens.sources.stored import StoredTable
@@ -66,29 +66,36 @@ def train_and_log(
 
     model_path = f"{output}/model"
     model = study.best.classifier.to_ensemble(version=len(StoredTable(spark, model_path).writes()) + 1)
-    results = {"attribution_summary": explain.summary(validation, model), "trials": study.to_frame(spark)}
-    for name, result in results.items():
-        table = StoredTable(spark, f"{output}/{name}")
-        results[name] = table.read_writes(table.replace(result))
+    summary = _publish(explain.summary(validation, model), f"{output}/attribution_summary")
+    trials = _publish(study.to_frame(spark), f"{output}/trials")
+    location = save_model(spark, model, model_path)
 
-    run_id = uuid.uuid4().hex
-    findings = {
+    run_id, runs = uuid.uuid4().hex, StoredTable(spark, f"{output}/runs")
+    findings = _findings(study, summary, len(shop.features.columns))
+    findings |= dict(zip(RUN_IDENTITY, (run_id, F.current_timestamp(), location)))
+    logged = runs.append(statistics.withColumns({name: F.lit(value) for name, value in findings.items()}), run_id)
+
+    folder = attachments or f"{output}/attachments"
+    _attach({"attribution_summary": summary, "trials": trials, "model": model.to_frame(spark)}, f"{folder}/{run_id}")
+    return Run(runs.read_writes(logged), trials)
+
+
+def _publish(few_rows: DataFrame, path: str) -> DataFrame:
+    table = StoredTable(few_rows.sparkSession, path)
+    return table.read_writes(table.replace(few_rows.repartition(1)))
+
+
+def _findings(study: Study, summary: DataFrame, feature_columns: int) -> dict[str, object]:
+    return {
         "feature_rows": F.lit(study.train_rows + study.validation_rows).cast("bigint"),
-        "feature_columns": len(shop.features.columns),
+        "feature_columns": feature_columns,
         "train_rows": F.lit(study.train_rows).cast("bigint"),
         "validation_rows": F.lit(study.validation_rows).cast("bigint"),
         "trials": len(study.trials),
         **asdict(study.best.settings),
         "roc_auc": study.best.roc_auc,
-        "top_feature": results["attribution_summary"].where(F.col("importance_rank") == 1).first().feature,
-        **dict(zip(RUN_IDENTITY, (run_id, F.current_timestamp(), save_model(spark, model, model_path)))),
+        "top_feature": summary.where(F.col("importance_rank") == 1).first().feature,
     }
-    runs = StoredTable(spark, f"{output}/runs")
-    logged = runs.append(statistics.withColumns({name: F.lit(value) for name, value in findings.items()}), run_id)
-
-    folder = attachments or f"{output}/attachments"
-    _attach({**results, "model": model.to_frame(spark)}, f"{folder}/{run_id}")
-    return Run(runs.read_writes(logged), results["trials"])
 
 
 def _attach(tables: dict[str, DataFrame], folder: str) -> None:

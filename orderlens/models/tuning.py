@@ -1,5 +1,6 @@
 """A seeded random search for the classifier's settings. The trials are distributed fits that run side by side."""
 
+import logging
 import random
 from dataclasses import astuple, dataclass
 
@@ -17,6 +18,8 @@ from orderlens.models.training import (
 )
 from orderlens.runtime import in_parallel, small_frame
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Search:
@@ -83,7 +86,9 @@ def tune(train: DataFrame, validation: DataFrame, search: Search = Search()) ->
 
     def run(number: int) -> Trial:
         classifier = rows.fit(drawn[number], search.seed)
-        return Trial(number, drawn[number], classifier, roc_auc(classifier.predict(validation)).first().roc_auc)
+        quality = roc_auc(classifier.predict(validation)).first().roc_auc
+        log.info("Trial %d has a validation AUC of %.4f with %s.", number, quality, drawn[number])
+        return Trial(number, drawn[number], classifier, quality)
 
     trials = in_parallel(spark, run, range(len(drawn)), fits_at_once(spark, rows.size))
     return Study(tuple(trials), rows.size, validation_rows)

@@ -41,10 +41,11 @@ def fit_logistic(
             step /= 2
             continue
         accepted, lowest = point, objective
-        step = -np.linalg.solve(hessian + ridge, gradient + ridge @ point)
+        gradient = gradient + ridge @ point
+        step = -np.linalg.solve(hessian + ridge, gradient)
         if np.all(np.abs(step) <= _LAST_STEP * (1 + np.abs(point))):
             intercept, *coefficients = (point + step).tolist()
-            return LogisticFit(intercept, tuple(coefficients), float(objective))
+            return LogisticFit(intercept, tuple(coefficients), float(objective + gradient @ step / 2))
     raise ArithmeticError(f"The logistic fit did not converge in {_MOST_PASSES} passes.")
 
 

@@ -63,9 +63,11 @@ def _accumulate(
     # A carried row has no value, so it sorts to the front of its range and no join is needed to hand it over.
     within = Window.partitionBy(*by, "_range").orderBy(direction(value))
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Each range was stored as a file and gets a task of its own; hashing would put several into some tasks.
+    tasks = max(1, len(rows.inputFiles()))
     return (
         rows.unionByName(carried, allowMissingColumns=True)
-        .repartitionById(len(rows.inputFiles()) + 1, "_range")
+        .repartitionById(tasks, "_range")
         .select(
             *histogram.columns,
             *(combine(name).over(_earlier(within)).alias(f"{name}_before") for name in columns),

@@ -23,7 +23,7 @@ In two to three sentences, be personal and empathetic, and offer compensation or
 Their last order:
 - actual_delivery_days (from purchase to delivery): %.2f
 - delivery_diff_days (after the announced day; negative is early): %.2f
-- is_delayed (1 if it came late): %d
+- is_delayed (flag for a late delivery): %d
 - items_count: %d
 - total_order_value: %.2f BRL
 - total_freight_value: %.2f BRL"""

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import plans
+from orderlens.analytics.customers import estimate_delayed_buyers
 from orderlens.models import evaluation
 from orderlens.models.baseline import logistic_baseline
 from orderlens.models.calibration import recalibrate
 from orderlens.plans import sql
-from orderlens.plans.inputs import saved_models
-from orderlens.runtime import session_settings, small_frame
+from orderlens.plans.inputs import open_shop, saved_models
+from orderlens.runtime import materialize, session_settings, small_frame
 from orderlens.schemas import FEATURES, LABEL
 from tests import brute_force
 from tests.made_up import stump
@@ -87,6 +88,14 @@ def test_buyer_counts_are_close(spark, shop):
     assert found == {period: pytest.approx(counts, rel=0.03) for period, counts in expected.items()}
 
 
+def test_buyer_counts_ignore_repeats_and_row_order(spark):
+    shop = open_shop(spark, data_folder("sf0.1"))
+    orders = shop.clean_orders
+    estimates = estimate_delayed_buyers(orders, shop.customers).collect()
+    for rearranged in (orders.union(orders), orders.repartition(1, "order_id").sortWithinPartitions("order_id")):
+        assert_same_rows(estimate_delayed_buyers(materialize(rearranged), shop.customers).collect(), estimates)
+
+
 def test_recalibration_reaches_the_point_where_the_gradient_vanishes(spark, shop):
     def loss(margins):
         return np.logaddexp(0, np.where(shop.labels == 1, -margins, margins)).mean()
