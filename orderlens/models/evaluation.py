@@ -35,7 +35,8 @@ def _class_counts(scored: DataFrame, keys: Sequence[Column | str], *also: Column
     return scored.groupBy(*keys).agg(*counts, *also).withColumn("rows", F.col("low") + F.col("other"))
 
 
-def _ranked(scored: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+def ranked_scores(scored: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    """Per group and probability, the counts of ``low`` and ``other`` rows with their running totals."""
     return running_totals(_class_counts(scored, [*by, "probability"], *also), "probability", _CLASSES, by)
 
 
@@ -46,13 +47,13 @@ def _each_version(rows: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``roc_auc`` per group, ties counting half; null if a class is absent."""
-    return _ranked(scored, by).groupBy(*by).agg(auc(*_CLASSES).alias("roc_auc"))
+    return ranked_scores(scored, by).groupBy(*by).agg(auc(*_CLASSES).alias("roc_auc"))
 
 
 def compare_versions(features: DataFrame, models: Sequence[Ensemble]) -> DataFrame:
     """Each model's exact ROC AUC and log loss on the same labelled rows."""
     loss = F.sum(log_loss(F.col("margin"), F.col(LABEL))).alias("loss")
-    ranked = _ranked(with_risk_by_version(features, models), ["model_version"], loss)
+    ranked = ranked_scores(with_risk_by_version(features, models), ["model_version"], loss)
     return _each_version(ranked, models).groupBy("model_version").agg(
         total("rows").alias("row_count"),
         total("low").alias("low_ratings"),
@@ -103,7 +104,7 @@ def auc_interval(scored: DataFrame, replicates: int = 200, seed: int = 42) -> Da
 def quality_by(scored: DataFrame, group: str) -> DataFrame:
     """Ranking quality and calibration for each value of a column, such as the purchase month."""
     size = F.sum("rows")
-    return _ranked(scored, [group]).groupBy(group).agg(
+    return ranked_scores(scored, [group]).groupBy(group).agg(
         size.alias("row_count"),
         (F.sum("low") / size).alias("low_rating_share"),
         (total("rows", where=is_high_risk(F.col("probability"))) / size).alias("high_risk_share"),

@@ -97,6 +97,20 @@ def dependence(rows: DataFrame, model: Ensemble, bands: int = 10) -> DataFrame:
     )
 
 
+def swarm(rows: DataFrame, model: Ensemble, bins_per_unit: int = 50) -> DataFrame:
+    """What a beeswarm plot shows, for any number of rows: per feature and attribution, how many rows and their values.
+
+    Attributions go to the nearest multiple of ``1 / bins_per_unit`` log-odds.
+    """
+    centre = F.floor(F.col("attribution") * bins_per_unit + 0.5) / bins_per_unit
+    return _long_attributions(rows, model).groupBy("feature", centre.alias("attribution")).agg(
+        F.count("*").alias("row_count"),
+        F.min("value").alias("min_value"),
+        F.avg("value").alias("mean_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
 def top_reasons(rows: DataFrame, model: Ensemble, key: str, count: int = 3) -> DataFrame:
     """For each row, up to ``count`` features that raise its risk, the strongest first and ties in model order."""
     raising = F.filter(_entries(model), lambda entry: entry["attribution"] > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.analytics.customers import riskiest_buyers
 from orderlens.analytics.features import unreviewed_features, with_purchase_month
 from orderlens.functions.risk import decision, is_high_risk
-from orderlens.models import calibration, evaluation, explain
+from orderlens.models import calibration, evaluation, explain, promotion
 from orderlens.models.predict import with_risk
 from orderlens.plans.inputs import open_shop, saved_models, scored_features, served_model
 from orderlens.schemas import FEATURES, LABEL
@@ -41,6 +41,13 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.estimate_auc(open_shop(spark, data_dir).features, saved_models(spark, data_dir))
 
 
+def model_promotion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether any other saved version ranks low ratings significantly better than the served one."""
+    served = served_model(spark, data_dir)
+    others = [model for model in saved_models(spark, data_dir) if model.version != served.version]
+    return promotion.challenge(open_shop(spark, data_dir).features, served, others)
+
+
 def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% resampling interval around the served model's ROC AUC."""
     return evaluation.auc_interval(scored_features(spark, data_dir))
@@ -102,3 +109,8 @@ def approx_attribution_summary(spark: SparkSession, data_dir: str, sample_rows:
 def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature's contribution to risk changes from its low to its high values."""
     return explain.dependence(open_shop(spark, data_dir).features, served_model(spark, data_dir))
+
+
+def attribution_swarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of each feature's attributions and the feature values behind them, ready for a beeswarm plot."""
+    return explain.swarm(open_shop(spark, data_dir).features, served_model(spark, data_dir))

@@ -2,6 +2,7 @@ import pytest
 
 from orderlens.runtime import build_session, session_settings
 from tests import made_up
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -22,9 +23,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small tables take the paths that large ones take: no broadcasts, and no merging of small partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -13,6 +13,9 @@ from orderlens.shop import Shop
 
 TABLES = (*SCHEMAS, "model_trees")
 
+# Makes small tables take the paths that large ones take: no broadcasts, and no merging of small partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 

@@ -1,5 +1,7 @@
 """Sketches, resampling and iterative fits stay within their stated errors of the exact answers."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from orderlens.analytics.customers import estimate_delayed_buyers
 from orderlens.models import evaluation
 from orderlens.models.baseline import logistic_baseline
 from orderlens.models.calibration import recalibrate
+from orderlens.models.promotion import challenge
 from orderlens.plans import sql
 from orderlens.plans.inputs import open_shop, saved_models
 from orderlens.runtime import materialize, session_settings, small_frame
@@ -35,8 +38,11 @@ def sigmoid(margins):
     return 1 / (1 + np.exp(-margins))
 
 
-def delong_error(labels, scores):
+def delong_error(labels, scores, minus=None):
+    """The standard error of an AUC, or of its difference from the AUC of other scores."""
     outcomes = brute_force.pair_outcomes(labels, scores)
+    if minus is not None:
+        outcomes -= brute_force.pair_outcomes(labels, minus)
     return np.sqrt(sum(means.var(ddof=1) / len(means) for means in (outcomes.mean(axis=0), outcomes.mean(axis=1))))
 
 
@@ -66,6 +72,23 @@ def test_bootstrap_handles_heavy_ties_and_ignores_partitioning(spark, as_if_larg
     assert evaluation.auc_interval(scored.where(f"{LABEL} = 0")).collect() == [(None, 200, None, None)]
 
 
+def test_promotion_test_equals_counting_all_pairs(spark, shop, as_if_large):
+    expected = []
+    for version in (1, 2):
+        own, served = (brute_force.auc(shop.labels, shop.margins[v]) for v in (version, 3))
+        error = delong_error(shop.labels, shop.margins[version], minus=shop.margins[3])
+        z = (own - served) / error
+        expected.append((version, 3, own, own - served, error, z, math.erfc(z / math.sqrt(2)) / 2))
+    assert_same_rows(plans.model_quality.model_promotion_test(spark, shop.folder).collect(), expected)
+
+
+def test_promotion_test_with_the_same_ranking_or_no_challenger(spark, messy_folder):
+    features, served = plans.tables.order_features(spark, messy_folder), stump("is_delayed", 1.0, -1.0, 1.0)
+    result = challenge(features, served, [stump("is_delayed", 1.0, 0.0, 3.0, version=2)]).first()
+    assert (result.auc_gain, result.standard_error, result.p_value) == (0, 0, None)
+    assert challenge(features, served, []).collect() == []
+
+
 def test_percentiles_are_values_at_nearly_the_right_position(spark, shop):
     estimates = plans.tables.approx_feature_quantiles(spark, shop.folder).collect()
     assert len(estimates) == 2 * 8 * 7
@@ -141,6 +164,7 @@ def test_baseline_ignores_units_and_constants_and_needs_both_classes(spark, mess
         ("approx_roc_auc", [(version, 0, 0, None, None, None) for version in (1, 2, 3)]),
         ("recalibrate_probabilities", [(version, None, None, None, None) for version in (1, 2, 3)]),
         ("bootstrap_auc_interval", [(None, 200, None, None)]),
+        ("model_promotion_test", [(version, 3, *[None] * 5) for version in (1, 2)]),
         ("approx_feature_quantiles", []),
         ("approx_delayed_customers", []),
         ("logistic_baseline", []),

@@ -1,29 +1,56 @@
-"""Every report that has a SQL definition returns exactly what that definition does."""
+"""Every report that has a SQL definition returns exactly what that definition does.
+
+On tables this small a report mostly waits for Spark to plan it, so the selected ones are checked side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from orderlens import plans
 from orderlens.plans import sql, steps
-from tests.support import assert_matches_sql, data_folder
+from orderlens.runtime import session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder
 
 REPORTS = {name: report for name, report in plans.catalog().items() if name in sql.names()}
 MAIN_REPORTS = [name for name, report in REPORTS.items() if report.__module__ != steps.__name__]
 
 
-def check(spark, name, folder):
-    assert_matches_sql(REPORTS[name](spark, folder), folder, sql.statement(name))
+def check_selected(spark, request, folder):
+    def check(name):
+        assert_matches_sql(REPORTS[name](spark, folder), folder, sql.statement(name))
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(spark, request):
+    return check_selected(spark, request, data_folder("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def messy_checks(spark, request, messy_folder):
+    with session_settings(spark, AS_IF_LARGE):
+        return check_selected(spark, request, messy_folder)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(spark, request, empty_folder):
+    return check_selected(spark, request, empty_folder)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_the_sample_shop(spark, name):
-    check(spark, name, data_folder("sf0.001"))
+def test_on_the_sample_shop(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", MAIN_REPORTS)
-def test_on_messy_tables_with_hot_keys(spark, name, messy_folder, as_if_large):
-    check(spark, name, messy_folder)
+def test_on_messy_tables_with_hot_keys(messy_checks, name):
+    messy_checks[name].result()
 
 
 @pytest.mark.parametrize("name", MAIN_REPORTS)
-def test_on_empty_tables(spark, name, empty_folder):
-    check(spark, name, empty_folder)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()

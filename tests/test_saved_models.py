@@ -124,6 +124,15 @@ def test_attribution_dependence(spark, explained):
     assert_same_rows(plans.model_quality.attribution_dependence(spark, explained.folder).collect(), expected)
 
 
+def test_attribution_swarm(spark, explained):
+    expected = []
+    for name, value, centres in zip(FEATURES, explained.values.T, np.floor(explained.phi.T * 50 + 0.5) / 50):
+        for centre in set(centres.tolist()):
+            x = value[centres == centre]
+            expected.append((name, centre, len(x), x.min(), x.mean(), x.max()))
+    assert_same_rows(plans.model_quality.attribution_swarm(spark, explained.folder).collect(), expected)
+
+
 def test_reasons_of_high_risk_requests(spark, explained):
     valid = plans.serving.validate_requests(spark, explained.folder).where("error IS NULL").collect()
     values, expected = np.array([row[1:10] for row in valid], float), []
