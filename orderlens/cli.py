@@ -9,6 +9,7 @@ from dataclasses import asdict
 from datetime import date
 from pathlib import PurePosixPath
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import plans
@@ -247,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Missing or unusable inputs end it with a one-line message and status 1."""
+    """Run one command. Missing or unusable inputs end it with a short message and status 1."""
     args = _parser().parse_args(argv)
     if args.command == "reports":
         print("\n".join(f"{name:30} {report.__doc__}" for name, report in plans.catalog().items()))
@@ -256,7 +257,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderlens").setLevel(logging.INFO)
     try:
         _COMMANDS[args.command][0](build_session(), args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, ValueError, AnalysisException, SparkRuntimeException) as problem:
         print(f"orderlens {args.command}: {problem}", file=sys.stderr)
         return 1
     return 0

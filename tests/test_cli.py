@@ -63,6 +63,13 @@ def test_batch_updates(spark, run, messy_folder, tmp_path):
     assert read_table(spark, f"{tmp_path}/reviews").count() == 5
 
 
+def test_strict_updates_stop_before_anything_is_merged(spark, messy_folder, tmp_path, capsys):
+    inputs = ["--data", messy_folder, "--updates", f"{messy_folder}/order_updates.parquet"]
+    assert main(["update-orders", *inputs, "--output", str(tmp_path), "--strict"]) == 1
+    assert "has bad time text" in capsys.readouterr().err
+    assert [write.kind for write in OrderStore(spark, str(tmp_path)).table.writes()] == ["full"]
+
+
 def test_a_stream_ends_when_it_has_caught_up(spark, run, messy_folder, tmp_path):
     open_shop(spark, messy_folder).reviews.write.parquet(str(tmp_path / "inbox"))
     folders = ("--reviews", tmp_path / "inbox", "--output", tmp_path / "output", "--progress", tmp_path / "progress")
