@@ -20,9 +20,12 @@ _SKETCH_BITS = 14
 
 
 def _with_buyers(rows: DataFrame, orders: DataFrame, customers: DataFrame, *details: str) -> DataFrame:
-    """In rows that were derived from ``orders``, replace the customer id by each distinct buyer that it names."""
+    """In rows that were derived from ``orders``, replace the customer id by each distinct buyer that it names.
+
+    Repeats are dropped on both sides first, so copies on one side are never paired with copies on the other.
+    """
     buyers = customers.select("customer_id", _BUYER, *details).dropna().distinct()
-    return many_to_many_join(rows, buyers, "customer_id", keys_like=(orders, customers)).drop("customer_id")
+    return many_to_many_join(rows.distinct(), buyers, "customer_id", keys_like=(orders, customers)).drop("customer_id")
 
 
 def repeat_purchases(

@@ -47,7 +47,11 @@ def many_to_many_join(
     """Inner join in which a key may be hot on either side or on both. Pass the smaller side on the right."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key)
-    return _salted_join(left, right, key, "inner", *(hot_keys(side, key) for side in keys_like or (left, right)))
+    left_hot, right_hot = (hot_keys(side.dropna(subset=key), key) for side in keys_like or (left, right))
+    if contested := [value for value in left_hot if value in right_hot]:
+        for value, grid in grid_shapes(left, right, key, contested).items():
+            left_hot[value], right_hot[value] = grid
+    return _salted_join(left, right, key, "inner", left_hot, right_hot)
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
@@ -67,6 +71,21 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     }
 
 
+def grid_shapes(left: DataFrame, right: DataFrame, key: str, values: list) -> dict[object, tuple[int, int]]:
+    """For keys that seem hot on both sides, into how many pieces to cut each side.
+
+    Every piece of one side needs a copy of the other, so these keys are counted exactly and cut in proportion.
+    """
+    cells = _PIECES_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    sizes = [dict(side.where(F.col(key).isin(values)).groupBy(key).count().collect()) for side in (left, right)]
+    shapes = {}
+    for value in values:
+        left_rows, right_rows = (size.get(value, 1) for size in sizes)
+        left_pieces = min(cells, left_rows, math.ceil(math.sqrt(cells * left_rows / right_rows)))
+        shapes[value] = left_pieces, min(right_rows, cells // left_pieces)
+    return shapes
+
+
 def _salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str, left_hot: dict[object, int], right_hot: dict[object, int]
 ) -> DataFrame:

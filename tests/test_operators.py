@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import sampling
 from orderlens.operators.batches import rows_with_keys, sift
-from orderlens.operators.joins import fits_broadcast, hot_keys, lookup_join, many_to_many_join
+from orderlens.operators.joins import fits_broadcast, grid_shapes, hot_keys, lookup_join, many_to_many_join
 from orderlens.operators.logistic import fit_logistic
 from orderlens.operators.rows import repeat_rows, top_per_group
 from orderlens.operators.running import running_minimum, running_totals
@@ -83,6 +83,13 @@ def test_a_key_that_is_hot_on_both_sides_is_split_on_both(facts, as_if_large, fi
     assert largest_task_share(joined) < 1 / 4
 
 
+def test_a_side_that_only_seems_hot_is_not_cut(facts):
+    folded = facts.select("key").distinct()
+    assert grid_shapes(facts, folded, "key", ["0"]) == {"0": (32, 1)}
+    assert grid_shapes(folded, facts, "key", ["0"]) == {"0": (1, 32)}
+    assert grid_shapes(facts, facts, "key", ["0", "absent"]) == {"0": (6, 5), "absent": (1, 1)}
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_equal_a_plain_scan(spark, descending, as_if_large):
     dice = random.Random(1)
