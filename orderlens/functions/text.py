@@ -1,12 +1,12 @@
 """Strict readings of JSON and CSV held in text columns."""
 
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_NUMBER = r"\A *-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
+_JSON_NUMBER = r"\A *(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))? *\z"
 _JSON_ZERO = r"\A *-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)? *\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -23,20 +23,25 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def failed_names(failures: Mapping[str, Column]) -> Column:
     """The names whose condition holds, comma-separated; null if there is none."""
     names = F.concat_ws(",", *(F.when(failed, name) for name, failed in failures.items()))
     return F.nullif(names, F.lit(""))
 
 
-def json_object(body: Column, members: Sequence[str], member_type: str) -> Column:
-    """The named top-level members; null unless the body is exactly one strict JSON object whose members fit the type.
+def json_object(body: Column, members: Mapping[str, str]) -> Column:
+    """The named top-level members; null unless the body is exactly one strict JSON object and they fit their types.
 
     ``from_json`` alone would ignore whatever follows the first object. So the body is parsed as the first of two
     list items, and counts only if the second turns out to be the marker that was put behind it.
     """
     wrapped = F.concat(F.lit(f'{{"{_MARKER}": ['), body, F.lit(f', {{"{_MARKER}": true}}]}}'))
-    item = ", ".join([f"{_MARKER} BOOLEAN", *(f"{name} {member_type}" for name in members)])
+    item = ", ".join([f"{_MARKER} BOOLEAN", *(f"{name} {kind}" for name, kind in members.items())])
     parsed = F.from_json(wrapped, f"{_MARKER} ARRAY<STRUCT<{item}>>, broken STRING", _STRICT_JSON)
 
     def first_item(found: Column) -> Column:
@@ -53,11 +58,23 @@ def finite_number(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """The exact value of a JSON number that is whole and fits 64 bits, however it is written; else null."""
-    exact = text.try_cast("decimal(38,19)")
-    whole = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
-    # The size is checked first, because an absurd exponent would keep the exact conversion busy for hours.
-    return F.when(text.rlike(_JSON_ZERO), 0).when(F.abs(finite_number(text)).between(1, 1e19), whole)
+    """The exact value of a JSON number that is whole and fits 64 bits, however it is written; else null.
+
+    It is judged by its digits, because any numeric type would round a long enough fraction away.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _JSON_NUMBER, group) for group in range(1, 5))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    zeros = power + F.length(whole) - F.length(digits)
+    written_out = F.when(zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
+    return F.when(text.rlike(_JSON_ZERO), 0).otherwise(written_out.try_cast("bigint"))
+
+
+def quote_numbers(body: Column) -> Column:
+    """Put the numbers of a JSON text in quotes, so that a parser hands them over digit for digit."""
+    skipped = r'''(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'''
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+    return F.regexp_replace(body, rf"\G({skipped})({number})(?=[ \t\r\n]*+[,}}\]])", '$1"$2"')
 
 
 def csv_records(text: Column) -> Column:

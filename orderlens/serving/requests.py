@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import failed_names, finite_number, json_object, once, whole_number
+from orderlens.functions.large_json import trimmed_to
+from orderlens.functions.text import failed_names, finite_number, json_object, once, quote_numbers, whole_number
 from orderlens.schemas import FEATURES
 
 WHOLE_FEATURES = ("is_delayed", "items_count")
 BODY_ERROR = "body"
 
-# Below this size, a double tells exactly whether a number is whole.
-_PLAIN_LIMIT = 1e15
+_TYPES = {name: "BIGINT" if name in WHOLE_FEATURES else "DOUBLE" for name in FEATURES}
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``is_object`` and the nine members as text; they are null unless it is a JSON object."""
-    parsed = requests.withColumn("payload", json_object(F.col("payload"), FEATURES, "STRING"))
+    parsed = _within_limits(requests).withColumn("payload", _member_texts())
     members = (f"payload.{name}" for name in FEATURES)
     return parsed.select("*", F.col("payload").isNotNull().alias("is_object"), *members).drop("payload")
 
@@ -25,15 +25,15 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     The error is ``body`` for anything but one strict JSON object. Otherwise it lists the features that are not a
     finite number, or a string holding one; the flag and the count must also be whole. Ranges are not checked.
+    Requests that have been validated already are returned as they are.
     """
-    payload = F.col("payload")
+    if "payload" not in requests.columns and "error" in requests.columns:
+        return requests
     # Reading members as text and judging them costs three times as much, so only unusual bodies go that way.
-    outcome = F.coalesce(
-        once(json_object(payload, FEATURES, "DOUBLE"), _accept_plain),
-        once(json_object(payload, FEATURES, "STRING"), _judge),
-    )
+    outcome = F.coalesce(once(json_object(F.col("payload"), _TYPES), _accept_plain), once(_member_texts(), _judge))
     # Later filters cannot move below a generator. Below it, each one would parse the body again.
-    return requests.select(*(name for name in requests.columns if name != "payload"), F.inline(F.array(outcome)))
+    others = (name for name in requests.columns if name != "payload")
+    return _within_limits(requests).select(*others, F.inline(F.array(outcome)))
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -41,13 +41,19 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return validate_requests(requests).where(F.col("error").isNull()).drop("error")
 
 
+def _within_limits(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("payload", F.coalesce(trimmed_to(F.col("payload"), FEATURES), "payload"))
+
+
+def _member_texts() -> Column:
+    return json_object(quote_numbers(F.col("payload")), dict.fromkeys(FEATURES, "STRING"))
+
+
 def _accept_plain(numbers: Column) -> Column:
-    """The outcome of a valid body of ordinary bare numbers; null for any other."""
-    size = sum(F.abs(numbers[name]) for name in FEATURES)
-    fractions = sum(F.abs(numbers[name]) % 1 for name in WHOLE_FEATURES)
-    values = (numbers[name].cast("bigint" if name in WHOLE_FEATURES else "double").alias(name) for name in FEATURES)
+    """The outcome of a valid body of bare numbers, with the whole ones written as integers; null for any other."""
+    size = sum(F.abs(numbers[name].cast("double")) for name in FEATURES)
     no_error = F.lit(None).cast("string").alias("error")
-    return F.when((size < _PLAIN_LIMIT) & (fractions == 0), F.struct(*values, no_error))
+    return F.when(size < float("inf"), F.struct(*(numbers[name].alias(name) for name in FEATURES), no_error))
 
 
 def _judge(texts: Column) -> Column:
