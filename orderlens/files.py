@@ -39,3 +39,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def release_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early. Nothing happens unless ``make_temporary_folder`` made it in this application."""
+    system, location = _open(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.runtime import shuffle_partitions
+from orderlens.operators.joins import fits_broadcast, hot_keys
+from orderlens.runtime import materialize, shuffle_partitions
 
 _COPIES_PER_CHUNK = 1000
 
@@ -16,10 +17,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def add_up(frames: Iterable[DataFrame], key: str) -> DataFrame:
+def add_up(frames: Iterable[DataFrame], *key: str) -> DataFrame:
     """Combine partial sums: one row per key, with every other column summed."""
     rows = stack(frames)
-    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
 
 
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -33,11 +34,27 @@ def count_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
 
 
+def count_copies_by(rows: DataFrame, key: str, copies: str = "copies") -> DataFrame:
+    """``count_copies`` for rows that are to be joined on a non-null key, which then needs no second shuffle.
+
+    Only the rows of hot keys, which a sample finds, are folded in a shuffle of their own before they meet in one task.
+    """
+    if fits_broadcast(rows):
+        return count_copies(rows, copies)
+    counted = rows.withColumn(copies, F.lit(1))
+    if hot := list(hot_keys(rows, key)):
+        is_hot = F.col(key).isin(hot)
+        counted = counted.where(~is_hot).unionByName(count_copies(rows.where(is_hot), copies))
+    return add_up([counted.repartition(key)], *rows.columns)
+
+
 def repeat_rows(counted: DataFrame, copies: str = "copies") -> DataFrame:
     """Unfold counted rows; the count's column then numbers each row's copies from 1.
 
-    Ordinary counts unfold in place. Only rows with very many copies are cut into chunks and shuffled first.
+    Ordinary counts unfold in place. Only rows with very many copies are cut into chunks and shuffled first. The
+    counted rows are stored, so that whatever they come from runs once and not for each of the two kinds.
     """
+    counted = materialize(counted)
     others = [name for name in counted.columns if name != copies]
     count = F.col(copies).cast("bigint")
     few = counted.where(count.between(1, _COPIES_PER_CHUNK)).withColumn("_first", F.lit(1))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ _START_SETTINGS = {
 # Join by hashing rather than sorting whenever every measured partition of one side is this small.
 _QUERY_DEFAULTS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
+_SHORT_LIVED_FOLDERS: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Sizing is left to the cluster's own configuration."""
@@ -69,17 +72,36 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="orderlens-")
+        folder = _new_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, f"{ensure_checkpoint_folder(spark)}/orderlens-{uuid.uuid4().hex}")
+    """Make a new folder on shared storage that lasts until the application, or a ``short_lived_scratch``, ends."""
+    folder = _new_folder(spark, ensure_checkpoint_folder(spark))
+    _SHORT_LIVED_FOLDERS.get([]).append(folder)
+    return folder
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    return files.make_temporary_folder(spark, f"{parent}/orderlens-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders that are made within a ``with`` block at its end, as a stream must for each batch."""
+    folders = []
+    token = _SHORT_LIVED_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED_FOLDERS.reset(token)
+        for folder in folders:
+            files.release_temporary_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -106,5 +128,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 10) -> list[R]:
     """Run independent Spark jobs side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]

@@ -7,9 +7,11 @@ Every write goes into a new numbered folder below the table's path and counts on
     orders/000002-merge/          the new rows of the keys that changed
     orders/000034-folded/         all merges since the last full copy, as one
     pairs/000001-append-batch-0/  further rows
+    pairs/000009-folded-1/        the appended rows from write 1 on, as one
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +24,9 @@ from orderlens.operators.rows import stack
 from orderlens.runtime import input_bytes
 
 DELETED = "is_deleted"
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
 
 _FINISHED_WRITE = re.compile(r"(?P<path>.*/(?P<number>\d{6,})-(?P<kind>[a-z]+)(?:-(?P<label>[^/]+))?)/_SUCCESS")
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
 
 # A keyed table is rewritten in full only once its changes have reached this share of its size.
 _REWRITE_SHARE = 0.1
@@ -82,6 +84,14 @@ class _NumberedWrites:
         return _since_last("full", writes)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
+        def save(path: str) -> None:
+            rows.write.save(path, self._format, **WRITE_OPTIONS)
+            self._schema = rows.schema
+
+        return self.write_with(save, kind, label)
+
+    def write_with(self, save: Callable[[str], object], kind: str = "full", label: str | None = None) -> Write:
+        """Have ``save`` fill the next numbered folder. The write counts once that folder holds ``_SUCCESS``."""
         if label is not None and not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only, unlike {label!r}.")
         writes = self.writes()
@@ -92,8 +102,7 @@ class _NumberedWrites:
         while not files.claim(self.spark, f"{self.path}/_numbers/{number}"):
             number += 1
         path = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
-        rows.write.save(path, self._format, **_WRITE_OPTIONS)
-        self._schema = rows.schema
+        save(path)
         return Write(number, kind, label, path)
 
 
@@ -106,6 +115,14 @@ class StoredTable(_NumberedWrites):
     def read(self) -> DataFrame:
         return self.read_writes(*self._current())
 
+    def _current(self) -> list[Write]:
+        current = []
+        for write in super()._current():
+            while write.kind == "folded" and current and current[-1].number >= int(write.label):
+                current.pop()
+            current.append(write)
+        return current
+
 
 class KeyedTable(_NumberedWrites):
     """A table whose rows are replaced key by key, for one writer at a time.

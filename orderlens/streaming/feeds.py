@@ -1,12 +1,14 @@
 """Reading folders of arriving Parquet files, and starting queries that can be resumed."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlens.runtime import session_settings, unset_among
+from orderlens import files
+from orderlens.runtime import session_settings, short_lived_scratch, unset_among
 from orderlens.schemas import SCHEMAS
 
 # State that must outlast any lateness is kept on disk, and each batch checkpoints only its changes.
@@ -25,8 +27,8 @@ _ANY_AGE = "36500d"
 class StreamRun:
     """Where a stream writes, where it keeps its progress, and at what pace it runs.
 
-    The two folders belong together: restart with both, or start afresh with neither. Without an ``interval``,
-    such as ``"1 minute"``, the stream works through what has arrived and then ends.
+    The two folders belong together: restart with both, or start afresh with neither; anything else is refused.
+    Without an ``interval``, such as ``"1 minute"``, the stream works through what has arrived and then ends.
     """
 
     output: str
@@ -40,6 +42,7 @@ class StreamRun:
         return reader.option("maxFileAge", _ANY_AGE).parquet(folder)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        self._pair_folders(spark)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         with session_settings(spark, unset_among(spark, _STATE_DEFAULTS)):
             return writer.start(checkpointLocation=f"{self.progress}/checkpoint")
@@ -48,5 +51,22 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle`` with each batch and a label that stays the same if the batch is replayed after a stop."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
-        return self.start(stream.sparkSession, writer)
+
+        def run_batch(rows: DataFrame, number: int) -> None:
+            with short_lived_scratch(rows.sparkSession):
+                handle(rows, f"batch-{number}")
+
+        return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(run_batch))
+
+    def _pair_folders(self, spark: SparkSession) -> None:
+        """Mark both folders with one identity. Batch numbers mean nothing to the output of another stream."""
+        checkpoint = f"{self.progress}/checkpoint"
+        own, owner = (
+            [mark.rpartition("/")[2] for mark in files.matching(spark, f"{folder}/_stream/*")]
+            for folder in (checkpoint, self.output)
+        )
+        if own != owner and (owner or files.matching(spark, f"{checkpoint}/offsets/*")):
+            raise ValueError(f"{self.output} was not written by the stream whose progress is in {self.progress}.")
+        identity = own[0] if own else uuid.uuid4().hex
+        for folder in (checkpoint, self.output):
+            files.claim(spark, f"{folder}/_stream/{identity}")

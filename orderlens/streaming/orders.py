@@ -5,12 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.analytics.features import basket_sums, labelled_features, product_sums, reviewed_deliveries
 from orderlens.jobs.orders import CleanOrderStore
-from orderlens.operators.batches import candidates
 from orderlens.operators.rows import add_up
-from orderlens.runtime import in_parallel, materialize
+from orderlens.runtime import in_parallel
 from orderlens.shop import Shop
 from orderlens.sources.stored import KeyedTable
 from orderlens.streaming.feeds import StreamRun
+from orderlens.streaming.state import Buckets, History
 
 
 def start_clean_orders(spark: SparkSession, updates_folder: str, shop: Shop, run: StreamRun) -> StreamingQuery:
@@ -27,18 +27,21 @@ def read_clean_orders(spark: SparkSession, output: str) -> DataFrame:
 def start_features(spark: SparkSession, lines_folder: str, shop: Shop, run: StreamRun) -> StreamingQuery:
     """Keep the feature table current as order lines arrive; the shop's other tables are at rest.
 
-    Each order's running basket sums are stored, so a late line is added to them and no earlier line is read again.
+    Each batch's basket sums are stored, so a late line is added to them and no earlier line is read again. Of those
+    sums, the catalogue and the reviewed orders, a batch reads only the buckets that its keys fall into.
     """
-    at_rest = (product_sums(shop.clean_products), reviewed_deliveries(shop.clean_orders, shop.reviews))
-    catalogue, reviewed = in_parallel(spark, materialize, at_rest)
-    baskets = KeyedTable(spark, f"{run.progress}/baskets", "order_id")
+    at_rest = {
+        "product_id": product_sums(shop.clean_products),
+        "order_id": reviewed_deliveries(shop.clean_orders, shop.reviews),
+    }
+    catalogue, reviewed = in_parallel(spark, lambda key: Buckets.store(at_rest[key], key), at_rest)
+    baskets = History(spark, f"{run.progress}/baskets", "order_id", lambda sums: add_up([sums], "order_id"))
     features = KeyedTable(spark, run.output, "order_id")
 
     def update(lines: DataFrame, label: str) -> None:
-        sums = basket_sums(lines, candidates(catalogue, lines, "product_id"))
-        if baskets.exists():
-            sums = add_up([sums, baskets.last_written(lines)], "order_id")
-        changed = baskets.read_writes(baskets.merge(sums, label))
-        features.merge(labelled_features(candidates(reviewed, changed, "order_id"), changed), label)
+        write = baskets.append(basket_sums(lines, catalogue.near(lines)), label)
+        new = baskets.read_writes(write)
+        changed = add_up([new, baskets.near(new, before=write).join(new, "order_id", "left_semi")], "order_id")
+        features.merge(labelled_features(reviewed.near(new), changed), label)
 
     return run.for_each_batch(run.read(spark, lines_folder, "order_items"), update)

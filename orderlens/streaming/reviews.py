@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.analytics.cleaning import clean_orders
 from orderlens.analytics.delivery import cohort, review_sample, score_histogram, scored_reviews, summarize
 from orderlens.functions.risk import is_low_rating
-from orderlens.operators.batches import candidates
 from orderlens.operators.joins import many_to_many_join
 from orderlens.operators.rows import add_up, count_copies, repeat_rows, stack
 from orderlens.schemas import LABEL
 from orderlens.shop import Shop
 from orderlens.sources.stored import StoredTable
 from orderlens.streaming.feeds import StreamRun
+from orderlens.streaming.state import BatchLog, Buckets, History
 
 _ORDER = ("order_id", "actual_delivery_days", "is_delayed")
 _REVIEW = ("order_id", "review_id", "review_score")
@@ -24,13 +24,14 @@ _REVIEW = ("order_id", "review_id", "review_score")
 def start_statistics(spark: SparkSession, reviews_folder: str, shop: Shop, run: StreamRun) -> StreamingQuery:
     """Publish the late-delivery test and the delivery interval after each batch of reviews; orders are at rest.
 
-    All that is carried from batch to batch is the histogram of scores, one row per score.
+    All that is carried from batch to batch is the histogram of scores, one row per score. Of the orders, a batch reads
+    only the buckets that its reviews fall into.
     """
+    orders = Buckets.store(shop.clean_orders.select(*_ORDER), "order_id")
     so_far, published = StoredTable(spark, f"{run.progress}/histogram"), StoredTable(spark, run.output)
 
     def update(reviews: DataFrame, label: str) -> None:
-        orders = candidates(shop.clean_orders.select(*_ORDER), reviews, "order_id")
-        histogram = score_histogram(review_sample(orders, reviews))
+        histogram = score_histogram(review_sample(orders.near(reviews), reviews))
         if so_far.exists():
             histogram = add_up([histogram, so_far.read()], "review_score")
         published.replace(summarize(so_far.read_writes(so_far.replace(histogram, label))), label)
@@ -44,8 +45,8 @@ def start_pairs(
     """Append each pair of a delivered order and a scored review as soon as both have arrived, in either order.
 
     A partner may come at any time, so nothing can be forgotten, and Spark's own stream join would hold all rows of
-    a hot order in one task for good. Arrivals are kept as counted rows in tables instead. Each batch scans
-    them, and shuffles at most the rows that may be its partners.
+    a hot order in one task for good. Arrivals are kept as counted rows in tables instead. Each batch reads
+    the buckets that its orders fall into, and shuffles at most the rows that may be its partners.
     """
     arriving = stack(
         [
@@ -53,17 +54,22 @@ def start_pairs(
             scored_reviews(run.read(spark, reviews_folder, "order_reviews")).select(*_REVIEW),
         ]
     ).where(F.col("order_id").isNotNull())
-    orders, reviews = (StoredTable(spark, f"{run.progress}/{name}") for name in ("orders", "reviews"))
-    pairs = StoredTable(spark, run.output)
+    orders = History(spark, f"{run.progress}/orders", "order_id", lambda counted: add_up([counted], *_ORDER))
+    reviews = History(spark, f"{run.progress}/reviews", "order_id", lambda counted: add_up([counted], *_REVIEW))
+    pairs = BatchLog(spark, run.output)
 
     def update(batch: DataFrame, label: str) -> None:
         is_order = F.col("review_score").isNull()
-        new_orders = orders.append(count_copies(batch.where(is_order).select(*_ORDER), "orders"), label)
-        new_reviews = reviews.append(count_copies(batch.where(~is_order).select(*_REVIEW), "reviews"), label)
+        latest = orders.append(count_copies(batch.where(is_order).select(*_ORDER), "orders"), label)
+        new_orders = orders.read_writes(latest)
+        new_reviews = reviews.read_writes(
+            reviews.append(count_copies(batch.where(~is_order).select(*_REVIEW), "reviews"), label)
+        )
 
-        met = [_meet(reviews.read(), orders.read_writes(new_orders))]
-        if earlier := [write for write in orders.writes() if write.number < new_orders.number]:
-            met.append(_meet(orders.read_writes(*earlier), reviews.read_writes(new_reviews)))
+        met = [
+            many_to_many_join(reviews.near(new_orders), new_orders, "order_id"),
+            many_to_many_join(orders.near(new_reviews, before=latest), new_reviews, "order_id"),
+        ]
         counted = stack(met).select(
             *_REVIEW,
             "actual_delivery_days",
@@ -74,7 +80,3 @@ def start_pairs(
         pairs.append(repeat_rows(counted).drop("copies"), label)
 
     return run.for_each_batch(arriving, update)
-
-
-def _meet(history: DataFrame, new: DataFrame) -> DataFrame:
-    return many_to_many_join(candidates(history, new, "order_id"), new, "order_id")
