@@ -3,34 +3,65 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from orderlens import files
 from orderlens.functions.aggregates import total
+from orderlens.functions.text import named
 from orderlens.operators.rows import count_copies, stack
 from orderlens.runtime import in_parallel, materialize, small_frame
 from orderlens.schemas import EXPORT_SCHEMAS
 from orderlens.shop import Shop
+from orderlens.sources.exports import read_exports
 from orderlens.sources.review_files import parse_review_files
 from orderlens.sources.stored import KeyedTable, StoredTable
 
+_TYPE_NAMES = {"integer": "integer", "long": "integer", "decimal": "decimal", "timestamp_ntz": "timestamp"}
+
 
 def ingest_export(spark: SparkSession, csv_folder: str, output: str, as_of: date | None = None) -> Shop:
-    """Store the six tables of a CSV export below ``output``, replacing those of an earlier run.
+    """Store the six tables of a CSV export below ``output``, replacing those of an earlier run all at once.
 
-    Nothing is read until all six inputs are known to exist.
+    Nothing is stored until all six inputs are known to exist and to have the columns that the analysis reads. The
+    tables share one numbered folder and one marker, so a run that fails leaves the earlier six as they were.
     """
-    export = Shop.from_csv(spark, csv_folder)
-    in_parallel(spark, lambda name: StoredTable(spark, f"{output}/{name}").replace(export.table(name)), EXPORT_SCHEMAS)
-    return Shop.from_folder(spark, output, as_of)
+    tables = read_exports(spark, csv_folder)
+
+    def save(folder: str) -> None:
+        in_parallel(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}.parquet"), tables)
+        files.claim(spark, f"{folder}/_SUCCESS")
+
+    return Shop.from_folder(spark, StoredTable(spark, output).write_with(save).path, as_of)
+
+
+def stored_columns(spark: SparkSession, output: str) -> DataFrame:
+    """Per column of the last ingest: whether it was ``expected``, ``extra`` or ``absent``, its type and its content."""
+    folder = StoredTable(spark, output).writes()[-1].path
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in EXPORT_SCHEMAS}
+
+    def described(table: str, field: StructField) -> Column:
+        kind = _TYPE_NAMES.get(field.dataType.typeName(), "text")
+        facts = {"source_table": table, "column_name": field.name, "origin": field.metadata["origin"], "stored_type": kind}
+        largest = F.max(F.lit(None) if kind == "text" else named(field.name)).cast("string").alias("max_value")
+        return F.struct(*(F.lit(value).alias(name) for name, value in facts.items()), largest)
+
+    columns = stack(
+        rows.agg(F.array(*(described(name, field) for field in rows.schema)).alias("all")).select(F.inline("all"))
+        for name, rows in tables.items()
+    )
+    counted = columns.join(column_counts(spark, tables), ["source_table", "column_name"])
+    return counted.select(*columns.columns[:-1], "row_count", "null_count", "distinct_count", "max_value")
 
 
 def column_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and characters of text, to reconcile with the sender."""
 
     def values(name: str, rows: DataFrame) -> DataFrame:
-        texts = rows.select(F.lit(name).alias("source_table"), *(rows[c].cast("string") for c in rows.columns))
-        return texts.unpivot("source_table", rows.columns, "column_name", "value")
+        cells = (part for each in rows.columns for part in (F.lit(each), named(each).cast("string")))
+        stacked = F.stack(F.lit(len(rows.columns)), *cells).alias("column_name", "value")
+        return rows.select(F.lit(name).alias("source_table"), stacked)
 
     # One row per column carries its kind, and keeps the columns of an empty table in the report.
     kinds = small_frame(

@@ -54,3 +54,13 @@ FEED_SCHEMAS = {
 }
 
 SCHEMAS = EXPORT_SCHEMAS | FEED_SCHEMAS
+
+# The columns that the statistics and the features read. An export may lack any other.
+REQUIRED_COLUMNS = {
+    "shop_customers": (),
+    "shop_orders": ("order_id", "customer_id", "order_status", *ORDER_TIMES),
+    "order_items": ("order_id", "product_id", "price", "freight_value"),
+    "order_reviews": ("order_id", "review_score"),
+    "products": tuple(EXPORT_SCHEMAS["products"].split()[::2]),
+    "category_translation": ("product_category_name", "product_category_name_english"),
+}

@@ -5,6 +5,7 @@ from datetime import date
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlens import files
 from orderlens.analytics import cleaning, delivery, features
@@ -25,22 +26,21 @@ class Shop:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: date | None = None) -> "Shop":
         """A folder that the ingest job wrote, or one that holds ``<table>.parquet`` for each table."""
+        ingested = [write.path for write in StoredTable(spark, folder).writes()[-1:]]
 
         def read_table(name: str) -> DataFrame:
-            ingested = StoredTable(spark, f"{folder}/{name}", schema=SCHEMAS[name])
-            if ingested.exists():
-                return ingested.read()
-            if not files.exists(spark, f"{folder}/{name}.parquet"):
-                raise FileNotFoundError(f"{folder} has no table {name}.")
-            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+            for place in (*ingested, folder):
+                if files.exists(spark, f"{place}/{name}.parquet"):
+                    return spark.read.schema(SCHEMAS[name]).parquet(f"{place}/{name}.parquet")
+            raise FileNotFoundError(f"{folder} has no table {name}.")
 
         return cls(read_table, as_of)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, as_of: date | None = None) -> "Shop":
-        """A CSV export, parsed anew by every query. Ingest it first if it will be read more than once."""
+        """The known columns of a CSV export, typed anew by every query. Ingest it first if it is read often."""
         paths = find_exports(spark, folder)
-        return cls(lambda name: read_export(spark, paths[name], name), as_of)
+        return cls(lambda name: read_export(spark, paths[name], name).to(StructType.fromDDL(SCHEMAS[name])), as_of)
 
     @property
     def orders(self) -> DataFrame:

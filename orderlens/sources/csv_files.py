@@ -1,103 +1,225 @@
-"""Reading CSV files exactly, each by its own header, and in parallel even when fields hold line breaks.
+"""Reading CSV files by one grammar at every size, in parallel, and each by its own header.
 
-Spark can split a CSV file between tasks only if every record is one line; otherwise one task reads all of it. A
-first pass therefore finds each file's header and whether any line leaves a quote open. Large files with open
-quotes are read as plain lines, which split freely, and the lines of a record are put back together afterwards.
+A field that begins with a quote runs to its closing quote, over commas, doubled quotes and line breaks. In any other
+field a quote is an ordinary character. Records end in LF or CRLF, and empty lines are skipped.
+
+Spark's reader cannot split a file with line breaks in its fields, so files are read once as plain lines. A task cannot
+know whether its split begins inside a quoted field. It follows both possibilities until they agree, which the next
+quoted field usually brings about. One short row per split then settles which was true, and only the pieces of records
+that cross a split's border are shuffled.
 """
 
 import csv
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlens.functions.text import csv_value
+from orderlens.operators.joins import lookup_join
 from orderlens.operators.rows import stack
-
-_DIALECT = {"escape": '"', "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-_BLANK_LINES = ("", "\r")
+from orderlens.runtime import materialize
+
+# A record whose lines add up to more is taken for a quote that was never closed, and fails the read.
+MAX_RECORD_BYTES_SETTING = "spark.orderlens.csv.maxRecordBytes"
+_MAX_RECORD_BYTES = 16 << 20
+
+_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED}"|(?!")[^,]*+)'
+_LEAVES_OPEN = rf"\A(?:{_FIELD}[^,]*+,)*+{_QUOTED}\z"
+
+_PIECES = "file STRING, split BIGINT, if_open BOOLEAN, kind STRING, size BIGINT, text STRING"
+
+
+class CsvFiles:
+    """A UTF-8 CSV file, or a folder of them. ``headers`` maps each distinct header to the first file that has it."""
+
+    def __init__(self, spark: SparkSession, path: str | list[str]):
+        limit = int(spark.conf.get(MAX_RECORD_BYTES_SETTING, str(_MAX_RECORD_BYTES)))
+        self._pieces = pieces = materialize(_lines(spark, path).mapInArrow(lambda lines: _cut(lines, limit), _PIECES))
+        described = pieces.where("kind = 'header' OR (kind = 'end' AND (split > 0 OR size > 0)) OR kind = 'long'")
+        found = dict(described.groupBy(F.when(F.col("kind") == "header", F.col("text"))).agg(F.min("file")).collect())
+        self._records = _settled(pieces, limit) if found.pop(None, None) else pieces.where("kind = 'record'")
+        if not found:
+            raise ValueError(f"{path} holds no CSV header.")
+        self._names = {header: next(csv.reader([header])) for header in sorted(found, key=found.get)}
+        self.headers = {tuple(names): found[header] for header, names in reversed(self._names.items())}
+
+    def lacking(self, required: Sequence[str]) -> list[str]:
+        """A complaint for each header without all of the required columns."""
+        gaps = {file: [name for name in required if name not in names] for names, file in self.headers.items()}
+        return [f"{file} lacks the columns {', '.join(missing)}." for file, missing in sorted(gaps.items()) if missing]
+
+    def fields(self) -> DataFrame:
+        """A text column per name in any header. Empty and absent fields are null; nothing is trimmed.
+
+        A record with too few or too many fields, or with text after a closing quote, fails the read.
+        """
+        parts = []
+        for header, names in self._names.items():
+            records = self._records
+            if len(self._names) > 1:
+                own = self._pieces.where((F.col("kind") == "header") & (F.col("text") == header)).select("file")
+                records = lookup_join(records, materialize(own), "file", "left_semi")
+            # Below a generator the fields are found once, and not again for every column.
+            split = records.select(F.explode(F.array(_checked_fields(len(names)))).alias("fields"))
+            parts.append(split.select(*(csv_value(F.col("fields")[i]).alias(name) for i, name in enumerate(names))))
+        return stack(parts)
 
 
 def read_csv_as_text(spark: SparkSession, path: str | list[str], required: Sequence[str] = ()) -> DataFrame:
-    """Read a UTF-8 CSV file, or a folder of them, into text columns. Empty fields are null; nothing is trimmed.
-
-    A file that lacks a ``required`` column is refused, and a record with too few or too many fields fails the read.
-    """
-    layouts = defaultdict(list)
-    split_bytes = spark._jconf.filesMaxPartitionBytes()
-    for file in _describe_files(spark, path):
-        stitch = file.multi_line and file.size > split_bytes
-        layouts[file.header, file.multi_line, stitch].append(_literal_path(file.file))
-
-    parts = []
-    for (header, multi_line, stitch), paths in layouts.items():
-        names = next(csv.reader([header]))
-        if missing := [name for name in required if name not in names]:
-            raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}.")
-        schema = _text_schema(names)
-        if stitch:
-            parts.append(_records(spark, paths).select(F.inline(F.array(F.from_csv("text", schema.toDDL(), _DIALECT)))))
-        else:
-            line_end = "\r\n" if header.endswith("\r") else "\n"
-            parts.append(spark.read.csv(paths, schema, header=True, multiLine=multi_line, lineSep=line_end, **_DIALECT))
-    if not parts:
-        raise ValueError(f"{path} holds no CSV header.")
-    return stack(parts)
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _literal_path(uri: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-
-
-def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Each line with its place in its file, and ``toggles``: 1 if it has an odd number of quotes, else 0."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(paths, lineSep="\n").select(
+    """``CsvFiles.fields``, after refusing files that lack a ``required`` column."""
+    found = CsvFiles(spark, path)
+    if complaints := found.lacking(required):
+        raise ValueError(" ".join(complaints))
+    return found.fields()
+
+
+def _checked_fields(count: int) -> Column:
+    text = F.col("text")
+    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+    fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted)
+    complaint = F.format_string(f"MALFORMED record in %s, where {count} fields are expected: %.200s", "file", "text")
+    return F.coalesce(F.get(F.filter(F.array(fields), lambda own: F.size(own) == count), 0), F.raise_error(complaint))
+
+
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Each line, and whether it ends inside a quoted field if it ``opens`` outside of one or ``continues`` one."""
+    text = F.col("value")
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-        (quotes % 2).alias("toggles"),
+        text.alias("text"),
+        (text.contains('"') & text.rlike(_LEAVES_OPEN)).alias("opens"),
+        (~text.contains('"') | F.concat(F.lit('"'), text).rlike(_LEAVES_OPEN)).alias("continues"),
     )
 
 
-def _describe_files(spark: SparkSession, path: str | list[str]) -> list[Row]:
-    """One short row per file, as many as Spark's own listing of the folder holds."""
-    early = F.when((F.col("split") == 0) & ~F.col("text").isin(*_BLANK_LINES), F.col("position"))
-    described = _lines(spark, path).groupBy("file", "size").agg(
-        F.min_by("text", early).alias("header"),
-        # A set of at most two values. Unlike max, it lets Spark aggregate by hashing and not sort every line.
-        F.array_contains(F.collect_set("toggles"), 1).alias("multi_line"),
-    )
-    return sorted(described.where(F.col("header").isNotNull()).collect())
-
-
-def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files' records after the header. Toggling lines pair up, and each pair encloses one multi-line record."""
-    lines = _lines(spark, paths)
-    splits = lines.groupBy("file", "split").agg(F.sum("toggles").alias("toggles"))
-    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    carried = splits.withColumn("toggles", F.sum("toggles").over(earlier_splits))
-
-    so_far = Window.partitionBy("file", "split").orderBy(F.asc_nulls_first("position"))
-    filled = ~F.col("text").isin(*_BLANK_LINES)
-    body = (
-        stack([lines, carried])
-        .withColumns({"toggled": F.sum("toggles").over(so_far), "filled": F.count_if(filled).over(so_far)})
-        .where(F.col("text").isNotNull() & ((F.col("split") > 0) | (F.col("filled") > 1)))
-    )
-    alone = (F.col("toggles") == 0) & (F.col("toggled") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
-    joined = body.where(~alone).groupBy("file", F.ceil(F.col("toggled") / 2))
-    records = body.where(alone & filled).select("text").union(
-        joined.agg(F.array_join(in_order["text"], "\n").alias("text")).select("text")
+class _Reading:
+    """A split's lines as pieces, supposing that it begins inside a quoted field, or that it does not.
+
+    A piece is the ``header``, a ``record``, a ``long`` one without its text, the ``rest`` of a record from an earlier
+    split, or at the ``end`` whatever is still open. Sizes count a byte per line break, so only nothing has size 0.
+    """
+
+    def __init__(self, file: str, split: int, starts_open: bool, limit: int):
+        self.file, self.split, self.limit = file, split, limit
+        self.if_open, self.is_open = (starts_open if split else None), starts_open
+        self.next_kind = "rest" if starts_open else "record" if split else "header"
+        self.held, self.size = [], 0
+
+    def closing_lines(self, lines: pa.RecordBatch) -> np.ndarray:
+        """The lines that end a record. Only those that can change the state need to be looked at one by one."""
+        opens, continues = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "continues"))
+        changing, states = np.flatnonzero(opens | ~continues), [self.is_open]
+        for outcomes in zip(opens[changing].tolist(), continues[changing].tolist(), strict=True):
+            states.append(outcomes[states[-1]])
+        return np.flatnonzero(~np.repeat(states, np.diff(changing, prepend=0, append=len(lines))))
+
+    def read(self, lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if not len(lines):
+            return
+        texts, ends, start = lines["text"], self.closing_lines(lines) + 1, 0
+        while len(ends) and (self.size or self.next_kind != "record"):
+            self._hold(texts[start : ends[0]])
+            start, ends = ends[0], ends[1:]
+            if self.next_kind == "header" and self.held in ([""], ["\r"]):
+                self.held, self.size = [], 0
+            else:
+                yield self.release(self.next_kind)
+                self.next_kind = "record"
+        if len(ends):
+            records = pc.binary_join(pa.ListArray.from_arrays(np.int32(np.insert(ends, 0, start)), texts), "\n")
+            sizes = pc.add(pc.binary_length(records), 1)
+            if (sizes.to_numpy()[np.diff(ends, prepend=start) > 1] > self.limit).any():
+                yield self._pieces("long", [self.limit + 1], [None])
+            filled = pc.invert(pc.is_in(records, pa.array(["", "\r"])))
+            yield self._pieces("record", sizes.filter(filled), records.filter(filled))
+            start = ends[-1]
+        self._hold(texts[start:])
+        self.is_open = bool(start < len(lines))
+
+    def release(self, kind: str) -> pa.RecordBatch:
+        too_long = self.size > self.limit and kind in ("header", "record")
+        piece = self._pieces("long" if too_long else kind, [self.size], ["\n".join(self.held)])
+        self.held, self.size = [], 0
+        return piece
+
+    def _hold(self, texts: pa.Array) -> None:
+        self.size += pc.sum(pc.binary_length(texts), min_count=0).as_py() + len(texts)
+        if self.size > self.limit:
+            self.held = []
+        else:
+            self.held += texts.to_numpy(zero_copy_only=False).tolist()
+
+    def _pieces(self, kind: str, sizes: Sequence[int], texts: Sequence[str | None]) -> pa.RecordBatch:
+        shared = (self.file, self.split, pa.scalar(self.if_open, pa.bool_()), kind)
+        columns = [*(pa.repeat(value, len(texts)) for value in shared), pa.array(sizes, "int64"), pa.array(texts, "str")]
+        return pa.record_batch(columns, ["file", "split", "if_open", "kind", "size", "text"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of all splits of a task. ``if_open`` is null in those that hold however the split begins."""
+    for (file, split), runs in groupby(_runs(batches), lambda run: (run["file"][0].as_py(), run["split"][0].as_py())):
+        readings = [_Reading(file, split, starts_open, limit) for starts_open in (False, True)[: 2 if split else 1]]
+        for lines in runs:
+            if len(readings) > 1 and len(agreed := np.intersect1d(*(each.closing_lines(lines) for each in readings))):
+                for reading in readings:
+                    yield from reading.read(lines[: agreed[0] + 1])
+                lines, readings = lines[agreed[0] + 1 :], readings[:1]
+                readings[0].if_open = None
+            for reading in readings:
+                yield from reading.read(lines)
+        yield from (reading.release("end") for reading in readings)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches where one split gives way to the next."""
+    for batch in filter(len, batches):
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")))
+        starts = [0, *(np.flatnonzero(changes) + 1), len(batch)]
+        yield from (batch[start:end] for start, end in zip(starts, starts[1:], strict=False))
+
+
+def _settled(pieces: DataFrame, limit: int) -> DataFrame:
+    """The true records, once it is known how each split begins. Open or overlong ones are refused before any shuffle."""
+    pieces = pieces.withColumn("place", F.concat_ws(" ", "file", "split"))
+    kind, holds = F.col("kind"), F.coalesce(F.col("if_open") == F.col("starts_open"), F.lit(True))
+
+    def ends_open(starts_open: bool) -> Column:
+        return F.count_if((kind == "end") & (F.col("size") > 0) & ~F.col("if_open").eqNullSafe(not starts_open))
+
+    borders = pieces.where(kind.isin("rest", "end", "long"))
+    splits = borders.groupBy("file", "split", "place").agg(
+        ends_open(False).alias("if_closed"), ends_open(True).alias("if_open"), F.bool_or(kind == "rest").alias("closes")
     )
-    return records.select(F.regexp_replace("text", r"\r\z", "").alias("text"))
+    # A split fixes the state, keeps it or swaps it. So a state is the last fixed one, swapped as often as happened since.
+    order = Window.partitionBy("file").orderBy("split")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("swaps", F.count_if(F.col("if_closed") > F.col("if_open")).over(order))
+    fixed = F.last(F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") + F.col("swaps")), True)
+    splits = splits.withColumn("ends_open", (fixed.over(order) + F.col("swaps")) % 2 == 1)
+    splits = splits.withColumn("starts_open", F.lag("ends_open", 1, False).over(order))
+    # A record that crosses borders is known by the split in which it began.
+    began = F.last(F.when(~F.col("starts_open") | F.col("closes"), F.col("split")), True)
+    splits = splits.withColumns({"entered": began.over(earlier), "left": began.over(order)})
+    splits = materialize(splits.select("place", "starts_open", "entered", "left"))
+
+    crossing = lookup_join(borders, splits, "place").where(holds & (F.col("size") > 0))
+    records = crossing.groupBy("file", F.when(kind == "rest", F.col("entered")).when(kind == "end", F.col("left")))
+    sound = records.agg((F.bool_or(kind == "rest") & (F.sum("size") <= limit)).alias("sound"))
+    if broken := sound.where(~F.col("sound")).first():
+        raise ValueError(f"{broken.file} has a quote that is not closed within {limit} bytes.")
+
+    whole = pieces.where(kind == "record")
+    if splits.where("starts_open").isEmpty():
+        return whole.where(~F.col("if_open").eqNullSafe(True))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "text")))
+    joined = records.agg(F.array_join(in_order["text"], "\n").alias("text"))
+    doubtful = lookup_join(whole.where(F.col("if_open").isNotNull()), splits, "place").where(holds)
+    return stack(rows.select("file", "text") for rows in (whole.where(F.col("if_open").isNull()), doubtful, joined))

@@ -1,17 +1,18 @@
 """The six CSV files of a full export: finding them, typing them, and detecting the types of unknown ones."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
 from orderlens import files
+from orderlens.functions.text import named
 from orderlens.functions.times import DATE_OR_FINE_TIME, parse_time
 from orderlens.operators.rows import stack
 from orderlens.runtime import in_parallel
-from orderlens.schemas import EXPORT_SCHEMAS
-from orderlens.sources.csv_files import read_csv_as_text
+from orderlens.schemas import EXPORT_SCHEMAS, REQUIRED_COLUMNS
+from orderlens.sources.csv_files import CsvFiles, read_csv_as_text
 
 # Each table is looked for as "<table>.csv", then under the name that marketplace exports commonly give it.
 EXPORT_FILE_PATTERNS = {
@@ -24,23 +25,69 @@ EXPORT_FILE_PATTERNS = {
 }
 
 _INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
+_MOST_DIGITS = 38
 
 
 def find_exports(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Map each table to its CSV files or folder of part files. One error names all that are missing."""
+    paths, complaints = _locate(spark, folder)
+    if complaints:
+        raise FileNotFoundError(*complaints)
+    return paths
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[dict[str, list[str]], list[str]]:
     paths = {
         table: files.matching(spark, f"{folder}/{table}.csv") or files.matching(spark, f"{folder}/{pattern}")
         for table, pattern in EXPORT_FILE_PATTERNS.items()
     }
-    if missing := [f"{table}.csv" for table, found in paths.items() if not found]:
-        raise FileNotFoundError(f"Missing from {folder}: {', '.join(missing)}.")
-    return paths
+    missing = ", ".join(f"{table}.csv" for table, found in paths.items() if not found)
+    complaints = [f"Missing from {folder}: {missing}."] if missing else []
+    return {table: found for table, found in paths.items() if found}, complaints
+
+
+def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """``read_export`` for all six tables. One error names all missing files and all absent required columns."""
+    paths, missing = _locate(spark, folder)
+    opened = dict(zip(paths, in_parallel(spark, lambda table: CsvFiles(spark, paths[table]), paths), strict=True))
+    lacking = [complaint for table, found in opened.items() for complaint in found.lacking(REQUIRED_COLUMNS[table])]
+    if missing or lacking:
+        raise (FileNotFoundError if missing else ValueError)(" ".join(missing + lacking))
+    typed = in_parallel(spark, lambda table: _with_types(opened[table].fields(), table), opened)
+    return dict(zip(opened, typed, strict=True))
 
 
 def read_export(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
-    """Read one export with its table's types. A value that its type would alter or lose fails the read."""
+    """Read one export with its table's types. A value that its type would alter or lose fails the read.
+
+    An absent column that the analysis never reads is null. Unknown columns follow the known ones, with the type that
+    ``detect_types`` finds in all their values.
+    """
+    return _with_types(read_csv_as_text(spark, path, REQUIRED_COLUMNS[table]), table)
+
+
+def _with_types(fields: DataFrame, table: str) -> DataFrame:
+    """Each column's metadata holds its ``origin``: ``expected``, ``absent`` or ``extra``."""
     schema = StructType.fromDDL(EXPORT_SCHEMAS[table])
-    return read_csv_as_text(spark, path, schema.names).select(*(_typed(table, field) for field in schema))
+    known = [
+        _typed(table, field).alias(field.name, metadata={"origin": "expected"})
+        if field.name in fields.columns
+        else F.lit(None).cast(field.dataType).alias(field.name, metadata={"origin": "absent"})
+        for field in schema
+    ]
+    names = [name for name in fields.columns if name not in schema.names]
+    extras = [
+        named(found.column_name).cast(_spark_type(found)).alias(found.column_name, metadata={"origin": "extra"})
+        for found in (_judge_columns(fields, names).collect() if names else ())
+    ]
+    return fields.select(*known, *extras)
+
+
+def _spark_type(found: Row) -> str:
+    """Decimals keep every digit. Those with more than a decimal column can hold stay text."""
+    if found.detected_type == "decimal" and found.whole_digits + found.places <= _MOST_DIGITS:
+        return f"decimal({_MOST_DIGITS}, {found.places})"
+    return {"integer": "bigint", "timestamp": "timestamp_ntz"}.get(found.detected_type, "string")
 
 
 def _typed(table: str, field: StructField) -> Column:
@@ -54,7 +101,7 @@ def _typed(table: str, field: StructField) -> Column:
     else:
         value = text.try_cast(kind)
     complaint = F.concat(F.lit(f"{table}.{field.name} must be {kind.simpleString()}, but holds: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
 
 
 def detect_types(spark: SparkSession, paths: Mapping[str, str | list[str]]) -> DataFrame:
@@ -65,21 +112,27 @@ def detect_types(spark: SparkSession, paths: Mapping[str, str | list[str]]) -> D
 
     def detect(table: str) -> DataFrame:
         fields = read_csv_as_text(spark, paths[table])
-        columns = [
-            F.struct(
-                F.lit(table).alias("source_table"),
-                F.lit(name).alias("column_name"),
-                F.lit(position).alias("column_position"),
-                _narrowest_type(F.col(f"field_{position}")).alias("detected_type"),
-            )
-            for position, name in enumerate(fields.columns, 1)
-        ]
-        numbered = fields.toDF(*(f"field_{position}" for position in range(1, len(columns) + 1)))
-        return numbered.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        judged = _judge_columns(fields, fields.columns)
+        return judged.select(F.lit(table).alias("source_table"), "column_name", "column_position", "detected_type")
 
     return stack(in_parallel(spark, detect, paths))
 
 
+def _judge_columns(fields: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per named column, with its type and the most characters before and after a decimal point."""
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("column_position"),
+            _narrowest_type(named(name)).alias("detected_type"),
+            F.max(F.length(F.substring_index(named(name), ".", 1))).alias("whole_digits"),
+            F.max(F.length(F.split_part(named(name), F.lit("."), F.lit(2)))).alias("places"),
+        )
+        for position, name in enumerate(names, 1)
+    ]
+    return fields.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def _narrowest_type(text: Column) -> Column:
     """Aggregate: each field votes with one bit per type that it fits."""
     integer, decimal, timestamp = 1, 2, 4
