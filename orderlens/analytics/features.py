@@ -1,7 +1,7 @@
 """The training table: a label and nine features per delivered order and review score.
 
 The features are defined over every combination of an order row, a review, a line and a product row, so repeats in
-any source multiply. Those combinations are never formed. Each source is folded by its key before it is shuffled,
+any source multiply. Those combinations are never formed. Each source is folded by its key before it is joined,
 and the folded rows' counts are multiplied instead, which costs the same for a hot order as for any other.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.risk import is_low_rating
 from orderlens.functions.times import month_start
 from orderlens.operators.joins import lookup_join, many_to_many_join
-from orderlens.operators.rows import count_copies, repeat_rows
+from orderlens.operators.rows import count_copies, count_copies_by, repeat_rows
 from orderlens.schemas import FEATURES, LABEL
 
 DELIVERY = ("actual_delivery_days", "delivery_diff_days", "is_delayed")
@@ -41,12 +41,13 @@ def unreviewed_features(orders: DataFrame, reviews: DataFrame, items: DataFrame,
 
 def deliveries(orders: DataFrame) -> DataFrame:
     """Each order's distinct delivery measures, with the number of ``copies``."""
-    return count_copies(orders.where(F.col("order_id").isNotNull()).select("order_id", *DELIVERY))
+    return count_copies_by(orders.where(F.col("order_id").isNotNull()).select("order_id", *DELIVERY), "order_id")
 
 
 def review_counts(reviews: DataFrame) -> DataFrame:
     """The number of ``reviews`` per order and score, with null as a score of its own."""
-    return count_copies(reviews.where(F.col("order_id").isNotNull()).select("order_id", "review_score"), "reviews")
+    scores = reviews.where(F.col("order_id").isNotNull()).select("order_id", "review_score")
+    return count_copies_by(scores, "order_id", "reviews")
 
 
 def reviewed_deliveries(orders: DataFrame, reviews: DataFrame) -> DataFrame:

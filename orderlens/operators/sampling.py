@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.aggregates import total
@@ -58,13 +58,26 @@ def _find_edge(drawn: DataFrame, wanted: int) -> tuple[int, int, int]:
     return low, high, wanted
 
 
-def exact_sample(rows: DataFrame, size: int, seed: int) -> tuple[DataFrame, int]:
+def exact_sample(rows: DataFrame, size: int, seed: int, expected_rows: int | None = None) -> tuple[DataFrame, int]:
     """A uniform sample of ``size`` rows without replacement, or all if there are fewer, and the number drawn from.
 
-    Copies of a row draw independently. Each task keeps only its ``size`` lowest draws, so the table is not sorted.
+    Every row, and every copy of one, draws a number by hashing, and the lowest numbers win. Only rows below a threshold
+    that about twice ``size`` should pass are stored and ranked; if too few do, it is widened. A rough ``expected_rows``
+    saves counting the table first, and has no bearing on which rows are drawn.
     """
-    counted = materialize(count_copies(rows, "_copy"))
-    numbered = repeat_rows(counted, "_copy")
-    lowest = numbered.orderBy(F.xxhash64(F.lit(seed), *numbered.columns), *numbered.columns).limit(size)
-    # Stored, or Spark would move a caller's UDF below the limit and then have to sort everything after all.
-    return materialize(lowest).drop("_copy"), counted.agg(total("_copy")).first()[0]
+    population = rows.count() if expected_rows is None else expected_rows
+    copies, room = F.col("_copy"), 2 * size + 100
+    while True:
+        threshold, seen = room / max(population, 1), Observation()
+        counted = count_copies(rows, "_copy").observe(seen, total(copies).alias("rows"))
+        firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(_EDGE_ROWS)))
+        numbers = F.explode(F.sequence("_first", F.least(copies, F.col("_first") + _EDGE_ROWS - 1)))
+        numbered = counted.withColumn("_first", firsts).withColumn("_copy", numbers).drop("_first")
+        drawn = numbered.withColumn("_draw", F.xxhash64(F.lit(seed), *numbered.columns) / 2.0**64 + 0.5)
+        passed = materialize(drawn.where(F.col("_draw") <= threshold))
+        found = passed.count()
+        if threshold >= 1 or found >= max(size, 1):
+            # Stored, or Spark would move a caller's UDF below the limit.
+            lowest = materialize(passed.orderBy("_draw", *numbered.columns).limit(size))
+            return lowest.select(rows.columns), found if threshold >= 1 else seen.get["rows"]
+        population, room = min(population, (found + 1) / threshold), 2 * room

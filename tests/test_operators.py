@@ -160,6 +160,11 @@ def test_sample_draws_copies_independently(facts):
     assert draw(facts, 10_000).total() == 6000
 
 
+def test_a_wrong_guess_of_the_size_draws_the_same_sample(facts):
+    drawn = [sampling.exact_sample(facts, 50, 3, expected_rows) for expected_rows in (0, 6000, 10**7)]
+    assert len({(frozenset(sample.collect()), population) for sample, population in drawn}) == 1
+
+
 def test_logistic_fit_recovers_known_log_odds(spark):
     cells = small_frame(spark, [(0.0, 1, 1), (0.0, 0, 999), (1.0, 1, 30), (1.0, 0, 10)], "x DOUBLE, y INT, n INT")
     fit = fit_logistic(cells, ["x"], "y", "n")
