@@ -7,10 +7,11 @@ import hashlib
 from dataclasses import astuple, dataclass, fields
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens import files
-from orderlens.runtime import input_bytes, small_frame
+from orderlens.runtime import small_frame
 from orderlens.schemas import FEATURES
 from orderlens.sources.stored import StoredTable
 
@@ -19,8 +20,9 @@ MODEL_SCHEMA = """
     split_threshold ARRAY<DOUBLE>, left_child ARRAY<INT>, right_child ARRAY<INT>, leaf_value ARRAY<DOUBLE>,
     node_cover ARRAY<DOUBLE>"""
 
-# Every scoring task gets a copy of its model, so a larger table is refused. 150 trees of depth 7 need under 1 MB.
+# Every scoring task gets a copy of its model, so a larger version is refused. 150 trees of depth 7 need 1.4 MB.
 MAX_MODEL_BYTES = 32 << 20
+_NODE_BYTES = 36
 
 LEAF = -1
 
@@ -63,32 +65,47 @@ def save_model(spark: SparkSession, model: Ensemble, path: str) -> str:
     return StoredTable(spark, path).replace(model.to_frame(spark).coalesce(1)).path
 
 
-def collect_model(stored: DataFrame) -> list[Row]:
-    """The rows of a model's files, after a check that they are small."""
-    if (size := input_bytes(stored)) > MAX_MODEL_BYTES:
+def check_model_size(size: int) -> None:
+    if size > MAX_MODEL_BYTES:
         raise ValueError(f"A model of {size} bytes is larger than the {MAX_MODEL_BYTES} that are allowed.")
-    return stored.collect()
 
 
 def load_models(spark: SparkSession, path: str) -> list[Ensemble]:
     """Every version in a saved model or a Parquet table of trees, in ascending order."""
+    table, sizes = _tree_table(spark, path)
+    check_model_size(max(sizes.values(), default=0))
+    return _collect(table)
+
+
+def load_model(spark: SparkSession, path: str, version: int | None = None) -> Ensemble:
+    """One version of the model at a location, by default the highest. Other versions may be of any size."""
+    return _collect(version_trees(spark, path, version))[0]
+
+
+def version_trees(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of one version, by default the highest, once it is known to exist and to be small enough to serve."""
+    table, sizes = _tree_table(spark, path)
+    chosen = max(sizes, default=None) if version is None else version
+    if chosen not in sizes:
+        wanted = "model" if version is None else f"model of version {version}"
+        raise ModelNotFoundError(f"There is no {wanted} at {path}.")
+    check_model_size(sizes[chosen])
+    return table.where(F.col("model_version") == chosen)
+
+
+def _tree_table(spark: SparkSession, path: str) -> tuple[DataFrame, dict[int, int]]:
+    """All trees at a location, and each version's size in bytes."""
     if not files.exists(spark, path):
         raise ModelNotFoundError(f"There is no model at {path}.")
     saved = StoredTable(spark, path, schema=MODEL_SCHEMA)
-    table = saved.read() if saved.exists() else spark.read.schema(MODEL_SCHEMA).parquet(path)
+    table = (saved.read() if saved.exists() else spark.read.schema(MODEL_SCHEMA).parquet(path)).dropna(subset="tree_no")
+    return table, dict(table.groupBy("model_version").agg(F.sum(F.size("split_feature")) * _NODE_BYTES).collect())
+
 
+def _collect(table: DataFrame) -> list[Ensemble]:
     models = []
-    rows = sorted(collect_model(table.dropna(subset="tree_no")), key=lambda row: (row.model_version, row.tree_no))
+    rows = sorted(table.collect(), key=lambda row: (row.model_version, row.tree_no))
     for (version, names), own in groupby(rows, key=lambda row: (row.model_version, row.feature_names)):
         trees = tuple(Tree(*(row[field.name] for field in fields(Tree))) for row in own)
         models.append(Ensemble(trees, version, tuple(names or FEATURES)))
     return models
-
-
-def load_model(spark: SparkSession, path: str, version: int | None = None) -> Ensemble:
-    """One version of the model at a location, by default the highest."""
-    found = [model for model in load_models(spark, path) if version in (None, model.version)]
-    if not found:
-        wanted = "model" if version is None else f"model of version {version}"
-        raise ModelNotFoundError(f"There is no {wanted} at {path}.")
-    return found[-1]

@@ -32,6 +32,12 @@ def cross_validate(features: DataFrame, settings: Settings = Settings(), folds:
     return scored.join(F.broadcast(one_row_per_fold), "fold_no").select(*scored.columns, "fold_auc")
 
 
+def months_before(day: date, count: int) -> list[date]:
+    """The first days of the last full months before a day, earliest first."""
+    current = 12 * day.year + day.month - 1
+    return [date(month // 12, month % 12 + 1, 1) for month in range(current - count, current)]
+
+
 def backtest(dated: DataFrame, months: Sequence[date], settings: Settings = Settings()) -> DataFrame:
     """Predict each month with a model fitted on all rows of an earlier ``purchase_month``.
 

@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from orderlens import files
-from orderlens.models.ensemble import LEAF, Ensemble, ModelNotFoundError, Tree, collect_model
+from orderlens.models.ensemble import LEAF, Ensemble, ModelNotFoundError, Tree, check_model_size
+from orderlens.runtime import input_bytes
 from orderlens.schemas import FEATURES
 
 
@@ -15,7 +16,9 @@ def import_xgboost(spark: SparkSession, path: str, version: int = 1) -> Ensemble
     """Read a logistic model with numeric splits on some or all of the nine features. XGBoost is not needed."""
     if not files.exists(spark, path):
         raise ModelNotFoundError(f"There is no model at {path}.")
-    learner = json.loads("".join(row.value for row in collect_model(spark.read.text(path, wholetext=True))))["learner"]
+    text = spark.read.text(path, wholetext=True)
+    check_model_size(input_bytes(text))
+    learner = json.loads("".join(row.value for row in text.collect()))["learner"]
     booster, features = learner["gradient_booster"], tuple(learner.get("feature_names") or FEATURES)
     if (learner["objective"]["name"], booster["name"]) != ("binary:logistic", "gbtree"):
         raise ValueError(f"{path} is not a tree model with the objective binary:logistic.")

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.models.ensemble import LEAF, Ensemble, ModelNotFoundError, load_model
+from orderlens.models.ensemble import LEAF, Ensemble, ModelNotFoundError, load_model, version_trees
 from orderlens.operators.rows import stack
+from orderlens.runtime import small_frame
 from orderlens.sources.stored import StoredTable
 
 
@@ -28,7 +29,7 @@ class Registry:
     def register(self, model_path: str, name: str, description: str = "", version: int | None = None) -> Registration:
         """Copy a saved model in as the name's next version, even if it is unchanged. A missing one uses no number."""
         versions = self._table(name)
-        trees = load_model(self.spark, model_path, version).to_frame(self.spark)
+        trees = version_trees(self.spark, model_path, version)
         notes = {"description": F.lit(description), "registered_at": F.current_timestamp()}
         write = versions.replace(trees.withColumns(notes).coalesce(1))
         return Registration(name, write.number, write.path)
@@ -44,6 +45,21 @@ class Registry:
     def load(self, name: str, version: int | None = None) -> Ensemble:
         return load_model(self.spark, self.find(name, version).location)
 
+    def put_in_service(self, name: str, version: int, **grounds: float | int | bool) -> None:
+        """Make a registered version the one that answers requests. The ``grounds`` are recorded in the same write."""
+        decision = small_frame(self.spark, [[self.find(name, version).version]], "served_version INT")
+        notes = {"decided_at": F.current_timestamp()} | {key: F.lit(value) for key, value in grounds.items()}
+        self._decisions(name).replace(decision.withColumns(notes))
+
+    def decision(self, name: str) -> DataFrame:
+        """One row: the ``served_version``, and when and why it was chosen. Earlier decisions stay in their folders."""
+        if not self._decisions(name).exists():
+            raise ModelNotFoundError(f"No version of {name} is in service in {self.folder}.")
+        return self._decisions(name).read()
+
+    def in_service(self, name: str) -> Registration:
+        return self.find(name, self.decision(name).first().served_version)
+
     def describe(self, name: str) -> DataFrame:
         """One row per registered version, measured on its stored trees."""
         latest, table = self.find(name).version, self._table(name)
@@ -58,6 +74,9 @@ class Registry:
             F.max("registered_at").alias("registered_at"),
         )
 
+    def _decisions(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self._table(name).path}/service")
+
     def _table(self, name: str) -> StoredTable:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"A model name may hold letters, digits, '_', '.' and '-' only, unlike {name!r}.")

@@ -23,9 +23,8 @@ TRAIN, VALIDATION = "train", "validation"
 _BINS = 64
 _FEWEST_LEAF_ROWS = 20
 
-# Starting a task costs about as much as passing over this many rows.
-_TASK_OVERHEAD_ROWS = 20_000
-_MOST_TASK_ROWS = 2_000_000
+# A fit runs hundreds of short jobs. With this many rows, a task's pass over them outweighs the cost of starting it.
+_ROWS_PER_TASK = 50_000
 _TASKS_PER_CORE = 5
 
 
@@ -97,9 +96,9 @@ def _tree_entry(node: Row, weight: float) -> tuple:
     return node.split.featureIndex, threshold, node.leftChild, node.rightChild, 0.0, float(node.rawCount)
 
 
-def _tasks(rows: int) -> int:
-    """A fit runs hundreds of short jobs, which are quickest with about the square root of the work as tasks."""
-    return math.ceil(max(1, math.sqrt(rows / _TASK_OVERHEAD_ROWS), rows / _MOST_TASK_ROWS))
+def task_count(rows: int) -> int:
+    """Grows in proportion to the rows, and does not depend on the cluster, so that the model does not either."""
+    return max(1, math.ceil(rows / _ROWS_PER_TASK))
 
 
 def fits_at_once(spark: SparkSession, rows: int) -> int:
@@ -107,7 +106,7 @@ def fits_at_once(spark: SparkSession, rows: int) -> int:
 
     Small fits leave most cores idle. One that fills the cluster runs alone, because each caches its own binned rows.
     """
-    return max(1, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism // _tasks(rows))
+    return max(1, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism // task_count(rows))
 
 
 class TrainingSet:
@@ -121,7 +120,7 @@ class TrainingSet:
         self.size = count_both_classes(rows, "training")
         content = ("order_id", *FEATURES, LABEL)
         ensure_checkpoint_folder(rows.sparkSession)
-        laid_out = rows.select(*content).repartition(_tasks(self.size), *content).sortWithinPartitions(*content)
+        laid_out = rows.select(*content).repartition(task_count(self.size), *content).sortWithinPartitions(*content)
         self._rows = assemble(laid_out).select(LABEL, "features").checkpoint()
 
     def fit(self, settings: Settings = Settings(), seed: int = SEED) -> Classifier:

@@ -5,6 +5,7 @@ import random
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.models.evaluation import roc_auc
 from orderlens.models.training import (
@@ -17,6 +18,7 @@ from orderlens.models.training import (
     fits_at_once,
 )
 from orderlens.runtime import in_parallel, small_frame
+from orderlens.schemas import LABEL
 
 log = logging.getLogger(__name__)
 
@@ -83,12 +85,18 @@ def tune(train: DataFrame, validation: DataFrame, search: Search = Search()) ->
     """
     validation_rows = count_both_classes(validation, "validation")
     spark, rows, drawn = train.sparkSession, TrainingSet(train), search.draw()
-
-    def run(number: int) -> Trial:
-        classifier = rows.fit(drawn[number], search.seed)
-        quality = roc_auc(classifier.predict(validation)).first().roc_auc
-        log.info("Trial %d has a validation AUC of %.4f with %s.", number, quality, drawn[number])
-        return Trial(number, drawn[number], classifier, quality)
-
-    trials = in_parallel(spark, run, range(len(drawn)), fits_at_once(spark, rows.size))
-    return Study(tuple(trials), rows.size, validation_rows)
+    fitted = in_parallel(spark, lambda settings: rows.fit(settings, search.seed), drawn, fits_at_once(spark, rows.size))
+    aucs = _validation_aucs(validation, fitted)
+    trials = tuple(Trial(number, drawn[number], fitted[number], aucs[number]) for number in range(len(drawn)))
+    for trial in trials:
+        log.info("Trial %d has a validation AUC of %.4f with %s.", trial.number, trial.roc_auc, trial.settings)
+    return Study(trials, rows.size, validation_rows)
+
+
+def _validation_aucs(rows: DataFrame, classifiers: list[Classifier]) -> dict[int, float]:
+    """All trials are scored in one pass over the rows, and ranked in one shuffle."""
+    names = [f"probability_{number}" for number in range(len(classifiers))]
+    for name, classifier in zip(names, classifiers, strict=True):
+        rows = classifier.predict(rows).withColumnRenamed("probability", name)
+    scored = rows.select(LABEL, F.posexplode(F.array(*names)).alias("trial", "probability"))
+    return dict(roc_auc(scored, ["trial"]).collect())
