@@ -48,23 +48,33 @@ def is_delivered() -> Column:
     return F.col("order_status").eqNullSafe(DELIVERED)
 
 
-def delivery_columns(as_of: date | None = None) -> list[Column]:
-    """The columns of a cleaned order, computed from those of a source order.
+def as_of_time(as_of: date | None = None) -> Column:
+    """Midnight at the start of a day, by default today."""
+    return (F.current_date() if as_of is None else F.lit(as_of.isoformat())).cast("timestamp_ntz")
+
+
+def delivery_measures(bought: Column, delivered: Column, estimated: Column, as_of: date | None = None) -> list[Column]:
+    """The delivery time, the delay flag and the deviation from the estimate.
 
     ``is_delayed`` compares full timestamps, so an order one hour late is delayed although its difference is 0
     days. An order without a delivery time is delayed once its estimate lies before ``as_of``, by default today.
     """
+    return [
+        whole_days_between(bought, delivered).alias("actual_delivery_days"),
+        F.when(F.coalesce(delivered, as_of_time(as_of)) > estimated, 1).otherwise(0).alias("is_delayed"),
+        whole_days_between(estimated, delivered).alias("delivery_diff_days"),
+    ]
+
+
+def delivery_columns(as_of: date | None = None) -> list[Column]:
+    """The columns of a cleaned order, computed from those of a source order."""
     times = [F.col(source).cast("timestamp_ntz") for source in ORDER_TIMES]
-    bought, delivered, estimated = times
-    today = (F.current_date() if as_of is None else F.lit(as_of.isoformat())).cast("timestamp_ntz")
     return [
         F.col("order_id"),
         F.col("customer_id"),
         F.col("order_status"),
         *(time.alias(name) for time, name in zip(times, ORDER_TIMES.values())),
-        whole_days_between(bought, delivered).alias("actual_delivery_days"),
-        F.when(F.coalesce(delivered, today) > estimated, 1).otherwise(0).alias("is_delayed"),
-        whole_days_between(estimated, delivered).alias("delivery_diff_days"),
+        *delivery_measures(*times, as_of),
     ]
 
 

@@ -13,15 +13,18 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import plans
-from orderlens.jobs import analysis, ingest, refresh, scoring
+from orderlens.jobs import analysis, ingest, refresh, release, scoring
+from orderlens.jobs.campaign import Campaign
+from orderlens.jobs.offers import CONCURRENT_CALLS
 from orderlens.jobs.orders import OrderStore
-from orderlens.models.ensemble import load_model, save_model
+from orderlens.models.ensemble import load_model, load_models, save_model
+from orderlens.models.experiments import Experiment
 from orderlens.models.imported import import_xgboost
 from orderlens.models.registry import Registry
 from orderlens.models.tuning import Search
 from orderlens.plans.inputs import AS_OF_SETTING, MODELS_SETTING, REQUESTS_SETTING, SERVED_VERSION_SETTING
 from orderlens.runtime import build_session, session_settings
-from orderlens.schemas import EXPORT_SCHEMAS, SCHEMAS
+from orderlens.schemas import SCHEMAS
 from orderlens.serving.generators import ChatGenerator
 from orderlens.shop import Shop
 from orderlens.sources.exports import detect_types
@@ -43,7 +46,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of typed tables: the output of 'ingest', or <table>.parquet files"},
     "--output": {"required": True, "help": "where to write"},
     "--save-to": {"help": "store all rows here instead of showing the first ones"},
-    "--as-of": {"type": date.fromisoformat, "help": "the day, YYYY-MM-DD, by which undated deliveries are judged"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day, YYYY-MM-DD, that judges undated deliveries; else today"},
     "--trials": {"type": int, "default": Search.trials, "help": "number of settings to try"},
     "--trees": {"type": int, "nargs": 2, "default": Search.n_estimators, "help": "fewest and most trees to try"},
     "--attachments": {"help": "where to put copies of each run's files"},
@@ -55,6 +58,11 @@ _OPTIONS = {
     "--name": {"required": True, "help": "the model's name in the registry"},
     "--description": {"default": "", "help": "a note to keep with the version"},
     "--requests": {"required": True, "help": "Parquet files of scoring requests"},
+    "--request-files": {"required": True, "help": "folder of JSON-lines files, with one request body per line"},
+    "--concurrent-calls": {"type": int, "default": CONCURRENT_CALLS, "help": "most calls to the offer service at once"},
+    "--experiment": {"required": True, "help": "the experiment's folder in the log, such as log/low_ratings"},
+    "--new-updates": {"help": "Parquet files of order updates to take in first"},
+    "--new-review-files": {"help": "Parquet files of delivered review CSV texts to take in first"},
     "--updates": {"required": True, "help": "Parquet files of order updates"},
     "--review-files": {"required": True, "help": "Parquet files of delivered review CSV texts"},
     "--orders": {"required": True, "help": "folder in which Parquet files of orders arrive"},
@@ -107,9 +115,9 @@ def _analyze(spark: SparkSession, args: Arguments) -> None:
 
 @_command("ingest", "--csv --output --save-to")
 def _ingest(spark: SparkSession, args: Arguments) -> None:
-    """Load a CSV export into typed tables, and report their column counts."""
-    shop = ingest.ingest_export(spark, args.csv, args.output)
-    _deliver(ingest.column_counts(spark, {name: shop.table(name) for name in EXPORT_SCHEMAS}), args)
+    """Load a CSV export into typed tables, and report each column's origin, type and counts."""
+    ingest.ingest_export(spark, args.csv, args.output)
+    _deliver(ingest.stored_columns(spark, args.output), args)
 
 
 @_command("detect-types", "files --save-to")
@@ -163,14 +171,59 @@ def _versions(spark: SparkSession, args: Arguments) -> None:
     _deliver(Registry(spark, args.registry).describe(args.name).orderBy("registry_version", ascending=False), args)
 
 
-@_command("score", "--requests --model --model-version --output")
+@_command("put-in-service", "--registry --name --model-version")
+def _put_in_service(spark: SparkSession, args: Arguments) -> None:
+    """Make a registered version, by default the latest, the one that answers requests."""
+    registry = Registry(spark, args.registry)
+    registry.put_in_service(args.name, registry.find(args.name, args.model_version).version)
+
+
+@_command("retrain", "--data --as-of --registry --name --requests --output --trials --trees")
+def _retrain(spark: SparkSession, args: Arguments) -> None:
+    """Tune and register a candidate, release it if it beats the version in service, and answer the requests."""
+    registry, search = Registry(spark, args.registry), Search(args.trials, tuple(args.trees))
+    release.retrain(_shop(spark, args), registry, args.name, f"{args.output}/training", search)
+    release.serve(registry, args.name, args.requests, f"{args.output}/responses")
+    print(json.dumps(registry.decision(args.name).first().asDict(), default=str))
+
+
+@_command("log-models", "--data --as-of --model --experiment")
+def _log_models(spark: SparkSession, args: Arguments) -> None:
+    """Add a run to an experiment for every version in a table of trees."""
+    analysis.log_saved_models(_shop(spark, args), load_models(spark, args.model), Experiment(spark, args.experiment))
+
+
+@_command("compare-runs", "--experiment --save-to")
+def _compare_runs(spark: SparkSession, args: Arguments) -> None:
+    """Compare the logged runs of an experiment, or of the output folder of 'analyze'."""
+    compared = Experiment(spark, args.experiment).compare(["roc_auc", "p_value_mann_whitney"])
+    _deliver(compared.orderBy("run_no", "importance_rank"), args)
+
+
+@_command("score", "--requests --model --model-version --output --concurrent-calls")
 def _score(spark: SparkSession, args: Arguments) -> None:
-    """Answer a table of requests with JSON responses."""
-    generator = ChatGenerator.from_settings(spark)
-    responses = scoring.answer_requests(spark, args.requests, args.model, args.output, args.model_version, generator)
+    """Answer a table of requests with JSON responses, asking only for offers that are not stored yet."""
+    offers = (ChatGenerator.from_settings(spark), args.concurrent_calls)
+    responses = scoring.answer_requests(spark, args.requests, args.model, args.output, args.model_version, *offers)
+    print(responses.writes()[-1].path)
+
+
+@_command("score-files", "--request-files --model --model-version --output")
+def _score_files(spark: SparkSession, args: Arguments) -> None:
+    """Answer JSON-lines files of request bodies, tracing each response and rejection to its file and line."""
+    responses = scoring.answer_files(spark, args.request_files, args.model, args.output, args.model_version)
     print(responses.writes()[-1].path)
 
 
+@_command("campaign", "--data --as-of --model --model-version --new-updates --new-review-files --output")
+def _campaign(spark: SparkSession, args: Arguments) -> None:
+    """Add the buyers of high-risk, unreviewed orders to an outbox, never listing a buyer twice."""
+    model = load_model(spark, args.model, args.model_version)
+    updates = args.new_updates and _feed(spark, args.new_updates, "order_updates")
+    review_files = args.new_review_files and _feed(spark, args.new_review_files, "review_files")
+    Campaign(spark, _shop(spark, args), args.output).run(model, updates, review_files)
+
+
 @_command("rescore", "--requests --model --model-version --output")
 def _rescore(spark: SparkSession, args: Arguments) -> None:
     """Merge a model version's decisions into the stored ones, marking who is newly due an offer."""

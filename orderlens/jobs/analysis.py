@@ -4,8 +4,8 @@ Below the output folder, ``tables``, ``model``, ``attribution_summary`` and ``tr
 ``runs`` gains a record and ``attachments`` a folder.
 """
 
-import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -15,25 +15,29 @@ from pyspark.sql import functions as F
 from orderlens.analytics.delivery import review_statistics
 from orderlens.jobs.ingest import ingest_export
 from orderlens.models import explain
-from orderlens.models.ensemble import save_model
+from orderlens.models.ensemble import Ensemble, save_model
+from orderlens.models.evaluation import compare_versions
+from orderlens.models.experiments import Experiment, model_attachments
 from orderlens.models.training import TRAIN, VALIDATION, side, split
 from orderlens.models.tuning import Search, Study, tune
 from orderlens.runtime import materialize
 from orderlens.shop import Shop
 from orderlens.sources.stored import StoredTable
 
-log = logging.getLogger(__name__)
-
 # The columns of a run's record that say which run it was, rather than what it found.
 RUN_IDENTITY = ("run_id", "finished_at", "model_location")
 
+# What is logged about each saved model.
+MODEL_METRICS = ("model_version", "roc_auc", "p_value_mann_whitney")
+
 
 @dataclass(frozen=True)
 class Run:
-    """A finished run: its one-row ``record`` as logged, and its ``trials``."""
+    """A finished run: its one-row ``record`` as logged, its ``trials``, and the rows that judged them."""
 
     record: DataFrame
     trials: DataFrame
+    validation: DataFrame
 
 
 def analyze_export(
@@ -56,8 +60,8 @@ def train_and_log(
     """Compute the statistics, tune the classifier, then explain, save and log the best trial's model.
 
     That model has seen the training rows only, and ``roc_auc`` is its AUC on the validation rows. It is given the
-    next version number in ``output``. Copies of the run's files go to ``attachments``; if that fails, the model and
-    the record still stand.
+    next version number in ``output``. Copies of the run's tables and the data of its summary plot go to
+    ``attachments``; if that fails, the model and the record still stand.
     """
     statistics = materialize(review_statistics(shop.review_sample))
     rows = split(shop.features)
@@ -70,14 +74,24 @@ def train_and_log(
     trials = _publish(study.to_frame(spark), f"{output}/trials")
     location = save_model(spark, model, model_path)
 
-    run_id, runs = uuid.uuid4().hex, StoredTable(spark, f"{output}/runs")
     findings = _findings(study, summary, len(shop.features.columns))
-    findings |= dict(zip(RUN_IDENTITY, (run_id, F.current_timestamp(), location)))
-    logged = runs.append(statistics.withColumns({name: F.lit(value) for name, value in findings.items()}), run_id)
+    findings |= dict(zip(RUN_IDENTITY, (uuid.uuid4().hex, F.current_timestamp(), location)))
+    record = statistics.withColumns({name: F.lit(value) for name, value in findings.items()})
+    tables = {"attribution_summary": summary, "attribution_swarm": explain.swarm(validation, model), "trials": trials}
+
+    experiment = Experiment(spark, output, attachments)
+    run_no = experiment.log_run(record, tables | model_attachments(validation, model))
+    return Run(experiment.runs().where(F.col("run_no") == run_no).select(record.columns), trials, validation)
 
-    folder = attachments or f"{output}/attachments"
-    _attach({"attribution_summary": summary, "trials": trials, "model": model.to_frame(spark)}, f"{folder}/{run_id}")
-    return Run(runs.read_writes(logged), trials)
+
+def log_saved_models(shop: Shop, models: Sequence[Ensemble], experiment: Experiment) -> None:
+    """Add a run per model: its AUC on all labelled orders, the delivery test's p-value, the model and its plot."""
+    features = materialize(shop.features)
+    p_value = F.lit(review_statistics(shop.review_sample).first().p_value_mann_whitney).cast("double")
+    metrics = compare_versions(features, models).withColumn("p_value_mann_whitney", p_value)
+    metrics = materialize(metrics.select(*MODEL_METRICS))
+    for model in models:
+        experiment.log_run(metrics.where(F.col("model_version") == model.version), model_attachments(features, model))
 
 
 def _publish(few_rows: DataFrame, path: str) -> DataFrame:
@@ -96,11 +110,3 @@ def _findings(study: Study, summary: DataFrame, feature_columns: int) -> dict[st
         "roc_auc": study.best.roc_auc,
         "top_feature": summary.where(F.col("importance_rank") == 1).first().feature,
     }
-
-
-def _attach(tables: dict[str, DataFrame], folder: str) -> None:
-    try:
-        for name, rows in tables.items():
-            rows.coalesce(1).write.parquet(f"{folder}/{name}")
-    except Exception:
-        log.warning("The run is logged and its model saved, but attaching files at %s failed.", folder, exc_info=True)

@@ -1,21 +1,28 @@
-"""Scoring a table of requests, and rescoring stored responses after a model change."""
+"""Scoring a table or JSON-lines files of requests, and rescoring stored responses after a model change."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.risk import decision
+from orderlens.functions.risk import decision, is_high_risk
+from orderlens.jobs.offers import CONCURRENT_CALLS, OfferStore
 from orderlens.models.ensemble import Ensemble, load_model
 from orderlens.models.predict import with_risk
+from orderlens.runtime import materialize
 from orderlens.schemas import SCHEMAS
 from orderlens.serving.offers import TextGenerator
-from orderlens.serving.requests import valid_requests
-from orderlens.serving.responses import RESPONSE_SCHEMA, respond
+from orderlens.serving.requests import valid_requests, validate_requests
+from orderlens.serving.responses import RESPONSE_SCHEMA, response_columns, score_requests
 from orderlens.sources.stored import KeyedTable, StoredTable
+from orderlens.sources.text_lines import map_numbered_lines
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["score_requests"]).parquet(path)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Each request of a Parquet log once. Rows with one id are exact copies, and are folded before the shuffle."""
-    return spark.read.schema(SCHEMAS["score_requests"]).parquet(path).distinct()
+    """Each request of a Parquet log once, validated. Copies are folded after parsing, so no payload is shuffled."""
+    return validate_requests(read_log(spark, path)).distinct()
 
 
 def answer_requests(
@@ -25,11 +32,45 @@ def answer_requests(
     output: str,
     version: int | None = None,
     generator: TextGenerator | None = None,
+    concurrent_calls: int = CONCURRENT_CALLS,
 ) -> StoredTable:
-    """Write one JSON response per request, replacing earlier output. Without a model, no request is read."""
+    """Write one JSON response per request, replacing earlier output. Without a model, no request is read.
+
+    A generator's offers are kept in ``offers`` below the output, so a rerun pays only for those that are missing.
+    """
     model = load_model(spark, model_path, version)
+    scored, outcome = score_requests(read_requests(spark, requests_path), model), None
+    if generator:
+        scored, store = materialize(scored), OfferStore(spark, f"{output}/offers")
+        risky = is_high_risk(F.col("probability")).eqNullSafe(True)
+        store.obtain(scored.where(risky), generator, concurrent_calls)
+        offered = scored.where(risky).join(store.read(), "request_id")
+        scored = offered.unionByName(scored.where(~risky), allowMissingColumns=True)
+        outcome = F.struct("offer_text", "failure_message")
     responses = StoredTable(spark, output, "json", RESPONSE_SCHEMA)
-    responses.replace(respond(read_requests(spark, requests_path), model, generator))
+    responses.replace(scored.select("request_id", *response_columns(outcome)))
+    return responses
+
+
+def answer_files(
+    spark: SparkSession, folder: str, model_path: str, output: str, version: int | None = None
+) -> StoredTable:
+    """Answer each line of a folder's JSON-lines files, replacing earlier output. Without a model, no file is read.
+
+    A line is a bare request body, so its response names its ``file`` and ``line_no``. Invalid lines, empty ones
+    included, also go to ``quarantine`` below the output with their text and reason.
+    """
+    model = load_model(spark, model_path, version)
+
+    def answer(lines: DataFrame) -> DataFrame:
+        scored = score_requests(lines.withColumn("payload", F.col("line")), model)
+        rejected = F.when(F.col("error").isNotNull(), F.col("line")).alias("line")
+        return scored.select(*lines.drop("line").columns, *response_columns(), rejected)
+
+    answered, place = map_numbered_lines(spark, folder, answer), ("file", "line_no")
+    StoredTable(spark, f"{output}/quarantine").replace(answered.dropna(subset="error").select(*place, "line", "error"))
+    responses = StoredTable(spark, output, "json")
+    responses.replace(answered.select(*place, *answered.drop(*place, "line").columns))
     return responses
 
 
@@ -37,7 +78,7 @@ def rescore(requests: DataFrame, model: Ensemble, path: str) -> KeyedTable:
     """Merge a model's decisions on the valid requests into the stored ones, keeping those that they replace.
 
     ``needs_offer`` marks requests that are high risk now and were not before. Requests that this model has
-    answered already are skipped unparsed, so merging it again changes nothing, not even the previous values.
+    answered already are skipped, so merging it again changes nothing, not even the previous values.
     """
     table = KeyedTable(requests.sparkSession, path, "request_id")
     fingerprint = F.lit(model.fingerprint()).cast("bigint")

@@ -15,6 +15,8 @@ from orderlens.operators.sampling import exact_sample
 # Smaller attributions are floating-point noise and are reported as 0.
 SMALLEST_ATTRIBUTION = 1e-9
 
+POINT_SCHEMA = "position INT, feature STRING, value DOUBLE, attribution DOUBLE"
+
 
 def attribution_columns(model: Ensemble) -> list[str]:
     return [f"phi_{name}" for name in model.features]
@@ -41,18 +43,19 @@ def _entries(model: Ensemble) -> Column:
     return F.array(*(F.expr(entry.format(position, name)) for position, name in enumerate(model.features)))
 
 
-def _long_attributions(rows: DataFrame, model: Ensemble) -> DataFrame:
+def plot_points(rows: DataFrame, model: Ensemble) -> DataFrame:
+    """What a summary plot shows: one point per row and feature, with its value and its attribution."""
     return with_attributions(rows, model).select(F.inline(_entries(model)))
 
 
-def _importance_rank(size: str) -> Column:
+def _importance_rank(size: str, *by: str) -> Column:
     """Over one row per feature: its rank by descending size, ties in model order."""
-    return F.row_number().over(Window.orderBy(F.desc(size), "position")).alias("importance_rank")
+    return F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(size), "position")).alias("importance_rank")
 
 
 def summary(rows: DataFrame, model: Ensemble) -> DataFrame:
     """Rank the features by mean absolute attribution. ``value_correlation`` shows the direction of the effect."""
-    features = _long_attributions(rows, model).groupBy("position", "feature").agg(
+    features = plot_points(rows, model).groupBy("position", "feature").agg(
         F.avg(F.abs("attribution")).alias("mean_abs_attribution"),
         F.min("attribution").alias("min_attribution"),
         F.max("attribution").alias("max_attribution"),
@@ -61,13 +64,25 @@ def summary(rows: DataFrame, model: Ensemble) -> DataFrame:
     return features.select("feature", _importance_rank("mean_abs_attribution"), *features.columns[2:])
 
 
-def estimate_summary(rows: DataFrame, model: Ensemble, sample_rows: int = 2000, seed: int = 42) -> DataFrame:
+def summarize_points(points: DataFrame, by: str) -> DataFrame:
+    """Rank the features within each group of stored ``plot_points``."""
+    features = points.groupBy(by, "feature", "position").agg(
+        F.count("*").alias("point_count"),
+        F.avg("value").alias("mean_feature_value"),
+        F.avg(F.abs("attribution")).alias("mean_abs_attribution"),
+    )
+    return features.select("*", _importance_rank("mean_abs_attribution", by)).drop("position")
+
+
+def estimate_summary(
+    rows: DataFrame, model: Ensemble, sample_rows: int = 2000, seed: int = 42, expected_rows: int | None = None
+) -> DataFrame:
     """Rank the features from a uniform sample, for tables that cost too much to explain in full."""
-    sample, row_count = exact_sample(rows, sample_rows, seed)
+    sample, row_count = exact_sample(rows, sample_rows, seed, expected_rows)
     # Summed as decimals, so that the estimate does not depend on the order of addition.
     size = F.sum(F.abs("attribution").cast("decimal(28,20)")).cast("double") / F.count("*")
     features = (
-        _long_attributions(sample, model)
+        plot_points(sample, model)
         .groupBy("position", "feature")
         .agg(
             F.lit(row_count).cast("bigint").alias("row_count"),
@@ -80,7 +95,7 @@ def estimate_summary(rows: DataFrame, model: Ensemble, sample_rows: int = 2000,
 
 def dependence(rows: DataFrame, model: Ensemble, bands: int = 10) -> DataFrame:
     """Each feature's attributions from its low to its high values, in bands of equal size; ties share a band."""
-    histogram = _long_attributions(rows, model).groupBy("feature", "value").agg(
+    histogram = plot_points(rows, model).groupBy("feature", "value").agg(
         F.count("*").alias("rows"),
         F.sum("attribution").alias("sum"),
         F.min("attribution").alias("least"),
@@ -103,7 +118,7 @@ def swarm(rows: DataFrame, model: Ensemble, bins_per_unit: int = 50) -> DataFram
     Attributions go to the nearest multiple of ``1 / bins_per_unit`` log-odds.
     """
     centre = F.floor(F.col("attribution") * bins_per_unit + 0.5) / bins_per_unit
-    return _long_attributions(rows, model).groupBy("feature", centre.alias("attribution")).agg(
+    return plot_points(rows, model).groupBy("feature", centre.alias("attribution")).agg(
         F.count("*").alias("row_count"),
         F.min("value").alias("min_value"),
         F.avg("value").alias("mean_value"),

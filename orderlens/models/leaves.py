@@ -6,7 +6,7 @@ a row needs one lookup per grid instead of a walk through every tree.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -124,13 +124,14 @@ class Explainer:
 
     A leaf counts with one factor per feature: its share while the feature is unknown, and 1 or 0 once it is known.
     The Shapley values of such a product are integrals of a polynomial (Owen, 1972), exact at a few Gauss points.
+    ``split`` may share out a grid's leaves in another way, given the same arguments as ``shapley``.
     """
 
-    def __init__(self, model: Ensemble):
-        grids = list(_grids(model))
+    def __init__(self, model: Ensemble, split: Callable[..., np.ndarray] | None = None):
+        grids, split = list(_grids(model)), split or shapley
         quadrature = np.polynomial.legendre.leggauss((len(model.features) + 1) // 2)
         self._locator = _Locator(grids)
-        self._table = np.ascontiguousarray(np.hstack([_shapley(*grid.tabulate(), *quadrature) for grid in grids]).T)
+        self._table = np.ascontiguousarray(np.hstack([split(*grid.tabulate(), *quadrature) for grid in grids]).T)
         leaves = (leaf for grid in grids for leaf in grid.leaves)
         self.base_value = math.fsum(leaf.value * math.prod(side.share for side in leaf.sides) for leaf in leaves)
 
@@ -139,7 +140,7 @@ class Explainer:
         return np.concatenate([self._table.take(cells.T, axis=0).sum(axis=0) for cells in self._locator.cells(columns)])
 
 
-def _shapley(
+def shapley(
     values: np.ndarray, share: np.ndarray, admitted: np.ndarray, points: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     """What a grid's leaves attribute, by feature and cell."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.analytics import customers, delivery
+from orderlens.analytics import customers, delivery, logistics
 from orderlens.plans.inputs import open_shop
 
 
@@ -60,3 +60,15 @@ def approx_delayed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many buyers were served, and how many got a late delivery, per month and overall."""
     shop = open_shop(spark, data_dir)
     return customers.estimate_delayed_buyers(shop.clean_orders, shop.customers)
+
+
+def seller_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's late deliveries, traced to a missed handover deadline or to transit, and their low ratings."""
+    shop = open_shop(spark, data_dir)
+    return logistics.seller_delay_causes(shop.orders, shop.items, shop.reviews, shop.as_of)
+
+
+def delivery_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's deliveries take, with the orders that are still under way counted in."""
+    shop = open_shop(spark, data_dir)
+    return logistics.survival_curve(shop.orders, shop.as_of)

@@ -1,5 +1,7 @@
-"""What the reports read from a folder of tables, and the session settings that they follow."""
+"""What the reports read from a folder of tables, and the settings that they follow."""
 
+import os
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +15,26 @@ AS_OF_SETTING = "spark.orderlens.asOf"
 SERVED_VERSION_SETTING = "spark.orderlens.servedVersion"
 MODELS_SETTING = "spark.orderlens.models"
 REQUESTS_SETTING = "spark.orderlens.requests"
+SWITCH_DATE_SETTING = "spark.orderlens.switchDate"
 
-# The day of the current export, and the version in service among the folder's own models.
-EXPORT_DATE = date(2018, 6, 1)
-SERVED_VERSION = 3
+
+def setting(spark: SparkSession, name: str) -> str | None:
+    """A setting of the session, else of the environment, where ``spark.orderlens.asOf`` is ``ORDERLENS_AS_OF``."""
+    variable = re.sub(r"\.|(?=[A-Z])", "_", name.removeprefix("spark.")).upper()
+    return spark.conf.get(name, None) or os.environ.get(variable)
+
+
+def date_setting(spark: SparkSession, name: str) -> date | None:
+    return date.fromisoformat(text) if (text := setting(spark, name)) else None
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    return Shop.from_folder(spark, data_dir, date.fromisoformat(spark.conf.get(AS_OF_SETTING, str(EXPORT_DATE))))
+    """The folder's tables as of the day that is set, by default today."""
+    return Shop.from_folder(spark, data_dir, date_setting(spark, AS_OF_SETTING))
 
 
 def requests_path(spark: SparkSession, data_dir: str) -> str:
-    return spark.conf.get(REQUESTS_SETTING, f"{data_dir}/score_requests.parquet")
+    return setting(spark, REQUESTS_SETTING) or f"{data_dir}/score_requests.parquet"
 
 
 def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +42,12 @@ def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def models_path(spark: SparkSession, data_dir: str) -> str:
-    return spark.conf.get(MODELS_SETTING, f"{data_dir}/model_trees.parquet")
+    return setting(spark, MODELS_SETTING) or f"{data_dir}/model_trees.parquet"
 
 
 def served_version(spark: SparkSession) -> int | None:
-    """The version that is set; else ``SERVED_VERSION``, or None for the highest if other models are named."""
-    if chosen := spark.conf.get(SERVED_VERSION_SETTING, None):
-        return int(chosen)
-    return None if spark.conf.get(MODELS_SETTING, None) else SERVED_VERSION
+    """The version that is set, or None for the highest."""
+    return int(chosen) if (chosen := setting(spark, SERVED_VERSION_SETTING)) else None
 
 
 def served_model(spark: SparkSession, data_dir: str) -> Ensemble:

@@ -1,16 +1,27 @@
 """The saved models applied to the shop's orders: scores, quality and explanations."""
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.analytics import logistics
 from orderlens.analytics.customers import riskiest_buyers
 from orderlens.analytics.features import unreviewed_features, with_purchase_month
 from orderlens.functions.risk import decision, is_high_risk
-from orderlens.models import calibration, evaluation, explain, promotion
+from orderlens.jobs.analysis import MODEL_METRICS, log_saved_models
+from orderlens.jobs.campaign import Campaign
+from orderlens.models import calibration, evaluation, explain, interactions, promotion
+from orderlens.models.experiments import Experiment
 from orderlens.models.predict import with_risk
 from orderlens.plans.inputs import open_shop, saved_models, scored_features, served_model
+from orderlens.runtime import scratch_folder
 from orderlens.schemas import FEATURES, LABEL
 
+# Pairs of days by which to deliver faster and to promise later.
+SCENARIOS = tuple(product((0, 1, 3, 7), (0, 3, 7)))
+
 
 def score_reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled order's margin, low-rating probability and risk flag under the served model."""
@@ -103,7 +114,8 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_attribution_summary(spark: SparkSession, data_dir: str, sample_rows: int = 2000) -> DataFrame:
     """The same ranking, estimated from a random sample of orders."""
-    return explain.estimate_summary(open_shop(spark, data_dir).features, served_model(spark, data_dir), sample_rows)
+    model, shop = served_model(spark, data_dir), open_shop(spark, data_dir)
+    return explain.estimate_summary(shop.features, model, sample_rows, expected_rows=shop.reviews.count())
 
 
 def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +126,32 @@ def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_swarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each feature's attributions and the feature values behind them, ready for a beeswarm plot."""
     return explain.swarm(open_shop(spark, data_dir).features, served_model(spark, data_dir))
+
+
+def feature_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served model's attributions, split into main effects and exact pairwise interactions."""
+    model = served_model(spark, data_dir)
+    return interactions.interaction_summary(open_shop(spark, data_dir).features, model)
+
+
+def delivery_what_if(spark: SparkSession, data_dir: str, scenarios: Sequence[tuple[int, int]] = SCENARIOS) -> DataFrame:
+    """What faster delivery or a later promised date would do to late deliveries and predicted low ratings."""
+    model, shop = served_model(spark, data_dir), open_shop(spark, data_dir)
+    changed = logistics.scenario_features(shop.orders, shop.reviews, shop.items, shop.clean_products, scenarios)
+    return logistics.compare_scenarios(with_risk(changed, model), scenarios)
+
+
+def track_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log a run for every saved model, and compare the runs' metrics and feature rankings from the log alone."""
+    folder = f"{scratch_folder(spark)}/saved_models"
+    log_saved_models(open_shop(spark, data_dir), saved_models(spark, data_dir), Experiment(spark, folder))
+    return Experiment(spark, folder).compare(MODEL_METRICS)
+
+
+def retention_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers to contact after a campaign run on the export and another on its updates and late reviews."""
+    model, shop = served_model(spark, data_dir), open_shop(spark, data_dir)
+    campaign = Campaign(spark, shop, scratch_folder(spark))
+    campaign.run(model)
+    campaign.run(model, shop.table("order_updates"), shop.table("review_files"))
+    return campaign.outbox.read()

@@ -9,6 +9,8 @@ from orderlens.jobs.scoring import answer_requests, rescore
 from orderlens.models.ensemble import load_model
 from orderlens.models.explain import top_reasons
 from orderlens.plans.inputs import (
+    SWITCH_DATE_SETTING,
+    date_setting,
     logged_requests,
     models_path,
     open_shop,
@@ -19,16 +21,13 @@ from orderlens.plans.inputs import (
 )
 from orderlens.runtime import scratch_folder
 from orderlens.serving import monitoring, offers, requests
-from orderlens.serving.generators import ChatGenerator, voucher_offer
+from orderlens.serving.generators import ChatGenerator
 from orderlens.serving.responses import high_risk_requests
 
-# The day on which the served version took over from the one before it.
-SWITCH_DATE = date(2018, 6, 8)
-
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's nine typed features, or the fields that make it fail."""
-    return requests.validate_requests(logged_requests(spark, data_dir)).drop("received_at")
+    return logged_requests(spark, data_dir).drop("received_at")
 
 
 def score_with_retention(
@@ -39,14 +38,9 @@ def score_with_retention(
     return answer_requests(spark, *paths, served_version(spark), generator).read()
 
 
-def generate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses with a rule-based voucher offer for each high-risk request."""
-    return score_with_retention(spark, data_dir, voucher_offer)
-
-
-def language_model_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_offers(spark: SparkSession, data_dir: str, generator: ChatGenerator | None = None) -> DataFrame:
     """Offers for the high-risk requests from the session's hosted language model, or a notice that none is set."""
-    responses = score_with_retention(spark, data_dir, ChatGenerator.from_settings(spark))
+    responses = score_with_retention(spark, data_dir, generator or ChatGenerator.from_settings(spark))
     return responses.where("is_high_risk").select("request_id", "churn_probability", "retention_strategy")
 
 
@@ -66,8 +60,9 @@ def high_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_reasons(high_risk_requests(logged_requests(spark, data_dir), model), model, "request_id")
 
 
-def rescore_responses(spark: SparkSession, data_dir: str, switch_date: date = SWITCH_DATE) -> DataFrame:
+def rescore_responses(spark: SparkSession, data_dir: str, switch_date: date | None = None) -> DataFrame:
     """The stored responses once the served version has replaced its predecessor, and who is newly due an offer."""
+    switch_date = switch_date or date_setting(spark, SWITCH_DATE_SETTING) or date.today()
     served = served_model(spark, data_dir)
     predecessor = load_model(spark, models_path(spark, data_dir), served.version - 1)
     logged, table = logged_requests(spark, data_dir), scratch_folder(spark)
@@ -77,7 +72,7 @@ def rescore_responses(spark: SparkSession, data_dir: str, switch_date: date = SW
 
 def request_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields make requests fail on each day, so that callers can be fixed."""
-    return monitoring.error_report(requests.validate_requests(logged_requests(spark, data_dir)))
+    return monitoring.error_report(logged_requests(spark, data_dir))
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from orderlens.analytics import cleaning, delivery, features, profiling
 from orderlens.functions.risk import is_high_risk, is_low_rating, reported_probability
+from orderlens.jobs.scoring import read_log
 from orderlens.models import evaluation
 from orderlens.models.training import assemble
 from orderlens.operators.joins import lookup_join
 from orderlens.operators.rows import repeat_rows
 from orderlens.plans import tables
-from orderlens.plans.inputs import logged_requests, open_shop, scored_features, served_model
+from orderlens.plans.inputs import logged_requests, open_shop, requests_path, scored_features, served_model
 from orderlens.schemas import FEATURES, LABEL, ORDER_TIMES
 from orderlens.serving import requests, responses
 
@@ -159,7 +160,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that each request holds for the nine features, before it is judged."""
-    return requests.parse_requests(logged_requests(spark, data_dir)).drop("received_at")
+    return requests.parse_requests(read_log(spark, requests_path(spark, data_dir))).drop("received_at").distinct()
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 
 from orderlens.analytics.features import with_purchase_month
 from orderlens.functions.risk import is_high_risk
+from orderlens.jobs import release
 from orderlens.jobs.analysis import train_and_log
 from orderlens.models import baseline, explain, holdout
 from orderlens.models.ensemble import load_model, save_model
 from orderlens.models.predict import with_risk
+from orderlens.models.registry import Registry
 from orderlens.models.training import TRAIN, VALIDATION, Classifier, Settings, TrainingSet, side, split
 from orderlens.models.tuning import Search, tune
-from orderlens.plans.inputs import logged_requests, open_shop
+from orderlens.plans.inputs import logged_requests, models_path, open_shop, requests_path, served_version
 from orderlens.runtime import scratch_folder
 from orderlens.schemas import LABEL
 from orderlens.serving.requests import valid_requests
 
-# The last three full months before the export.
-BACKTEST_MONTHS = (date(2018, 3, 1), date(2018, 4, 1), date(2018, 5, 1))
-
-# A first look at new data, at a fiftieth of the trees of the full search.
-QUICK_SEARCH = Search(trials=3, n_estimators=(5, 10))
-
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows, exactly 80% of them marked for training and the rest for validation, alike on every run."""
@@ -68,14 +64,14 @@ def model_save_load(spark: SparkSession, data_dir: str, settings: Settings = Set
     )
 
 
-def tune_classifier(spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH) -> DataFrame:
-    """Try out settings without saving or logging anything, by default in a quick search over small models."""
+def tune_classifier(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
+    """The ten trials of the search with their validation AUCs, without saving or logging anything."""
     rows = train_validation_split(spark, data_dir)
     return tune(side(rows, TRAIN), side(rows, VALIDATION), search).to_frame(spark)
 
 
-def best_trial(spark: SparkSession, data_dir: str, search: Search = QUICK_SEARCH) -> DataFrame:
-    """The settings with the highest validation AUC, by default in a quick search over small models."""
+def best_trial(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
+    """The settings with the highest validation AUC among the ten trials."""
     return tune_classifier(spark, data_dir, search).where("is_best").drop("is_best")
 
 
@@ -84,16 +80,30 @@ def train_and_log_model(spark: SparkSession, data_dir: str, search: Search = Sea
     return train_and_log(spark, open_shop(spark, data_dir), scratch_folder(spark), search).trials
 
 
+def retrain_and_release(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
+    """All requests answered by the served model, or by a newly tuned one if that has the higher validation AUC."""
+    folder, name = scratch_folder(spark), "low_rating_risk"
+    registry = Registry(spark, f"{folder}/registry")
+    incumbent = registry.register(models_path(spark, data_dir), name, version=served_version(spark))
+    registry.put_in_service(name, incumbent.version)
+    release.retrain(open_shop(spark, data_dir), registry, name, f"{folder}/training", search)
+
+    responses = release.serve(registry, name, requests_path(spark, data_dir), f"{folder}/responses").read()
+    decision = registry.decision(name).first()
+    return responses.withColumns({auc: F.lit(decision[auc]) for auc in ("incumbent_auc", "candidate_auc")})
+
+
 def cross_validate_classifier(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Five-fold cross-validation: every row predicted by a model that never saw its order."""
     return holdout.cross_validate(open_shop(spark, data_dir).features, settings)
 
 
 def out_of_time_backtest(
-    spark: SparkSession, data_dir: str, months: Sequence[date] = BACKTEST_MONTHS, settings: Settings = Settings()
+    spark: SparkSession, data_dir: str, months: Sequence[date] = (), settings: Settings = Settings()
 ) -> DataFrame:
-    """The classifier as it would be used: refitted before each month on earlier orders, then predicting that month."""
+    """The classifier refitted before each month, by default the last three full ones, then predicting that month."""
     shop = open_shop(spark, data_dir)
+    months = months or holdout.months_before(shop.as_of or date.today(), 3)
     return holdout.backtest(with_purchase_month(shop.features, shop.clean_orders), months, settings)
 
 

@@ -1,4 +1,4 @@
-"""Ready-made text generators. Any picklable function from an ``OfferRequest`` to text can take their place."""
+"""A client for hosted language models. Any picklable function from an ``OfferRequest`` to text can take its place."""
 
 import json
 import os
@@ -11,36 +11,26 @@ from urllib.request import Request, urlopen
 
 from pyspark.sql import SparkSession
 
-from orderlens.serving.offers import OfferRequest
-
-MOST_VOUCHER_ITEMS = 4
+from orderlens.serving.offers import OfferRequest, Outcome, failed
 
 _SETTINGS_PREFIX = "spark.orderlens.offers."
 
 
-def voucher_offer(request: OfferRequest) -> str:
-    """A fixed-rule offer for shops without a language model. Large orders are refused, to be handled by a person."""
-    items = request.features["items_count"]
-    if items > MOST_VOUCHER_ITEMS:
-        raise ValueError("order too large")
-    return f"""
-        Voucher for {items} items
-    """
-
-
 @dataclass(frozen=True)
 class ChatGenerator:
     """A hosted language model behind a chat-completions URL.
 
     The API key is read on each executor from the environment variable ``key_variable``, so it is never part of a
-    query plan. Rate limits and server errors are retried with growing pauses.
+    query plan. A timeout is retried after each of the ``retry_pauses``. So are rate limits and server errors, unless
+    ``retry_overload`` is off.
     """
 
     url: str
     model: str
     key_variable: str | None = None
     timeout_seconds: float = 30.0
-    retry_pauses: tuple[float, ...] = (1.0, 4.0, 16.0)
+    retry_pauses: tuple[float, ...] = (2.0, 8.0)
+    retry_overload: bool = True
     send: Callable = urlopen
 
     @classmethod
@@ -51,17 +41,17 @@ class ChatGenerator:
             raise ValueError(f"{_SETTINGS_PREFIX}url is set, but {_SETTINGS_PREFIX}model is not.")
         return cls(url, model, key) if url else None
 
-    def __call__(self, request: OfferRequest) -> str:
-        for pause in self.retry_pauses:
+    def __call__(self, request: OfferRequest) -> Outcome:
+        for calls, pause in enumerate((*self.retry_pauses, None), 1):
             try:
-                return self._ask(request)
-            except HTTPError as refusal:
-                if refusal.code != HTTPStatus.TOO_MANY_REQUESTS and refusal.code < HTTPStatus.INTERNAL_SERVER_ERROR:
-                    raise
+                return Outcome(self._ask(request), calls=calls)
+            except OSError as problem:
+                outcome = failed(problem, calls)
+                if pause is None or not (outcome.failure == "timeout" or self.retry_overload and _is_overload(problem)):
+                    return outcome
             time.sleep(pause)
-        return self._ask(request)
 
-    def _ask(self, request: OfferRequest) -> str:
+    def _ask(self, request: OfferRequest) -> str | None:
         body = {
             "model": self.model,
             "messages": [{"role": "user", "content": request.prompt}],
@@ -72,4 +62,12 @@ class ChatGenerator:
         if self.key_variable:
             call.add_unredirected_header("Authorization", f"Bearer {os.environ[self.key_variable]}")
         with self.send(call, timeout=self.timeout_seconds) as answer:
-            return json.load(answer)["choices"][0]["message"]["content"]
+            try:
+                return json.load(answer)["choices"][0]["message"]["content"]
+            except (ValueError, LookupError, TypeError):
+                return None
+
+
+def _is_overload(problem: OSError) -> bool:
+    code = problem.code if isinstance(problem, HTTPError) else HTTPStatus.OK
+    return code == HTTPStatus.TOO_MANY_REQUESTS or code >= HTTPStatus.INTERNAL_SERVER_ERROR

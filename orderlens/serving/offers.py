@@ -3,12 +3,15 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import once
 from orderlens.schemas import FEATURES
+from orderlens.serving.requests import WHOLE_FEATURES
 
 # What a generator is asked to keep to.
 TEMPERATURE = 0.7
@@ -40,7 +43,43 @@ class OfferRequest:
     max_tokens: int = MAX_TOKENS
 
 
-TextGenerator = Callable[[OfferRequest], str]
+class Outcome(NamedTuple):
+    """An offer, or its ``failure`` (``timeout``, ``refused`` or ``no_content``), and the calls that it took."""
+
+    offer_text: str | None
+    failure: str | None = None
+    failure_message: str | None = None
+    calls: int = 1
+
+
+OUTCOME_SCHEMA = "offer_text STRING, failure STRING, failure_message STRING, calls INT"
+
+# A generator returns text or raises. One that makes several calls for a request may report the whole outcome instead.
+TextGenerator = Callable[[OfferRequest], str | Outcome]
+
+
+def ask(generator: TextGenerator, request: OfferRequest) -> Outcome:
+    """Call a generator, with its text trimmed and any failure caught."""
+    try:
+        answer = generator(request)
+    except Exception as problem:
+        answer = failed(problem)
+    outcome = answer if isinstance(answer, tuple) else Outcome(answer)
+    if outcome.failure:
+        return outcome._replace(failure_message=_encodable(outcome.failure_message))
+    if isinstance(outcome.offer_text, str) and outcome.offer_text.strip():
+        return outcome._replace(offer_text=_encodable(outcome.offer_text.strip()))
+    return Outcome(None, "no_content", "the reply holds no text", outcome.calls)
+
+
+def failed(problem: Exception, calls: int = 1) -> Outcome:
+    timed_out = isinstance(getattr(problem, "reason", problem), TimeoutError)
+    return Outcome(None, "timeout" if timed_out else "refused", str(problem), calls)
+
+
+def _encodable(text: str) -> str:
+    """Text that was cut off in the middle of a character has no UTF-8 form and would fail the whole batch."""
+    return text.encode(errors="replace").decode()
 
 
 def probability_text(probability: Column) -> Column:
@@ -49,27 +88,26 @@ def probability_text(probability: Column) -> Column:
 
 def retention_prompt(probability: Column) -> Column:
     """The prompt for a validated request. Only numbers enter it, so nothing a caller sends can steer the generator."""
-    return F.format_string(_PROMPT, probability_text(probability), *FEATURES[:6])
+    numbers = (F.col(name).cast("bigint" if name in WHOLE_FEATURES else "double") for name in FEATURES[:6])
+    return F.format_string(_PROMPT, probability_text(probability), *numbers)
 
 
-def generated_offer(wanted: Column, probability: Column, generator: TextGenerator, calls_per_task: int) -> Column:
-    """The generator's trimmed text, or its failure as text, where ``wanted`` holds; it is not called for other rows."""
+def offer_outcome(wanted: Column, probability: Column, generator: TextGenerator, calls_per_task: int) -> Column:
+    """The generator's ``Outcome`` as a struct where ``wanted`` holds; it is not called for other rows."""
 
-    def offer(details: dict) -> str:
-        try:
-            text = generator(OfferRequest(**details)).strip()
-        except Exception as failure:
-            text = f"{FAILURE_PREFIX}{failure}"
-        # Text that was cut off in the middle of a character has no UTF-8 form and would fail the whole batch.
-        return text.encode(errors="replace").decode()
-
-    @F.arrow_udf("string")
+    @F.arrow_udf(OUTCOME_SCHEMA)
     def generate_offers(requests: pa.Array) -> pa.Array:
         with ThreadPoolExecutor(calls_per_task) as pool:
-            calls = [details and pool.submit(offer, details) for details in requests.to_pylist()]
-            return pa.array([call and call.result() for call in calls], pa.string())
+            calls = [each and pool.submit(ask, generator, OfferRequest(**each)) for each in requests.to_pylist()]
+            fields = zip(Outcome._fields, (pa.string(), pa.string(), pa.string(), pa.int32()), strict=True)
+            return pa.array([call and call.result() for call in calls], pa.struct(fields))
 
     prompt = retention_prompt(probability).alias("prompt")
     details = F.struct("request_id", prompt, F.struct(*FEATURES).alias("features"))
     # Spark evaluates a UDF for every row even inside a CASE, so the condition has to go into its argument.
     return generate_offers.asNondeterministic()(F.when(wanted, details))
+
+
+def offer_or_excuse(outcome: Column) -> Column:
+    """What a response says: the offer, or why there is none."""
+    return once(outcome, lambda own: F.coalesce(own.offer_text, F.concat(F.lit(FAILURE_PREFIX), own.failure_message)))

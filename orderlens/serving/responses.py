@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.risk import decision, is_high_risk
 from orderlens.models.ensemble import Ensemble
 from orderlens.models.predict import with_risk
-from orderlens.serving.offers import TextGenerator, generated_offer
+from orderlens.serving.offers import TextGenerator, offer_or_excuse, offer_outcome
 from orderlens.serving.requests import validate_requests
 
 RESPONSE_SCHEMA = """
@@ -26,25 +26,24 @@ def high_risk_requests(requests: DataFrame, model: Ensemble) -> DataFrame:
     return score_requests(requests, model).where(is_high_risk(F.col("probability")))
 
 
-def retention_strategy(probability: Column, generator: TextGenerator | None = None, calls_per_task: int = 4) -> Column:
-    """A fixed text for low risk. For high risk, the generator's offer, or a notice that there is no generator.
-
-    At most ``calls_per_task`` calls wait for the generator in each running task.
-    """
+def retention_strategy(probability: Column, outcome: Column | None = None) -> Column:
+    """A fixed text for low risk. For high risk, what came of asking for an offer, or that there is no generator."""
     risky = is_high_risk(probability)
-    offer = generated_offer(risky, probability, generator, calls_per_task) if generator else F.lit(NO_GENERATOR_TEXT)
+    offer = F.lit(NO_GENERATOR_TEXT) if outcome is None else offer_or_excuse(outcome)
     return F.when(risky, offer).when(~risky, LOW_RISK_TEXT).alias("retention_strategy")
 
 
+def response_columns(outcome: Column | None = None) -> list[Column]:
+    """The answer to a scored request. Only an invalid request has status ``error``; a failed offer does not."""
+    probability = F.col("probability")
+    status = F.when(F.col("error").isNull(), "success").otherwise("error").alias("status")
+    return [*decision(probability), retention_strategy(probability, outcome), status, F.col("error")]
+
+
 def respond(
     requests: DataFrame, model: Ensemble, generator: TextGenerator | None = None, calls_per_task: int = 4
 ) -> DataFrame:
-    """One response per request row. Only an invalid request has status ``error``; a failed offer does not."""
+    """One response per request row. At most ``calls_per_task`` calls wait for the generator in each running task."""
     probability = F.col("probability")
-    return score_requests(requests, model).select(
-        "request_id",
-        *decision(probability),
-        retention_strategy(probability, generator, calls_per_task),
-        F.when(F.col("error").isNull(), "success").otherwise("error").alias("status"),
-        "error",
-    )
+    outcome = generator and offer_outcome(is_high_risk(probability), probability, generator, calls_per_task)
+    return score_requests(requests, model).select("request_id", *response_columns(outcome))

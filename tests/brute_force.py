@@ -8,6 +8,7 @@ import re
 from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
+from itertools import permutations
 
 import numpy as np
 
@@ -56,6 +57,19 @@ def shapley_values(model: Ensemble, rows: np.ndarray) -> np.ndarray:
     return np.where(np.abs(values) < 1e-9, 0.0, values)
 
 
+def interaction_values(model: Ensemble, rows: np.ndarray) -> np.ndarray:
+    """By the definition: each pair's joint gain beyond its single gains, with main effects on the diagonal."""
+    players = rows.shape[1]
+    worths = [worth(model, rows, known) for known in range(2**players)]
+    values = np.zeros((len(rows), players, players))
+    for a, b in permutations(range(players), 2):
+        for known in (known for known in range(2**players) if not known & (1 << a | 1 << b)):
+            joint = worths[known | 1 << a | 1 << b] - worths[known | 1 << a] - worths[known | 1 << b] + worths[known]
+            values[:, a, b] += joint / (2 * (players - 1) * math.comb(players - 2, known.bit_count()))
+    values[:, range(players), range(players)] = shapley_values(model, rows) - values.sum(axis=2)
+    return np.where(np.abs(values) < 1e-9, 0.0, values)
+
+
 def request_outcome(body: str) -> tuple:
     """A request's nine features and its error, read with Python's own JSON parser."""
     members = _strict_json(body)

@@ -2,7 +2,7 @@ import pytest
 
 from orderlens.runtime import build_session, session_settings
 from tests import made_up
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, SAMPLE_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark():
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            **SAMPLE_SETTINGS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

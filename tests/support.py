@@ -3,9 +3,11 @@
 import math
 import os
 from collections.abc import Iterable, Sequence
+from datetime import date
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from orderlens.schemas import EXPORT_SCHEMAS, SCHEMAS
@@ -13,6 +15,14 @@ from orderlens.shop import Shop
 
 TABLES = (*SCHEMAS, "model_trees")
 
+# The day of the sample export, and the other facts about it that the SQL definitions take for granted.
+EXPORT_DATE = date(2018, 6, 1)
+SAMPLE_SETTINGS = {
+    "spark.orderlens.asOf": str(EXPORT_DATE),
+    "spark.orderlens.switchDate": "2018-06-08",
+    "spark.orderlens.servedVersion": "3",
+}
+
 # Makes small tables take the paths that large ones take: no broadcasts, and no merging of small partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -20,6 +30,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,9 +10,10 @@ from orderlens.cli import main
 from orderlens.jobs.orders import OrderStore
 from orderlens.plans import sql
 from orderlens.plans.inputs import open_shop
-from orderlens.runtime import ensure_checkpoint_folder, materialize
+from orderlens.runtime import ensure_checkpoint_folder, materialize, session_settings
 from orderlens.serving.responses import RESPONSE_SCHEMA
 from orderlens.sources.stored import read_table
+from tests import made_up
 from tests.support import assert_matches_sql, write_export
 
 
@@ -48,6 +50,20 @@ def test_from_csv_to_responses(spark, run, messy_folder, tmp_path):
     assert "retention_strategy" in run("show", tmp_path / "responses")
 
 
+def test_reports_judge_undated_deliveries_by_today_unless_told_otherwise(spark, run, tmp_path, monkeypatch):
+    order = ("o", "c", "delivered", datetime(2020, 1, 1), None, None, None, datetime(2020, 2, 1))
+    report = ("report", "clean_orders", "--data", made_up.write_shop(spark, tmp_path, {"shop_orders": [order]}))
+
+    def is_delayed(*options):
+        return spark.read.parquet(run(*report, *options, "--save-to", tmp_path / "cleaned")).first().is_delayed
+
+    monkeypatch.delenv("ORDERLENS_AS_OF", raising=False)
+    with session_settings(spark, {"spark.orderlens.asOf": ""}):
+        assert is_delayed() == 1
+        monkeypatch.setenv("ORDERLENS_AS_OF", "2020-01-15")
+        assert (is_delayed(), is_delayed("--as-of", "2020-03-01")) == (0, 1)
+
+
 def test_sql_sees_the_views_and_unrelated_tables_stay(spark, run, messy_folder):
     spark.range(3).createOrReplaceTempView("orders")
     statement = "SELECT (SELECT count(*) FROM orders) + 1000 * count(*) FROM orderlens_translation"

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.analytics import audits, customers, delivery
-from orderlens.plans.inputs import EXPORT_DATE
 from orderlens.runtime import materialize
 from orderlens.shop import Shop
 from tests import made_up
+from tests.support import EXPORT_DATE
 
 COPIES = 40_000
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import plans
-from orderlens.plans.inputs import open_shop, served_model
+from orderlens.operators import rows as row_operators
+from orderlens.plans.inputs import logged_requests, open_shop, served_model
 from orderlens.runtime import session_settings
-from orderlens.serving.generators import voucher_offer
 from orderlens.serving.responses import respond
 from tests.support import data_folder
 
@@ -38,8 +38,25 @@ def test_features_broadcast_no_table_beyond_the_size_limit(spark, folder, as_if_
     assert broadcast and all("LocalTableScan [_hot_key" in child for child in broadcast)
 
 
+def test_large_orders_and_reviews_are_shuffled_once_each(spark, folder, as_if_large):
+    plan = plan_of(plans.tables.order_features(spark, folder))
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 3
+
+
+def test_line_facts_run_their_joins_once(spark, folder, as_if_large, monkeypatch):
+    stored, materialize = [], row_operators.materialize
+    monkeypatch.setattr(row_operators, "materialize", lambda rows: stored.append(plan_of(rows)) or materialize(rows))
+    assert "Join" not in plan_of(plans.tables.order_line_facts(spark, folder))
+    assert [(plan.count("FileScan"), plan.count("SortMergeJoin")) for plan in stored] == [(5, 4)]
+
+
+def test_copies_of_requests_are_folded_without_shuffling_payloads(spark, folder):
+    (exchange,) = re.findall("Exchange.*", plan_of(logged_requests(spark, folder)))
+    assert "payload" not in exchange
+
+
 def test_answering_requests_needs_no_shuffle_and_repeats_no_work(spark, folder):
-    responses = respond(open_shop(spark, folder).table("score_requests"), served_model(spark, folder), voucher_offer)
+    responses = respond(open_shop(spark, folder).table("score_requests"), served_model(spark, folder), str)
     plan = plan_of(responses.where(F.col("error").isNull()))
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
     assert (plan.count("from_json"), plan.count("tree_margin"), plan.count("generate_offers")) == (2, 1, 1)

@@ -9,9 +9,10 @@ import pytest
 
 from orderlens import plans
 from orderlens.cli import main
-from orderlens.models import ensemble, explain
+from orderlens.models import ensemble, explain, interactions
 from orderlens.models.ensemble import LEAF, Ensemble, ModelNotFoundError, load_model, save_model
 from orderlens.models.evaluation import loss_by_tree
+from orderlens.models.experiments import Experiment
 from orderlens.models.predict import with_risk
 from orderlens.models.registry import Registry
 from orderlens.plans.inputs import served_model
@@ -186,6 +187,50 @@ def test_absent_and_oversized_models_are_refused(spark, tmp_path, monkeypatch):
         load_model(spark, trees)
 
 
+def test_a_small_version_loads_beside_siblings_that_are_too_large(spark, tmp_path, monkeypatch):
+    small, large = stump("is_delayed", 1.0, 0.0, 1.0), replace(MODELS["128 leaves"], version=2)
+    small.to_frame(spark).union(large.to_frame(spark)).write.parquet(str(tmp_path / "trees"))
+    monkeypatch.setattr(ensemble, "MAX_MODEL_BYTES", 1000)
+    assert load_model(spark, str(tmp_path / "trees"), 1) == small
+    with pytest.raises(ValueError, match="larger than"):
+        load_model(spark, str(tmp_path / "trees"))
+
+
+def test_interactions_equal_those_of_enumerating_all_subsets(spark, values):
+    model = MODELS["uneven"]
+    exact = brute_force.interaction_values(model, values)
+    expected = [
+        (FEATURES[a], FEATURES[b], *map(float, (np.abs(own := exact[:, a, b]).mean(), own.min(), own.max())))
+        for a, b in zip(*np.triu_indices(9))
+    ]
+    rows = feature_rows(spark, values)
+    assert_same_rows(interactions.interaction_summary(rows.repartition(3), model).collect(), expected)
+    assert interactions.interaction_summary(rows.limit(0), model).collect() == []
+
+
+def test_logged_runs_agree_with_the_direct_reports(spark):
+    folder = data_folder("sf0.001")
+    compared = plans.model_quality.track_model_runs(spark, folder).collect()
+    aucs = dict(plans.model_quality.model_roc_auc(spark, folder).select("model_version", "roc_auc").collect())
+    p_value = plans.delivery.delivery_review_stats(spark, folder).first().p_value_mann_whitney
+    assert_same_rows(
+        [(row.run_no, *row[2:5], row.is_best) for row in compared],
+        [(version, version, auc, p_value, auc == max(aucs.values())) for version, auc in aucs.items()] * 9,
+    )
+    assert_same_rows(
+        [(row.feature, row.importance_rank, row.mean_abs_attribution) for row in compared if row.model_version == 3],
+        [row[:3] for row in plans.model_quality.attribution_summary(spark, folder).collect()],
+    )
+
+
+def test_a_run_keeps_its_metrics_if_attaching_fails(spark, tmp_path):
+    log, good = Experiment(spark, str(tmp_path)), spark.range(2)
+    for table in (good.selectExpr("string(raise_error('lost')) AS id"), good):
+        log.log_run(small_frame(spark, [[0.5]], "roc_auc DOUBLE"), {"numbers": table})
+    assert_same_rows(log.runs().collect(), [(1, 0.5), (2, 0.5)])
+    assert_same_rows(log.attached("numbers", "id BIGINT").collect(), [(2, 0), (2, 1)])
+
+
 @pytest.mark.parametrize("base_score", ["2E-1", "[2E-1]"])
 def test_an_imported_model_compares_in_single_precision(spark, tmp_path, base_score):
     # A model file that is made up for the test, with only the members that are read.

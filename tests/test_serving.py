@@ -5,20 +5,24 @@ import json
 import math
 import random
 import re
-from urllib.error import HTTPError
+import time
+import uuid
+from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens import plans
-from orderlens.jobs.scoring import answer_requests, rescore
+from orderlens.jobs import offers as offer_jobs
+from orderlens.jobs.scoring import answer_files, answer_requests, rescore
 from orderlens.models.ensemble import ModelNotFoundError, save_model
 from orderlens.runtime import session_settings
 from orderlens.schemas import FEATURES
 from orderlens.serving.generators import ChatGenerator
-from orderlens.serving.offers import OfferRequest, retention_prompt
+from orderlens.serving.offers import OfferRequest, ask, retention_prompt
 from orderlens.serving.requests import parse_requests, validate_requests
-from orderlens.serving.responses import LOW_RISK_TEXT, NO_GENERATOR_TEXT, respond
+from orderlens.serving.responses import LOW_RISK_TEXT, NO_GENERATOR_TEXT, high_risk_requests, respond
+from orderlens.sources.stored import KeyedTable, read_table
 from tests import brute_force
 from tests.made_up import ORDINARY_FEATURES, garble, payload, requests, stump
 from tests.support import assert_same_rows, data_folder
@@ -81,6 +85,31 @@ def test_which_values_count_as_numbers(spark, name, accepted, refused):
     assert found == {raw: (value, None) for raw, value in accepted.items()} | dict.fromkeys(refused, (None, name))
 
 
+def test_wholeness_is_judged_by_the_digits(spark):
+    fractions = ["900000000000000.01", "1.00000000000000001", "1e-400", "1." + "0" * 1200 + "1", "12345678901234567.5"]
+    wholes = {"9007199254740993.0": 2**53 + 1, "0.012e3": 12, "1200e-2": 12, "7." + "0" * 1200: 7, "-1e18": -(10**18)}
+    rows = validated(spark, [with_raw("items_count", raw) for raw in (*fractions, *wholes)]).values()
+    assert [(row.items_count, row.error) for row in rows] == [
+        *[(None, "items_count")] * len(fractions),
+        *((value, None) for value in wholes.values()),
+    ]
+
+
+def test_no_extra_member_is_too_deep_or_too_long(spark):
+    members = ['"deep": ' + "[" * n + "]" * n for n in (998, 1100, 200_000)]
+    members += ['"digits": ' + "9" * 1200, f'"{"n" * 60_000}": 1', '"deep": ' + '{"items_count":' * 1100 + "0" + "}" * 1100]
+    bodies = [f"{{{member}, {GOOD[1:]}" for member in members]
+    broken = [bodies[1][:-1], bodies[1].replace("]", "}", 1), bodies[4] + "x"]
+    assert [row.error for row in validated(spark, bodies + broken).values()] == [None] * 6 + ["body"] * 3
+
+
+def test_large_garbled_bodies_are_judged_as_python_judges_them(spark):
+    dice, pieces = random.Random(3), ["", *'{}[]",:\\.-e1 \t', "null", "[]", '{"a":1}', '"is_delayed":']
+    shapes = {garble(dice, payload(x=[1, {"y": "@"}, [], {}]), pieces) for _ in range(600)}
+    for body, row in validated(spark, [shape.replace("@", "z" * 50_000) for shape in sorted(shapes)]).items():
+        assert row[2:] == brute_force.request_outcome(body), body.replace("z" * 50_000, "@")
+
+
 def test_garbled_bodies_are_judged_as_python_judges_them(spark):
     dice = random.Random(11)
     pieces = ["", *'{}[]",:\\.-+eE019 \t\n/', "e-3", "e19", "null", "true", "NaN", "\\u0031", "\\n", '"x":', "\xa0"]
@@ -158,27 +187,30 @@ def test_every_high_risk_request_gets_a_prompt_and_an_offer_row(spark):
 
 
 class FakeService:
-    """Stands in for the network: refuses with the given codes, then answers."""
+    """Stands in for the network: fails with the given errors or status codes, then answers."""
 
-    def __init__(self, *refusals):
-        self.refusals, self.calls = list(refusals), []
+    def __init__(self, *failures, content="We are sorry."):
+        self.failures, self.content, self.calls = list(failures), content, []
 
     def __call__(self, call, timeout):
         self.calls.append(call)
-        if self.refusals:
-            raise HTTPError(call.full_url, self.refusals.pop(0), "refused", None, None)
-        return io.StringIO(json.dumps({"choices": [{"message": {"content": "We are sorry."}}]}))
+        if self.failures:
+            failure = self.failures.pop(0)
+            raise HTTPError(call.full_url, failure, "refused", None, None) if isinstance(failure, int) else failure
+        return io.StringIO(json.dumps({"choices": [{"message": {"content": self.content}}]}))
 
 
-def ask(service):
-    generator = ChatGenerator("https://chat.invalid/v1", "small", "OFFER_KEY", retry_pauses=(0, 0), send=service)
-    return generator(OfferRequest(1, "Write an offer.", ORDINARY_FEATURES))
+def outcome_of(service, **options):
+    client = ChatGenerator("https://chat.invalid/v1", "small", "OFFER_KEY", retry_pauses=(0, 0), send=service, **options)
+    outcome = ask(client, OfferRequest(1, "Write an offer.", ORDINARY_FEATURES))
+    assert outcome.calls == len(service.calls)
+    return outcome.offer_text or outcome.failure, outcome.calls
 
 
 def test_chat_generator_retries_only_what_may_pass(monkeypatch):
     monkeypatch.setenv("OFFER_KEY", "made-up")
     service = FakeService(429, 503)
-    assert ask(service) == "We are sorry."
+    assert outcome_of(service) == ("We are sorry.", 3)
     assert service.calls[-1].get_header("Authorization") == "Bearer made-up"
     assert json.loads(service.calls[-1].data) == {
         "model": "small",
@@ -186,11 +218,89 @@ def test_chat_generator_retries_only_what_may_pass(monkeypatch):
         "temperature": 0.7,
         "max_tokens": 150,
     }
-    for refusals in ([401], [500, 500, 500]):
-        service = FakeService(*refusals)
-        with pytest.raises(HTTPError):
-            ask(service)
-        assert len(service.calls) == len(refusals)
+    assert outcome_of(FakeService(TimeoutError(), URLError(TimeoutError()))) == ("We are sorry.", 3)
+    assert outcome_of(FakeService(*[TimeoutError()] * 9)) == ("timeout", 3)
+    assert outcome_of(FakeService(401)) == outcome_of(FakeService(503), retry_overload=False) == ("refused", 1)
+    assert outcome_of(FakeService(500, 500, 500)) == ("refused", 3)
+    assert outcome_of(FakeService(content=None)) == ("no_content", 1)
+
+
+def recording_client(folder):
+    """A chat client whose stand-in network notes the start and end of each call in a file of its own."""
+    folder.mkdir()
+
+    def send(call, timeout):
+        started = time.time()
+        time.sleep(0.02)
+        (folder / uuid.uuid4().hex).write_text(json.dumps([started, time.time()]))
+        risk = re.search(r"[\d.]+%", json.loads(call.data)["messages"][0]["content"])[0]
+        return io.StringIO(json.dumps({"choices": [{"message": {"content": f" A gift at {risk}\n"}}]}))
+
+    return ChatGenerator("https://chat.invalid/v1", "small", send=send)
+
+
+def test_a_language_model_writes_every_offer_of_the_report(spark, tmp_path):
+    folder, client = data_folder("sf0.001"), recording_client(tmp_path / "calls")
+    offers = plans.serving.language_model_offers(spark, folder, client).select("request_id", "retention_strategy")
+    prompts = plans.serving.retention_prompts(spark, folder).collect()
+    assert_same_rows(offers.collect(), [(row.request_id, f"A gift at {row.probability_text}") for row in prompts])
+
+
+def test_calls_are_spread_within_their_limit_and_a_rerun_makes_none(spark, tmp_path):
+    log, model, output = (str(tmp_path / name) for name in ("log", "model", "output"))
+    save_model(spark, BORDERLINE, model)
+    requests(spark, [GOOD, "{"] + [LATE] * 200).write.parquet(log)
+    client = recording_client(tmp_path / "calls")
+    for _ in range(2):
+        responses = answer_requests(spark, log, model, output, generator=client, concurrent_calls=8).read()
+        texts = dict(responses.groupBy("retention_strategy").count().collect())
+        assert texts == {LOW_RISK_TEXT: 1, None: 1, "A gift at 50.00%": 200}
+    calls = [json.loads(file.read_text()) for file in (tmp_path / "calls").iterdir()]
+    assert len(calls) == 200
+    assert 1 < max(sum(start <= moment < end for start, end in calls) for moment, _ in calls) <= 8
+    assert len(list((tmp_path / "output" / "offers").glob("*-merge/*.parquet"))) == 2
+
+
+def test_a_stopped_run_keeps_the_offers_of_its_finished_waves(spark, tmp_path, monkeypatch):
+    store, client = offer_jobs.OfferStore(spark, str(tmp_path / "offers")), recording_client(tmp_path / "calls")
+    wanted, merge = high_risk_requests(requests(spark, [LATE] * 30), BORDERLINE), KeyedTable.merge
+
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(offer_jobs, "_WAVE_LENGTH", 4)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(KeyedTable, "merge", merge_and_stop)
+        store.obtain(wanted, client, concurrent_calls=4)
+    assert 0 < store.read().count() < 30
+    store.obtain(wanted, client, concurrent_calls=4)
+    assert store.read().select("offered_in_run", "call_count").collect() == [(1, 1)] * 30
+    assert len(list((tmp_path / "calls").iterdir())) == 30
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "3000"])
+def test_json_lines_are_traced_to_their_file_and_line(spark, tmp_path, split_bytes):
+    lines = [GOOD, LATE, "", GOOD[:40], GOOD] * 12
+    (tmp_path / "in" / "day=1").mkdir(parents=True)
+    (tmp_path / "in" / "day=1" / "a.jsonl").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    (tmp_path / "in" / "b.jsonl").write_text("\n".join(lines) + "\n")
+    paths = [str(tmp_path / name) for name in ("in", "model", "output")]
+    with pytest.raises(ModelNotFoundError):
+        answer_files(spark, *paths)
+
+    save_model(spark, BORDERLINE, paths[1])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        responses = answer_files(spark, *paths)
+    numbered = [(name, number, line) for name in "ab" for number, line in enumerate(lines, 1)]
+    assert_same_rows(
+        ((row.file[-7], row.line_no, row.is_high_risk) for row in responses.read().collect()),
+        [(name, number, {GOOD: False, LATE: True}.get(line)) for name, number, line in numbered],
+    )
+    assert_same_rows(
+        ((row.file[-7], *row[1:]) for row in read_table(spark, f"{paths[2]}/quarantine").collect()),
+        [(*place, "body") for place in numbered if place[2] not in (GOOD, LATE)],
+    )
 
 
 def test_chat_generator_comes_from_session_settings(spark):

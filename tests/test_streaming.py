@@ -2,19 +2,24 @@
 
 import os
 import random
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from orderlens.models.ensemble import ModelNotFoundError
+from orderlens.operators.rows import add_up
 from orderlens.plans import sql
-from orderlens.plans.inputs import EXPORT_DATE, models_path, open_shop
+from orderlens.plans.inputs import models_path, open_shop
+from orderlens.runtime import ensure_checkpoint_folder, input_bytes, materialize, session_settings, small_frame
 from orderlens.shop import Shop
 from orderlens.sources.stored import StoredTable, read_table
 from orderlens.streaming import orders, requests, reviews
 from orderlens.streaming.feeds import StreamRun
-from tests.support import assert_matches_sql
+from orderlens.streaming.state import BatchLog, History
+from tests.support import EXPORT_DATE, assert_matches_sql
 
 # The last delivery keeps an old file time, like a late copy.
 LONG_AGO = 1_500_000_000
@@ -54,8 +59,10 @@ class Replay:
 
 
 @pytest.fixture
-def replay(messy_folder, tmp_path):
-    return Replay(messy_folder, tmp_path)
+def replay(spark, messy_folder, tmp_path):
+    """Buckets are so small that even these tables are cut into several."""
+    with session_settings(spark, {"spark.orderlens.stream.bucketBytes": "1500"}):
+        yield Replay(messy_folder, tmp_path)
 
 
 def test_each_request_is_answered_once(spark, replay):
@@ -106,10 +113,47 @@ def test_statistics_are_published_after_each_batch(spark, replay):
 
 
 def test_each_pair_is_written_once_whichever_side_comes_first(spark, replay, as_if_large):
+    scratch = Path(ensure_checkpoint_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("orderlens-*"))
     replay(lambda *both: reviews.start_pairs(spark, *both, replay.run, EXPORT_DATE), "shop_orders", "order_reviews")
+    assert set(scratch.rglob("orderlens-*")) == before
     replay.check(
         read_table(spark, replay.run.output),
         """SELECT order_id, review_id, review_score, actual_delivery_days,
                   if(is_delayed = 1, 'delayed', 'on_time') AS cohort, (review_score <= 2)::INT AS is_low_rating
            FROM $review_sample""",
     )
+
+
+def test_an_output_and_a_progress_folder_of_different_streams_are_refused(spark, replay, tmp_path):
+    shop, inbox = open_shop(spark, replay.folder), replay.inbox("order_reviews")
+    replay.deliver(["order_reviews"], 0)
+    reviews.start_statistics(spark, inbox, shop, replay.run).awaitTermination()
+    for folder in ("progress", "output"):
+        with pytest.raises(ValueError, match="was not written by the stream"):
+            reviews.start_statistics(spark, inbox, shop, replace(replay.run, **{folder: str(tmp_path / "new")}))
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, tmp_path):
+    def open_history():
+        return History(spark, str(tmp_path), "key", lambda rows: add_up([rows], "key"))
+
+    batch = small_frame(spark, [("7", 1), ("new", 1)], "key STRING, n BIGINT")
+    with session_settings(spark, {"spark.orderlens.stream.bucketBytes": "20000"}):
+        open_history().append(materialize(spark.range(100_000).selectExpr("string(id) AS key", "1L AS n")), "batch-0")
+        history = open_history()
+        found = history.near(batch, before=history.append(batch, "batch-1"))
+    assert found.join(batch, "key", "left_semi").collect() == [("7", 1)]
+    assert input_bytes(found) < input_bytes(history.read()) / 10
+
+
+def test_the_folders_to_read_stay_few_over_many_batches(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    for number in range(30):
+        rows, label = spark.range(number, number + 1, 1, 1), f"batch-{number}"
+        log.append(rows, label)
+        if number % 4 == 0:
+            log = BatchLog(spark, str(tmp_path))
+            log.append(rows, label)
+        assert len(log.writes()) <= 9
+    assert sorted(row.id for row in read_table(spark, str(tmp_path)).collect()) == list(range(30))

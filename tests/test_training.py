@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 
 from orderlens import plans
 from orderlens.analytics.features import with_purchase_month
+from orderlens.jobs import release
 from orderlens.jobs.analysis import analyze_export
 from orderlens.models import holdout
-from orderlens.models.ensemble import load_model
-from orderlens.models.training import TRAIN, VALIDATION, Settings, TrainingSet, side, split
+from orderlens.models.ensemble import load_model, save_model
+from orderlens.models.experiments import Experiment
+from orderlens.models.registry import Registry
+from orderlens.models.training import TRAIN, VALIDATION, Settings, TrainingSet, side, split, task_count
 from orderlens.models.tuning import Search, Study, Trial, tune
 from orderlens.plans import sql
-from orderlens.plans.inputs import EXPORT_DATE, open_shop
+from orderlens.plans.inputs import open_shop
 from orderlens.schemas import FEATURES, LABEL
 from orderlens.sources.stored import read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, write_export
+from tests.made_up import stump
+from tests.support import EXPORT_DATE, assert_matches_sql, assert_same_rows, data_folder, write_export
 
 SMALL = Settings(n_estimators=4)
 
@@ -98,11 +102,56 @@ def test_the_earliest_of_the_best_trials_wins(spark):
     assert [row.is_best for row in study.to_frame(spark).collect()] == [False, True, False]
 
 
-def test_quick_search_reports_its_winner(spark, messy_folder):
-    search = Search(trials=2, n_estimators=(2, 3))
-    trials = plans.training.tune_classifier(spark, messy_folder, search).collect()
+def test_the_default_reports_run_the_full_search(spark, rows, monkeypatch):
+    """The ten fits take a minute, so the three reports share the first study that is made with their arguments."""
+    folder, studies = data_folder("sf0.01"), {}
+
+    def tune_once(train, validation, search):
+        if (key := (train.count(), validation.count(), search)) not in studies:
+            studies[key] = tune(train, validation, search)
+        return studies[key]
+
+    for caller in ("orderlens.plans.training", "orderlens.jobs.analysis"):
+        monkeypatch.setattr(f"{caller}.tune", tune_once)
+    trials = plans.training.tune_classifier(spark, folder).collect()
+    assert [trial.trial for trial in trials] == list(range(10))
+    assert all(50 <= trial.n_estimators <= 150 for trial in trials)
     winner = max(trials, key=lambda trial: trial.roc_auc)
-    assert plans.training.best_trial(spark, messy_folder, search).collect() == [winner[:-1]]
+    assert winner.roc_auc > auc_of(side(rows, VALIDATION).collect(), "is_delayed")
+    assert plans.training.best_trial(spark, folder).collect() == [winner[:-1]]
+    assert_same_rows(plans.training.train_and_log_model(spark, folder).collect(), trials)
+
+
+def test_training_tasks_grow_in_proportion_to_the_rows():
+    assert task_count(1) == 1 and task_count(280_000_000) == 100 * task_count(2_800_000) > 1000
+
+
+def test_only_a_better_candidate_goes_into_service(spark, shop, tmp_path, monkeypatch):
+    registry, search = Registry(spark, str(tmp_path / "registry")), Search(trials=1, n_estimators=(3, 3))
+    registry.register(save_model(spark, stump("is_delayed", 1.0, 0.0, 0.0), str(tmp_path / "blind")), "risk")
+    registry.put_in_service("risk", 1)
+    arguments = (shop, registry, "risk", str(tmp_path / "training"), search)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(release, "compare_versions", stop)
+        release.retrain(*arguments)
+    assert (registry.find("risk").version, registry.in_service("risk").version) == (2, 1)
+
+    assert release.retrain(*arguments).version == 3
+    decision, (logged,) = registry.decision("risk").first(), read_table(spark, f"{arguments[3]}/trials").collect()
+    assert (decision.incumbent_auc, decision.candidate_auc) == (0.5, pytest.approx(logged.roc_auc))
+
+
+def test_a_losing_candidate_changes_no_response(spark):
+    folder = data_folder("sf0.01")
+    weak = Search(trials=1, n_estimators=(1, 1), max_depth=(1, 1), colsample_bytree=(0.1, 0.1))
+    answered = plans.training.retrain_and_release(spark, folder, weak)
+    ((served, incumbent_auc, candidate_auc),) = answered.select(answered.columns[6:]).distinct().collect()
+    assert served == 1 and candidate_auc <= incumbent_auc
+    assert_matches_sql(answered.select(answered.columns[:6]), folder, sql.statement("score_with_retention"))
 
 
 def test_cross_validation_keeps_orders_together(spark, shop):
@@ -133,7 +182,11 @@ def test_whole_analysis_agrees_with_what_it_stores_and_can_be_rerun(spark, shop,
     export, output = write_export(shop, tmp_path / "csv"), str(tmp_path / "output")
     search = Search(trials=2, n_estimators=(2, 4))
     first = analyze_export(spark, export, output, EXPORT_DATE, search).record.first()
-    assert load_model(spark, f"{output}/attachments/{first.run_id}/model") == load_model(spark, first.model_location)
+    log = Experiment(spark, output)
+    assert load_model(spark, log.location(1, "model")) == load_model(spark, first.model_location)
+    swarm = spark.read.parquet(log.location(1, "attribution_swarm"))
+    assert swarm.agg(F.sum("row_count")).first()[0] == 9 * first.validation_rows
+    assert [row.point_count for row in log.compare(["roc_auc"]).collect()] == [first.validation_rows] * 9
 
     (tmp_path / "a file").touch()
     run = analyze_export(spark, export, output, EXPORT_DATE, search, attachments=str(tmp_path / "a file"))
