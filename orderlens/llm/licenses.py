@@ -4,12 +4,13 @@ The classifier is a sparse multinomial logistic regression on which words and wo
 with MLlib and applied with SQL functions alone, row by row, so no text is shuffled and no Python runs on executors.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm import license_templates
@@ -28,10 +29,11 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=\r?\n))"
 # Corpus paragraphs with one of these cues might be notices, and so cannot serve as examples of ordinary text.
 _CUES = r"(?i)licen[cs]|copyright|rights|rechte|droits|derechos|domain|permission|redistribut|proprietary|\bcc[ 0-]"
 
-# Every notice is also learned in this many damaged forms, each without about one word in ten.
-_VARIANTS = 5
+# Every notice is also learned in this many reworded forms, and as many of its scattered words are counter-examples.
+_VARIANTS = 4
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 5)]
 _UNKNOWN_OFFSETS = [step / 2 for step in range(-6, 7)]
+_TINY = 1e-15
 
 
 @dataclass(frozen=True)
@@ -53,23 +55,25 @@ def train(
 ) -> LicenseModel:
     """Fit the classifier to each family's ``templates``, by default the standard ones.
 
-    The unknown class is learned from look-alikes, and from a sample of at most ``background_paragraphs`` paragraphs of
-    ``docs`` that have no licence vocabulary. A quarter of those and of the damaged notices is held out to calibrate
-    the probabilities and the odds of the unknown class.
+    The unknown class is learned from look-alikes, from words of notices out of context, and from a sample of at most
+    ``background_paragraphs`` paragraphs of ``docs`` that have no licence vocabulary. A quarter of the derived and
+    sampled examples is held out to calibrate the probabilities and the odds of the unknown class.
     """
     templates = license_templates.templates() if templates is None else templates
     classes = [UNKNOWN, *templates]
     notices = _labelled(docs.sparkSession, [license_templates.counter_examples(), *templates.values()])
-    examples = _damaged(notices).unionByName(_background(docs, background_paragraphs))
-    held_out = (F.col("variant") > 0) & (F.pmod(F.xxhash64("words", "variant"), F.lit(4)) == 0)
-    examples = examples.select("label", held_out.alias("held_out"), _grams(F.col("words")).alias("grams"))
+    wordings = notices.select("*", F.array_distinct(_pairs(F.col("words"))).alias("pairs")).collect()
+    spread = Counter(word for word, _ in {(word, row.label) for row in wordings for word in row.words})
+    filler = sorted(word for word, count in spread.items() if count > len(classes) / 2)
+
+    examples = _variants(notices, filler).unionByName(_background(docs, background_paragraphs))
+    held_out = (F.col("variant") > 0) & (F.pmod(F.xxhash64("grams", "variant"), F.lit(4)) == 0)
+    examples = examples.select("label", "grams", held_out.alias("held_out"))
     # The examples are bounded by the templates and the sample. In one sorted file they always give the same model.
-    examples = materialize(examples.repartition(1).sortWithinPartitions("label", "grams"))
+    examples = materialize(examples.repartition(1).sortWithinPartitions(*examples.columns))
 
     intercepts, weights = _fit(examples.where(~F.col("held_out")))
-    pairs = {family: [] for family in templates}
-    for label, wording in notices.where("label > 0").select("label", F.array_distinct(_pairs(F.col("words")))).collect():
-        pairs[classes[label]].append(wording)
+    pairs = {family: [row.pairs for row in wordings if classes[row.label] == family] for family in templates}
     return _calibrated(LicenseModel(classes, intercepts, weights, pairs), examples.where("held_out"))
 
 
@@ -88,10 +92,10 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     rows = rows.withColumn("family", F.element_at(constant(model.classes, "array<string>"), best))
 
     wordings = constant(model.template_pairs, "map<string, array<array<string>>>")[F.col("family")]
-    shares = let(
-        _pairs(F.col("words")),
-        lambda own: F.transform(wordings, lambda pairs: F.try_divide(F.size(F.array_intersect(own, pairs)), F.size(pairs))),
-    )
+
+    def shares(own: Column) -> Column:
+        return F.transform(wordings, lambda pairs: F.try_divide(F.size(F.array_intersect(own, pairs)), F.size(pairs)))
+
     return rows.select(
         "doc_id",
         "paragraph_no",
@@ -99,7 +103,7 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
         "family",
         F.array_max("chances").alias("probability"),
         F.col("chances")[0].alias("unknown_probability"),
-        F.when(F.col("family") != UNKNOWN, F.array_max(shares)).alias("likeness"),
+        F.when(F.col("family") != UNKNOWN, F.array_max(let(_pairs(F.col("words")), shares))).alias("likeness"),
     )
 
 
@@ -142,12 +146,18 @@ def _labelled(spark: SparkSession, texts_by_class: Sequence[Sequence[str]]) -> D
     return texts.select("label", _words(F.col("text")).alias("words"))
 
 
-def _damaged(notices: DataFrame) -> DataFrame:
-    """Each notice as it is, which is variant 0, and with words left out at random."""
+def _variants(notices: DataFrame, filler: Sequence[str]) -> DataFrame:
+    """Each notice as it is (variant 0) and without some ``filler`` words; and some of its words alone, as unknown."""
     variant, words = F.col("variant"), F.col("words")
-    kept = F.filter(words, lambda _, place: (variant == 0) | (F.pmod(F.xxhash64(words, variant, place), F.lit(10)) > 0))
+
+    def drawn(place: Column) -> Column:
+        return (variant > 0) & (F.pmod(F.xxhash64(words, variant, place), F.lit(4)) == 0)
+
+    reworded = let(F.filter(words, lambda word, place: ~(word.isin(filler) & drawn(place))), _grams)
+    scattered = F.filter(words, lambda _, place: drawn(place))
+    examples = F.arrays_zip(F.array("label", F.lit(0)).alias("label"), F.array(reworded, scattered).alias("grams"))
     variants = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS))))
-    return variants.withColumn("words", kept)
+    return variants.select(variant, F.inline(examples))
 
 
 def _background(docs: DataFrame, size: int) -> DataFrame:
@@ -155,7 +165,8 @@ def _background(docs: DataFrame, size: int) -> DataFrame:
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) < size)
     paragraphs = drawn.select(F.explode_outer(_paragraphs()).alias("text")).where(~F.col("text").rlike(_CUES))
     sample = paragraphs.distinct().orderBy(F.xxhash64("text")).limit(size)
-    return sample.select(F.lit(0).alias("label"), _words(F.col("text")).alias("words"), F.lit(1).alias("variant"))
+    grams = let(_words(F.col("text")), _grams).alias("grams")
+    return sample.select(F.lit(1).alias("variant"), F.lit(0).alias("label"), grams)
 
 
 def _fit(examples: DataFrame) -> tuple[list[float], dict[str, list[float]]]:
@@ -175,16 +186,21 @@ def _fit(examples: DataFrame) -> tuple[list[float], dict[str, list[float]]]:
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
-    """Choose the temperature and the unknown class's offset that make the held-out labels most likely."""
+    """Choose the temperature and the unknown class's offset that fit the held-out labels best.
+
+    The labels are softened as Platt (1999) does, or examples that are all told apart would justify any certainty.
+    """
     trials = (
         held_out.select("label", _logits(F.col("grams"), model).alias("logits"))
         .groupBy("label", "logits")
         .count()
+        .withColumn("doubt", 1 / (F.sum("count").over(Window.partitionBy(F.col("label") > 0)) + 2))
         .withColumn("temperature", F.explode(constant(_TEMPERATURES, "array<double>")))
         .withColumn("offset", F.explode(constant(_UNKNOWN_OFFSETS, "array<double>")))
     )
-    chance = _softmax(F.col("logits"), F.col("temperature"), F.col("offset"))[F.col("label")]
-    loss = F.sum(-F.col("count") * F.log(F.greatest(chance, F.lit(1e-300))))
+    chances, doubt = _softmax(F.col("logits"), F.col("temperature"), F.col("offset")), F.col("doubt")
+    fit = let(chances[F.col("label")], lambda own: (1 - doubt) * F.log(own + _TINY) + doubt * F.log(1 - own + _TINY))
+    loss = F.sum(-F.col("count") * fit)
     losses = trials.groupBy("temperature", "offset").agg(F.round(loss, 6).alias("loss"))
     best = losses.orderBy("loss", "temperature", "offset").first()
     return replace(model, temperature=best.temperature, unknown_offset=best.offset) if best else model
