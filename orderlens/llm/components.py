@@ -40,4 +40,5 @@ def _stored(links: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, keys_like: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("new"))
-    return lookup_join(rows, lookup, column, "left", keys_like).withColumn(column, F.coalesce("new", column)).drop("new")
+    joined = lookup_join(rows, lookup, column, "left", keys_like)
+    return joined.withColumn(column, F.coalesce("new", column)).drop("new")

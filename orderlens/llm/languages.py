@@ -71,7 +71,7 @@ def identify(docs: DataFrame, profiles: DataFrame, size: int = DOCUMENT_PROFILE_
 def keep_identified(
     docs: DataFrame, profiles: DataFrame, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, that reach ``min_score`` in one of ``languages``, by default in any learned one.
+    """The rows, with all their columns, that reach ``min_score`` in one of ``languages``, by default in any.
 
     Texts without letters go, as do those whose n-grams are mostly foreign to every profile. Without any profile there
     is nothing to hold a text against, so all that have letters stay.

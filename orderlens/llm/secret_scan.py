@@ -33,7 +33,12 @@ class Rule:
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -48,8 +53,8 @@ RULES = (
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", r"(?i)authorization:\x20*bearer\x20+([A-Za-z0-9._~+/=-]+)", 1, 16),
-    Rule("url_password", r"://[^\s:/@]{1,128}:([^\s:/@]{1,128})(?=@)", 1, 4),
+    Rule("bearer", r"(?i)authorization:\x20*bearer\x20+([A-Za-z0-9._~+/=-]+)", group=1, min_length=16),
+    Rule("url_password", r"://[^\s:/@]{1,128}:([^\s:/@]{1,128})(?=@)", group=1, min_length=4),
 )
 
 PLACEHOLDER = "[SECRET]"

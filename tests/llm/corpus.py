@@ -44,7 +44,8 @@ def prose(seed: int, words: int, syllables: str = "th er an in on re st ou ble t
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Odd texts, a very long one, a repeated row, a reused id, extreme ids and null ids."""
     rows = list(enumerate([*ODD_TEXTS, prose(1, 130_000), prose(2, 60)]))
-    return [*rows, rows[-1], (3, prose(3, 40)), (-(2**63), prose(4, 30)), (2**63 - 1, prose(5, 30)), (None, prose(6, 30))]
+    extremes = [(-(2**63), prose(4, 30)), (2**63 - 1, prose(5, 30))]
+    return [*rows, rows[-1], (3, prose(3, 40)), *extremes, (None, prose(6, 30))]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id BIGINT, text STRING") -> DataFrame:

@@ -13,7 +13,7 @@ CLEAN = {100 + n: prose(100 + n, 20 + 40 * n) for n in range(30)}
 
 
 def corpus(spark, rows):
-    return documents(spark, [(key, text, text and "aa", None, text and len(text) or 0) for key, text in rows], DOCUMENTS)
+    return documents(spark, [(key, text, text and "aa", None, len(text or "")) for key, text in rows], DOCUMENTS)
 
 
 @pytest.fixture
@@ -24,7 +24,8 @@ def folder(spark, tmp_path):
 
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, folder):
     # The password is made up for the test.
-    planted = {1: "12 34 %%", 200: CLEAN[120].upper(), 201: f"{prose(7, 300)} {ITEM}", 202: f"{prose(8, 90)} passwd=madeUp.madeUp"}
+    planted = {1: "12 34 %%", 200: CLEAN[120].upper(), 201: f"{prose(7, 300)} {ITEM}"}
+    planted[202] = f"{prose(8, 90)} passwd=madeUp.madeUp"
     corpus(spark, (CLEAN | planted).items()).write.parquet(f"{folder}/documents.parquet")
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     result = {row.doc_id: library.decode(row.ids) for row in corpus_pipeline.run(spark, folder).collect()}

@@ -26,7 +26,7 @@ HELD_OUT = [
     ("mpl", "These files are licensed under the Mozilla Public License 2.0."),
     ("cc-by", "Photo by A. Nonymous, licensed under CC BY 4.0"),
     ("cc-by-sa", "Content on this wiki is licensed under CC BY-SA 4.0 unless otherwise noted."),
-    ("cc-by-nd", "This essay is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-nd", "This poem is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
     ("cc-by-nc", "THE DATASET IS RELEASED UNDER THE CC BY-NC-SA 4.0 LICENSE."),
     ("public-domain", "This work is in the public domain in its country of origin."),
     ("proprietary", "© 2031 Example Press Ltd. All Rights Reserved."),
@@ -38,7 +38,13 @@ HELD_OUT = [
     ("unknown", "Version 2.0 of the software is free of charge."),
 ]
 
-CORPUS_NOTICES = {"GNU General": "gpl", "MIT License": "mit", "Apache": "apache", "BY-NC": "cc-by-nc", "All rights": "proprietary"}
+CORPUS_NOTICES = {
+    "GNU General": "gpl",
+    "MIT License": "mit",
+    "Apache": "apache",
+    "BY-NC": "cc-by-nc",
+    "All rights": "proprietary",
+}
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +59,8 @@ def test_held_out_notices_are_found_among_other_paragraphs(spark, model):
 
 
 def test_the_unknown_class_is_sure_of_ordinary_text_and_not_of_notices(spark, model):
-    paragraphs = licenses.classify_paragraphs(documents(spark, [(1, prose(5, 2000)), (2, HELD_OUT[5][1])]), model).collect()
+    docs = documents(spark, [(1, prose(5, 2000)), (2, HELD_OUT[5][1])])
+    paragraphs = licenses.classify_paragraphs(docs, model).collect()
     assert all(row.unknown_probability > 0.98 and row.likeness is None for row in paragraphs if row.doc_id == 1)
     assert [(row.unknown_probability < 0.02, row.likeness) for row in paragraphs if row.doc_id == 2] == [(True, 1.0)]
 
@@ -64,7 +71,8 @@ def test_a_prediction_that_no_template_bears_out_is_not_reported(spark, model):
 
 
 def test_odd_rows_several_licences_and_empty_tables(spark, model):
-    both = f"{prose(8, 100_000)}.\nReleased under the MIT License.\nAll rights reserved.\nReleased under the MIT License."
+    mit = "Released under the MIT License."
+    both = f"{prose(8, 100_000)}.\n{mit}\nAll rights reserved.\n{mit}"
     rows = [*odd_rows(), (50, both), (50, both), (51, "All rights reserved.\nAll rights reserved.")]
     found = {row.doc_id: row for row in licenses.scan(documents(spark, rows), model).collect()}
     assert found.keys() == dict(rows).keys()
@@ -76,7 +84,8 @@ def test_odd_rows_several_licences_and_empty_tables(spark, model):
 
 def test_own_templates_and_no_corpus_to_learn_from(spark):
     model = licenses.train(documents(spark, []), {"house": ["For members of the guild only.", "Guild members only."]})
-    assert licenses.scan(documents(spark, [(1, "Note: for members of the guild only!")]), model).first().license == "house"
+    docs = documents(spark, [(1, "Note: for members of the guild only!")])
+    assert licenses.scan(docs, model).first().license == "house"
 
 
 def test_the_report_finds_every_notice_of_the_corpus_and_runs_no_python(spark):

@@ -36,7 +36,7 @@ def test_the_prefix_table_gives_the_ids_of_the_library(encoder, library, texts):
 
 
 def test_runs_of_one_character_break_ties_to_the_left(encoder, library):
-    texts = [f"{head}{unit * n}{tail}" for unit in " .-=a\r" for n in range(70) for head in ("", "x") for tail in ("", "y")]
+    texts = [frame.format(unit * n) for unit in " .-=a\r" for n in range(70) for frame in ("{}", "x{}", "{}y", "x{}y")]
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 

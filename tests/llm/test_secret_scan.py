@@ -112,7 +112,7 @@ def test_only_candidates_of_the_index_are_verified(spark):
 def test_redaction_replaces_secrets_and_nothing_else(spark):
     def redacted(text):
         hidden = {place for _, start, end in plain_spans(text) for place in range(start, end)}
-        shown = ("[SECRET]" * (place - 1 not in hidden) if place in hidden else each for place, each in enumerate(text or ""))
+        shown = ("[SECRET]" * (at - 1 not in hidden) if at in hidden else each for at, each in enumerate(text or ""))
         return text and "".join(shown)
 
     docs = documents(spark, planted_rows())

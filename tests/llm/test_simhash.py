@@ -46,7 +46,8 @@ def plain_groups(rows) -> list[tuple]:
 def corpus_with_copies() -> list[tuple]:
     original = prose(7, 900)
     rows = odd_rows() + [(100 + n, prose(100 + n, 40)) for n in range(150)] + [(None, prose(9, 30))]
-    return rows + [(300 + n, original) for n in range(120)] + [(500 + n, f"{original} {prose(n, 6)}") for n in range(80)]
+    rows += [(300 + n, original) for n in range(120)]
+    return rows + [(500 + n, f"{original} {prose(n, 6)}") for n in range(80)]
 
 
 @pytest.mark.parametrize(("distance", "bucket_limit"), [(0, 64), (1, 2), (2, 64), (2, 3), (2, 0), (3, 5), (4, 20)])
@@ -63,7 +64,8 @@ def test_the_search_finds_exactly_the_close_pairs(spark, as_if_large, distance,
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, as_if_large):
-    links = [(n, n + 1) for n in range(200)] + [(-1, 1000 + n) for n in range(500)] + [(5000, 5001), (5001, 5000), (7, 7)]
+    links = [(n, n + 1) for n in range(200)] + [(-1, 1000 + n) for n in range(500)]
+    links += [(5000, 5001), (5001, 5000), (7, 7)]
     labels = dict(connected_components(small_frame(spark, links, "a BIGINT, b BIGINT")).collect())
     groups = plain_components({node for link in links for node in link}, links)
     assert {node: {other for other in labels if labels[other] == label} for node, label in labels.items()} == groups

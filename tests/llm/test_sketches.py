@@ -48,7 +48,8 @@ def test_short_texts_are_compared_exactly(spark):
 
 
 def test_long_texts_are_estimated_closely_and_without_bias(spark):
-    pairs = [(f"{prose(n, 100 * n)} {prose(100 + n, 1500)}", f"{prose(200 + n, 3000)} {prose(n, 100 * n)}") for n in range(60)]
+    shared = [prose(n, 100 * n) for n in range(60)]
+    pairs = [(f"{text} {prose(100 + n, 1500)}", f"{prose(200 + n, 3000)} {text}") for n, text in enumerate(shared)]
     found, exact = np.array(estimates(spark, pairs, size=256)), np.array([truth(*pair) for pair in pairs])
     errors = np.column_stack((found[:, :2] - exact[:, :2], found[:, 2] / exact[:, 2] - 1))
     assert (abs(errors).max(axis=0) < [0.1, 0.16, 0.22]).all()
@@ -69,6 +70,6 @@ def test_sketches_of_parts_merge_to_that_of_the_whole(spark, as_if_large):
 
 def test_null_sketches_and_empty_tables(spark):
     missing, some = F.lit(None).cast("array<bigint>"), F.lit([1, 2]).cast("array<bigint>")
-    measures = [sketches.resemblance(missing, some), sketches.containment(some, missing), sketches.distinct_shingles(missing)]
-    assert tuple(spark.range(1).select(measures).first()) == (None, None, None)
+    measures = [sketches.resemblance(missing, some), sketches.containment(some, missing)]
+    assert tuple(spark.range(1).select(*measures, sketches.distinct_shingles(missing)).first()) == (None, None, None)
     assert sketches.sketch_texts(documents(spark, [])).collect() == []

@@ -94,4 +94,5 @@ def test_the_report_counts_every_token(spark):
     encode = library_encoder(tokenizer_file(queries.COUNTING_TOKENIZER))
     docs = queries.read_table(spark, data_folder("sf0.001")).collect()
     table = queries.token_length_histogram(spark, data_folder("sf0.001")).collect()
-    assert sorted(row.n_tokens for row in table for _ in range(row.documents)) == sorted(len(encode(d.text)) for d in docs)
+    lengths = [row.n_tokens for row in table for _ in range(row.documents)]
+    assert sorted(lengths) == sorted(len(encode(doc.text)) for doc in docs)

@@ -40,7 +40,8 @@ def plain_records(pages, min_revisit_bytes: int = 0) -> list[tuple]:
 
 def odd_pages() -> list[tuple]:
     pages = [(key, f"http://example.invalid/{key}", text) for key, text in odd_rows()]
-    pages += [(60, None, FOREIGN.decode()), (61, "http://é.invalid/a b\r\nWARC-Type: revisit", "\r\n\r\n"), (None, "", "one")]
+    pages += [(60, None, FOREIGN.decode()), (61, "http://é.invalid/a b\r\nWARC-Type: revisit", "\r\n\r\n")]
+    pages += [(None, "", "one")]
     return pages + [(100 + n, f"http://example.invalid/{n}", prose(n * (n % 3 == 0), 900)) for n in range(240)]
 
 
