@@ -56,8 +56,8 @@ def seller_delay_causes(
 def survival_curve(orders: DataFrame, as_of: date | None = None) -> DataFrame:
     """Per purchase month, the share of orders still undelivered after each number of days (Kaplan and Meier, 1958).
 
-    An order that is under way at ``as_of`` counts for as long as it has been waiting. The standard error is Greenwood's.
-    Orders are folded into a row per month and day first, so the calendar bounds what a window holds.
+    An order that is under way at ``as_of`` counts for as long as it has been waiting. The standard error is
+    Greenwood's. Orders are folded into a row per month and day first, so the calendar bounds what a window holds.
     """
     bought, received = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     now = as_of_time(as_of)
@@ -71,8 +71,8 @@ def survival_curve(orders: DataFrame, as_of: date | None = None) -> DataFrame:
     )
 
     month, arrivals, at_risk = Window.partitionBy("purchase_month"), F.col("arrivals"), F.col("at_risk")
-    counts = counts.withColumn("at_risk", F.sum(arrivals + F.col("pending")).over(month.orderBy(F.desc("duration_days"))))
-    so_far = month.orderBy("duration_days")
+    so_far, from_here = month.orderBy("duration_days"), month.orderBy(F.desc("duration_days"))
+    counts = counts.withColumn("at_risk", F.sum(arrivals + F.col("pending")).over(from_here))
     share = F.product(1 - arrivals / at_risk).over(so_far)
     variance = F.sum(F.try_divide(arrivals / at_risk, at_risk - arrivals)).over(so_far)
     return counts.select(
@@ -89,7 +89,7 @@ def survival_curve(orders: DataFrame, as_of: date | None = None) -> DataFrame:
 def scenario_features(
     orders: DataFrame, reviews: DataFrame, items: DataFrame, products: DataFrame, scenarios: Sequence[tuple[int, int]]
 ) -> DataFrame:
-    """The feature rows as they would be in each scenario and in the unchanged one, from raw orders and cleaned products.
+    """The feature rows of each scenario and of the unchanged one, from raw orders and cleaned products.
 
     A scenario delivers ``days_faster``, though never before the purchase, and promises ``days_promised_later``. Lines
     and reviews do not depend on it and are summed once; orders are repeated for it only after they have been shuffled.

@@ -42,8 +42,8 @@ def stored_columns(spark: SparkSession, output: str) -> DataFrame:
     tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in EXPORT_SCHEMAS}
 
     def described(table: str, field: StructField) -> Column:
-        kind = _TYPE_NAMES.get(field.dataType.typeName(), "text")
-        facts = {"source_table": table, "column_name": field.name, "origin": field.metadata["origin"], "stored_type": kind}
+        kind, origin = _TYPE_NAMES.get(field.dataType.typeName(), "text"), field.metadata["origin"]
+        facts = {"source_table": table, "column_name": field.name, "origin": origin, "stored_type": kind}
         largest = F.max(F.lit(None) if kind == "text" else named(field.name)).cast("string").alias("max_value")
         return F.struct(*(F.lit(value).alias(name) for name, value in facts.items()), largest)
 

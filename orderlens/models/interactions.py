@@ -46,8 +46,8 @@ def _interactions(
     gain, pairs = admitted - share, 0.0
     for point, weight in zip((points + 1) / 2, weights / 2, strict=True):
         factors = share + gain * point
-        ratios = gain / factors
-        pairs = pairs + np.einsum("alc,blc->abc", ratios * (weight / 2 * values[:, None] * factors.prod(axis=0)), ratios)
+        ratios, worth = gain / factors, values[:, None] * factors.prod(axis=0)
+        pairs = pairs + weight / 2 * np.einsum("alc,blc->abc", ratios * worth, ratios)
     own = np.diag_indices(len(share))
     pairs[own] = 0.0
     pairs[own] = shapley(values, share, admitted, points, weights) - pairs.sum(axis=1)

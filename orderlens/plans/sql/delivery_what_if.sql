@@ -13,7 +13,8 @@ changed_orders AS (
 tagged_items AS (SELECT order_items.* REPLACE (tag || order_id AS order_id) FROM order_items, scenarios),
 tagged_reviews AS (SELECT order_reviews.* REPLACE (tag || order_id AS order_id) FROM order_reviews, scenarios),
 described AS (
-    WITH shop_orders AS (FROM changed_orders), order_items AS (FROM tagged_items), order_reviews AS (FROM tagged_reviews)
+    WITH shop_orders AS (FROM changed_orders), order_items AS (FROM tagged_items),
+         order_reviews AS (FROM tagged_reviews)
     SELECT order_id[:2] AS tag, is_delayed, row_number() OVER () AS row_no, $feature_vector AS x FROM $order_features),
 scored AS (
     SELECT tag, is_delayed, 1 / (1 + exp(-sum($reached_leaf))) AS p

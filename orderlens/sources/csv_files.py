@@ -159,7 +159,8 @@ class _Reading:
 
     def _pieces(self, kind: str, sizes: Sequence[int], texts: Sequence[str | None]) -> pa.RecordBatch:
         shared = (self.file, self.split, pa.scalar(self.if_open, pa.bool_()), kind)
-        columns = [*(pa.repeat(value, len(texts)) for value in shared), pa.array(sizes, "int64"), pa.array(texts, "str")]
+        columns = [pa.repeat(value, len(texts)) for value in shared]
+        columns += [pa.array(sizes, pa.int64()), pa.array(texts, pa.string())]
         return pa.record_batch(columns, ["file", "split", "if_open", "kind", "size", "text"])
 
 
@@ -187,7 +188,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _settled(pieces: DataFrame, limit: int) -> DataFrame:
-    """The true records, once it is known how each split begins. Open or overlong ones are refused before any shuffle."""
+    """The true records, once it is known how each split begins. Open or overlong ones are refused at once."""
     pieces = pieces.withColumn("place", F.concat_ws(" ", "file", "split"))
     kind, holds = F.col("kind"), F.coalesce(F.col("if_open") == F.col("starts_open"), F.lit(True))
 
@@ -198,7 +199,7 @@ def _settled(pieces: DataFrame, limit: int) -> DataFrame:
     splits = borders.groupBy("file", "split", "place").agg(
         ends_open(False).alias("if_closed"), ends_open(True).alias("if_open"), F.bool_or(kind == "rest").alias("closes")
     )
-    # A split fixes the state, keeps it or swaps it. So a state is the last fixed one, swapped as often as happened since.
+    # A split fixes the state, keeps it or swaps it. So a state is the last fixed one, after all swaps since.
     order = Window.partitionBy("file").orderBy("split")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("swaps", F.count_if(F.col("if_closed") > F.col("if_open")).over(order))

@@ -97,7 +97,8 @@ def test_wholeness_is_judged_by_the_digits(spark):
 
 def test_no_extra_member_is_too_deep_or_too_long(spark):
     members = ['"deep": ' + "[" * n + "]" * n for n in (998, 1100, 200_000)]
-    members += ['"digits": ' + "9" * 1200, f'"{"n" * 60_000}": 1', '"deep": ' + '{"items_count":' * 1100 + "0" + "}" * 1100]
+    members += ['"digits": ' + "9" * 1200, f'"{"n" * 60_000}": 1']
+    members += ['"deep": ' + '{"items_count":' * 1100 + "0" + "}" * 1100]
     bodies = [f"{{{member}, {GOOD[1:]}" for member in members]
     broken = [bodies[1][:-1], bodies[1].replace("]", "}", 1), bodies[4] + "x"]
     assert [row.error for row in validated(spark, bodies + broken).values()] == [None] * 6 + ["body"] * 3
@@ -201,7 +202,8 @@ class FakeService:
 
 
 def outcome_of(service, **options):
-    client = ChatGenerator("https://chat.invalid/v1", "small", "OFFER_KEY", retry_pauses=(0, 0), send=service, **options)
+    options |= {"retry_pauses": (0, 0), "send": service}
+    client = ChatGenerator("https://chat.invalid/v1", "small", "OFFER_KEY", **options)
     outcome = ask(client, OfferRequest(1, "Write an offer.", ORDINARY_FEATURES))
     assert outcome.calls == len(service.calls)
     return outcome.offer_text or outcome.failure, outcome.calls
