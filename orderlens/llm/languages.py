@@ -20,6 +20,7 @@ from orderlens.llm.texts import (
     map_texts,
     ranges,
     run_starts,
+    segments,
     slices,
     whole_text,
 )
@@ -50,7 +51,7 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> DataFr
         for batch in batches:
             for part in slices(byte_lengths(batch["text"])):
                 languages = batch["lang"][part].dictionary_encode()
-                owners, grams, counts = counter.count(batch["text"][part], languages.indices.to_numpy())
+                owners, grams, counts = counter.count(batch["text"][part].to_pylist(), languages.indices.to_numpy())
                 yield pa.record_batch({"lang": languages.dictionary.take(owners), "gram": grams, "count": counts})
 
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where(F.col("lang").isNotNull())
@@ -97,9 +98,13 @@ class _GramCounter:
         self._letters = character_table(r"\p{L}")
         self._marks = character_table(r"\p{M}")
 
-    def count(self, texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def count(self, texts: list[str], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Owner, n-gram and count, ordered by the first two, of a slice of texts that belong to the given owners."""
-        points, bounds = code_points([text.lower() for text in texts.to_pylist()])
+        if len(texts) == 1 and len(parts := segments(texts[0])) > 1:
+            _, grams, counts = map(np.concatenate, zip(*(self.count([part], owners) for part in parts), strict=True))
+            grams, numbers = np.unique(grams, return_inverse=True)
+            return np.full(len(grams), owners[0], np.int64), grams, np.bincount(numbers, counts).astype(np.int64)
+        points, bounds = code_points([text.lower() for text in texts])
         in_word = self._letters.take(points, mode="clip")
         in_word[1:] |= in_word[:-1] & self._marks.take(points[1:], mode="clip")
         points = np.where(in_word, points, _BLANK).astype(np.uint64)
@@ -137,7 +142,7 @@ class _Identifier:
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         if not self.languages:
             return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
-        owners, grams, counts = self._counter.count(texts, np.arange(len(texts)))
+        owners, grams, counts = self._counter.count(texts.to_pylist(), np.arange(len(texts)))
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         sizes = np.minimum(np.diff(bounds), self._size)
         top = np.argsort((owners << 32) - counts, kind="stable").take(ranges(bounds[:-1], sizes))

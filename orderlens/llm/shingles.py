@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 import regex
 
-from orderlens.llm.texts import character_table, code_points, offsets, ranges
+from orderlens.llm.texts import character_table, code_points, offsets, ranges, segments
 
 _IN_WORD = r"[\p{L}\p{M}\p{N}]"
 # These scripts put no spaces between words, so each of their characters counts as one.
@@ -56,6 +56,9 @@ class Shingler:
 
     def _word_hashes(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """A polynomial hash of every word, and the offsets of the texts among the words."""
+        if len(texts) == 1 and len(parts := segments(texts[0])) > 1:
+            words = np.concatenate([self._word_hashes([part])[0] for part in parts])
+            return words, np.array([0, len(words)])
         points, bounds = code_points([text.casefold() for text in texts])
         kinds = self._kinds.take(points, mode="clip")
         starts = np.flatnonzero((kinds[1:] == 2) | ((kinds[1:] == 1) & (kinds[:-1] != 1))) + 1

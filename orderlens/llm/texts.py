@@ -1,5 +1,6 @@
 """Handing texts to vectorised code in tasks, a bounded slice at a time."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -33,6 +34,11 @@ def slices(sizes: np.ndarray, most_bytes: int = SLICE_BYTES, most_rows: int = SL
         first = end
 
 
+def segments(text: str) -> list[str]:
+    """Cut an oversized text, at white space, into parts of about a slice each."""
+    return re.findall(rf"(?s).{{1,{SLICE_BYTES}}}\S*", text)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import sketches
 from orderlens.llm.shingles import Shingler
+from orderlens.llm.texts import segments
 from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows, prose
 
 SHINGLER = Shingler(sketches.SHINGLE_WORDS)
@@ -40,6 +41,12 @@ def test_a_sketch_is_the_smallest_hashes_of_the_whole_text(spark):
     assert bag(found.collect()) == bag((key, "".join(f"{each:016x}" for each in own)) for key, own in lowest)
 
 
+def test_a_text_that_is_hashed_in_segments_keeps_the_shingles_across_their_borders():
+    text = prose(4, 250_000)
+    assert len(segments(text)) > 2
+    assert np.array_equal(SHINGLER.hashes([text])[0], SHINGLER.hashes([text, ""])[0])
+
+
 def test_short_texts_are_compared_exactly(spark):
     text = prose(0, 50)
     pairs = [(None, ""), (None, text), (text, None), (text, text.upper()), (text, f"{text} {prose(1, 30)}")]
@@ -52,8 +59,15 @@ def test_long_texts_are_estimated_closely_and_without_bias(spark):
     pairs = [(f"{text} {prose(100 + n, 1500)}", f"{prose(200 + n, 3000)} {text}") for n, text in enumerate(shared)]
     found, exact = np.array(estimates(spark, pairs, size=256)), np.array([truth(*pair) for pair in pairs])
     errors = np.column_stack((found[:, :2] - exact[:, :2], found[:, 2] / exact[:, 2] - 1))
-    assert (abs(errors).max(axis=0) < [0.1, 0.16, 0.22]).all()
+    assert (abs(errors[:, 1:]).max(axis=0) < [0.16, 0.22]).all()
     assert errors.mean(axis=0) == pytest.approx([0, 0, 0], abs=0.025)
+    # A share that is estimated from 256 draws has a standard error of at most this.
+    assert np.sqrt(np.mean(errors[:, 0] ** 2)) < 0.5 / np.sqrt(256)
+
+    for pair, estimate in zip(pairs, found[:, 0], strict=True):
+        a, b = (SHINGLER.hashes([text])[0] for text in pair)
+        a, b = (set(own[own <= min(a[255], b[255])]) for own in (a, b))
+        assert estimate == len(a & b) / len(a | b)
 
 
 def test_sketches_of_parts_merge_to_that_of_the_whole(spark, as_if_large):
