@@ -57,7 +57,8 @@ _OPTIONS = {
     "--registry": {"required": True, "help": "the registry's folder"},
     "--name": {"required": True, "help": "the model's name in the registry"},
     "--description": {"default": "", "help": "a note to keep with the version"},
-    "--requests": {"required": True, "help": "Parquet files of scoring requests"},
+    "--requests": {"required": True, "help": "files of logged scoring requests"},
+    "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "the format of the input files"},
     "--request-files": {"required": True, "help": "folder of JSON-lines files, with one request body per line"},
     "--concurrent-calls": {"type": int, "default": CONCURRENT_CALLS, "help": "most calls to the offer service at once"},
     "--experiment": {"required": True, "help": "the experiment's folder in the log, such as log/low_ratings"},
@@ -65,15 +66,15 @@ _OPTIONS = {
     "--new-review-files": {"help": "Parquet files of delivered review CSV texts to take in first"},
     "--updates": {"required": True, "help": "Parquet files of order updates"},
     "--review-files": {"required": True, "help": "Parquet files of delivered review CSV texts"},
-    "--orders": {"required": True, "help": "folder in which Parquet files of orders arrive"},
-    "--reviews": {"required": True, "help": "folder in which Parquet files of reviews arrive"},
-    "--lines": {"required": True, "help": "folder in which Parquet files of order lines arrive"},
+    "--orders": {"required": True, "help": "folder in which files of orders arrive"},
+    "--reviews": {"required": True, "help": "folder in which files of reviews arrive"},
+    "--lines": {"required": True, "help": "folder in which files of order lines arrive"},
     "--strict": {"action": "store_true", "help": "fail on bad time text instead of setting it aside"},
     "--progress": {"required": True, "help": "where the stream keeps what it needs to resume"},
     "--files-per-batch": {"type": int, "default": StreamRun.files_per_batch, "help": "most files to take at once"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'; by default end when caught up"},
 }
-_STREAM = "--output --progress --files-per-batch --interval"
+_STREAM = "--format --output --progress --files-per-batch --interval"
 
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {}
 
@@ -102,7 +103,7 @@ def _shop(spark: SparkSession, args: Arguments) -> Shop:
 
 
 def _stream_run(args: Arguments) -> StreamRun:
-    return StreamRun(args.output, args.progress, args.files_per_batch, args.interval)
+    return StreamRun(args.output, args.progress, args.files_per_batch, args.interval, args.format)
 
 
 @_command("analyze", "--csv --output --as-of --trials --trees --attachments")
@@ -200,11 +201,11 @@ def _compare_runs(spark: SparkSession, args: Arguments) -> None:
     _deliver(compared.orderBy("run_no", "importance_rank"), args)
 
 
-@_command("score", "--requests --model --model-version --output --concurrent-calls")
+@_command("score", "--requests --format --model --model-version --output --concurrent-calls")
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Answer a table of requests with JSON responses, asking only for offers that are not stored yet."""
-    offers = (ChatGenerator.from_settings(spark), args.concurrent_calls)
-    responses = scoring.answer_requests(spark, args.requests, args.model, args.output, args.model_version, *offers)
+    options = (args.model_version, ChatGenerator.from_settings(spark), args.concurrent_calls, args.format)
+    responses = scoring.answer_requests(spark, args.requests, args.model, args.output, *options)
     print(responses.writes()[-1].path)
 
 

@@ -34,7 +34,7 @@ def trimmed_to(body: Column, members: Sequence[str]) -> Column:
 
     size = F.octet_length(body)
     is_deep = (size >= _FEWEST_BRACKETS) & (F.regexp_count(body, F.lit(r"[\[{]")) >= _FEWEST_BRACKETS)
-    return trim_large_json(F.when((size >= _FEWEST_CHARACTERS) | is_deep, body))
+    return trim_large_json(F.when((size >= _FEWEST_CHARACTERS) | is_deep, F.make_valid_utf8(body)))
 
 
 def _trim(text: str, wanted: frozenset[str]) -> str:

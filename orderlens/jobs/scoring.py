@@ -16,13 +16,14 @@ from orderlens.sources.stored import KeyedTable, StoredTable
 from orderlens.sources.text_lines import map_numbered_lines
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["score_requests"]).parquet(path)
+def read_log(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """A log of requests in ``parquet`` or as ``json`` lines. A line that is no log record at all fails the read."""
+    return spark.read.load(path, file_format, SCHEMAS["score_requests"], mode="FAILFAST")
 
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Each request of a Parquet log once, validated. Copies are folded after parsing, so no payload is shuffled."""
-    return validate_requests(read_log(spark, path)).distinct()
+def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Each request of a log once, validated. Copies are folded after parsing, so no payload is shuffled."""
+    return validate_requests(read_log(spark, path, file_format)).distinct()
 
 
 def answer_requests(
@@ -33,13 +34,14 @@ def answer_requests(
     version: int | None = None,
     generator: TextGenerator | None = None,
     concurrent_calls: int = CONCURRENT_CALLS,
+    file_format: str = "parquet",
 ) -> StoredTable:
     """Write one JSON response per request, replacing earlier output. Without a model, no request is read.
 
     A generator's offers are kept in ``offers`` below the output, so a rerun pays only for those that are missing.
     """
     model = load_model(spark, model_path, version)
-    scored, outcome = score_requests(read_requests(spark, requests_path), model), None
+    scored, outcome = score_requests(read_requests(spark, requests_path, file_format), model), None
     if generator:
         scored, store = materialize(scored), OfferStore(spark, f"{output}/offers")
         risky = is_high_risk(F.col("probability")).eqNullSafe(True)

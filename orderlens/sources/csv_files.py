@@ -90,7 +90,7 @@ def _checked_fields(count: int) -> Column:
 
 def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line, and whether it ends inside a quoted field if it ``opens`` outside of one or ``continues`` one."""
-    text = F.col("value")
+    text = F.make_valid_utf8("value")
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -1,4 +1,4 @@
-"""Reading folders of arriving Parquet files, and starting queries that can be resumed."""
+"""Reading folders of arriving Parquet or JSON-lines files, and starting queries that can be resumed."""
 
 import uuid
 from collections.abc import Callable
@@ -35,11 +35,12 @@ class StreamRun:
     progress: str
     files_per_batch: int = 1000
     interval: str | None = None
+    file_format: str = "parquet"
 
     def read(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
         """The files that arrive in a folder, as a stream with the named table's schema."""
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.option("maxFileAge", _ANY_AGE).parquet(folder)
+        return reader.load(folder, self.file_format, maxFileAge=_ANY_AGE, mode="FAILFAST")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         self._pair_folders(spark)

@@ -8,9 +8,8 @@ from orderlens.jobs.orders import CleanOrderStore
 from orderlens.operators.rows import add_up
 from orderlens.runtime import in_parallel
 from orderlens.shop import Shop
-from orderlens.sources.stored import KeyedTable
 from orderlens.streaming.feeds import StreamRun
-from orderlens.streaming.state import Buckets, History
+from orderlens.streaming.state import Buckets, History, MergeLog
 
 
 def start_clean_orders(spark: SparkSession, updates_folder: str, shop: Shop, run: StreamRun) -> StreamingQuery:
@@ -36,7 +35,7 @@ def start_features(spark: SparkSession, lines_folder: str, shop: Shop, run: Stre
     }
     catalogue, reviewed = in_parallel(spark, lambda key: Buckets.store(at_rest[key], key), at_rest)
     baskets = History(spark, f"{run.progress}/baskets", "order_id", lambda sums: add_up([sums], "order_id"))
-    features = KeyedTable(spark, run.output, "order_id")
+    features = MergeLog(spark, run.output, "order_id")
 
     def update(lines: DataFrame, label: str) -> None:
         write = baskets.append(basket_sums(lines, catalogue.near(lines)), label)

@@ -14,8 +14,8 @@ from orderlens.models.ensemble import load_model
 from orderlens.serving.monitoring import hourly_traffic
 from orderlens.serving.offers import TextGenerator
 from orderlens.serving.responses import RESPONSE_SCHEMA, respond, score_requests
-from orderlens.sources.stored import KeyedTable
 from orderlens.streaming.feeds import StreamRun
+from orderlens.streaming.state import MergeLog
 
 
 def start_scoring(
@@ -42,7 +42,7 @@ def start_monitor(
     """Keep a table of hourly traffic, errors and risk current. A batch rewrites only the hours that it touches."""
     model = load_model(spark, model_path, version)
     scored = score_requests(_first_arrivals(run.read(spark, requests_folder, "score_requests")), model)
-    hours = KeyedTable(spark, run.output, "hour_start")
+    hours = MergeLog(spark, run.output, "hour_start")
     # No label: a replayed batch has to be computed again to restore Spark's state, and merging it twice is harmless.
     return run.for_each_batch(hourly_traffic(scored), lambda changed, _: hours.merge(changed), "update")
 

@@ -13,7 +13,6 @@ from orderlens.operators.joins import many_to_many_join
 from orderlens.operators.rows import add_up, count_copies, repeat_rows, stack
 from orderlens.schemas import LABEL
 from orderlens.shop import Shop
-from orderlens.sources.stored import StoredTable
 from orderlens.streaming.feeds import StreamRun
 from orderlens.streaming.state import BatchLog, Buckets, History
 
@@ -28,7 +27,7 @@ def start_statistics(spark: SparkSession, reviews_folder: str, shop: Shop, run:
     only the buckets that its reviews fall into.
     """
     orders = Buckets.store(shop.clean_orders.select(*_ORDER), "order_id")
-    so_far, published = StoredTable(spark, f"{run.progress}/histogram"), StoredTable(spark, run.output)
+    so_far, published = BatchLog(spark, f"{run.progress}/histogram"), BatchLog(spark, run.output)
 
     def update(reviews: DataFrame, label: str) -> None:
         histogram = score_histogram(review_sample(orders.near(reviews), reviews))

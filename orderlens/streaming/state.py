@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from orderlens import files
 from orderlens.operators.batches import candidates
 from orderlens.runtime import input_bytes, scratch_folder
-from orderlens.sources.stored import WRITE_OPTIONS, StoredTable, Write
+from orderlens.sources.stored import WRITE_OPTIONS, KeyedTable, StoredTable, Write
 
 BUCKET_BYTES_SETTING = "spark.orderlens.stream.bucketBytes"
 
@@ -49,29 +49,17 @@ class Buckets:
         return _near([self], batch)
 
 
-class BatchLog(StoredTable):
-    """A table to which one running stream appends.
+class _SoleWriter:
+    """For a table that only one running stream writes: lists its writes once, and remembers just the current ones."""
 
-    Its writes are listed once. The latest ones are folded together whenever there are several of about one size, so a
-    row is rewritten, and the folders to read grow, only with the logarithm of the number of batches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, *arguments):
+        super().__init__(*arguments)
         self._known = super().writes()
         self._known = self._current() if self._known else []
-        self._sizes: dict[Write, int] = {}
 
     def writes(self) -> list[Write]:
         return self._known
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Write:
-        """Folding comes first, so the latest batch, which may be replayed, always has a write of its own."""
-        self._schema = rows.schema
-        if not (label and self._known and self._known[-1].label == label) and (due := self._due()):
-            self._fold(self.read_writes(*due), str(due[0].number))
-        return super().append(rows, label)
-
     def write_with(self, save: Callable[[str], object], kind: str = "full", label: str | None = None) -> Write:
         write = super().write_with(save, kind, label)
         if write not in self._known:
@@ -79,6 +67,29 @@ class BatchLog(StoredTable):
             self._known = self._current()
         return write
 
+
+class MergeLog(_SoleWriter, KeyedTable):
+    """A table into which one running stream merges."""
+
+
+class BatchLog(_SoleWriter, StoredTable):
+    """A table that one running stream replaces or appends to.
+
+    The latest appends are folded together whenever there are several of about one size, so a row is rewritten, and the
+    folders to read grow, only with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._sizes: dict[Write, int] = {}
+
+    def append(self, rows: DataFrame, label: str | None = None) -> Write:
+        """Folding comes first, so the latest batch, which may be replayed, always has a write of its own."""
+        self._schema = rows.schema
+        if not (label and self._known and self._known[-1].label == label) and (due := self._due()):
+            self._fold(self.read_writes(*due), str(due[0].number))
+        return super().append(rows, label)
+
     def _due(self) -> list[Write]:
         """The longest run of latest writes that is long enough, and in which the first does not outweigh the rest."""
         self._sizes = {write: self._sizes.get(write) or input_bytes(self.read_writes(write)) for write in self._known}

@@ -71,6 +71,40 @@ def test_sql_sees_the_views_and_unrelated_tables_stay(spark, run, messy_folder):
         assert "|5003" in run("sql", statement, "--data", messy_folder)
 
 
+def test_requests_may_come_as_json_lines(spark, run, messy_folder, tmp_path):
+    bodies, model = [made_up.ORDINARY_FEATURES, made_up.payload(), "{"], f"{messy_folder}/model_trees.parquet"
+    logged = [{"request_id": i, "received_at": "2018-06-01T10:00:00", "payload": body} for i, body in enumerate(bodies)]
+    for name, lines in (("log", map(json.dumps, logged)), ("bare", bodies[1:])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "requests.jsonl").write_text("\n".join(lines))
+
+    common = ("--requests", tmp_path / "log", "--format", "json", "--model", model, "--output")
+    run("stream-scores", *common, tmp_path / "streamed", "--progress", tmp_path / "progress")
+    for written in (run("score", *common, tmp_path / "batch"), str(tmp_path / "streamed")):
+        errors = dict(spark.read.json(written, RESPONSE_SCHEMA).select("request_id", "error").collect())
+        assert errors == {0: None, 1: None, 2: "body"}
+    written = run("score-files", "--request-files", tmp_path / "bare", "--model", model, "--output", tmp_path / "lines")
+    assert dict(spark.read.json(written).select("line_no", "status").collect()) == {1: "success", 2: "error"}
+
+
+def test_logging_releasing_and_campaigning(spark, run, messy_folder, tmp_path):
+    data, model = ("--data", messy_folder), ("--model", f"{messy_folder}/model_trees.parquet")
+    run("log-models", *data, *model, "--experiment", tmp_path / "log")
+    compared = run("compare-runs", "--experiment", tmp_path / "log", "--save-to", tmp_path / "compared")
+    assert spark.read.parquet(compared).count() == 3 * 9
+
+    registry, log = ("--registry", tmp_path / "registry", "--name", "risk"), f"{messy_folder}/score_requests.parquet"
+    run("register", *model, *registry)
+    run("put-in-service", *registry)
+    search = ("--trials", 1, "--trees", 2, 2)
+    decision = json.loads(run("retrain", *data, *registry, "--requests", log, "--output", tmp_path / "new", *search))
+    assert decision["served_version"] == 1 + (decision["candidate_auc"] > decision["incumbent_auc"])
+    assert read_table(spark, f"{tmp_path}/new/responses").first().served_version == decision["served_version"]
+
+    run("campaign", *data, *model, "--output", tmp_path / "campaign")
+    assert "prompt" in run("show", tmp_path / "campaign" / "outbox")
+
+
 def test_batch_updates(spark, run, messy_folder, tmp_path):
     updates = f"{messy_folder}/order_updates.parquet"
     run("update-orders", "--data", messy_folder, "--updates", updates, "--output", tmp_path)
