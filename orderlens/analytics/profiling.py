@@ -3,14 +3,17 @@
 Ranks are exact. They come from a histogram of each feature's values, in which any number of tied rows is one row.
 """
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.aggregates import total, varies, weighted_mean
 from orderlens.operators.joins import lookup_join
-from orderlens.operators.rows import count_copies, long_form
+from orderlens.operators.rows import count_copies, long_form, stack
 from orderlens.operators.running import running_totals
 from orderlens.operators.statistics import auc, mann_whitney, midrank
 from orderlens.runtime import materialize, scratch_folder, small_frame
@@ -73,23 +76,36 @@ def rank_tests(features: DataFrame) -> DataFrame:
 def correlations(features: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation for each pair among the label and the features; null if one is constant."""
     columns = (LABEL, *FEATURES)
-    centred = _centred_with_ranks(materialize(features.select(*(F.col(name).cast("double") for name in columns))))
+    stored = materialize(features.select(*(F.col(name).cast("double") for name in columns)))
+    centred = dict(zip(("pearson", "spearman"), _centred_values_and_ranks(stored), strict=True))
+    # One empty row per pair, so that each is reported even when the table has no rows.
+    pairs = small_frame(features.sparkSession, combinations(columns, 2), "column_a STRING, column_b STRING")
+    products = stack([pairs, *(_cross_products(centred[kind]).withColumn("kind", F.lit(kind)) for kind in centred)])
 
-    def cosine(a: str, b: str) -> str:
-        return f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b})))"
+    def cosine(kind: str) -> Column:
+        ab, aa, bb = (total(name, where=F.col("kind") == kind) for name in ("ab", "aa", "bb"))
+        return F.try_divide(ab, F.sqrt(aa * bb)).alias(kind)
 
-    pairs = [
-        F.expr(
-            f"struct('{a}' AS column_a, '{b}' AS column_b, count(*) AS row_count,"
-            f" {cosine(a, b)} AS pearson, {cosine('rank_' + a, 'rank_' + b)} AS spearman)"
-        )
-        for a, b in combinations(columns, 2)
-    ]
-    return centred.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    row_count = total("rows", where=F.col("kind") == "pearson").alias("row_count")
+    return products.groupBy(*pairs.columns).agg(row_count, *map(cosine, centred))
 
 
-def _centred_with_ranks(stored: DataFrame) -> DataFrame:
-    """Centre each column on its mean and add its centred ``rank_<column>``. A constant column becomes exactly 0."""
+def _cross_products(rows: DataFrame) -> DataFrame:
+    """Per batch of rows and pair of columns, the sums of their products and of their squares."""
+    names, (a, b) = np.array(rows.columns), np.triu_indices(len(rows.columns), 1)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = np.array([column.to_numpy() for column in batch.columns])
+            sums = np.einsum("ar,br->ab", matrix, matrix)
+            pair = {"column_a": names[a], "column_b": names[b], "rows": np.full(len(a), len(batch))}
+            yield pa.record_batch({**pair, "ab": sums[a, b], "aa": sums[a, a], "bb": sums[b, b]})
+
+    return rows.mapInArrow(multiply, "column_a STRING, column_b STRING, rows BIGINT, ab DOUBLE, aa DOUBLE, bb DOUBLE")
+
+
+def _centred_values_and_ranks(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table centred on its means, and the table of its centred ranks. A constant column becomes exactly 0."""
     spark, value, count = stored.sparkSession, F.col("value"), F.col("rows")
     centred_rank = midrank(count, F.col("rows_before")) - (F.col("rows_total") + 1) / 2
     ranks = ranked_values(stored, tuple(stored.columns)).select(value, count, centred_rank.alias("rank"), "feature")
@@ -101,13 +117,15 @@ def _centred_with_ranks(stored: DataFrame) -> DataFrame:
     mean = F.when(varies(value), weighted_mean(value, "rows")).otherwise(F.min(value))
     means = dict(read(folder).groupBy("feature").agg(mean).collect())
     if not means:
-        return stored.withColumns({f"rank_{name}": F.col(name) for name in stored.columns})
+        return stored, stored
 
-    rows = stored
+    # Each rank takes its value's place, so the rows never grow wider.
+    ranked = stored
     for name in stored.columns:
-        scale = read(f"{folder}/feature={name}").select(value.alias(name), F.col("rank").alias(f"rank_{name}"))
-        rows = lookup_join(rows, scale, name, keys_like=stored)
-    return rows.withColumns({name: F.col(name) - centre for name, centre in means.items()})
+        scale = read(f"{folder}/feature={name}").select(value.alias(name), "rank")
+        ranked = lookup_join(ranked, scale, name, keys_like=stored).drop(name).withColumnRenamed("rank", name)
+    values = stored.withColumns({name: F.col(name) - centre for name, centre in means.items()})
+    return values, ranked.select(stored.columns)
 
 
 def estimate_percentiles(features: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
