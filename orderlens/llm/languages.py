@@ -22,6 +22,7 @@ from orderlens.llm.texts import (
     run_starts,
     segments,
     slices,
+    use_small_batches,
     whole_text,
 )
 from orderlens.operators.rows import top_per_group
@@ -45,6 +46,7 @@ def learn_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> DataFr
     Rows with a null ``lang`` or without letters teach nothing, and repeated rows count each time. Counts are summed
     inside tasks and then by language and n-gram, so a dominant language is no hot key.
     """
+    use_small_batches(docs.sparkSession)
     counter = _GramCounter()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +79,7 @@ def keep_identified(
     Texts without letters go, as do those whose n-grams are mostly foreign to every profile. Without any profile there
     is nothing to hold a text against, so all that have letters stay.
     """
+    use_small_batches(docs.sparkSession)
     identifier = _Identifier(profiles, DOCUMENT_PROFILE_SIZE)
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

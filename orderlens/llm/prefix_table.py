@@ -11,11 +11,14 @@ import ahocorasick
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from orderlens.llm.word_cache import WordCache, cut_words
+from orderlens.llm.word_cache import MOST_WORDS, WordCache, cut_words
 
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
+
+# Pair verdicts are remembered too, so the cache of words gets half its usual room.
 _MOST_VERDICTS = 1 << 19
+_MOST_WORDS = MOST_WORDS // 2
 
 # The score of a piece's next merge, and the leftmost and rightmost parts it has until then.
 _Step = tuple[float, str, str]
@@ -49,7 +52,7 @@ class PrefixTableEncoder:
         self._verdicts = 0
 
         no_piece_is_cut = len(cut_words(pa.array(list(ids)))[0]) == len(ids)
-        self._words = WordCache(lambda words: map(self.encode_normalized, words), no_piece_is_cut)
+        self._words = WordCache(lambda words: map(self.encode_normalized, words), no_piece_is_cut, _MOST_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalized = [self.processor.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]

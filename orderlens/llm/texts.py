@@ -7,16 +7,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from orderlens.runtime import unset_among
+
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 10
 
 # Unicode has no letters or digits beyond its first four planes.
 LETTER_BITS = 18
 
+# Spark's own limit is 64 MB, and a batch is held several times over on its way from the JVM to Python.
+_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches at a size that suits long texts, unless it has a bound of its own."""
+    for name, value in unset_among(spark, _BATCH_DEFAULTS).items():
+        spark.conf.set(name, value)
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, with null as empty."""
@@ -70,6 +81,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The kept columns of every row, followed by those of ``schema``, which ``kernel`` computes from the texts."""
+    use_small_batches(rows.sparkSession)
     narrow = rows.select(*keep, *map(whole_text, texts))
     kept = len(keep)
     fields = [StructField(field.name, field.dataType) for field in narrow.schema.fields[:kept]]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.grammar import Grammar
-from orderlens.llm.texts import byte_lengths, offsets, slices, whole_text
+from orderlens.llm.texts import byte_lengths, offsets, slices, use_small_batches, whole_text
 from orderlens.llm.vocabularies import ENCODER_SLICE_BYTES, Vocabulary
 from orderlens.operators.joins import lookup_join
 
@@ -48,6 +48,7 @@ def write_tokens(
     if end_id < 0:
         raise ValueError(f"The end id cannot be negative: {end_id}.")
     spark = docs.sparkSession
+    use_small_batches(spark)
     vocabulary = Vocabulary(spark, tokenizer)
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

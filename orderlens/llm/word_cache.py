@@ -14,8 +14,8 @@ from orderlens.llm.texts import offsets
 
 EncodeAll = Callable[[list[str]], Iterable[Sequence[int]]]
 
-# Together these hold the cache to about 100 MB.
-_MOST_WORDS = 690_000
+# A cached word takes some 150 bytes.
+MOST_WORDS = 690_000
 _LONGEST_WORD = 40
 
 _WORDS_PER_CALL = 2000
@@ -51,9 +51,10 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordCache:
     """Encodes arrays of texts with ``encode_all``: word by word if ``may_cut`` says that this changes no id."""
 
-    def __init__(self, encode_all: EncodeAll, may_cut: bool):
+    def __init__(self, encode_all: EncodeAll, may_cut: bool, most_words: int = MOST_WORDS):
         self._encode_all = encode_all
         self._may_cut = may_cut
+        self._most_words = most_words
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -71,9 +72,9 @@ class WordCache:
         packed = list(map(known.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
-            if len(known) > _MOST_WORDS:
+            if len(known) > self._most_words:
                 # Frequent words tend to be met early, so the latest arrivals make room.
-                for _ in range(_MOST_WORDS // 8):
+                for _ in range(self._most_words // 8):
                     known.popitem()
             places = missing[first : first + _WORDS_PER_CALL]
             for place, ids in zip(places, self._encode_all([words[place].decode() for place in places]), strict=True):

@@ -50,9 +50,8 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
 
 
 def test_the_word_cache_stays_bounded(monkeypatch):
-    monkeypatch.setattr(word_cache, "_MOST_WORDS", 200)
     monkeypatch.setattr(word_cache, "_WORDS_PER_CALL", 10)
-    cache = word_cache.WordCache(lambda words: [list(word.encode()) for word in words], may_cut=True)
+    cache = word_cache.WordCache(lambda words: [list(word.encode()) for word in words], may_cut=True, most_words=200)
     for text in (prose(seed, 2000) for seed in range(3)):
         assert bytes(cache.encode(pa.array([text])).to_pylist()[0]).decode() == text
     assert len(cache._known) <= 210
