@@ -11,7 +11,7 @@ import ahocorasick
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from orderlens.llm.word_cache import MOST_WORDS, WordCache, cut_words
+from orderlens.llm.word_cache import MOST_WORDS, WordCache, cut_words, keep_whole
 
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
@@ -52,7 +52,8 @@ class PrefixTableEncoder:
         self._verdicts = 0
 
         no_piece_is_cut = len(cut_words(pa.array(list(ids)))[0]) == len(ids)
-        self._words = WordCache(lambda words: map(self.encode_normalized, words), no_piece_is_cut, _MOST_WORDS)
+        cut = cut_words if no_piece_is_cut else keep_whole
+        self._words = WordCache(lambda words: map(self.encode_normalized, words), cut, _MOST_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalized = [self.processor.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]

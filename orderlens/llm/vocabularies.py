@@ -2,6 +2,8 @@
 
 import base64
 import os
+from collections.abc import Sequence
+from functools import partial
 from itertools import chain, pairwise, product
 from typing import Protocol
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm.prefix_table import PrefixTableEncoder
-from orderlens.llm.word_cache import EncodeAll, WordCache, cut_words
+from orderlens.llm.word_cache import EncodeAll, WordCache, cut_words, keep_whole
 
 MOST_FILE_BYTES = 64 << 20
 
@@ -23,8 +25,12 @@ ENCODER_SLICE_BYTES = 3 << 20
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # One sample of each kind of text that split patterns treat differently, and the characters before which words are cut.
-_NEIGHBOURS = ("", "the", "U", "it's", "é", "é", "字", "12", ".", ",", ")", "'", " ", "  ", "\n", "\r\n", "\xa0")
-_BORDERS = " \n,."
+_NEIGHBOURS = ("", "the", "U", "it's", "é", "e\u0301", "字", "12", ".", ",", ")", "'", " ", "  ", "\n", "\r\n", "\xa0")
+_BLANKS, _STOPS = " \n", '!"#$%&()*+,-./'
+
+# A rare word that is put between words that are encoded as one text, and how many of them go into that text.
+_DIVIDER = " ~"
+_WORDS_PER_TEXT = 100
 
 
 class Encoder(Protocol):
@@ -81,7 +87,12 @@ def _from_json(content: bytes) -> Encoder:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _cached(lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode_all(texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return _cached(encode_all, [_strung_together(encode_all)], added)
 
 
 def _from_ranks(content: bytes) -> Encoder:
@@ -100,12 +111,39 @@ def _from_pieces(content: bytes) -> Encoder:
     return encoder
 
 
-def _cached(encode_all: EncodeAll) -> WordCache:
-    """Encode word by word, unless that changes this tokenizer's ids at any kind of border."""
-    probes = _probes()
-    words = [word.decode() for word in cut_words(pa.array(probes))[0].to_pylist()]
-    return WordCache(encode_all, list(chain(*encode_all(words))) == list(chain(*encode_all(probes))))
+def _cached(encode_all: EncodeAll, shortcuts: Sequence[EncodeAll] = (), added_tokens: Sequence[str] = ()) -> WordCache:
+    """Encode word by word in the quickest way that changes no id at any kind of border, or else whole texts."""
+    probes = _probes() + [f"a {token} {token.upper()}\n{token}" for token in added_tokens]
+    wanted = list(encode_all(probes))
+    for cut, encode_words in product((partial(cut_words, fold=True), cut_words), (*shortcuts, encode_all)):
+        if (cache := WordCache(encode_words, cut)).encode(pa.array(probes)).to_pylist() == wanted:
+            return cache
+    return WordCache(encode_all, keep_whole)
+
+
+def _strung_together(encode_all: EncodeAll) -> EncodeAll:
+    """Encode many words as one text with dividers, for a tokenizer that spends more on a text than on a word in it."""
+    (divider,) = encode_all([_DIVIDER])
+
+    def encode_run(words: list[str]) -> list[list[int]]:
+        (ids,) = encode_all([_DIVIDER.join(words)])
+        if len(divider) != 1 or ids.count(divider[0]) != len(words) - 1:
+            return encode_all(words)
+        bounds = [-1, *(place for place, each in enumerate(ids) if each == divider[0]), len(ids)]
+        return [ids[start + 1 : end] for start, end in pairwise(bounds)]
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        # Only a word that would be cut from a divider on both sides can stand between two.
+        inner = [word for word in words if word[0] in " \n" and word[-1] > " " and not word[-1].isspace()]
+        runs = (inner[first : first + _WORDS_PER_TEXT] for first in range(0, len(inner), _WORDS_PER_TEXT))
+        found = dict(zip(inner, chain.from_iterable(map(encode_run, runs)), strict=True))
+        others = [word for word in words if word not in found]
+        found.update(zip(others, encode_all(others), strict=True))
+        return [found[word] for word in words]
+
+    return encode_words
 
 
 def _probes() -> list[str]:
-    return ["".join(parts) for parts in product(_NEIGHBOURS, _BORDERS, _NEIGHBOURS)]
+    around_blanks = product(_NEIGHBOURS, _BLANKS, _NEIGHBOURS)
+    return ["".join(parts) for parts in chain(around_blanks, product(("the", " U"), _STOPS, _NEIGHBOURS))]

@@ -13,6 +13,7 @@ import pyarrow as pa
 from orderlens.llm.texts import offsets
 
 EncodeAll = Callable[[list[str]], Iterable[Sequence[int]]]
+Cut = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 # A cached word takes some 150 bytes.
 MOST_WORDS = 690_000
@@ -21,11 +22,11 @@ _LONGEST_WORD = 40
 _WORDS_PER_CALL = 2000
 
 
-def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_words(texts: pa.Array, fold: bool = False) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into pieces that add up to them again, and give the texts' offsets among the pieces.
 
-    A cut is made before a space or line feed that follows a visible character, and before a comma or full stop that
-    follows an ASCII letter.
+    A cut is made before a space or line feed that follows a visible character, and before one of ``!"#$%&()*+,-./``
+    that follows an ASCII letter. With ``fold``, line feeds become spaces, and an ASCII letter after either lower case.
     """
     texts = texts.cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -38,7 +39,11 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     visible[2:] &= data[:-2] - np.uint8(0xE1) > 2
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     blank = (data == ord(" ")) | (data == ord("\n"))
-    stop = (data == ord(",")) | (data == ord("."))
+    stop = (data - np.uint8(ord("!")) <= ord("/") - ord("!")) & (data != ord("'"))
+    if fold:
+        data = data + (data == ord("\n")) * np.uint8(ord(" ") - ord("\n"))
+        # A letter before a combining mark is left alone, as some such pairs compose in one case only.
+        data[1:-1] |= (blank[:-2] & letter[1:-1] & (data[2:] < 0x80)) * np.uint8(0x20)
 
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (blank[1:] & visible[:-1]) | (stop[1:] & letter[:-1])
@@ -48,17 +53,21 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, bounds)
 
 
+def keep_whole(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return texts.cast(pa.binary()), np.arange(len(texts) + 1)
+
+
 class WordCache:
-    """Encodes arrays of texts with ``encode_all``: word by word if ``may_cut`` says that this changes no id."""
+    """Encodes arrays of texts with ``encode_all``, on the pieces that ``cut`` makes of them. That must change no id."""
 
-    def __init__(self, encode_all: EncodeAll, may_cut: bool, most_words: int = MOST_WORDS):
+    def __init__(self, encode_all: EncodeAll, cut: Cut, most_words: int = MOST_WORDS):
         self._encode_all = encode_all
-        self._may_cut = may_cut
+        self._cut = cut
         self._most_words = most_words
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words, firsts = cut_words(texts) if self._may_cut else (texts.cast(pa.binary()), np.arange(len(texts) + 1))
+        words, firsts = self._cut(texts)
         coded = words.dictionary_encode()
         packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         bounds = offsets(np.fromiter(map(len, packed), np.int64, len(packed))) // 4

@@ -18,11 +18,11 @@ ODD_TEXTS = [
     "1234 %%% ---",
     "  leading,  doubled   and trailing spaces.  ",
     "line one.\nline two,\r\nline three\n\n\nit's the end's end",
-    "ÉCOLE Straße İstanbul ΟΔΟΣ é ́x",
-    "no\xa0break\xa0 space  em　 wide\x85 next  line",
+    "ÉCOLE Straße İstanbul ΟΔΟΣ e\u0301 \u0301x",
+    "no\xa0break\xa0 space\u2003 em\u3000 wide\x85 next\u2028 line",
     "漢字とかな、そして한글。",
     "emoji 😀😀 and 𝒜stral 𠀀 letters",
-    "nul \x00 and � and ﻿ and ▁ marks▁ ▁▁",
+    "nul \x00 and \ufffd and \ufeff and ▁ marks▁ ▁▁",
     "<|endoftext|> <s> </s> <unk> <0x41>",
     " " * 77 + "a" * 300 + "." * 41 + "ab" * 90,
 ]

@@ -16,7 +16,7 @@ from orderlens.llm.vocabularies import RANK_FILE_PATTERN, Vocabulary, tokenizer_
 from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows, prose
 from tests.support import data_folder
 
-TRICKY_TEXTS = st.lists(st.text(" \n\r\t,.'sa1é́\xa0 　\x85\x1c字😀▁") | st.text() | st.sampled_from(ODD_TEXTS[1:]))
+TRICKY_TEXT = st.text(" \n\r\t,.-~'sSa1é\u0301\xa0\u2003\u3000\x85\x1c字😀▁") | st.text() | st.sampled_from(ODD_TEXTS[1:])
 
 
 def library_encoder(path: str):
@@ -32,12 +32,14 @@ def library_encoder(path: str):
 def test_encoding_word_by_word_changes_no_id(spark, name):
     encoder, whole = Vocabulary(spark, tokenizer_file(name)).encoder, library_encoder(tokenizer_file(name))
 
-    @given(TRICKY_TEXTS)
+    @given(st.lists(TRICKY_TEXT))
     @settings(max_examples=200, deadline=None, database=None)
     def check(texts):
         assert encoder.encode(pa.array(["sliced off", *texts])[1:]).to_pylist() == list(map(whole, texts))
 
     check()
+    awkward = ["a ~ b ~~ ~", "x <|ENDOFTEXT|> <|endoftext|>\nWord 'S J\u030c", prose(0, 3000).title()]
+    assert encoder.encode(pa.array(awkward)).to_pylist() == list(map(whole, awkward))
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
@@ -51,7 +53,7 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
 
 def test_the_word_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(word_cache, "_WORDS_PER_CALL", 10)
-    cache = word_cache.WordCache(lambda words: [list(word.encode()) for word in words], may_cut=True, most_words=200)
+    cache = word_cache.WordCache(lambda words: [list(word.encode()) for word in words], word_cache.cut_words, 200)
     for text in (prose(seed, 2000) for seed in range(3)):
         assert bytes(cache.encode(pa.array([text])).to_pylist()[0]).decode() == text
     assert len(cache._known) <= 210
