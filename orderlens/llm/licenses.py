@@ -31,6 +31,9 @@ _CUES = r"(?i)licen[cs]|copyright|rights|rechte|droits|derechos|domain|permissio
 
 # Every notice is also learned in this many reworded forms, and as many of its scattered words are counter-examples.
 _VARIANTS = 4
+# Longer paragraphs are classified like any other, but not sampled for training, which bounds the sample in bytes too.
+_LONGEST_EXAMPLE = 10_000
+
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 5)]
 _UNKNOWN_OFFSETS = [step / 2 for step in range(-6, 7)]
 _TINY = 1e-15
@@ -163,8 +166,9 @@ def _variants(notices: DataFrame, filler: Sequence[str]) -> DataFrame:
 def _background(docs: DataFrame, size: int) -> DataFrame:
     """Ordinary paragraphs. Documents are thinned out by a hash first, so that few paragraphs have to be ranked."""
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) < size)
-    paragraphs = drawn.select(F.explode_outer(_paragraphs()).alias("text")).where(~F.col("text").rlike(_CUES))
-    sample = paragraphs.distinct().orderBy(F.xxhash64("text")).limit(size)
+    paragraphs = drawn.select(F.explode_outer(_paragraphs()).alias("text"))
+    ordinary = paragraphs.where((F.length("text") <= _LONGEST_EXAMPLE) & ~F.col("text").rlike(_CUES))
+    sample = ordinary.distinct().orderBy(F.xxhash64("text")).limit(size)
     grams = let(_words(F.col("text")), _grams).alias("grams")
     return sample.select(F.lit(1).alias("variant"), F.lit(0).alias("label"), grams)
 

@@ -136,10 +136,16 @@ def _search(text: Column, rule: Rule, number: int) -> Column:
 
 
 def _locate(search: Column) -> Column:
-    steps = F.transform(search["matches"], lambda match, place: F.length(search["gaps"][place]) + F.length(match))
+    """Each match ends where the gaps and matches up to it add up to, and so does its secret."""
+    misplaced = F.raise_error(F.format_string("The secret of rule %s does not end its match.", search["kind"]))
+
+    def step(match: Column, place: Column) -> Column:
+        length = F.length(search["gaps"][place]) + F.length(match)
+        return F.when(match.endswith(search["secrets"][place]), length).otherwise(misplaced)
+
     spans = F.zip_with(
         search["secrets"],
-        running_sums(steps),
+        running_sums(F.transform(search["matches"], step)),
         lambda secret, end: F.struct(
             (end - F.length(secret)).alias("start"),
             search["number"].alias("number"),

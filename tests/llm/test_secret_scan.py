@@ -127,6 +127,11 @@ def test_empty_tables_and_rules_without_any_trigram(spark):
     assert list(map(tuple, found.first().spans)) == [("pin", 4, 8)]
 
 
+def test_a_rule_whose_secret_cannot_be_located_is_refused(spark):
+    with pytest.raises(Exception, match="rule quoted does not end its match"):
+        secret_scan.find_secrets(documents(spark, [(1, "key <abc>")]), [Rule("quoted", r"key <(\w+)>", 1)]).collect()
+
+
 def test_the_report_matches_a_plain_scan_and_runs_no_python(spark):
     def listed(spans):
         return ",".join(":".join(map(str, span)) for span in spans)
