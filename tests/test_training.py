@@ -167,6 +167,11 @@ def test_cross_validation_keeps_orders_together(spark, shop):
     assert np.mean([auc for _, auc in folds]) > auc_of(predicted, "is_delayed")
 
 
+def test_the_backtest_defaults_to_the_last_full_months():
+    assert holdout.months_before(EXPORT_DATE, 3) == [date(2018, month, 1) for month in (3, 4, 5)]
+    assert holdout.months_before(date(2020, 2, 29), 2) == [date(2019, 12, 1), date(2020, 1, 1)]
+
+
 def test_backtest_sees_no_label_of_its_month_or_later(shop):
     april, dated = date(2018, 4, 1), with_purchase_month(shop.features, shop.clean_orders)
     predicted = holdout.backtest(dated, [date(2016, 12, 1), april, date(2030, 1, 1)], SMALL)
