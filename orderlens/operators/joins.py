@@ -9,6 +9,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from orderlens.runtime import input_bytes, shuffle_partitions, small_frame
 
@@ -111,4 +112,13 @@ def _salted_join(
 
 def _salt(rows: DataFrame) -> Column:
     """Spreads even identical rows, and does not depend on row order, so a retried task salts the same way."""
-    return F.hash(F.spark_partition_id(), *rows.columns)
+    return F.hash(F.spark_partition_id(), *(field.name for field in rows.schema if _is_hashable(field.dataType)))
+
+
+def _is_hashable(kind: DataType) -> bool:
+    """Spark refuses to hash maps and variants, at any depth."""
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

@@ -76,6 +76,14 @@ def test_salting_spreads_hot_and_null_keys(spark, facts, as_if_large, fixed_part
     assert largest_task_share(lookup_join(facts, lookup, "key", "left")) < 1 / 4
 
 
+@pytest.mark.parametrize("extra", ["map('id', id)", "struct(array(map('id', id)))", "parse_json(string(id))"])
+def test_rows_with_columns_that_cannot_be_hashed_are_salted_too(spark, facts, extra, as_if_large, fixed_partitions):
+    lookup = small_frame(spark, [("0", 1)], "key STRING, v INT")
+    joined = lookup_join(facts.withColumn("extra", F.expr(extra)), lookup, "key", "left")
+    assert joined.where("extra IS NOT NULL").count() == facts.count()
+    assert largest_task_share(joined) < 1 / 4
+
+
 def test_a_key_that_is_hot_on_both_sides_is_split_on_both(facts, as_if_large, fixed_partitions):
     left, right = facts.where("id < 600"), facts.where("id < 300").withColumnRenamed("id", "other")
     joined = many_to_many_join(left, right, "key")
