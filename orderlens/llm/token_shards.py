@@ -43,7 +43,8 @@ def write_tokens(
     """Write all documents' ids, each followed by ``end_id``, in ascending ``doc_id`` order into a new folder.
 
     A null or empty text is the end id alone. Repeated rows are written each time; rows with equal ids follow the
-    hashes of their texts, and null ids come last. Texts are shuffled once, into ranges of ids.
+    hashes of their texts, and null ids come last. Texts are shuffled once, into ranges of ids, and the copies of a
+    much repeated row are spread over several ranges.
     """
     if end_id < 0:
         raise ValueError(f"The end id cannot be negative: {end_id}.")
@@ -72,9 +73,11 @@ def write_tokens(
                 )
                 offset += len(ids)
 
+    # Equal rows can be written in any order, so the partition that they come from may cut their run.
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text(), F.spark_partition_id().alias("origin"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("bigint"), whole_text()).repartitionByRange(*order)
-    shards = ordered.sortWithinPartitions(*order).mapInArrow(to_shards, _SHARDS)
+    ordered = rows.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
+    shards = ordered.mapInArrow(to_shards, _SHARDS)
     shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
 
     # There is one row per task here, however large the corpus.

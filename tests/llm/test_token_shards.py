@@ -78,6 +78,16 @@ def test_documents_and_spans_are_read_back_in_id_order(spark, tmp_path, encode):
         token_shards.write_tokens(docs, folder, tokenizer, queries.END_ID)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path, encode):
+    rows, folder = sorted([(n, prose(n, 9)) for n in range(300)] + [(150, prose(150, 9))] * 300), str(tmp_path)
+    token_shards.write_tokens(documents(spark, rows), folder, tokenizer_file(queries.SHARD_TOKENIZER), queries.END_ID)
+    stored = token_shards.read_documents(spark, folder).orderBy("start").collect()
+    assert [(row.doc_id, unpacked(row.ids)) for row in stored] == [(key, encode(text)) for key, text in rows]
+    shards = spark.read.parquet(f"{folder}/shards").selectExpr("part", "size(doc_ids) AS size")
+    assert max(size for _, size in shards.groupBy("part").sum("size").collect()) < len(rows) / 3
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_next_to_nothing_is_stored_too(spark, tmp_path, rows):
     token_shards.write_tokens(documents(spark, rows), str(tmp_path), tokenizer_file(queries.SHARD_TOKENIZER), 9)
