@@ -5,6 +5,9 @@ Items and documents are therefore partitioned by their numbers of shingles, and
 signature length that its sizes call for. Signatures use one permutation (Li et al., 2012): the hash range is cut into
 ``2 ** level`` bins, and each bin's minimum is a band. An item and a document that agree in a band are a candidate,
 which is then verified on the shingles themselves.
+
+Benchmarks often wrap all their items in the same instructions. Such shingles are left out of the index, and the
+signatures lengthened to make up for them, so that quoting the instructions does not pair a document with every item.
 """
 
 import math
@@ -25,6 +28,9 @@ from orderlens.runtime import materialize
 # What an item takes in a block besides its text.
 _BYTES_PER_ITEM = 100
 
+# A shingle is boilerplate if more different items of a block have it.
+_MOST_OWNERS = 16
+
 
 @dataclass(frozen=True)
 class Search:
@@ -43,13 +49,18 @@ class Search:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
             raise ValueError("The threshold must lie in (0, 1] and the miss rate in (0, 1).")
 
-    def level(self, item_partition: int, document_partition: int) -> int:
+    def needed(self, sizes: np.ndarray | int) -> np.ndarray:
+        """The fewest shingles that a document must share with items of these sizes, never rounded up by mistake."""
+        return np.ceil(self.threshold * sizes * (1 - 1e-12)).astype(np.int64)
+
+    def level(self, item_partition: int, document_partition: int, shared: int | None = None) -> int:
         """The fewest bits of binning that serve the smallest item and the largest document of two partitions.
 
         Among ``n`` shingles in ``b`` bins, a given one is its bin's minimum with a chance of at least
-        ``(1 - exp(-n/b)) / (n/b)``. A pair is missed only if none of the shingles it shares is a minimum.
+        ``(1 - exp(-n/b)) / (n/b)``. A pair is missed only if none of its ``shared`` indexed shingles is a minimum; by
+        default they are as many as the smallest item needs.
         """
-        shared = math.ceil(self.threshold * 2 ** (item_partition - 1))
+        shared = shared or int(self.needed(2 ** (item_partition - 1)))
         rivals = 2**document_partition + 2**item_partition
         for level in range(HASH_BITS):
             load = rivals / 2**level
@@ -89,7 +100,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     shingler = Shingler(search.shingle_words)
     results = []
     for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
-        shared = docs.sparkSession.sparkContext.broadcast(_index(items, shingler))
+        shared = docs.sparkSession.sparkContext.broadcast(_index(items, shingler, search))
         schema = "matches ARRAY<STRUCT<item_id: BIGINT, containment: DOUBLE>>"
         matched = map_texts(docs, _Matcher(shared, shingler, search), schema, keep=("doc_id", row_key()))
         results.append(materialize(matched.where(F.size("matches") > 0).withColumn("block", F.lit(number))))
@@ -110,20 +121,40 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     yield block
 
 
-def _index(items: Sequence[Row], shingler: Shingler) -> dict:
-    """Per size partition, the items' hashes in order, each with its item and the level from which it is a minimum."""
-    texts = [item.text for item in items]
-    hashed = [shingler.hashes(texts[part]) for part in slices(np.array([item.size for item in items]))]
+def _index(items: Sequence[Row], shingler: Shingler, search: Search) -> dict:
+    """The distinct ``texts`` with the ``ids`` of each, and ``tables`` of their hashes.
+
+    There is a table per size partition and number of indexed shingles that a leak is sure to share. It has the hashes
+    in order, each with its text and the level from which it is a minimum.
+    """
+    ids = {}
+    for item in items:
+        ids.setdefault(item.text, []).append(item.item_id)
+    texts = list(ids)
+    hashed = [shingler.hashes(texts[part]) for part in slices(np.array([len(text) for text in texts]))]
     hashes = np.concatenate([np.empty(0, np.int64), *(hashes for hashes, _ in hashed)])
     sizes = np.concatenate([np.empty(0, np.int64), *(np.diff(bounds) for _, bounds in hashed)])
-    owners = np.repeat(np.arange(len(items), dtype=np.int32), sizes)
-    levels, partitions = _first_levels(hashes, offsets(sizes)), _partition(sizes)[owners]
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    levels, needed = _first_levels(hashes, offsets(sizes)), search.needed(sizes)
+
+    skipped = _boilerplate(hashes, owners, sizes, needed - 1)
+    sure = needed - np.bincount(owners[skipped], minlength=len(texts))
+    usual = search.needed(2 ** _partition(sizes) // 2)
+    kinds = np.column_stack((_partition(sizes), np.where(sure < usual, 2 ** _partition(sure) // 2, usual)))
     tables = {}
-    for partition in np.unique(partitions).tolist():
-        members = np.flatnonzero(partitions == partition)
+    for kind in np.unique(kinds[sizes > 0], axis=0).tolist():
+        members = np.flatnonzero((kinds == kind).all(axis=1)[owners] & ~skipped)
         members = members[np.argsort(hashes[members])]
-        tables[partition] = (hashes[members], owners[members], levels[members])
-    return {"ids": [item.item_id for item in items], "texts": texts, "tables": tables}
+        tables[tuple(kind)] = (hashes[members], owners[members], levels[members])
+    return {"ids": list(ids.values()), "texts": texts, "tables": tables}
+
+
+def _boilerplate(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Mark the hashes that many texts have, commonest first, but no more than ``most`` of each text's."""
+    _, numbers, spread = np.unique(hashes, return_inverse=True, return_counts=True)
+    places = np.empty(len(hashes), np.int64)
+    places[np.lexsort((-spread[numbers], owners))] = ranges(np.zeros_like(sizes), sizes)
+    return (spread[numbers] > _MOST_OWNERS) & (places < most[owners])
 
 
 class _Matcher:
@@ -141,7 +172,7 @@ class _Matcher:
                 wanted = self._shingler.shingles(index["texts"][item])
                 containment = len(wanted & present) / len(wanted)
                 if containment >= self._search.threshold:
-                    matches[document].append((index["ids"][item], containment))
+                    matches[document] += [(item_id, containment) for item_id in index["ids"][item]]
         return [pa.array(matches, pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()})))]
 
     def _candidates(self, texts: list[str]) -> dict[int, set[int]]:
@@ -149,8 +180,8 @@ class _Matcher:
         sizes, first_levels = np.diff(bounds), _first_levels(hashes, bounds)
         partitions, partition_numbers = np.unique(_partition(sizes), return_inverse=True)
         candidates = {}
-        for partition, (item_hashes, owners, item_levels) in self._shared.value["tables"].items():
-            levels = np.array([self._search.level(partition, each) for each in partitions.tolist()], np.int8)
+        for (partition, sure), (item_hashes, owners, item_levels) in self._shared.value["tables"].items():
+            levels = np.array([self._search.level(partition, each, sure) for each in partitions.tolist()], np.int8)
             # A document that is too small to contain any item of the partition has no signature for it.
             levels = np.where(sizes >= self._search.threshold * 2 ** (partition - 1), levels[partition_numbers], -1)
             minima = np.flatnonzero(first_levels <= np.repeat(levels, sizes))

@@ -1,18 +1,24 @@
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from orderlens.llm import decontamination, queries
 from orderlens.llm.decontamination import Search
-from orderlens.llm.shingles import HASH_BITS
+from orderlens.llm.shingles import HASH_BITS, Shingler
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from tests.support import data_folder
 
 ITEMS = [(n, prose(1000 + n, 6 + 7 * n)) for n in range(30)]
 
+# Items of which the common instructions make up anything from a quarter to nearly all.
+INSTRUCTIONS = prose(2000, 25)
+WRAPPED = [(n, f"{INSTRUCTIONS} {prose(2001 + n, 1 + n)}") for n in range(80)]
+
 
 def plain_shingles(text: str | None) -> set:
     words = re.findall(r"[^\W_]+", (text or "").casefold())
@@ -61,6 +67,25 @@ def test_only_contaminated_rows_go(spark, request, large):
     assert bag(kept.collect()) == bag(row for row in docs.collect() if not plain_matches(row.text, ITEMS))
 
 
+def test_items_with_common_instructions_are_found_down_to_the_threshold(spark):
+    rows = [
+        (100 * key + cut, f"{prose(key, 10 ** (key % 4))} {' '.join(item.split()[: len(item.split()) - cut])} the end")
+        for key, item in WRAPPED
+        for cut in ((len(item.split()) - 4) // 5 + more for more in (0, 1))
+    ]
+    found = decontamination.find_leaks(documents(spark, rows), benchmark(spark, WRAPPED)).collect()
+    expected = {key: matches for key, text in rows if (matches := plain_matches(text, WRAPPED))}
+    assert any(share == 0.8 for matches in expected.values() for _, share in matches)
+    assert {row.doc_id: list(map(tuple, row.matches)) for row in found} == expected
+
+
+def test_quoting_the_instructions_makes_no_candidates_but_the_items_that_it_contains():
+    shingler, text = Shingler(5), f"{prose(1, 200)} {INSTRUCTIONS} the end"
+    index = decontamination._index([Row(item_id=key, text=item) for key, item in WRAPPED], shingler, Search())
+    candidates = decontamination._Matcher(SimpleNamespace(value=index), shingler, Search())._candidates([text])
+    assert candidates == {0: {key for key, _ in plain_matches(text, WRAPPED)}}
+
+
 def test_empty_tables_on_either_side(spark):
     assert decontamination.find_leaks(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert decontamination.decontaminate(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
