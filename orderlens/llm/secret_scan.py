@@ -14,6 +14,7 @@ from orderlens.llm.expressions import let, running_sums
 from orderlens.llm.trigram_index import build_index, candidates
 from orderlens.llm.trigram_queries import EVERYTHING, trigram_query, trigrams_of
 from orderlens.operators.batches import sift
+from orderlens.operators.joins import lookup_join
 from orderlens.runtime import materialize
 
 
@@ -98,7 +99,7 @@ def redact(
 
 
 def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
-    """Each document as a struct ``row`` beside its ``spans``. Only likely candidates are ever shuffled."""
+    """Each document as a struct ``row`` beside its ``spans``. Only likely candidates are shuffled, hot ids salted."""
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("Give at least one rule, and each a kind of its own.")
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern)) != EVERYTHING}
@@ -108,7 +109,7 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     suspects, others = sift(rows, listed, "doc_id")
-    rows = suspects.join(listed, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+    rows = lookup_join(suspects, listed, "doc_id", "left").unionByName(others, allowMissingColumns=True)
 
     def is_candidate(rule: Rule) -> Column:
         return F.isnull("doc_id") | F.array_contains("names", rule.kind) if rule.kind in queries else F.lit(True)

@@ -45,6 +45,15 @@ def test_stages_hand_on_odd_rows_with_all_their_columns(spark, folder, as_if_lar
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == len(kept)
 
 
+@pytest.mark.parametrize(("number", "copies_kept"), [(0, 60), (1, 1), (2, 0), (3, 60)])
+def test_stages_take_a_much_repeated_row_with_a_map_column(spark, folder, as_if_large, number, copies_kept):
+    # The password is made up for the test.
+    rows = [*CLEAN.items(), *[(7, f"{ITEM} passwd=madeUp.madeUp")] * 60]
+    docs = materialize(corpus(spark, rows).selectExpr("*", "map('id', doc_id) AS details"))
+    kept = corpus_pipeline.STAGES[number][1](spark, docs, folder).collect()
+    assert sorted(row.details["id"] for row in kept) == [7] * copies_kept + list(CLEAN)
+
+
 def test_an_empty_corpus_passes_through(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
