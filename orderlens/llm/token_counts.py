@@ -32,13 +32,15 @@ def length_table(docs: DataFrame, tokenizer: str, by: Sequence[str] = ()) -> Dat
     length keeps ``truncated_tokens``, and ``share_within`` of the documents fit it whole. Up to the next length, each
     further token of context keeps ``longer_documents`` more.
 
-    Repeated rows count each time, a null group is a group, and an empty corpus gives no rows.
+    Repeated rows count each time, a null group is a group, and an empty corpus gives no rows. The columns in ``by``
+    keep their names, which may be any but those of the result.
     """
-    length = F.col("n_tokens")
-    histogram = encoded_lengths(docs, tokenizer, by).groupBy(*by, length).agg(F.count("*").alias("documents"))
+    length, groups = F.col("n_tokens"), [f"group_{number}" for number in range(len(by))]
+    lengths = encoded_lengths(docs.select("text", *by).toDF("text", *groups), tokenizer, groups)
+    histogram = lengths.groupBy(*groups, length).agg(F.count("*").alias("documents"))
     histogram = histogram.withColumn("tokens", length * F.col("documents"))
-    sums = running_totals(histogram, "n_tokens", ["documents", "tokens"], by, descending=True).select(
-        *by,
+    sums = running_totals(histogram, "n_tokens", ["documents", "tokens"], groups, descending=True).select(
+        *(F.col(group).alias(name) for group, name in zip(groups, by, strict=True)),
         length,
         "documents",
         F.col("documents_before").alias("longer_documents"),

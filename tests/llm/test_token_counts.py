@@ -59,6 +59,14 @@ def test_the_word_cache_stays_bounded(monkeypatch):
     assert len(cache._known) <= 210
 
 
+def test_groups_may_be_named_like_the_working_columns(spark):
+    rows = [(1, "one", "a"), (2, None, "a"), (3, "one", None)]
+    docs, by = documents(spark, rows, "doc_id BIGINT, text STRING, tokens STRING"), ["tokens", "text"]
+    table = token_counts.length_table(docs, tokenizer_file(queries.COUNTING_TOKENIZER), by)
+    expected = [("a", "one", 1, 1, 1), ("a", None, 1, 0, 0), (None, "one", 1, 1, 1)]
+    assert bag(token_counts.totals(table, by).collect()) == bag(expected)
+
+
 def test_suffix_sums_answer_totals_quantiles_and_any_limit(spark):
     rows = [(doc_id, text, (None, "web", "web")[place % 3]) for place, (doc_id, text) in enumerate(odd_rows())]
     rows += [(place, "a " * place, "even") for place in range(100)]
