@@ -1,4 +1,4 @@
-"""Web archives: writing pages with repeated payloads stored once, and reading archives as a table of chunks.
+"""Web archives: writing pages with repeated payloads stored once, and streaming records to and from a chunk table.
 
 Tasks stream the files through PyArrow, so archives may lie on any file system that it and Spark both reach: a shared
 mount, HDFS, S3 or GCS.
@@ -7,9 +7,11 @@ mount, HDFS, S3 or GCS.
 import hashlib
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
+from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,9 +25,12 @@ from pyspark.sql.types import StructType
 from orderlens import files
 from orderlens.llm import warc_records
 from orderlens.llm.selection import set_aside
+from orderlens.llm.texts import use_small_batches
 from orderlens.operators.joins import lookup_join
 from orderlens.runtime import materialize
 
+Record = TypeVar("Record")
+
 CHUNK_BYTES = 64 << 10
 ARCHIVE_BYTES = 1 << 30
 
@@ -45,7 +50,8 @@ _HEADER_COLUMNS = {
 }
 _CHUNKS = (
     f"archive STRING, record_no BIGINT, {' STRING, '.join(_HEADER_COLUMNS)} STRING, http_head STRING,"
-    " chunk_no BIGINT, is_last BOOLEAN, data BINARY, bytes_so_far BIGINT, digest_so_far STRING, error STRING"
+    " preamble BINARY, chunk_no BIGINT, is_last BOOLEAN, data BINARY, bytes_so_far BIGINT, digest_so_far STRING,"
+    " error STRING"
 )
 
 
@@ -65,32 +71,35 @@ def write_archives(
 
     A file gets its name once it is whole, and a retried task writes the same files again, so none is lost or doubled.
     """
-    spark = pages.sparkSession
-    if files.exists(spark, folder):
-        raise FileExistsError(f"{folder} exists already.")
-    folder = files.qualified(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _file_system(folder)
-        system.create_dir(base)
-        records = (
-            record
-            for batch in batches
-            for record in zip(batch.drop_columns("payload").to_pylist(), batch["payload"], strict=True)
-        )
-        for number, first in zip(count(), records):
-            unfinished = f"{base}/_unfinished-{uuid.uuid4().hex}"
-            with system.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as archive:
-                for page, payload in chain([first], records):
-                    _write_page(archive, page, memoryview(payload.as_buffer()), date)
-                    if archive.tell() >= archive_bytes:
-                        break
-            system.move(unfinished, f"{base}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz")
-        yield from ()
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, memoryview]]:
+        for batch in batches:
+            payloads = (memoryview(payload.as_buffer()) for payload in batch["payload"])
+            yield from zip(batch.drop_columns("payload").to_pylist(), payloads, strict=True)
+
+    folder = _unused(pages.sparkSession, folder)
+    planned = _planned(pages, min_revisit_bytes)
+    _write_files(planned, records, lambda archive, record: _write_page(archive, *record, date), folder, archive_bytes)
+
 
-    _planned(pages, min_revisit_bytes).mapInArrow(write, "nothing INT").write.format("noop").mode("append").save()
-    files.claim(spark, f"{folder}/_SUCCESS")
+def write_chunks(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write the records of a chunk table, such as a filtered crawl, byte for byte into archives in a new folder.
+
+    Chunks may come in any order, and repeated ones count once. They are sorted by record and streamed, so memory does
+    not depend on the size of a record; the order of the records is not kept. A record that has an ``error`` row is left
+    out. Any other with a missing or altered chunk fails the job, as its incremental digests no longer agree.
+    """
+    identity = ("archive", "record_no")
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[bytes]]:
+        for _, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*identity)):
+            if (first := next(own))["error"] is None:
+                yield _verified_parts(chain([first], own))
+
+    rows = chunks.select(*identity, "chunk_no", "is_last", "preamble", "data", "digest_so_far", "error")
+    ordered = rows.repartition(*identity).sortWithinPartitions(*identity, F.asc_nulls_first("chunk_no"))
+    _write_files(ordered, records, warc_records.write_parts, _unused(chunks.sparkSession, folder), archive_bytes)
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES, strict: bool = True) -> DataFrame:
@@ -99,8 +108,10 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES,
     A row has its record's ``record_id`` and main headers, its ``chunk_no`` from 0 and its ``data``. ``bytes_so_far``
     and ``digest_so_far`` (SHA-1 in base 32) cover the payload up to the chunk's end, so the row that ``is_last`` has
     those of the whole payload. An empty payload is one empty chunk. Memory does not depend on the size of a record.
+    The first chunk's ``preamble`` has all of the record's headers as they were written.
 
-    A damaged archive fails the job. Unless ``strict``, it ends with a row that has only ``archive`` and ``error``.
+    A damaged archive fails the job. Unless ``strict``, it ends with a row that has only ``archive``, the ``record_no``
+    at which reading stopped, and ``error``.
     """
     if chunk_bytes < 1:
         raise ValueError(f"A chunk needs room for a byte, not {chunk_bytes}.")
@@ -108,16 +119,18 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES,
 
     def rows_of(archive: str) -> Iterator[tuple[tuple, int]]:
         system, location = _file_system(archive)
+        whole_records = 0
         with io.BufferedReader(system.open_input_stream(location), _BATCH_BYTES // 64) as stream:
             try:
                 for chunk in warc_records.read_chunks(stream, chunk_bytes):
                     described = (archive, chunk.record_no, *map(chunk.headers.get, _HEADER_COLUMNS.values()))
                     size = len(chunk.data) + len(chunk.http_head or "") + sum(map(len, chunk.headers.values()))
-                    yield (*described, *chunk[2:], None), size
+                    whole_records += chunk.is_last
+                    yield (*described, *chunk[2:], None), size + len(chunk.preamble or b"")
             except (ValueError, OSError) as damage:
                 if strict or not _is_damage(damage):
                     raise ValueError(f"{archive} cannot be read: {damage}") from damage
-                yield (archive, *[None] * (len(schema) - 2), str(damage)), 0
+                yield (archive, whole_records, *[None] * (len(schema) - 3), str(damage)), 0
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -160,6 +173,54 @@ def page_records(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _unused(spark: SparkSession, folder: str) -> str:
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already.")
+    return files.qualified(spark, folder)
+
+
+def _write_files(
+    rows: DataFrame,
+    records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Record]],
+    append: Callable[[pa.NativeFile, Record], None],
+    folder: str,
+    archive_bytes: int,
+) -> None:
+    """Have each task ``append`` its records to archives, and start a new one whenever ``archive_bytes`` is reached."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _file_system(folder)
+        system.create_dir(base)
+        records = records_of(batches)
+        for number, first in zip(count(), records):
+            unfinished = f"{base}/_unfinished-{uuid.uuid4().hex}"
+            with system.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as archive:
+                for record in chain([first], records):
+                    append(archive, record)
+                    if archive.tell() >= archive_bytes:
+                        break
+            system.move(unfinished, f"{base}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz")
+        yield from ()
+
+    use_small_batches(rows.sparkSession)
+    rows.mapInArrow(write, "nothing INT").write.format("noop").mode("append").save()
+    files.claim(rows.sparkSession, f"{folder}/_SUCCESS")
+
+
+def _verified_parts(chunks: Iterator[dict]) -> Iterator[bytes]:
+    """The bytes of a record, from its chunks in order."""
+    digest = hashlib.sha1(usedforsecurity=False)
+    for expected, (number, copies) in enumerate(groupby(chunks, itemgetter("chunk_no"))):
+        chunk = next(copies)
+        name = f"Record {chunk['record_no']} of {chunk['archive']}"
+        digest.update(data := chunk["data"] or b"")
+        if number != expected or warc_records.base32(digest.digest()) != chunk["digest_so_far"]:
+            raise ValueError(f"{name} is not whole: chunk {expected} is missing or altered.")
+        yield from (data,) if number else (chunk["preamble"], data)
+    if not chunk["is_last"]:
+        raise ValueError(f"{name} is not whole: its last chunk is missing.")
+
+
 def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each distinct ``page`` with its ``payload`` and, if it is to be a revisit, the ``original`` page."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))

@@ -3,7 +3,8 @@
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 _LINE_END = b"\r\n"
@@ -16,11 +17,15 @@ _MOST_HEADER_BYTES = 16 << 20
 
 
 class Chunk(NamedTuple):
-    """A piece of a record's payload, with the size and SHA-1 of the payload up to the piece's end."""
+    """A piece of a record's payload, with the size and SHA-1 of the payload up to the piece's end.
+
+    The first piece also has the ``preamble``: all bytes of the record that come before its payload.
+    """
 
     record_no: int
     headers: Mapping[str, str]
     http_head: str | None
+    preamble: bytes | None
     chunk_no: int
     is_last: bool
     data: bytes
@@ -36,8 +41,13 @@ def write_record(archive: BinaryIO, headers: Mapping[str, object], block: Sequen
     """Append a record as a gzip member of its own. ``block`` holds its content in parts; null headers are left out."""
     fields = {**headers, "Content-Length": sum(map(len, block))}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None), "", ""]
+    write_parts(archive, ["\r\n".join(lines).encode(), *block])
+
+
+def write_parts(archive: BinaryIO, parts: Iterable[bytes | memoryview]) -> None:
+    """Append a record whose headers and content arrive as consecutive parts."""
     member = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_MEMBER)
-    for part in ("\r\n".join(lines).encode(), *block, 2 * _LINE_END):
+    for part in chain(parts, [2 * _LINE_END]):
         for start in range(0, len(part), _WRITE_BYTES):
             if packed := member.compress(part[start : start + _WRITE_BYTES]):
                 archive.write(packed)
@@ -55,13 +65,14 @@ def read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
             continue
         if not version.startswith(b"WARC/"):
             raise ValueError(f"record {record_no} does not begin with a WARC version")
-        headers = _fields(_read_head(archive, _MOST_HEADER_BYTES))
+        preamble = version + _read_head(archive, _MOST_HEADER_BYTES)
+        headers = _fields(preamble)
         if not headers.get("content-length", "").isdecimal():
             raise ValueError(f"record {record_no} has no valid Content-Length")
         left, http_head = int(headers["content-length"]), None
         if headers.get("content-type", "").lower().startswith("application/http"):
             head = _read_head(archive, min(left, _MOST_HEADER_BYTES))
-            left, http_head = left - len(head), head.decode("latin-1").rstrip()
+            left, http_head, preamble = left - len(head), head.decode("latin-1").rstrip(), preamble + head
 
         digest = hashlib.sha1(usedforsecurity=False)
         for chunk_no, start in enumerate(range(0, max(left, 1), chunk_bytes)):
@@ -70,7 +81,8 @@ def read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
             if len(data) < end - start or (end == left and archive.readline(2) not in (_LINE_END, b"\n")):
                 raise ValueError(f"record {record_no} does not end where its Content-Length says")
             digest.update(data)
-            yield Chunk(record_no, headers, http_head, chunk_no, end == left, data, end, base32(digest.digest()))
+            heads = (headers, http_head, None if chunk_no else preamble)
+            yield Chunk(record_no, *heads, chunk_no, end == left, data, end, base32(digest.digest()))
         record_no += 1
 
 

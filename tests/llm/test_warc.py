@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from orderlens.llm import queries, warc, warc_records
 from tests.llm.corpus import bag, documents, odd_rows, prose
@@ -120,9 +121,38 @@ def test_damage_fails_the_job_or_is_reported(spark, tmp_path):
     assert sum(row.archive.endswith("whole.warc.gz") for row in rows) == 2
 
 
+def test_chunks_in_any_order_are_written_back_byte_for_byte(spark, tmp_path):
+    # The third record is cut off on purpose.
+    (tmp_path / "cut.warc").write_bytes(FOREIGN + FOREIGN[FOREIGN.rindex(b"WARC/1.0") : -6])
+    chunks = warc.read_chunks(spark, str(tmp_path / "cut.warc"), chunk_bytes=2, strict=False)
+    warc.write_chunks(chunks.union(chunks).orderBy("digest_so_far"), str(tmp_path / "out"), archive_bytes=1)
+    records = [gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("*.warc.gz")]
+    assert len(records) == 2 and b"".join(sorted(records, key=len)) == FOREIGN
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_filtered_crawl_keeps_its_pages(spark, tmp_path):
+    crawl, filtered = str(tmp_path / "crawl"), str(tmp_path / "filtered")
+    warc.write_archives(documents(spark, odd_pages(), PAGES), crawl)
+    warc.write_chunks(warc.read_chunks(spark, crawl, chunk_bytes=5000).where("record_type = 'response'"), filtered)
+    records = warc.page_records(warc.read_chunks(spark, filtered)).collect()
+    assert bag(row[:5] for row in records) == bag(row for row in plain_records(odd_pages()) if row[3] == "response")
+
+
+@pytest.mark.parametrize(("kept", "data"), [("chunk_no != 1", "data"), ("NOT is_last", "data"), ("true", "X'0000'")])
+def test_a_record_with_a_missing_or_altered_chunk_is_refused(spark, tmp_path, kept, data):
+    (tmp_path / "plain.warc").write_bytes(FOREIGN)
+    chunks = warc.read_chunks(spark, str(tmp_path / "plain.warc"), chunk_bytes=2)
+    with pytest.raises(PythonException, match="is not whole"):
+        warc.write_chunks(chunks.where(kept).withColumn("data", F.expr(data)), str(tmp_path / "out"))
+    assert not list((tmp_path / "out").glob("*.warc.gz"))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(documents(spark, [], PAGES), str(tmp_path / "out"))
     assert warc.page_records(warc.read_chunks(spark, str(tmp_path / "out"))).collect() == []
+    warc.write_chunks(warc.read_chunks(spark, str(tmp_path / "out")), str(tmp_path / "copy"))
+    assert warc.read_chunks(spark, str(tmp_path / "copy")).collect() == []
 
 
 def test_the_report_describes_every_page(spark):
