@@ -253,11 +253,11 @@ def _refresh_features(spark: SparkSession, args: Arguments) -> None:
     refresh.refresh_features(spark, _shop(spark, args), *deliveries, args.output)
 
 
-@_command("stream-scores", f"--requests --model --model-version {_STREAM}")
+@_command("stream-scores", f"--requests --model --model-version --concurrent-calls {_STREAM}")
 def _stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Answer requests as they arrive, each exactly once."""
-    run, generator = _stream_run(args), ChatGenerator.from_settings(spark)
-    requests.start_scoring(spark, args.requests, args.model, run, args.model_version, generator).awaitTermination()
+    options = (args.model_version, ChatGenerator.from_settings(spark), args.concurrent_calls)
+    requests.start_scoring(spark, args.requests, args.model, _stream_run(args), *options).awaitTermination()
 
 
 @_command("stream-monitor", f"--requests --model --model-version {_STREAM}")

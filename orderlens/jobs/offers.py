@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import files
+from orderlens.functions.risk import is_high_risk
 from orderlens.runtime import materialize, small_frame
 from orderlens.serving.offers import TextGenerator, offer_outcome
+from orderlens.serving.responses import response_columns
 from orderlens.sources.stored import KeyedTable
 
 CONCURRENT_CALLS = 32
@@ -61,5 +63,15 @@ class OfferStore:
             )
         files.claim(self.spark, f"{self.folder}/_runs/{run}")
 
+    def respond(
+        self, scored: DataFrame, generator: TextGenerator, concurrent_calls: int = CONCURRENT_CALLS
+    ) -> DataFrame:
+        """A response to each of the scored, distinct requests, after one run for the offers of the high-risk ones."""
+        scored, risky = materialize(scored), is_high_risk(F.col("probability")).eqNullSafe(True)
+        self.obtain(scored.where(risky), generator, concurrent_calls)
+        offered = scored.where(risky).join(self.read(), "request_id")
+        rows = offered.unionByName(scored.where(~risky), allowMissingColumns=True)
+        return rows.select("request_id", *response_columns(F.struct("offer_text", "failure_message")))
+
     def read(self) -> DataFrame:
         return self.table.read().drop("last_run")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.risk import decision, is_high_risk
+from orderlens.functions.risk import decision
 from orderlens.jobs.offers import CONCURRENT_CALLS, OfferStore
 from orderlens.models.ensemble import Ensemble, load_model
 from orderlens.models.predict import with_risk
-from orderlens.runtime import materialize
 from orderlens.schemas import SCHEMAS
 from orderlens.serving.offers import TextGenerator
 from orderlens.serving.requests import valid_requests, validate_requests
@@ -41,16 +40,12 @@ def answer_requests(
     A generator's offers are kept in ``offers`` below the output, so a rerun pays only for those that are missing.
     """
     model = load_model(spark, model_path, version)
-    scored, outcome = score_requests(read_requests(spark, requests_path, file_format), model), None
-    if generator:
-        scored, store = materialize(scored), OfferStore(spark, f"{output}/offers")
-        risky = is_high_risk(F.col("probability")).eqNullSafe(True)
-        store.obtain(scored.where(risky), generator, concurrent_calls)
-        offered = scored.where(risky).join(store.read(), "request_id")
-        scored = offered.unionByName(scored.where(~risky), allowMissingColumns=True)
-        outcome = F.struct("offer_text", "failure_message")
+    scored = score_requests(read_requests(spark, requests_path, file_format), model)
     responses = StoredTable(spark, output, "json", RESPONSE_SCHEMA)
-    responses.replace(scored.select("request_id", *response_columns(outcome)))
+    if generator:
+        responses.replace(OfferStore(spark, f"{output}/offers").respond(scored, generator, concurrent_calls))
+    else:
+        responses.replace(scored.select("request_id", *response_columns()))
     return responses
 
 

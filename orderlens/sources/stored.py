@@ -196,4 +196,5 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that any job has written, whatever its key or file format."""
     if keys := files.matching(spark, f"{path}/_key/*"):
         return KeyedTable(spark, path, keys[0].rpartition("/")[2]).read()
-    return StoredTable(spark, path, "json" if files.matching(spark, f"{path}/*-full/*.json") else "parquet").read()
+    is_json = files.matching(spark, f"{path}/*-{{full,append}}*/*.json")
+    return StoredTable(spark, path, "json" if is_json else "parquet").read()

@@ -10,12 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens import files
+from orderlens.jobs.offers import CONCURRENT_CALLS, OfferStore
 from orderlens.models.ensemble import load_model
 from orderlens.serving.monitoring import hourly_traffic
 from orderlens.serving.offers import TextGenerator
 from orderlens.serving.responses import RESPONSE_SCHEMA, respond, score_requests
+from orderlens.sources.stored import StoredTable
 from orderlens.streaming.feeds import StreamRun
-from orderlens.streaming.state import MergeLog
+from orderlens.streaming.state import BatchLog, MergeLog
 
 
 def start_scoring(
@@ -25,15 +28,39 @@ def start_scoring(
     run: StreamRun,
     version: int | None = None,
     generator: TextGenerator | None = None,
+    concurrent_calls: int = CONCURRENT_CALLS,
 ) -> StreamingQuery:
-    """Append one JSON response per request to the output, exactly once. Without a model, nothing starts."""
+    """Append one JSON response per request to the output, exactly once. Without a model, nothing starts.
+
+    With a generator, each batch keeps its offers in ``offers`` below the output, so a batch that is repeated after a
+    stop pays only for those that are missing. The responses then go into numbered folders instead of a plain one, and
+    an output of one kind cannot be continued as the other.
+    """
     model = load_model(spark, model_path, version)
-    answers = respond(_first_arrivals(run.read(spark, requests_folder, "score_requests")), model, generator)
-    return run.start(spark, answers.writeStream.format("json").options(path=run.output, ignoreNullFields=False))
+    arrivals = _first_arrivals(run.read(spark, requests_folder, "score_requests"))
+    if files.exists(spark, f"{run.output}/{'_spark_metadata' if generator else 'offers'}"):
+        raise ValueError(f"{run.output} was begun {'without' if generator else 'with'} a text generator.")
+    if not generator:
+        writer = respond(arrivals, model).writeStream.format("json")
+        return run.start(spark, writer.options(path=run.output, ignoreNullFields=False))
+
+    responses = BatchLog(spark, run.output, "json")
+
+    def answer(scored: DataFrame, label: str) -> None:
+        if any(write.label == label for write in responses.writes()):
+            # An answered batch still has to be computed again, to restore Spark's state.
+            scored.write.format("noop").mode("append").save()
+        else:
+            offers = OfferStore(spark, f"{run.output}/offers/{label}")
+            responses.append(offers.respond(scored, generator, concurrent_calls), label)
+
+    return run.for_each_batch(score_requests(arrivals, model), answer)
 
 
 def read_responses(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(RESPONSE_SCHEMA).json(output)
+    """All responses that ``start_scoring`` has written, with or without a generator."""
+    table = StoredTable(spark, output, "json", RESPONSE_SCHEMA)
+    return table.read() if files.exists(spark, f"{output}/offers") else spark.read.schema(RESPONSE_SCHEMA).json(output)
 
 
 def start_monitor(

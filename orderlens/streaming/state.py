@@ -79,8 +79,8 @@ class BatchLog(_SoleWriter, StoredTable):
     folders to read grow, only with the logarithm of the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        super().__init__(spark, path, file_format)
         self._sizes: dict[Write, int] = {}
 
     def append(self, rows: DataFrame, label: str | None = None) -> Write:

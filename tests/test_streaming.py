@@ -2,12 +2,14 @@
 
 import os
 import random
+import uuid
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderlens.models.ensemble import ModelNotFoundError
 from orderlens.operators.rows import add_up
@@ -71,6 +73,35 @@ def test_each_request_is_answered_once(spark, replay):
     replay.check(requests.read_responses(spark, replay.run.output), "FROM $score_with_retention")
 
 
+def test_a_repeated_batch_pays_for_no_offer_twice(spark, replay, tmp_path, monkeypatch):
+    model, calls = models_path(spark, replay.folder), tmp_path / "calls"
+    calls.mkdir()
+
+    def generator(request):
+        (calls / uuid.uuid4().hex).touch()
+        return f"Offer {request.request_id}"
+
+    def start(inbox):
+        return requests.start_scoring(spark, inbox, model, replay.run, generator=generator, concurrent_calls=8)
+
+    def lose_storage(*arguments):
+        raise OSError("The responses cannot be written.")
+
+    replay.deliver(["score_requests"], 0)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="cannot be written"):
+        patched.setattr(BatchLog, "append", lose_storage)
+        start(replay.inbox("score_requests")).awaitTermination()
+    assert list(calls.iterdir())
+    replay(start, "score_requests")
+
+    responses = requests.read_responses(spark, replay.run.output)
+    offer = "if(is_high_risk, 'Offer ' || request_id, retention_strategy) AS retention_strategy"
+    replay.check(responses, f"SELECT * REPLACE ({offer}) FROM $score_with_retention")
+    assert len(list(calls.iterdir())) == read_table(spark, replay.run.output).where("is_high_risk").count()
+    with pytest.raises(ValueError, match="begun with a text generator"):
+        requests.start_scoring(spark, replay.inbox("score_requests"), model, replay.run)
+
+
 def test_scoring_does_not_start_without_a_model(spark, replay, tmp_path):
     with pytest.raises(ModelNotFoundError):
         requests.start_scoring(spark, str(tmp_path / "requests"), str(tmp_path / "model"), replay.run)
