@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK_BITS = 8
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it. Spark shares no work inside of lambda functions."""
@@ -29,3 +31,19 @@ def running_sums(numbers: Column) -> Column:
         return F.aggregate(strides, values, add_earlier)
 
     return let(numbers.cast("array<int>"), scan)
+
+
+def excerpts(text: Column, spans: Column) -> Column:
+    """For each of an array of spans, a text's code points from ``start`` up to ``end``, which may lie beyond the text.
+
+    Cutting a string costs the offset of the cut. So the text is divided into short blocks once, and each excerpt is
+    cut from only the blocks that it touches.
+    """
+
+    def excerpt(blocks: Column, span: Column) -> Column:
+        first, last = F.shiftright(span.start, _BLOCK_BITS), F.shiftright(span.end, _BLOCK_BITS)
+        touched = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substr(touched, span.start % 2**_BLOCK_BITS + 1, span.end - span.start)
+
+    divided = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{2**_BLOCK_BITS}}}"), 0)
+    return let(divided, lambda blocks: F.transform(spans, lambda span: excerpt(blocks, span)))

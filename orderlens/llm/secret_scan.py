@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.expressions import let, running_sums
+from orderlens.llm.expressions import excerpts, running_sums
 from orderlens.llm.trigram_index import build_index, candidates
 from orderlens.llm.trigram_queries import EVERYTHING, trigram_query, trigrams_of
 from orderlens.operators.batches import sift
@@ -81,16 +81,9 @@ def redact(
     text, spans = F.col("row.text"), F.col("spans")
     # With starts and ends sorted apart, text lies outside of all spans wherever an end comes before the next start.
     starts = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"])).alias("start")
-    ends = F.concat(F.sort_array(spans["start"]), F.array(F.length(text))).alias("end")
+    ends = F.concat(F.sort_array(spans["start"]), F.array(F.octet_length(text))).alias("end")
     gaps = F.filter(F.arrays_zip(starts, ends), lambda gap, place: (gap.start < gap.end) | place.isin(0, F.size(spans)))
-    # Slicing an array costs the length of the slice, where cutting a string would cost its offset.
-    kept = let(
-        F.split(text, ""),
-        lambda characters: F.transform(
-            gaps, lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), "")
-        ),
-    )
-    cleaned = F.when(F.size(spans) > 0, F.array_join(kept, placeholder)).otherwise(text)
+    cleaned = F.when(F.size(spans) > 0, F.array_join(excerpts(text, gaps), placeholder)).otherwise(text)
     rows = _with_spans(docs, rules, None).withColumn("cleaned", cleaned)
     row = F.col("row").withField("text", F.col("cleaned"))
     if length:

@@ -145,3 +145,10 @@ def test_the_report_matches_a_plain_scan_and_runs_no_python(spark):
     report = queries.document_secrets(spark, folder)
     assert bag(report.collect()) == bag(expected)
     assert not re.search("Python|Pandas|Arrow|RDD", report._jdf.queryExecution().executedPlan().toString())
+
+
+def test_redaction_keeps_the_end_of_a_text_that_is_not_valid_utf8(spark):
+    # The password and the damage are made up for the test.
+    damaged = b"\xf0 cut \xf0 off passwd=madeUp.madeUp and the end"
+    docs = spark.range(1).selectExpr("id AS doc_id", f"CAST(X'{damaged.hex()}' AS STRING) AS text")
+    assert secret_scan.redact(docs).first().text == "� cut � off passwd=[SECRET] and the end"
