@@ -2,6 +2,7 @@
 
 import struct
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -53,12 +54,18 @@ class Grammar:
                 break
         return cls(alphabet, np.concatenate(rules), lengths[len(alphabet) :], sequence)
 
-    def expand(self, start: int = 0, end: int | None = None) -> np.ndarray:
-        """The ids from ``start`` up to ``end``. Only symbols that overlap this span are unfolded."""
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every symbol's length and two halves, and where each symbol of the sequence starts among the ids."""
         terminals = len(self.alphabet)
         lengths = np.concatenate((np.ones(terminals, np.int64), self.lengths))
         lefts, rights = np.concatenate((np.zeros((terminals, 2), np.intp), self.rules)).astype(np.intp).T.copy()
-        bounds = offsets(lengths.take(self.sequence))
+        return lengths, lefts, rights, offsets(lengths.take(self.sequence))
+
+    def expand(self, start: int = 0, end: int | None = None) -> np.ndarray:
+        """The ids from ``start`` up to ``end``. Only symbols that overlap this span are unfolded."""
+        terminals = len(self.alphabet)
+        lengths, lefts, rights, bounds = self._tables
         start, end = max(start, 0), int(bounds[-1] if end is None else min(end, bounds[-1]))
         if start >= end:
             return np.empty(0, np.uint32)
@@ -73,7 +80,7 @@ class Grammar:
             left = lefts.take(symbols)
             symbols = np.concatenate((left, rights.take(symbols)))
             places = np.concatenate((places, places + lengths.take(left)))
-        return self.alphabet.astype(np.uint32).take(unfolded[start - bounds[first] : end - bounds[first]])
+        return self.alphabet[unfolded[start - bounds[first] : end - bounds[first]]].astype(np.uint32, copy=False)
 
     def to_bytes(self) -> bytes:
         """A header with three counts, then alphabet, lengths, rules and sequence as little-endian integers."""

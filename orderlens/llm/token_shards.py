@@ -97,6 +97,7 @@ def read_documents(spark: SparkSession, folder: str, doc_ids: Sequence[int] | No
     if doc_ids is not None:
         low, high = min(doc_ids, default=0), max(doc_ids, default=0)
         shards = shards.where((F.col("last_doc_id") >= low) & (F.col("first_doc_id") <= high))
+        shards = shards.where(F.exists("doc_ids", lambda doc_id: doc_id.isin(wanted.to_pylist())))
 
     def documents(shard: pa.StructScalar, grammar: Grammar) -> pa.RecordBatch:
         names, sizes = shard["doc_ids"].values, shard["sizes"].values.to_numpy()
