@@ -6,13 +6,15 @@ thus spread over all blocks instead of being a hot key, and lists are intersecte
 
 from collections.abc import Collection, Mapping
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.trigram_queries import AllOf, Query, trigrams_of
 
+_BANDS = 6
+
 
 def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
     """Postings ``trigram``, ``block`` and ``bits`` of the lower-cased texts. Rows without an id are not indexed.
@@ -20,7 +22,7 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
     The index of all trigrams can be stored to serve any later query. One that is limited to the ``trigrams`` of known
     queries gives them the same answers, and is a small fraction of the size.
     """
-    wanted = "..." if trigrams is None else _alternatives(sorted(trigrams)) or "(?!)"
+    wanted = "..." if trigrams is None else _any_of(sorted(trigrams)) or "(?!)"
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=({wanted}))"), 1))
     named = docs.where(F.col("doc_id").isNotNull())
     postings = named.select(F.col("doc_id").cast("bigint"), F.explode_outer(found).alias("trigram"))
@@ -49,10 +51,29 @@ def _bitmap(query: Query) -> Column:
     return reduce(combine, map(_bitmap, sorted(query.terms, key=lambda term: sorted(trigrams_of(term)))))
 
 
+def _any_of(trigrams: list[str]) -> str:
+    """A pattern for sorted trigrams that is quick to turn a place down.
+
+    Java tries alternatives one by one. So the trigrams are cut into a few bands, and a band's own are tried only
+    behind three characters that each occur at their position in the band.
+    """
+    cuts = [len(trigrams) * number // _BANDS for number in range(_BANDS + 1)]
+    branches = []
+    for band in (trigrams[first:end] for first, end in pairwise(cuts) if first < end):
+        classes = "".join(f"[{''.join(map(_literal, sorted(set(column))))}]" for column in zip(*band, strict=True))
+        branches.append(f"{classes}(?<={_alternatives(band)})")
+    return "|".join(branches)
+
+
 def _alternatives(words: list[str]) -> str:
     """A pattern for sorted words of one length, in which common beginnings are tested once."""
     branches = [
-        rf"\x{{{ord(first):x}}}" + _alternatives([word[1:] for word in group])
+        _literal(first) + _alternatives([word[1:] for word in group])
         for first, group in groupby(filter(None, words), key=lambda word: word[0])
     ]
     return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
+
+
+def _literal(character: str) -> str:
+    """Only ASCII is escaped, as Java measures a lookbehind in code points only if it sees one beyond 16 bits."""
+    return rf"\x{ord(character):02x}" if character.isascii() else character

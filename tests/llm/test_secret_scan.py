@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -103,6 +104,16 @@ def test_spans_equal_those_of_scanning_every_text_with_every_rule(spark, request
     assert {span.kind for row in found for span in row.spans} == SAMPLES.keys()
 
 
+@pytest.mark.parametrize("step", [1, 7, 100, 1000])
+def test_a_limited_index_is_the_full_one_without_the_other_trigrams(spark, step):
+    trigrams = ["".join(characters) for characters in product("ab]^\\\né😀", repeat=3)]
+    docs = documents(spark, enumerate("".join(trigrams[first::90]) for first in range(90)))
+    wanted = trigrams[::-step]
+    full = [row for row in trigram_index.build_index(docs).collect() if row.trigram in wanted]
+    assert {row.trigram for row in full} == set(wanted)
+    assert bag(trigram_index.build_index(docs, wanted).collect()) == bag(full)
+
+
 def test_only_candidates_of_the_index_are_verified(spark):
     docs = documents(spark, [(key, f"{SAMPLES['access']} {SAMPLES['hex']}") for key in (1, 2)])
     found = secret_scan.find_secrets(docs, index=trigram_index.build_index(docs.where("doc_id = 1")))
