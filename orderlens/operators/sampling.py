@@ -77,7 +77,7 @@ def exact_sample(rows: DataFrame, size: int, seed: int, expected_rows: int | Non
         passed = materialize(drawn.where(F.col("_draw") <= threshold))
         found = passed.count()
         if threshold >= 1 or found >= max(size, 1):
-            # Stored, or Spark would move a caller's UDF below the limit.
-            lowest = materialize(passed.orderBy("_draw", *numbered.columns).limit(size))
+            # A limit leaves one partition anyway. Saying so keeps Spark from moving a caller's UDF below it.
+            lowest = passed.orderBy("_draw", *numbered.columns).limit(size).coalesce(1)
             return lowest.select(rows.columns), found if threshold >= 1 else seen.get["rows"]
         population, room = min(population, (found + 1) / threshold), 2 * room

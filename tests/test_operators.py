@@ -173,6 +173,18 @@ def test_a_wrong_guess_of_the_size_draws_the_same_sample(facts):
     assert len({(frozenset(sample.collect()), population) for sample, population in drawn}) == 1
 
 
+def test_a_function_of_the_sample_is_given_no_other_rows(spark, facts):
+    given = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def is_named(keys):
+        given.add(len(keys))
+        return keys.is_valid()
+
+    sample, _ = sampling.exact_sample(facts, 50, seed=3)
+    assert len(sample.select(is_named("key")).collect()) == given.value == 50
+
+
 def test_logistic_fit_recovers_known_log_odds(spark):
     cells = small_frame(spark, [(0.0, 1, 1), (0.0, 0, 999), (1.0, 1, 30), (1.0, 0, 10)], "x DOUBLE, y INT, n INT")
     fit = fit_logistic(cells, ["x"], "y", "n")
