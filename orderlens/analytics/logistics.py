@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.analytics.cleaning import as_of_time, delivery_columns, delivery_measures, is_delivered
@@ -12,7 +12,7 @@ from orderlens.functions.risk import is_high_risk, is_low_rating
 from orderlens.functions.times import month_start, whole_days_between
 from orderlens.operators.joins import lookup_join
 from orderlens.operators.rows import add_up, count_copies_by, stack
-from orderlens.runtime import small_frame
+from orderlens.runtime import materialize, small_frame
 from orderlens.schemas import FEATURES, ORDER_TIMES
 
 UNDER_WAY = ("created", "invoiced", "processing", "shipped")
@@ -92,19 +92,30 @@ def scenario_features(
     """The feature rows of each scenario and of the unchanged one, from raw orders and cleaned products.
 
     A scenario delivers ``days_faster``, though never before the purchase, and promises ``days_promised_later``. Lines
-    and reviews do not depend on it and are summed once; orders are repeated for it only after they have been shuffled.
+    and reviews do not depend on it and are summed once. Orders are repeated for it after all joins, so no task holds
+    the repeats. Only an order whose rows differ in their times is repeated earlier, as a scenario may make them alike.
     """
     bought, received, promised = map(F.col, ORDER_TIMES)
-    delivered = orders.where(is_delivered()).select("order_id", *ORDER_TIMES).dropna()
-    listed = F.array(*(F.struct(*map(F.lit, each)) for each in sorted({UNCHANGED, *scenarios})))
-    repeated = count_copies_by(delivered, "order_id").select("*", F.inline(listed).alias(*SCENARIO))
-
     sooner = F.greatest(received - F.make_dt_interval("days_faster"), F.least(bought, received))
     changed = delivery_measures(bought, sooner, promised + F.make_dt_interval("days_promised_later"))
+    listed = F.array(
+        *(F.struct(*map(Column.alias, map(F.lit, each), SCENARIO)) for each in sorted({UNCHANGED, *scenarios}))
+    )
+
+    delivered = orders.where(is_delivered()).select("order_id", *ORDER_TIMES).dropna()
+    differ = F.count("*").over(Window.partitionBy("order_id")) > 1
+    counted = materialize(count_copies_by(delivered, "order_id").withColumn("differ", differ))
     groups = ("order_id", *SCENARIO, *DELIVERY)
-    deliveries = add_up([repeated.select("order_id", *SCENARIO, *changed, "copies")], *groups)
+    repeated = counted.where("differ").select("*", F.inline(listed)).select("*", *changed).repartition(*groups)
+    # Under its scenario, the times of any row of a group give that group's delivery measures.
+    merged = repeated.groupBy(*groups).agg(F.min(F.struct(*ORDER_TIMES)).alias("times"), F.sum("copies").alias("copies"))
+    merged = merged.select("order_id", "times.*", "copies", F.array(F.struct(*SCENARIO)).alias("only_in"))
+    deliveries = stack([counted.where("NOT differ").drop("differ"), merged])
+
     reviewed = deliveries.join(review_counts(reviews), "order_id").withColumn("copies", F.expr("copies * reviews"))
-    return with_baskets(reviewed, basket_sums(items, product_sums(products))).select(*SCENARIO, *FEATURES).dropna()
+    rows = with_baskets(reviewed, basket_sums(items, product_sums(products)))
+    rows = rows.select("*", F.inline(F.coalesce("only_in", listed))).select("*", *changed)
+    return rows.select(*SCENARIO, *FEATURES).dropna()
 
 
 def compare_scenarios(scored: DataFrame, scenarios: Sequence[tuple[int, int]]) -> DataFrame:

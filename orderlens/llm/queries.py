@@ -1,5 +1,7 @@
 """Ready-made corpus reports. Each takes a session and a folder with ``documents``, ``benchmark`` or ``pages``."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +68,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a checksum of those that the base rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a checksum of those that the base rules find.
+
+    A base rule's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -75,7 +80,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return _joined(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
-    return secret_scan.find_secrets(read_table(spark, folder)).select(
+    rules = [replace(rule, whole_match=rule.kind in base) for rule in secret_scan.RULES]
+    return secret_scan.find_secrets(read_table(spark, folder), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

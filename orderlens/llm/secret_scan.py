@@ -23,13 +23,15 @@ class Rule:
     """Leftmost, non-overlapping matches of a Java ``pattern`` that cannot match the empty string.
 
     The secret is the match's ``group``, which must end where the match ends; test what follows with a lookahead.
-    A match whose secret is shorter than ``min_length`` is dropped, but still uses up its text.
+    A match whose secret is shorter than ``min_length`` is dropped, but still uses up its text. The span is the
+    secret's, or with ``whole_match`` that of the match, such as an assignment with its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
@@ -123,6 +125,7 @@ def _search(text: Column, rule: Rule, number: int) -> Column:
         F.lit(number).alias("number"),
         F.lit(rule.kind).alias("kind"),
         F.lit(rule.min_length).alias("min_length"),
+        F.lit(rule.whole_match).alias("whole_match"),
         F.split(text, rule.pattern).alias("gaps"),
         F.regexp_extract_all(text, F.lit(rule.pattern), 0).alias("matches"),
         F.regexp_extract_all(text, F.lit(rule.pattern), rule.group).alias("secrets"),
@@ -138,13 +141,13 @@ def _locate(search: Column) -> Column:
         return F.when(match.endswith(search["secrets"][place]), length).otherwise(misplaced)
 
     spans = F.zip_with(
-        search["secrets"],
+        F.when(search["whole_match"], search["matches"]).otherwise(search["secrets"]),
         running_sums(F.transform(search["matches"], step)),
-        lambda secret, end: F.struct(
-            (end - F.length(secret)).alias("start"),
+        lambda covered, end: F.struct(
+            (end - F.length(covered)).alias("start"),
             search["number"].alias("number"),
             search["kind"].alias("kind"),
             end.alias("end"),
         ),
     )
-    return F.filter(spans, lambda span: span.end - span.start >= search["min_length"])
+    return F.filter(spans, lambda _, place: F.length(search["secrets"][place]) >= search["min_length"])

@@ -1,44 +1,30 @@
-"""Splitting the feature table and fitting gradient-boosted trees on it with MLlib."""
+"""Splitting the feature table and fitting gradient-boosted trees on it."""
 
 import math
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.models.ensemble import LEAF, Ensemble, Tree
+from orderlens.functions.risk import sigmoid
+from orderlens.models.binning import find_thresholds, to_blocks
+from orderlens.models.boosting import Settings, boost
+from orderlens.models.ensemble import Ensemble
+from orderlens.models.predict import margin
 from orderlens.operators.sampling import exact_split
-from orderlens.runtime import ensure_checkpoint_folder, materialize, scratch_folder
+from orderlens.runtime import materialize
 from orderlens.schemas import FEATURES, LABEL
 
 SEED = 42
 TRAIN_SHARE = 0.8
 TRAIN, VALIDATION = "train", "validation"
 
-# Candidate thresholds per feature, and the fewest rows in a leaf, which stands in for a penalty on leaf values.
-_BINS = 64
-_FEWEST_LEAF_ROWS = 20
-
-# A fit runs hundreds of short jobs. With this many rows, a task's pass over them outweighs the cost of starting it.
+# One task packs this many rows into a block, whose columns then fit the CPU cache.
 _ROWS_PER_TASK = 50_000
 _TASKS_PER_CORE = 5
 
-
-@dataclass(frozen=True)
-class Settings:
-    """How one model is fitted: its trees, their depth and step, and the shares of rows and features they see."""
-
-    n_estimators: int = 50
-    max_depth: int = 3
-    learning_rate: float = 0.1
-    subsample: float = 0.8
-    colsample_bytree: float = 0.8
-
-
 SETTINGS_SCHEMA = "n_estimators INT, max_depth INT, learning_rate DOUBLE, subsample DOUBLE, colsample_bytree DOUBLE"
 
 
@@ -68,32 +54,16 @@ def assemble(rows: DataFrame) -> DataFrame:
 class Classifier:
     """A freshly fitted model."""
 
-    def __init__(self, spark: SparkSession, fitted: GBTClassificationModel):
-        self._spark = spark
-        self._fitted = fitted.setProbabilityCol("_probabilities")
+    def __init__(self, model: Ensemble):
+        self._model = model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded ``probability`` of a low rating to rows with all nine features."""
-        probability = vector_to_array(F.col("_probabilities"))[1].alias("probability")
-        return self._fitted.transform(assemble(rows)).select(*rows.columns, probability)
+        return rows.select("*", sigmoid(margin(self._model)).alias("probability"))
 
     def to_ensemble(self, version: int = 1) -> Ensemble:
         """The same model as a table of trees, in which it is saved, served and explained."""
-        folder = f"{scratch_folder(self._spark)}/model"
-        self._fitted.save(folder)
-        nodes = sorted(self._spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect())
-        trees = []
-        for (number, own), weight in zip(groupby(nodes, lambda node: node.treeID), self._fitted.treeWeights):
-            trees.append(Tree(number, *map(list, zip(*(_tree_entry(node, weight) for node in own)))))
-        return Ensemble(tuple(trees), version)
-
-
-def _tree_entry(node: Row, weight: float) -> tuple:
-    """MLlib predicts half the log-odds and sends a value that equals the threshold left; a ``Tree`` does neither."""
-    if node.leftChild < 0:
-        return LEAF, 0.0, LEAF, LEAF, 2 * weight * node.prediction, float(node.rawCount)
-    threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
-    return node.split.featureIndex, threshold, node.leftChild, node.rightChild, 0.0, float(node.rawCount)
+        return replace(self._model, version=version)
 
 
 def task_count(rows: int) -> int:
@@ -112,28 +82,18 @@ def fits_at_once(spark: SparkSession, rows: int) -> int:
 class TrainingSet:
     """Labelled rows, prepared once for any number of fits.
 
-    MLlib samples by partition and position. The rows are therefore laid out by their content and number alone, and
-    checkpointed, so the same rows give the same model whatever the files, the cluster's size or the executors lost.
+    A tree draws its rows by block and position. The rows are therefore laid out by their content and number alone, and
+    stored, so the same rows give the same model whatever the files, the cluster's size or the executors lost.
     """
 
     def __init__(self, rows: DataFrame):
         self.size = count_both_classes(rows, "training")
-        content = ("order_id", *FEATURES, LABEL)
-        ensure_checkpoint_folder(rows.sparkSession)
-        laid_out = rows.select(*content).repartition(task_count(self.size), *content).sortWithinPartitions(*content)
-        self._rows = assemble(laid_out).select(LABEL, "features").checkpoint()
+        self._thresholds = find_thresholds(rows)
+        self._blocks = materialize(to_blocks(rows, self._thresholds, task_count(self.size)))
 
     def fit(self, settings: Settings = Settings(), seed: int = SEED) -> Classifier:
-        booster = GBTClassifier(
-            labelCol=LABEL,
-            lossType="logistic",
-            maxIter=settings.n_estimators,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.subsample,
-            featureSubsetStrategy=str(float(settings.colsample_bytree)),
-            maxBins=_BINS,
-            minInstancesPerNode=_FEWEST_LEAF_ROWS,
-            seed=seed,
-        )
-        return Classifier(self._rows.sparkSession, booster.fit(self._rows))
+        return self.fit_all([settings], seed)[0]
+
+    def fit_all(self, settings: Sequence[Settings], seed: int = SEED) -> list[Classifier]:
+        """The models that ``fit`` gives one by one, from passes over the rows that they all share."""
+        return list(map(Classifier, boost(self._blocks, self._thresholds, settings, seed)))

@@ -1,4 +1,4 @@
-"""A seeded random search for the classifier's settings. The trials are distributed fits that run side by side."""
+"""A seeded random search for the classifier's settings. The trials are distributed fits that share their passes."""
 
 import logging
 import random
@@ -8,16 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.models.evaluation import roc_auc
-from orderlens.models.training import (
-    SEED,
-    SETTINGS_SCHEMA,
-    Classifier,
-    Settings,
-    TrainingSet,
-    count_both_classes,
-    fits_at_once,
-)
-from orderlens.runtime import in_parallel, small_frame
+from orderlens.models.training import SEED, SETTINGS_SCHEMA, Classifier, Settings, TrainingSet, count_both_classes
+from orderlens.runtime import small_frame
 from orderlens.schemas import LABEL
 
 log = logging.getLogger(__name__)
@@ -84,8 +76,8 @@ def tune(train: DataFrame, validation: DataFrame, search: Search = Search()) ->
     The best AUC is slightly optimistic, because the same rows pick the winner.
     """
     validation_rows = count_both_classes(validation, "validation")
-    spark, rows, drawn = train.sparkSession, TrainingSet(train), search.draw()
-    fitted = in_parallel(spark, lambda settings: rows.fit(settings, search.seed), drawn, fits_at_once(spark, rows.size))
+    rows, drawn = TrainingSet(train), search.draw()
+    fitted = rows.fit_all(drawn, search.seed)
     aucs = _validation_aucs(validation, fitted)
     trials = tuple(Trial(number, drawn[number], fitted[number], aucs[number]) for number in range(len(drawn)))
     for trial in trials:
