@@ -34,9 +34,9 @@ SAMPLES = {
 }
 
 
-def plain_spans(text: str | None, rules=PLAIN_RULES) -> list[tuple]:
+def plain_spans(text: str | None, rules=PLAIN_RULES, whole=()) -> list[tuple]:
     found = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(0 if rule in whole else rule.group), number, rule.kind, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -149,15 +149,24 @@ def test_the_report_matches_a_plain_scan_and_runs_no_python(spark):
 
     folder, expected = data_folder("sf0.01"), []
     for doc in queries.read_table(spark, folder).collect():
-        base = plain_spans(doc.text, PLAIN_RULES[:3])
+        base = plain_spans(doc.text, PLAIN_RULES[:3], whole=PLAIN_RULES[:3])
         counts = [sum(span[0] == rule.kind for span in base) for rule in BASE_RULES]
         checksum = hashlib.sha256(listed(base).encode()).hexdigest()
-        expected.append((doc.doc_id, *counts, checksum, listed(plain_spans(doc.text))))
+        expected.append((doc.doc_id, *counts, checksum, listed(plain_spans(doc.text, whole=PLAIN_RULES[:3]))))
     report = queries.document_secrets(spark, folder)
     assert bag(report.collect()) == bag(expected)
     assert not re.search("Python|Pandas|Arrow|RDD", report._jdf.queryExecution().executedPlan().toString())
 
 
+def test_the_report_spans_a_whole_assignment_but_measures_only_its_value(spark, tmp_path):
+    rows = [(1, "😀 Token = '0123456789abcdef'"), (2, "password=" + "x" * 11), (3, "passwd:" + "x" * 12), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = {(1, 1, 0, 1): "assign:2:27,hex:11:27", (2, 0, 0, 0): "", (3, 1, 0, 0): "assign:0:19", (4, 0, 0, 0): ""}
+    assert bag(queries.document_secrets(spark, str(tmp_path)).collect()) == bag(
+        (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for counts, listed in spans.items()
+    )
+
+
 def test_redaction_keeps_the_end_of_a_text_that_is_not_valid_utf8(spark):
     # The password and the damage are made up for the test.
     damaged = b"\xf0 cut \xf0 off passwd=madeUp.madeUp and the end"
