@@ -11,7 +11,7 @@ from orderlens.analytics.features import DELIVERY, basket_sums, product_sums, re
 from orderlens.functions.risk import is_high_risk, is_low_rating
 from orderlens.functions.times import month_start, whole_days_between
 from orderlens.operators.joins import lookup_join
-from orderlens.operators.rows import add_up, count_copies_by, stack
+from orderlens.operators.rows import count_copies_by, stack
 from orderlens.runtime import materialize, small_frame
 from orderlens.schemas import FEATURES, ORDER_TIMES
 
@@ -108,7 +108,8 @@ def scenario_features(
     groups = ("order_id", *SCENARIO, *DELIVERY)
     repeated = counted.where("differ").select("*", F.inline(listed)).select("*", *changed).repartition(*groups)
     # Under its scenario, the times of any row of a group give that group's delivery measures.
-    merged = repeated.groupBy(*groups).agg(F.min(F.struct(*ORDER_TIMES)).alias("times"), F.sum("copies").alias("copies"))
+    times = F.min(F.struct(*ORDER_TIMES)).alias("times")
+    merged = repeated.groupBy(*groups).agg(times, F.sum("copies").alias("copies"))
     merged = merged.select("order_id", "times.*", "copies", F.array(F.struct(*SCENARIO)).alias("only_in"))
     deliveries = stack([counted.where("NOT differ").drop("differ"), merged])
 
