@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.models.evaluation import roc_auc
-from orderlens.models.training import SEED, Settings, TrainingSet, fits_at_once
+from orderlens.models.training import SEED, Settings, TrainingSet
 from orderlens.operators.rows import stack
 from orderlens.runtime import in_parallel, materialize, small_frame
 from orderlens.schemas import LABEL
@@ -18,7 +18,8 @@ _REPORTED = ("order_id", LABEL, "is_delayed")
 def cross_validate(features: DataFrame, settings: Settings = Settings(), folds: int = 5) -> DataFrame:
     """Predict each fold with a model fitted on the others, and add the fold's exact AUC.
 
-    Folds follow a hash of the order id, so an order's rows never stand on both sides of a fit.
+    Folds follow a hash of the order id, so an order's rows never stand on both sides of a fit. A fit caches only
+    14 bytes a row, so the folds are fitted side by side at any size, and fill the gaps between each other's jobs.
     """
     spark, fold_no = features.sparkSession, F.col("fold_no")
     rows = materialize(features.withColumn("fold_no", F.pmod(F.hash(F.lit(SEED), "order_id"), F.lit(folds))))
@@ -26,7 +27,7 @@ def cross_validate(features: DataFrame, settings: Settings = Settings(), folds:
     def predict(fold: int) -> DataFrame:
         return TrainingSet(rows.where(fold_no != fold)).fit(settings).predict(rows.where(fold_no == fold))
 
-    predicted = stack(in_parallel(spark, predict, range(folds), fits_at_once(spark, rows.count())))
+    predicted = stack(in_parallel(spark, predict, range(folds)))
     scored = materialize(predicted.select(*_REPORTED, "fold_no", "probability"))
     one_row_per_fold = roc_auc(scored, ["fold_no"]).withColumnRenamed("roc_auc", "fold_auc")
     return scored.join(F.broadcast(one_row_per_fold), "fold_no").select(*scored.columns, "fold_auc")
@@ -56,6 +57,6 @@ def backtest(dated: DataFrame, months: Sequence[date], settings: Settings = Sett
         train_rows = F.lit(earlier.size).alias("train_rows")
         return scored.select(month.alias("test_month"), train_rows, *_REPORTED, "probability")
 
-    predicted = in_parallel(spark, predict, filter(can_test, sorted(set(months))), fits_at_once(spark, rows.count()))
+    predicted = in_parallel(spark, predict, filter(can_test, sorted(set(months))))
     schema = f"test_month DATE, train_rows LONG, order_id STRING, {LABEL} INT, is_delayed INT, probability DOUBLE"
     return stack([small_frame(spark, [], schema), *predicted])
