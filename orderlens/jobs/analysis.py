@@ -70,17 +70,19 @@ def train_and_log(
 
     model_path = f"{output}/model"
     model = study.best.classifier.to_ensemble(version=len(StoredTable(spark, model_path).writes()) + 1)
-    summary = _publish(explain.summary(validation, model), f"{output}/attribution_summary")
+    points = materialize(explain.plot_points(validation, model))
+    summary = _publish(explain.summary(validation, model, points), f"{output}/attribution_summary")
     trials = _publish(study.to_frame(spark), f"{output}/trials")
     location = save_model(spark, model, model_path)
 
     findings = _findings(study, summary, len(shop.features.columns))
     findings |= dict(zip(RUN_IDENTITY, (uuid.uuid4().hex, F.current_timestamp(), location)))
     record = statistics.withColumns({name: F.lit(value) for name, value in findings.items()})
-    tables = {"attribution_summary": summary, "attribution_swarm": explain.swarm(validation, model), "trials": trials}
+    swarm = explain.swarm(validation, model, points=points)
+    tables = {"attribution_summary": summary, "attribution_swarm": swarm, "trials": trials}
 
     experiment = Experiment(spark, output, attachments)
-    run_no = experiment.log_run(record, tables | model_attachments(validation, model))
+    run_no = experiment.log_run(record, tables | model_attachments(validation, model, points))
     return Run(experiment.runs().where(F.col("run_no") == run_no).select(record.columns), trials, validation)
 
 

@@ -68,6 +68,7 @@ class Experiment:
         return compared.select("run_no", "feature", *metrics, *features.columns[2:], is_best)
 
 
-def model_attachments(rows: DataFrame, model: Ensemble) -> dict[str, DataFrame]:
-    """A model, and the points of its summary plot on some rows."""
-    return {MODEL: model.to_frame(rows.sparkSession).coalesce(1), PLOT_POINTS: explain.plot_points(rows, model)}
+def model_attachments(rows: DataFrame, model: Ensemble, points: DataFrame | None = None) -> dict[str, DataFrame]:
+    """A model, and the points of its summary plot on some rows. Pass ``points`` if they are stored already."""
+    points = explain.plot_points(rows, model) if points is None else points
+    return {MODEL: model.to_frame(rows.sparkSession).coalesce(1), PLOT_POINTS: points}

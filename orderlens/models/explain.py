@@ -53,9 +53,13 @@ def _importance_rank(size: str, *by: str) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(size), "position")).alias("importance_rank")
 
 
-def summary(rows: DataFrame, model: Ensemble) -> DataFrame:
-    """Rank the features by mean absolute attribution. ``value_correlation`` shows the direction of the effect."""
-    features = plot_points(rows, model).groupBy("position", "feature").agg(
+def summary(rows: DataFrame, model: Ensemble, points: DataFrame | None = None) -> DataFrame:
+    """Rank the features by mean absolute attribution. ``value_correlation`` shows the direction of the effect.
+
+    Pass the stored ``plot_points`` of the same rows and model to save explaining them again.
+    """
+    points = plot_points(rows, model) if points is None else points
+    features = points.groupBy("position", "feature").agg(
         F.avg(F.abs("attribution")).alias("mean_abs_attribution"),
         F.min("attribution").alias("min_attribution"),
         F.max("attribution").alias("max_attribution"),
@@ -112,13 +116,14 @@ def dependence(rows: DataFrame, model: Ensemble, bands: int = 10) -> DataFrame:
     )
 
 
-def swarm(rows: DataFrame, model: Ensemble, bins_per_unit: int = 50) -> DataFrame:
+def swarm(rows: DataFrame, model: Ensemble, bins_per_unit: int = 50, points: DataFrame | None = None) -> DataFrame:
     """What a beeswarm plot shows, for any number of rows: per feature and attribution, how many rows and their values.
 
-    Attributions go to the nearest multiple of ``1 / bins_per_unit`` log-odds.
+    Attributions go to the nearest multiple of ``1 / bins_per_unit`` log-odds. ``points`` are as in ``summary``.
     """
+    points = plot_points(rows, model) if points is None else points
     centre = F.floor(F.col("attribution") * bins_per_unit + 0.5) / bins_per_unit
-    return plot_points(rows, model).groupBy("feature", centre.alias("attribution")).agg(
+    return points.groupBy("feature", centre.alias("attribution")).agg(
         F.count("*").alias("row_count"),
         F.min("value").alias("min_value"),
         F.avg("value").alias("mean_value"),

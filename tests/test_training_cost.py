@@ -3,7 +3,8 @@
 import threading
 
 from orderlens import plans
-from orderlens.models import training
+from orderlens.models import explain, training
+from orderlens.models.tuning import Search
 
 TREES, DEPTH = 4, 2
 
@@ -19,3 +20,10 @@ def test_folds_are_fitted_side_by_side_however_many_blocks_they_fill(spark, mess
     monkeypatch.setattr(training.TrainingSet, "fit", fit_with_the_others)
     predicted = plans.training.cross_validate_classifier(spark, messy_folder, training.Settings(1, 1))
     assert predicted.dropna(subset="probability").count() == plans.tables.order_features(spark, messy_folder).count()
+
+
+def test_a_logged_run_explains_its_validation_rows_once(spark, messy_folder, monkeypatch):
+    explained, explainer = [], explain.Explainer
+    monkeypatch.setattr(explain, "Explainer", lambda model: explained.append(model) or explainer(model))
+    (trial,) = plans.training.train_and_log_model(spark, messy_folder, Search(1, (TREES, TREES))).collect()
+    assert [len(model.trees) for model in explained] == [trial.n_estimators]
