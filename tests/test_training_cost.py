@@ -1,6 +1,7 @@
 """How often training passes over its rows, which decides its time on large tables."""
 
 import threading
+import uuid
 
 from orderlens import plans
 from orderlens.models import explain, training
@@ -9,6 +10,20 @@ from orderlens.models.tuning import Search
 TREES, DEPTH = 4, 2
 
 
+def extra_jobs(spark, run):
+    """How many more Spark jobs a run needs with five trials than with one."""
+    context, counts = spark.sparkContext, []
+    for trials in (1, 5):
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        try:
+            run(Search(trials, (TREES, TREES), (DEPTH, DEPTH))).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        counts.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert counts[0] > TREES
+    return counts[1] - counts[0]
+
+
 def test_folds_are_fitted_side_by_side_however_many_blocks_they_fill(spark, messy_folder, monkeypatch):
     all_started, fit = threading.Barrier(5, timeout=120), training.TrainingSet.fit
 
@@ -27,3 +42,10 @@ def test_a_logged_run_explains_its_validation_rows_once(spark, messy_folder, mon
     monkeypatch.setattr(explain, "Explainer", lambda model: explained.append(model) or explainer(model))
     (trial,) = plans.training.train_and_log_model(spark, messy_folder, Search(1, (TREES, TREES))).collect()
     assert [len(model.trees) for model in explained] == [trial.n_estimators]
+
+
+def test_more_trials_add_no_passes_to_a_release(spark, messy_folder):
+    def release(search):
+        return plans.training.retrain_and_release(spark, messy_folder, search)
+
+    assert extra_jobs(spark, release) < TREES * DEPTH
