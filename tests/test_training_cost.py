@@ -4,8 +4,11 @@ import threading
 import uuid
 
 from orderlens import plans
+from orderlens.jobs.analysis import analyze_export
 from orderlens.models import explain, training
 from orderlens.models.tuning import Search
+from orderlens.plans.inputs import open_shop
+from tests.support import EXPORT_DATE, write_export
 
 TREES, DEPTH = 4, 2
 
@@ -49,3 +52,12 @@ def test_more_trials_add_no_passes_to_a_release(spark, messy_folder):
         return plans.training.retrain_and_release(spark, messy_folder, search)
 
     assert extra_jobs(spark, release) < TREES * DEPTH
+
+
+def test_more_trials_add_no_passes_to_the_whole_analysis(spark, messy_folder, tmp_path):
+    export = write_export(open_shop(spark, messy_folder), tmp_path / "csv")
+
+    def analyze(search):
+        return analyze_export(spark, export, str(tmp_path / str(search.trials)), EXPORT_DATE, search).record
+
+    assert extra_jobs(spark, analyze) < TREES * DEPTH
