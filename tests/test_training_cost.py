@@ -61,3 +61,7 @@ def test_more_trials_add_no_passes_to_the_whole_analysis(spark, messy_folder, tm
         return analyze_export(spark, export, str(tmp_path / str(search.trials)), EXPORT_DATE, search).record
 
     assert extra_jobs(spark, analyze) < TREES * DEPTH
+
+
+def test_more_trials_need_no_more_passes_to_find_the_best(spark, messy_folder):
+    assert extra_jobs(spark, lambda search: plans.training.best_trial(spark, messy_folder, search)) < TREES * DEPTH
