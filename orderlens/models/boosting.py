@@ -5,8 +5,9 @@ feature and bin for the next level of every model at once, so a search needs no
 those sums reach the driver, and their size does not depend on the number of rows.
 """
 
+import gc
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -33,6 +34,9 @@ _MOST_SUMS_AT_DRIVER = 64
 _JOBS_PER_UPDATE = 6
 _UPDATES_PER_CHECKPOINT = 20
 
+# A Python worker holds more objects than this only once it has loaded large libraries.
+_MANY_OBJECTS = 20_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -61,12 +65,15 @@ def boost(
                 return [Ensemble(tuple(fit.trees)) for fit in fits.values()]
             if job % _JOBS_PER_UPDATE == 0:
                 finished = context.broadcast({key: fit.take_finished() for key, fit in growing.items()})
-                scored = scored.map(partial(_update, finished)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+                draws = {draw for fit in growing.values() for draw in fit.next_draws(_JOBS_PER_UPDATE)}
+                scored = scored.map(partial(_update, finished, draws)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
                 cached.append(scored)
                 if job % (_JOBS_PER_UPDATE * _UPDATES_PER_CHECKPOINT) == 0:
                     scored.checkpoint()
-            histograms = scored.map(partial(_histograms, {key: fit.next_level() for key, fit in growing.items()}))
-            for key, sums in histograms.treeReduce(_add, 1 if tasks <= _MOST_SUMS_AT_DRIVER else 2).items():
+            levels = {key: fit.next_level() for key, fit in growing.items()}
+            histograms = scored.mapPartitions(partial(_histograms, levels))
+            totals = histograms.reduce(_add) if tasks <= _MOST_SUMS_AT_DRIVER else histograms.treeReduce(_add)
+            for key, sums in totals.items():
                 fits[key].grow(sums)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
@@ -96,10 +103,18 @@ class _Fit:
         finished, self._finished = self._finished, []
         return finished
 
+    def next_draws(self, levels: int) -> list[tuple]:
+        """Seed, number and row share of the trees that so many further levels belong to, if none of them ends early."""
+        ahead = math.ceil((self._depth + levels) / max(self._settings.max_depth, 1))
+        numbers = range(len(self.trees), self._settings.n_estimators)[:ahead]
+        return [(self._seed, number + 1, self._settings.subsample) for number in numbers]
+
     def next_level(self) -> tuple:
         """What ``_histograms`` needs. Of two siblings only the smaller is summed; the other is their parent's rest."""
-        draw = (self._seed, len(self.trees) + 1)
-        return self._finished, draw, self._settings.subsample, self._splits, self._level[::2]
+        wanted = {node: slot for slot, node in enumerate(self._level[::2])}
+        branches, marked = _mark_leaves(self._splits, wanted)
+        slots = np.array([wanted.get(node, 0) for node in marked])
+        return self._finished, self.next_draws(1)[0], branches if self._splits else None, slots
 
     def grow(self, sums: np.ndarray) -> None:
         """Split each node of the level where that lowers the residuals' variance most, among its share of features."""
@@ -138,56 +153,122 @@ class _Fit:
         for node, (feature, last_bin, child) in self._splits.items():
             nodes[node] = (feature, self._thresholds[feature][last_bin], child, child + 1, 0.0)
         self.trees.append(Tree(len(self.trees), *map(list, zip(*nodes)), covers.tolist()))
-        self._finished.append((self._splits, values.astype(np.float32)))
+        branches, marked = _mark_leaves(self._splits)
+        self._finished.append((branches, values[marked].astype(np.float32)))
+
+
+def _mark_leaves(splits: dict, wanted: dict | None = None) -> tuple[tuple | int, list[int]]:
+    """A tree as nested feature, bin, left and right, with leaf marks that rise to the right, and each mark's node.
+
+    If some leaves are ``wanted``, exactly those get odd marks.
+    """
+    marked = []
+
+    def branch(node: int) -> tuple | int:
+        if node in splits:
+            feature, last_bin, child = splits[node]
+            return feature, last_bin, branch(child), branch(child + 1)
+        marked.extend([node] * (2 if wanted and len(marked) % 2 != (node in wanted) else 1))
+        return len(marked) - 1
+
+    return branch(0), marked
 
 
 def _unpack(keys: list[int], block: Row) -> tuple:
-    """A block's number, its bins by feature and row, its labels as -1 and 1, and each model's scores."""
+    """A block's number, its bins by feature and row, its labels as -1 and 1, each model's scores, and its draws."""
     signs = 2 * np.frombuffer(block.labels, np.int8) - 1
     bins = np.frombuffer(block.bins, np.uint8).reshape(-1, len(signs))
-    return block.block, bins, signs, dict.fromkeys(keys, np.float32(0))
+    return block.block, bins, signs, dict.fromkeys(keys, np.zeros(len(signs), np.float32)), {}
+
+
+def _update(finished: Broadcast, draws: set[tuple], block: tuple) -> tuple:
+    number, bins, signs, scores, _ = block
+    scores = {key: _with_trees(scores[key], trees, bins) for key, trees in finished.value.items()}
+    return number, bins, signs, scores, {draw: _drawn(block, draw) for draw in draws}
 
 
-def _update(finished: Broadcast, block: tuple) -> tuple:
-    number, bins, signs, scores = block
-    return number, bins, signs, {key: _with_trees(scores[key], trees, bins) for key, trees in finished.value.items()}
+def _drawn(block: tuple, draw: tuple) -> np.ndarray:
+    """One bit per row, set if a tree sees it. The block keeps these bits for all levels of the tree."""
+    (number, _, signs, _, kept), (*seed, share) = block, draw
+    if draw in kept:
+        return kept[draw]
+    return np.packbits(np.random.default_rng([*seed, number]).random(len(signs), np.float32) < share)
 
 
 def _with_trees(scores: np.ndarray, trees: list[tuple], bins: np.ndarray) -> np.ndarray:
-    for splits, values in trees:
-        nodes = np.arange(len(values), dtype=np.min_scalar_type(len(values)))
-        scores = scores + values.take(_route(bins, splits, nodes))
+    for branches, values in trees:
+        scores = scores + values.take(_route(list(bins), branches, np.min_scalar_type(len(values)).type))
     return scores
 
 
-def _route(bins: np.ndarray, splits: dict, marks: np.ndarray, node: int = 0) -> np.ndarray:
-    """For each row, the mark of the leaf that it reaches. Bit operations choose much faster than ``np.where``."""
-    if node not in splits:
-        return marks[node]
-    feature, last_bin, child = splits[node]
-    left, right = _route(bins, splits, marks, child), _route(bins, splits, marks, child + 1)
-    return right ^ ((bins[feature] <= last_bin).view(np.uint8) * (left ^ right))
-
-
-def _histograms(levels: dict[int, tuple], block: tuple) -> dict[int, np.ndarray]:
-    """For each model, by wanted node, feature and bin: the number of the tree's rows and the sum of their residuals."""
-    (number, bins, signs, scores), draws, histograms = block, {}, {}
-    for key, (finished, draw, share, splits, wanted) in levels.items():
-        if draw not in draws:
-            draws[draw] = np.random.default_rng([*draw, number]).random(len(signs), np.float32)
-        marks = np.full(2 * len(splits) + 1, len(wanted), np.min_scalar_type(len(wanted)))
-        marks[wanted] = range(len(wanted))
-        slots = np.broadcast_to(_route(bins, splits, marks), len(signs))
-        rows = np.flatnonzero((slots < len(wanted)) & (draws[draw] < share))
-
-        residuals = (signs - np.tanh(_with_trees(scores[key], finished, bins))).take(rows)
-        units, first_cells = np.rint(residuals * _UNITS).astype(float), slots.take(rows).astype(np.intp) * BINS
-        sums = histograms[key] = np.empty((len(wanted), len(bins), BINS, 2))
-        for feature, column in enumerate(bins):
-            cells = first_cells + column.take(rows)
-            for part, weights in enumerate((None, units)):
-                sums[:, feature, :, part] = np.bincount(cells, weights, len(wanted) * BINS).reshape(-1, BINS)
-    return histograms
+def _route(columns: list[np.ndarray], branches: tuple | int, mark_type: type) -> np.ndarray:
+    """For each row, the mark of the leaf that it reaches. Arithmetic chooses much faster than ``np.where``."""
+    if isinstance(branches, int):
+        return mark_type(branches)
+    feature, last_bin, left, right = branches
+    goes_right = (columns[feature] > last_bin).view(np.uint8)
+    if isinstance(left, int) and right == left + 1:
+        return goes_right + mark_type(left)
+    return np.maximum(_route(columns, left, mark_type), goes_right * _route(columns, right, mark_type))
+
+
+def _histograms(levels: dict[int, tuple], blocks: Iterator[tuple]) -> Iterator[dict[int, np.ndarray]]:
+    """For each model, by wanted node, feature and bin: the number of the tree's rows and the sum of their residuals.
+
+    A root holds most rows, so it is summed for two features at a time. Below it, only the wanted rows are scored.
+    """
+    _settle_worker()
+    roots, nodes = {}, {}
+    for block in blocks:
+        (_, bins, signs, scores, _), pairs = block, None
+        for key, (finished, draw, branches, slots) in levels.items():
+            drawn = np.unpackbits(_drawn(block, draw), count=len(signs))
+            if branches is None:
+                cells = pairs = pairs or _paired(bins)
+                weights = _weights(signs, _with_trees(scores[key], finished, bins), drawn)
+                tables, size = roots, BINS * BINS
+            else:
+                marks = _route(list(bins), branches, np.min_scalar_type(len(slots)).type)
+                rows = np.flatnonzero((marks & drawn) > 0)
+                own = bins.take(rows, axis=1)
+                cells = (slots * BINS).take(marks.take(rows)) + own
+                weights = _weights(signs.take(rows), _with_trees(scores[key].take(rows), finished, own), 1)
+                tables, size = nodes, (slots.max() + 1) * BINS
+            if key not in tables:
+                tables[key] = np.zeros((len(cells), size), complex)
+            for table, column in zip(tables[key], cells):
+                np.add.at(table, column, weights)
+
+    sums = {key: _unpaired(table)[None, : len(bins)] for key, table in roots.items()}
+    sums |= {key: table.reshape(len(table), -1, BINS).swapaxes(0, 1) for key, table in nodes.items()}
+    if sums:
+        yield {key: np.stack([both.real, both.imag], axis=-1) for key, both in sums.items()}
+
+
+def _settle_worker() -> None:
+    """Exempt loaded libraries from the full garbage collection after each task, which can outlast the task itself."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
+def _weights(signs: np.ndarray, scores: np.ndarray, drawn: np.ndarray | int) -> np.ndarray:
+    """Each row's count and residual as the two parts of a complex number, so that one addition sums both."""
+    weights = np.empty(len(signs), complex)
+    weights.real, weights.imag = drawn, np.rint((signs - np.tanh(scores)) * _UNITS) * drawn
+    return weights
+
+
+def _paired(bins: np.ndarray) -> list[np.ndarray]:
+    """For every two features, each row's cell in the square of their bins. An odd last one is paired with itself."""
+    seconds = [*bins[1::2], bins[-1]]
+    return [(first * np.uint16(BINS) + second).astype(np.intp) for first, second in zip(bins[::2], seconds)]
+
+
+def _unpaired(table: np.ndarray) -> np.ndarray:
+    """Sums by feature and bin, from those by ``_paired`` cell."""
+    squares = table.reshape(-1, BINS, BINS)
+    return np.stack([squares.sum(axis=2), squares.sum(axis=1)], axis=1).reshape(-1, BINS)
 
 
 def _add(some: dict[int, np.ndarray], others: dict[int, np.ndarray]) -> dict[int, np.ndarray]:

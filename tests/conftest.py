@@ -1,5 +1,7 @@
+import numpy as np
 import pytest
 
+from orderlens.models import boosting
 from orderlens.runtime import build_session, session_settings
 from tests import made_up
 from tests.support import AS_IF_LARGE, SAMPLE_SETTINGS
@@ -28,6 +30,20 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def generators(spark, monkeypatch):
+    """Counts the booster's random generators: one per model, and one whenever a task draws rows from a block."""
+    started = spark.sparkContext.accumulator(0)
+
+    class CountingNumpy:
+        def __getattr__(self, name):
+            started.add(name == "random")
+            return getattr(np, name)
+
+    monkeypatch.setattr(boosting, "np", CountingNumpy())
+    return started
+
+
 @pytest.fixture(scope="session")
 def messy_folder(spark, tmp_path_factory):
     return made_up.write_shop(spark, tmp_path_factory.mktemp("messy"), made_up.messy_tables())

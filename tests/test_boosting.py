@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from orderlens.models import training
+from orderlens.models import boosting, training
 from orderlens.models.binning import BINS, find_thresholds
 from orderlens.models.training import Settings, TrainingSet
 from orderlens.runtime import materialize, small_frame
@@ -70,3 +70,35 @@ def test_bins_hold_one_value_each_or_about_equally_many_rows(rows):
         sizes, kinds = np.bincount(np.searchsorted(borders, table[feature], "right")), table[feature].nunique()
         assert sizes.all() and len(sizes) <= BINS
         assert len(sizes) == kinds if kinds <= BINS else sizes.max() < 2 * SIZE / BINS
+
+
+def test_rows_are_drawn_once_per_tree_and_not_for_each_level(in_many_blocks, generators):
+    in_many_blocks.fit(Settings(4, 4))
+    assert generators.value == 1 + 4 * SIZE // 250
+
+
+def test_sums_that_are_added_on_executors_give_the_same_model(in_many_blocks, monkeypatch):
+    expected = in_many_blocks.fit(Settings(2, 3)).to_ensemble()
+    monkeypatch.setattr(boosting, "_MOST_SUMS_AT_DRIVER", 0)
+    assert in_many_blocks.fit(Settings(2, 3)).to_ensemble() == expected
+
+
+def test_trees_that_end_early_draw_the_same_rows(in_many_blocks):
+    models = [in_many_blocks.fit(Settings(8, depth, subsample=0.02)).to_ensemble() for depth in (0, 9)]
+    stumps, stunted = ([tree.node_cover[0] for tree in model.trees] for model in models)
+    assert stumps == stunted and len(set(stumps)) > 1
+
+
+@pytest.mark.parametrize("depth", [1, 7, 8, 9])
+def test_rows_reach_their_leaves_in_trees_with_more_marks_than_a_byte_holds(depth):
+    dice, inner = np.random.default_rng(depth), 2**depth - 1
+    bins = dice.integers(BINS, size=(len(FEATURES), 2000), dtype=np.uint8)
+    splits = {node: ((node + 1).bit_length() - 1, int(dice.integers(20, 44)), 2 * node + 1) for node in range(inner)}
+    wanted = dict.fromkeys(left + int(dice.integers(2)) for left in range(inner, 2 * inner, 2))
+    expected = np.zeros(2000, int)
+    for node, (feature, last_bin, child) in splits.items():
+        expected = np.where(expected == node, child + (bins[feature] > last_bin), expected)
+    branches, marked = boosting._mark_leaves(splits, wanted)
+    marks = boosting._route(list(bins), branches, np.min_scalar_type(len(marked)).type)
+    assert np.take(marked, marks).tolist() == expected.tolist()
+    assert (marks % 2 == 1).tolist() == [node in wanted for node in expected]
