@@ -104,9 +104,8 @@ class _Fit:
         return finished
 
     def next_draws(self, levels: int) -> list[tuple]:
-        """Seed, number and row share of the trees that so many further levels belong to, if none of them ends early."""
-        ahead = math.ceil((self._depth + levels) / max(self._settings.max_depth, 1))
-        numbers = range(len(self.trees), self._settings.n_estimators)[:ahead]
+        """Seed, number and row share of all trees that so many further levels can belong to, as any may end early."""
+        numbers = range(len(self.trees), self._settings.n_estimators)[:levels]
         return [(self._seed, number + 1, self._settings.subsample) for number in numbers]
 
     def next_level(self) -> tuple:

@@ -65,3 +65,8 @@ def test_more_trials_add_no_passes_to_the_whole_analysis(spark, messy_folder, tm
 
 def test_more_trials_need_no_more_passes_to_find_the_best(spark, messy_folder):
     assert extra_jobs(spark, lambda search: plans.training.best_trial(spark, messy_folder, search)) < TREES * DEPTH
+
+
+def test_the_best_trial_is_found_with_one_draw_of_rows_per_tree(spark, messy_folder, generators):
+    assert plans.training.best_trial(spark, messy_folder, Search(2, (TREES, TREES))).count() == 1
+    assert generators.value == 2 * (1 + TREES)
