@@ -70,3 +70,8 @@ def test_more_trials_need_no_more_passes_to_find_the_best(spark, messy_folder):
 def test_the_best_trial_is_found_with_one_draw_of_rows_per_tree(spark, messy_folder, generators):
     assert plans.training.best_trial(spark, messy_folder, Search(2, (TREES, TREES))).count() == 1
     assert generators.value == 2 * (1 + TREES)
+
+
+def test_a_release_draws_its_rows_once_per_tree(spark, messy_folder, generators):
+    plans.training.retrain_and_release(spark, messy_folder, Search(1, (TREES, TREES)))
+    assert generators.value == 1 + TREES
