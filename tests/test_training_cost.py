@@ -75,3 +75,9 @@ def test_the_best_trial_is_found_with_one_draw_of_rows_per_tree(spark, messy_fol
 def test_a_release_draws_its_rows_once_per_tree(spark, messy_folder, generators):
     plans.training.retrain_and_release(spark, messy_folder, Search(1, (TREES, TREES)))
     assert generators.value == 1 + TREES
+
+
+def test_the_whole_analysis_draws_its_rows_once_per_tree(spark, messy_folder, tmp_path, generators):
+    export = write_export(open_shop(spark, messy_folder), tmp_path / "csv")
+    analyze_export(spark, export, str(tmp_path / "output"), EXPORT_DATE, Search(1, (TREES, TREES)))
+    assert generators.value == 1 + TREES
