@@ -20,7 +20,7 @@ from orderlens.models.evaluation import compare_versions
 from orderlens.models.experiments import Experiment, model_attachments
 from orderlens.models.training import TRAIN, VALIDATION, side, split
 from orderlens.models.tuning import Search, Study, tune
-from orderlens.runtime import materialize
+from orderlens.runtime import materialize, meanwhile
 from orderlens.shop import Shop
 from orderlens.sources.stored import StoredTable
 
@@ -63,9 +63,10 @@ def train_and_log(
     next version number in ``output``. Copies of the run's tables and the data of its summary plot go to
     ``attachments``; if that fails, the model and the record still stand.
     """
-    statistics = materialize(review_statistics(shop.review_sample))
-    rows = split(shop.features)
-    validation = materialize(side(rows, VALIDATION))
+    with meanwhile(spark, lambda: materialize(review_statistics(shop.review_sample))) as measuring:
+        rows = split(shop.features)
+        validation = materialize(side(rows, VALIDATION))
+    statistics = measuring.result()
     study = tune(side(rows, TRAIN), validation, search)
 
     model_path = f"{output}/model"

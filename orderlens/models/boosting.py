@@ -7,13 +7,17 @@ those sums reach the driver, and their size does not depend on the number of row
 
 import gc
 import math
+import pickle
+import socket
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
+from ipaddress import ip_address
 from itertools import count
 
 import numpy as np
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -30,6 +34,10 @@ _UNITS = 1 << 20
 _MOST_BLOCKS_PER_TASK = 64
 _MOST_SUMS_AT_DRIVER = 64
 
+# Features are summed jointly, with one addition per row, while the table of their combined bins fits the CPU cache.
+_MOST_CELLS_PER_NODE = BINS * BINS
+_MOST_CELLS = 1 << 14
+
 # How often finished trees are added to the cached scores, and how often the lineage of that cache is cut.
 _JOBS_PER_UPDATE = 6
 _UPDATES_PER_CHECKPOINT = 20
@@ -58,7 +66,8 @@ def boost(
     waves = math.ceil(size / (context.defaultParallelism * _MOST_BLOCKS_PER_TASK))
     tasks = min(size, waves * context.defaultParallelism)
     scored = blocks.repartitionById(tasks, F.col("block") % tasks).rdd.map(partial(_unpack, list(fits)))
-    cached = []
+    widths, cached = [len(borders) + 1 for borders in thresholds], []
+    code = cloudpickle.dumps(partial(_histograms, widths))
     try:
         for job in count():
             if not (growing := {key: fit for key, fit in fits.items() if not fit.is_done}):
@@ -71,10 +80,10 @@ def boost(
                 if job % (_JOBS_PER_UPDATE * _UPDATES_PER_CHECKPOINT) == 0:
                     scored.checkpoint()
             levels = {key: fit.next_level() for key, fit in growing.items()}
-            histograms = scored.mapPartitions(partial(_histograms, levels))
+            histograms = scored.mapPartitions(partial(_call, code, levels))
             totals = histograms.reduce(_add) if tasks <= _MOST_SUMS_AT_DRIVER else histograms.treeReduce(_add)
             for key, sums in totals.items():
-                fits[key].grow(sums)
+                fits[key].grow(_by_feature(sums, widths))
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -112,7 +121,7 @@ class _Fit:
         """What ``_histograms`` needs. Of two siblings only the smaller is summed; the other is their parent's rest."""
         wanted = {node: slot for slot, node in enumerate(self._level[::2])}
         branches, marked = _mark_leaves(self._splits, wanted)
-        slots = np.array([wanted.get(node, 0) for node in marked])
+        slots = np.array([wanted.get(node, 0) for node in marked], _cell_type(len(wanted)))
         return self._finished, self.next_draws(1)[0], branches if self._splits else None, slots
 
     def grow(self, sums: np.ndarray) -> None:
@@ -173,6 +182,11 @@ def _mark_leaves(splits: dict, wanted: dict | None = None) -> tuple[tuple | int,
     return branch(0), marked
 
 
+def _call(code: bytes, *arguments: object) -> object:
+    """Call a function that was pickled once, with all its helpers, instead of once for each of many short jobs."""
+    return pickle.loads(code)(*arguments)
+
+
 def _unpack(keys: list[int], block: Row) -> tuple:
     """A block's number, its bins by feature and row, its labels as -1 and 1, each model's scores, and its draws."""
     signs = 2 * np.frombuffer(block.labels, np.int8) - 1
@@ -196,7 +210,7 @@ def _drawn(block: tuple, draw: tuple) -> np.ndarray:
 
 def _with_trees(scores: np.ndarray, trees: list[tuple], bins: np.ndarray) -> np.ndarray:
     for branches, values in trees:
-        scores = scores + values.take(_route(list(bins), branches, np.min_scalar_type(len(values)).type))
+        scores = scores + _pick(values, _route(list(bins), branches, np.min_scalar_type(len(values)).type))
     return scores
 
 
@@ -211,46 +225,54 @@ def _route(columns: list[np.ndarray], branches: tuple | int, mark_type: type) ->
     return np.maximum(_route(columns, left, mark_type), goes_right * _route(columns, right, mark_type))
 
 
-def _histograms(levels: dict[int, tuple], blocks: Iterator[tuple]) -> Iterator[dict[int, np.ndarray]]:
-    """For each model, by wanted node, feature and bin: the number of the tree's rows and the sum of their residuals.
+def _histograms(widths: list[int], levels: dict[int, tuple], blocks: Iterator[tuple]) -> Iterator[dict]:
+    """For each model, by wanted node and then by the bins of all features in a row: the sum of the ``_weights``.
 
-    A root holds most rows, so it is summed for two features at a time. Below it, only the wanted rows are scored.
+    The roots of all models share their rows' cells. Below a root, only the wanted rows are scored.
     """
     _settle_worker()
-    roots, nodes = {}, {}
+    tables = {key: _joint_tables(widths, int(slots.max()) + 1) for key, (*_, slots) in levels.items()}
     for block in blocks:
-        (_, bins, signs, scores, _), pairs = block, None
+        (_, bins, signs, scores, _), at_root = block, None
         for key, (finished, draw, branches, slots) in levels.items():
             drawn = np.unpackbits(_drawn(block, draw), count=len(signs))
             if branches is None:
-                cells = pairs = pairs or _paired(bins)
+                cells = at_root = at_root or [_cells(slots[0], bins, widths, group) for group in tables[key]]
                 weights = _weights(signs, _with_trees(scores[key], finished, bins), drawn)
-                tables, size = roots, BINS * BINS
             else:
                 marks = _route(list(bins), branches, np.min_scalar_type(len(slots)).type)
                 rows = np.flatnonzero((marks & drawn) > 0)
-                own = bins.take(rows, axis=1)
-                cells = (slots * BINS).take(marks.take(rows)) + own
-                weights = _weights(signs.take(rows), _with_trees(scores[key].take(rows), finished, own), 1)
-                tables, size = nodes, (slots.max() + 1) * BINS
-            if key not in tables:
-                tables[key] = np.zeros((len(cells), size), complex)
-            for table, column in zip(tables[key], cells):
-                np.add.at(table, column, weights)
-
-    sums = {key: _unpaired(table)[None, : len(bins)] for key, table in roots.items()}
-    sums |= {key: table.reshape(len(table), -1, BINS).swapaxes(0, 1) for key, table in nodes.items()}
-    if sums:
-        yield {key: np.stack([both.real, both.imag], axis=-1) for key, both in sums.items()}
+                own, nodes = _pick(bins, rows), _pick(slots, _pick(marks, rows))
+                cells = (_cells(nodes, own, widths, group) for group in tables[key])
+                weights = _weights(_pick(signs, rows), _with_trees(_pick(scores[key], rows), finished, own), 1)
+            for table, column in zip(tables[key].values(), cells):
+                np.add.at(table.ravel(), column, weights)
+    yield {key: _margins(own) for key, own in tables.items()}
 
 
 def _settle_worker() -> None:
-    """Exempt loaded libraries from the full garbage collection after each task, which can outlast the task itself."""
-    if len(gc.get_objects()) > _MANY_OBJECTS:
+    """Spare a reused Python worker two waits after every task, each of which can outlast the task itself.
+
+    Loaded libraries are exempted from the full garbage collection. And TCP is told to hand the last bytes of the sums
+    to the executor at once, which it otherwise holds back for some 40 ms in the hope of more.
+    """
+    held = gc.get_objects()
+    if len(held) > _MANY_OBJECTS or not gc.get_freeze_count():
+        _send_at_once(held)
+        del held
         gc.collect()
         gc.freeze()
 
 
+def _send_at_once(objects: list) -> None:
+    """Switch off Nagle's algorithm for those of the objects that are TCP connections within this machine."""
+    for connection in (each for each in objects if type(each) is socket.socket):
+        with suppress(OSError, ValueError):
+            is_internet = connection.family in (socket.AF_INET, socket.AF_INET6)
+            if is_internet and ip_address(connection.getpeername()[0]).is_loopback:
+                connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
+
+
 def _weights(signs: np.ndarray, scores: np.ndarray, drawn: np.ndarray | int) -> np.ndarray:
     """Each row's count and residual as the two parts of a complex number, so that one addition sums both."""
     weights = np.empty(len(signs), complex)
@@ -258,16 +280,48 @@ def _weights(signs: np.ndarray, scores: np.ndarray, drawn: np.ndarray | int) ->
     return weights
 
 
-def _paired(bins: np.ndarray) -> list[np.ndarray]:
-    """For every two features, each row's cell in the square of their bins. An odd last one is paired with itself."""
-    seconds = [*bins[1::2], bins[-1]]
-    return [(first * np.uint16(BINS) + second).astype(np.intp) for first, second in zip(bins[::2], seconds)]
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Entries along the last axis. No place is out of range, and wrapping is quicker than checking for that."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
+def _joint_tables(widths: list[int], nodes: int) -> dict[tuple, np.ndarray]:
+    """The features in few groups, each with an empty table by node and by the bin of each of its features."""
+    room, groups = min(_MOST_CELLS_PER_NODE, _MOST_CELLS // nodes), {}
+    for feature in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        group = next((group for group, shape in groups.items() if math.prod(shape) * widths[feature] <= room), ())
+        groups[(*group, feature)] = (*groups.pop(group, ()), widths[feature])
+    return {group: np.zeros((nodes, *shape), complex) for group, shape in groups.items()}
+
+
+def _cell_type(nodes: int) -> np.dtype:
+    """A narrow integer type that holds every place in the ``_joint_tables`` for so many nodes."""
+    return np.min_scalar_type(max(_MOST_CELLS, nodes * BINS))
+
+
+def _cells(nodes: np.ndarray, bins: np.ndarray, widths: list[int], group: tuple) -> np.ndarray:
+    """Each row's place in the flattened table of a group of features."""
+    cells = nodes
+    for feature in group:
+        cells = cells * widths[feature] + bins[feature].astype(nodes.dtype)
+    return cells.astype(np.intp)
+
+
+def _margins(tables: dict[tuple, np.ndarray]) -> np.ndarray:
+    """By node, the sums for the bins of one feature after another, from ``_joint_tables``."""
+    sums = {
+        feature: np.einsum(table, range(table.ndim), [0, axis])
+        for group, table in tables.items()
+        for axis, feature in enumerate(group, 1)
+    }
+    return np.hstack([sums[feature] for feature in sorted(sums)])
 
 
-def _unpaired(table: np.ndarray) -> np.ndarray:
-    """Sums by feature and bin, from those by ``_paired`` cell."""
-    squares = table.reshape(-1, BINS, BINS)
-    return np.stack([squares.sum(axis=2), squares.sum(axis=1)], axis=1).reshape(-1, BINS)
+def _by_feature(sums: np.ndarray, widths: list[int]) -> np.ndarray:
+    """The number of rows and the sum of their residuals by node, feature and bin, from ``_margins``."""
+    table = np.zeros((len(sums), len(widths), BINS), complex)
+    table[:, np.arange(BINS) < np.array(widths)[:, None]] = sums
+    return np.stack([table.real, table.imag], axis=-1)
 
 
 def _add(some: dict[int, np.ndarray], others: dict[int, np.ndarray]) -> dict[int, np.ndarray]:

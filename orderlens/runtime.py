@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
@@ -130,3 +130,10 @@ def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T],
     with ThreadPoolExecutor(threads) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], R]) -> Iterator[Future[R]]:
+    """Run Spark jobs beside those of a ``with`` block, in the caller's job group. The block's end waits for them."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(work))

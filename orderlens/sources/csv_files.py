@@ -3,10 +3,11 @@
 A field that begins with a quote runs to its closing quote, over commas, doubled quotes and line breaks. In any other
 field a quote is an ordinary character. Records end in LF or CRLF, and empty lines are skipped.
 
-Spark's reader cannot split a file with line breaks in its fields, so files are read once as plain lines. A task cannot
-know whether its split begins inside a quoted field. It follows both possibilities until they agree, which the next
-quoted field usually brings about. One short row per split then settles which was true, and only the pieces of records
-that cross a split's border are shuffled.
+Spark's reader cannot split a file with line breaks in its fields, so files are read as plain lines. If a quick scan
+finds every line to be a whole record, they are parsed straight from the files. Otherwise a task cannot know whether
+its split begins inside a quoted field. It follows both possibilities until they agree, which the next quoted field
+usually brings about. One short row per split then settles which was true, and only the pieces of records that cross a
+split's border are shuffled.
 """
 
 import csv
@@ -31,6 +32,7 @@ _MAX_RECORD_BYTES = 16 << 20
 _QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED}"|(?!")[^,]*+)'
 _LEAVES_OPEN = rf"\A(?:{_FIELD}[^,]*+,)*+{_QUOTED}\z"
+_BLANK = ("", "\r")
 
 _PIECES = "file STRING, split BIGINT, if_open BOOLEAN, kind STRING, size BIGINT, text STRING"
 
@@ -40,10 +42,14 @@ class CsvFiles:
 
     def __init__(self, spark: SparkSession, path: str | list[str]):
         limit = int(spark.conf.get(MAX_RECORD_BYTES_SETTING, str(_MAX_RECORD_BYTES)))
-        self._pieces = pieces = materialize(_lines(spark, path).mapInArrow(lambda lines: _cut(lines, limit), _PIECES))
-        described = pieces.where("kind = 'header' OR (kind = 'end' AND (split > 0 OR size > 0)) OR kind = 'long'")
-        found = dict(described.groupBy(F.when(F.col("kind") == "header", F.col("text"))).agg(F.min("file")).collect())
-        self._records = _settled(pieces, limit) if found.pop(None, None) else pieces.where("kind = 'record'")
+        lines, kind, text = _lines(spark, path), F.col("kind"), F.col("text")
+        if found := _header_of_whole_lines(lines, limit):
+            self._records = lines.where(~text.isin(*_BLANK, *found))
+        else:
+            self._pieces = pieces = materialize(lines.mapInArrow(lambda batches: _cut(batches, limit), _PIECES))
+            described = pieces.where("kind = 'header' OR (kind = 'end' AND (split > 0 OR size > 0)) OR kind = 'long'")
+            found = dict(described.groupBy(F.when(kind == "header", text)).agg(F.min("file")).collect())
+            self._records = _settled(pieces, limit) if found.pop(None, None) else pieces.where(kind == "record")
         if not found:
             raise ValueError(f"{path} holds no CSV header.")
         self._names = {header: next(csv.reader([header])) for header in sorted(found, key=found.get)}
@@ -100,6 +106,20 @@ def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+def _header_of_whole_lines(lines: DataFrame, limit: int) -> dict[str, str]:
+    """The header with its first file, if all files begin with it, none repeats it and no line leaves a quote open."""
+    text, place = F.col("text"), F.col("place")
+    (header,) = lines.select(F.when(F.octet_length(text) < limit, text)).first() or [None]
+    if header in (None, *_BLANK):
+        return {}
+    repeats, leads = F.count_if(text == header), F.min(F.when(text == header, place)) == F.min(place)
+    regular = ~F.bool_or("opens") & F.when(F.col("split") == 0, (repeats == 1) & leads).otherwise(repeats == 0)
+    numbered = lines.withColumn("place", F.monotonically_increasing_id())
+    splits = numbered.groupBy("file", "split").agg(regular.alias("regular"))
+    all_regular, first_file = splits.agg(F.bool_and("regular"), F.min("file")).first()
+    return {header: first_file} if all_regular else {}
+
+
 class _Reading:
     """A split's lines as pieces, supposing that it begins inside a quoted field, or that it does not.
 
@@ -138,7 +158,7 @@ class _Reading:
             sizes = pc.add(pc.binary_length(records), 1)
             if (sizes.to_numpy()[np.diff(ends, prepend=start) > 1] > self.limit).any():
                 yield self._pieces("long", [self.limit + 1], [None])
-            filled = pc.invert(pc.is_in(records, pa.array(["", "\r"])))
+            filled = pc.invert(pc.is_in(records, pa.array(_BLANK)))
             yield self._pieces("record", sizes.filter(filled), records.filter(filled))
             start = ends[-1]
         self._hold(texts[start:])

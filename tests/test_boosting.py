@@ -1,6 +1,8 @@
 """The booster against a plain one that tries every split, on rows that are made up for the tests."""
 
 import random
+import socket
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -102,3 +104,32 @@ def test_rows_reach_their_leaves_in_trees_with_more_marks_than_a_byte_holds(dept
     marks = boosting._route(list(bins), branches, np.min_scalar_type(len(marked)).type)
     assert np.take(marked, marks).tolist() == expected.tolist()
     assert (marks % 2 == 1).tolist() == [node in wanted for node in expected]
+
+
+@pytest.mark.parametrize("nodes, additions", [(1, 4), (16, 6), (2000, 8)])
+def test_features_that_are_summed_jointly_get_the_sums_that_they_get_alone(nodes, additions):
+    dice, widths = np.random.default_rng(nodes), [25, 30, 1, 8, 64, 64, 64, 29, 64]
+    bins = np.array([dice.integers(width, size=5000) for width in widths], np.uint8)
+    owners = dice.integers(nodes, size=5000).astype(boosting._cell_type(nodes))
+    residuals, tables = dice.integers(-(2**21), 2**21, size=5000), boosting._joint_tables(widths, nodes)
+    for group, table in tables.items():
+        np.add.at(table.ravel(), boosting._cells(owners, bins, widths, group), 1 + 1j * residuals)
+    expected = np.zeros((nodes, len(widths), BINS, 2))
+    for feature, column in enumerate(bins):
+        np.add.at(expected, (owners, feature, column), np.column_stack([np.ones(5000), residuals]))
+    assert len(tables) == additions
+    np.testing.assert_array_equal(boosting._by_feature(boosting._margins(tables), widths), expected)
+
+
+def test_only_connections_within_the_machine_are_told_to_send_at_once(monkeypatch):
+    told = []
+
+    def connection(peer):
+        def setsockopt(*option):
+            told.append((peer, *option))
+
+        return SimpleNamespace(family=socket.AF_INET, getpeername=lambda: (peer, 1), setsockopt=setsockopt)
+
+    monkeypatch.setattr(boosting, "socket", SimpleNamespace(**vars(socket) | {"socket": SimpleNamespace}))
+    boosting._send_at_once([connection("192.0.2.1"), connection("127.0.0.1"), "no connection"])
+    assert told == [("127.0.0.1", socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)]

@@ -2,8 +2,10 @@
 
 import threading
 import uuid
+from functools import partial
 
 from orderlens import plans
+from orderlens.jobs import analysis
 from orderlens.jobs.analysis import analyze_export
 from orderlens.models import explain, training
 from orderlens.models.tuning import Search
@@ -27,6 +29,18 @@ def extra_jobs(spark, run):
     return counts[1] - counts[0]
 
 
+def require_overlap(monkeypatch, module, *names):
+    """Make each of a module's named functions fail unless all the others start before it goes on."""
+    all_started = threading.Barrier(len(names), timeout=120)
+
+    def after_the_wait(step, *arguments):
+        all_started.wait()
+        return step(*arguments)
+
+    for name in names:
+        monkeypatch.setattr(module, name, partial(after_the_wait, getattr(module, name)))
+
+
 def test_folds_are_fitted_side_by_side_however_many_blocks_they_fill(spark, messy_folder, monkeypatch):
     all_started, fit = threading.Barrier(5, timeout=120), training.TrainingSet.fit
 
@@ -81,3 +95,8 @@ def test_the_whole_analysis_draws_its_rows_once_per_tree(spark, messy_folder, tm
     export = write_export(open_shop(spark, messy_folder), tmp_path / "csv")
     analyze_export(spark, export, str(tmp_path / "output"), EXPORT_DATE, Search(1, (TREES, TREES)))
     assert generators.value == 1 + TREES
+
+
+def test_statistics_are_computed_while_the_features_are_split(spark, messy_folder, monkeypatch):
+    require_overlap(monkeypatch, analysis, "review_statistics", "split")
+    assert plans.training.train_and_log_model(spark, messy_folder, Search(1, (1, 1))).count() == 1
