@@ -183,8 +183,7 @@ def _put_in_service(spark: SparkSession, args: Arguments) -> None:
 def _retrain(spark: SparkSession, args: Arguments) -> None:
     """Tune and register a candidate, release it if it beats the version in service, and answer the requests."""
     registry, search = Registry(spark, args.registry), Search(args.trials, tuple(args.trees))
-    release.retrain(_shop(spark, args), registry, args.name, f"{args.output}/training", search)
-    release.serve(registry, args.name, args.requests, f"{args.output}/responses")
+    release.retrain_and_serve(_shop(spark, args), registry, args.name, args.requests, args.output, search)
     print(json.dumps(registry.decision(args.name).first().asDict(), default=str))
 
 

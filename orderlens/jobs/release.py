@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.jobs.analysis import train_and_log
@@ -9,6 +10,7 @@ from orderlens.jobs.scoring import read_requests
 from orderlens.models.evaluation import compare_versions
 from orderlens.models.registry import Registration, Registry
 from orderlens.models.tuning import Search
+from orderlens.runtime import materialize, meanwhile
 from orderlens.serving.responses import respond
 from orderlens.shop import Shop
 from orderlens.sources.stored import StoredTable
@@ -34,8 +36,26 @@ def retrain(shop: Shop, registry: Registry, name: str, output: str, search: Sear
 
 def serve(registry: Registry, name: str, requests_path: str, output: str) -> StoredTable:
     """Answer a log of requests with the version in service. Each JSON response names it as ``served_version``."""
+    return _answer(registry, name, read_requests(registry.spark, requests_path), output)
+
+
+def retrain_and_serve(
+    shop: Shop, registry: Registry, name: str, requests_path: str, output: str, search: Search = Search()
+) -> StoredTable:
+    """``retrain`` into ``training`` below the output, then ``serve`` into ``responses``.
+
+    Validating needs no model, so the requests that are logged at the start are validated beside the training. If they
+    cannot be read, the decision is still taken and recorded before that error is raised.
+    """
+    spark = registry.spark
+    with meanwhile(spark, lambda: materialize(read_requests(spark, requests_path))) as validating:
+        retrain(shop, registry, name, f"{output}/training", search)
+    return _answer(registry, name, validating.result(), f"{output}/responses")
+
+
+def _answer(registry: Registry, name: str, requests: DataFrame, output: str) -> StoredTable:
     version = registry.in_service(name).version
-    answers = respond(read_requests(registry.spark, requests_path), registry.load(name, version))
+    answers = respond(requests, registry.load(name, version))
     responses = StoredTable(registry.spark, output, "json")
     responses.replace(answers.withColumn("served_version", F.lit(version)))
     return responses

@@ -200,12 +200,12 @@ def _update(finished: Broadcast, draws: set[tuple], block: tuple) -> tuple:
     return number, bins, signs, scores, {draw: _drawn(block, draw) for draw in draws}
 
 
-def _drawn(block: tuple, draw: tuple) -> np.ndarray:
-    """One bit per row, set if a tree sees it. The block keeps these bits for all levels of the tree."""
+def _drawn(block: tuple, draw: tuple) -> bytes:
+    """One bit per row, set if a tree sees it. The block keeps them for all its levels, as bytes unpickle quickly."""
     (number, _, signs, _, kept), (*seed, share) = block, draw
     if draw in kept:
         return kept[draw]
-    return np.packbits(np.random.default_rng([*seed, number]).random(len(signs), np.float32) < share)
+    return np.packbits(np.random.default_rng([*seed, number]).random(len(signs), np.float32) < share).tobytes()
 
 
 def _with_trees(scores: np.ndarray, trees: list[tuple], bins: np.ndarray) -> np.ndarray:
@@ -235,7 +235,7 @@ def _histograms(widths: list[int], levels: dict[int, tuple], blocks: Iterator[tu
     for block in blocks:
         (_, bins, signs, scores, _), at_root = block, None
         for key, (finished, draw, branches, slots) in levels.items():
-            drawn = np.unpackbits(_drawn(block, draw), count=len(signs))
+            drawn = np.unpackbits(np.frombuffer(_drawn(block, draw), np.uint8), count=len(signs))
             if branches is None:
                 cells = at_root = at_root or [_cells(slots[0], bins, widths, group) for group in tables[key]]
                 weights = _weights(signs, _with_trees(scores[key], finished, bins), drawn)
@@ -256,10 +256,8 @@ def _settle_worker() -> None:
     Loaded libraries are exempted from the full garbage collection. And TCP is told to hand the last bytes of the sums
     to the executor at once, which it otherwise holds back for some 40 ms in the hope of more.
     """
-    held = gc.get_objects()
-    if len(held) > _MANY_OBJECTS or not gc.get_freeze_count():
-        _send_at_once(held)
-        del held
+    _send_at_once(gc.get_objects())
+    if len(gc.get_objects()) > _MANY_OBJECTS:
         gc.collect()
         gc.freeze()
 

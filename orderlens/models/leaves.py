@@ -16,7 +16,7 @@ from orderlens.models.ensemble import LEAF, Ensemble, Tree
 _CELLS_PER_GRID = 256
 
 # Rows are taken in slices that need about this many lookups, so that intermediate arrays stay in the CPU cache.
-_LOOKUPS_PER_SLICE = 1 << 15
+_LOOKUPS_PER_SLICE = 1 << 16
 
 
 class _Side(NamedTuple):
@@ -111,7 +111,9 @@ class Scorer:
         self._last_grids = np.searchsorted(numbers, self.tree_numbers, "right") - 1
 
     def margins(self, columns: list[np.ndarray]) -> np.ndarray:
-        return np.concatenate([self._table.take(cells).sum(axis=1) for cells in self._locator.cells(columns)])
+        # No cell is out of range, and wrapping is quicker than checking for that.
+        reached = (self._table.take(cells, mode="wrap") for cells in self._locator.cells(columns))
+        return np.concatenate([values.sum(axis=1) for values in reached])
 
     def staged_margins(self, columns: list[np.ndarray]) -> np.ndarray:
         """Each row's margin after each of ``tree_numbers``."""

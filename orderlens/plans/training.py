@@ -86,9 +86,9 @@ def retrain_and_release(spark: SparkSession, data_dir: str, search: Search = Sea
     registry = Registry(spark, f"{folder}/registry")
     incumbent = registry.register(models_path(spark, data_dir), name, version=served_version(spark))
     registry.put_in_service(name, incumbent.version)
-    release.retrain(open_shop(spark, data_dir), registry, name, f"{folder}/training", search)
 
-    responses = release.serve(registry, name, requests_path(spark, data_dir), f"{folder}/responses").read()
+    shop, requests = open_shop(spark, data_dir), requests_path(spark, data_dir)
+    responses = release.retrain_and_serve(shop, registry, name, requests, folder, search).read()
     decision = registry.decision(name).first()
     return responses.withColumns({auc: F.lit(decision[auc]) for auc in ("incumbent_auc", "candidate_auc")})
 

@@ -10,7 +10,7 @@ from orderlens.jobs.analysis import analyze_export
 from orderlens.models import explain, training
 from orderlens.models.tuning import Search
 from orderlens.plans.inputs import open_shop
-from tests.support import EXPORT_DATE, write_export
+from tests.support import EXPORT_DATE, assert_same_rows, write_export
 
 TREES, DEPTH = 4, 2
 
@@ -100,3 +100,10 @@ def test_the_whole_analysis_draws_its_rows_once_per_tree(spark, messy_folder, tm
 def test_statistics_are_computed_while_the_features_are_split(spark, messy_folder, monkeypatch):
     require_overlap(monkeypatch, analysis, "review_statistics", "split")
     assert plans.training.train_and_log_model(spark, messy_folder, Search(1, (1, 1))).count() == 1
+
+
+def test_a_release_validates_its_requests_while_it_trains(spark, messy_folder, monkeypatch):
+    require_overlap(monkeypatch, plans.training.release, "read_requests", "train_and_log")
+    released = plans.training.retrain_and_release(spark, messy_folder, Search(1, (1, 1)))
+    served = plans.serving.score_with_retention(spark, messy_folder)
+    assert_same_rows(*(responses.select("request_id", "status", "error").collect() for responses in (released, served)))
