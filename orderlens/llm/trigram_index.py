@@ -23,7 +23,9 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
     queries gives them the same answers, and is a small fraction of the size.
     """
     wanted = "..." if trigrams is None else _any_of(sorted(trigrams)) or "(?!)"
-    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"(?s)(?=({wanted}))"), 1))
+    # Without a collation, Spark lower-cases by the JVM's locale, and a Turkish one turns I into a dotless letter.
+    lowered = F.collate(F.lower(F.collate("text", "UNICODE")), "UTF8_BINARY")
+    found = F.array_distinct(F.regexp_extract_all(lowered, F.lit(f"(?s)(?=({wanted}))"), 1))
     named = docs.where(F.col("doc_id").isNotNull())
     postings = named.select(F.col("doc_id").cast("bigint"), F.explode_outer(found).alias("trigram"))
     blocks = postings.dropna().groupBy("trigram", F.shiftright("doc_id", 6).alias("block"))

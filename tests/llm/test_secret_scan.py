@@ -172,3 +172,25 @@ def test_redaction_keeps_the_end_of_a_text_that_is_not_valid_utf8(spark):
     damaged = b"\xf0 cut \xf0 off passwd=madeUp.madeUp and the end"
     docs = spark.range(1).selectExpr("id AS doc_id", f"CAST(X'{damaged.hex()}' AS STRING) AS text")
     assert secret_scan.redact(docs).first().text == "� cut � off passwd=[SECRET] and the end"
+
+
+@pytest.fixture
+def turkish_locale(spark):
+    """Puts the JVM in a locale in which the small form of I has no dot."""
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    yield
+    locales.setDefault(before)
+
+
+def test_secrets_with_a_capital_i_are_reported_and_redacted_in_a_turkish_locale(spark, turkish_locale, tmp_path):
+    # Both keys are made up for the test. Spark consults the locale only for texts that are not all ASCII.
+    docs = documents(spark, [(1, f"é {SAMPLES['access']}"), (2, "é API_KEY=" + "x" * 12)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = {(1, 0, 1, 0): "access:2:22", (2, 1, 0, 0): "assign:2:22"}
+    assert bag(queries.document_secrets(spark, str(tmp_path)).collect()) == bag(
+        (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for counts, listed in spans.items()
+    )
+    redacted = secret_scan.redact(docs).select("doc_id", "text")
+    assert dict(redacted.collect()) == {1: "é [SECRET]", 2: "é API_KEY=[SECRET]"}
