@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -19,6 +19,9 @@ from orderlens.sources.review_files import parse_review_files
 from orderlens.sources.stored import KeyedTable, StoredTable
 
 _TYPE_NAMES = {"integer": "integer", "long": "integer", "decimal": "decimal", "timestamp_ntz": "timestamp"}
+_STORED_COLUMNS = """
+    source_table STRING, column_name STRING, origin STRING, stored_type STRING,
+    row_count BIGINT, null_count BIGINT, distinct_count BIGINT, max_value STRING"""
 
 
 def ingest_export(spark: SparkSession, csv_folder: str, output: str, as_of: date | None = None) -> Shop:
@@ -41,18 +44,27 @@ def stored_columns(spark: SparkSession, output: str) -> DataFrame:
     folder = StoredTable(spark, output).writes()[-1].path
     tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in EXPORT_SCHEMAS}
 
-    def described(table: str, field: StructField) -> Column:
-        kind, origin = _TYPE_NAMES.get(field.dataType.typeName(), "text"), field.metadata["origin"]
-        facts = {"source_table": table, "column_name": field.name, "origin": origin, "stored_type": kind}
-        largest = F.max(F.lit(None) if kind == "text" else named(field.name)).cast("string").alias("max_value")
-        return F.struct(*(F.lit(value).alias(name) for name, value in facts.items()), largest)
+    # The largest values are noted during the scan that counts the values.
+    largest = {name: Observation() for name in tables}
+    watched = {name: rows.observe(largest[name], *map(_largest_value, rows.schema)) for name, rows in tables.items()}
 
-    columns = stack(
-        rows.agg(F.array(*(described(name, field) for field in rows.schema)).alias("all")).select(F.inline("all"))
-        for name, rows in tables.items()
-    )
-    counted = columns.join(column_counts(spark, tables), ["source_table", "column_name"])
-    return counted.select(*columns.columns[:-1], "row_count", "null_count", "distinct_count", "max_value")
+    def described(counts: Row) -> tuple:
+        table, field = counts.source_table, tables[counts.source_table].schema[counts.column_name]
+        facts = (table, field.name, field.metadata["origin"], _type_name(field))
+        # Spark may drop an empty table from the plan, and its observation with it.
+        max_value = largest[table].get[field.name] if counts.row_count else None
+        return (*facts, counts.row_count, counts.null_count, counts.distinct_count, max_value)
+
+    return small_frame(spark, map(described, column_counts(spark, watched).collect()), _STORED_COLUMNS)
+
+
+def _type_name(field: StructField) -> str:
+    return _TYPE_NAMES.get(field.dataType.typeName(), "text")
+
+
+def _largest_value(field: StructField) -> Column:
+    """Aggregate: the largest number or time of a column, as text."""
+    return F.max(F.lit(None) if _type_name(field) == "text" else named(field.name)).cast("string").alias(field.name)
 
 
 def column_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

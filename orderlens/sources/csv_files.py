@@ -11,13 +11,13 @@ split's border are shuffled.
 """
 
 import csv
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import csv_value
@@ -36,14 +36,22 @@ _BLANK = ("", "\r")
 
 _PIECES = "file STRING, split BIGINT, if_open BOOLEAN, kind STRING, size BIGINT, text STRING"
 
+# Takes text columns by their names in the header, and gives any number of aggregates over them.
+Summarize = Callable[[Mapping[str, Column]], list[Column]]
+
 
 class CsvFiles:
-    """A UTF-8 CSV file, or a folder of them. ``headers`` maps each distinct header to the first file that has it."""
+    """A UTF-8 CSV file, or a folder of them. ``headers`` maps each distinct header to the first file that has it.
+
+    If the quick scan finds a record per line, ``summary`` has the values of ``summarize`` from that same scan, and
+    otherwise it is empty. The aggregates must ignore nulls, which stand in for headers, empty and malformed lines.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | list[str]):
+    def __init__(self, spark: SparkSession, path: str | list[str], summarize: Summarize = lambda _: []):
         limit = int(spark.conf.get(MAX_RECORD_BYTES_SETTING, str(_MAX_RECORD_BYTES)))
         lines, kind, text = _lines(spark, path), F.col("kind"), F.col("text")
-        if found := _header_of_whole_lines(lines, limit):
+        found, self.summary = _header_of_whole_lines(lines, limit, summarize)
+        if found:
             self._records = lines.where(~text.isin(*_BLANK, *found))
         else:
             self._pieces = pieces = materialize(lines.mapInArrow(lambda batches: _cut(batches, limit), _PIECES))
@@ -85,11 +93,19 @@ def read_csv_as_text(spark: SparkSession, path: str | list[str], required: Seque
     return found.fields()
 
 
-def _checked_fields(count: int) -> Column:
-    text = F.col("text")
-    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _split_fields(text: Column) -> Column:
+    """A record's fields, still quoted; null if a quote is left open or text follows a closing one."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
-    fields = F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted)
+    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted)
+
+
+def _checked_fields(count: int) -> Column:
+    text = _without_line_end(F.col("text"))
+    fields = _split_fields(text)
     complaint = F.format_string(f"MALFORMED record in %s, where {count} fields are expected: %.200s", "file", "text")
     return F.coalesce(F.get(F.filter(F.array(fields), lambda own: F.size(own) == count), 0), F.raise_error(complaint))
 
@@ -106,18 +122,36 @@ def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def _header_of_whole_lines(lines: DataFrame, limit: int) -> dict[str, str]:
-    """The header with its first file, if all files begin with it, none repeats it and no line leaves a quote open."""
+def _header_of_whole_lines(lines: DataFrame, limit: int, summarize: Summarize) -> tuple[dict[str, str], list]:
+    """The header with its first file, and the summary of the records.
+
+    Both are empty unless all files begin with that header, none repeats it and no line leaves a quote open.
+    """
     text, place = F.col("text"), F.col("place")
     (header,) = lines.select(F.when(F.octet_length(text) < limit, text)).first() or [None]
     if header in (None, *_BLANK):
-        return {}
+        return {}, []
+    lines, seen = _observe_fields(lines, header, summarize)
     repeats, leads = F.count_if(text == header), F.min(F.when(text == header, place)) == F.min(place)
     regular = ~F.bool_or("opens") & F.when(F.col("split") == 0, (repeats == 1) & leads).otherwise(repeats == 0)
     numbered = lines.withColumn("place", F.monotonically_increasing_id())
     splits = numbered.groupBy("file", "split").agg(regular.alias("regular"))
     all_regular, first_file = splits.agg(F.bool_and("regular"), F.min("file")).first()
-    return {header: first_file} if all_regular else {}
+    if not all_regular:
+        return {}, []
+    return {header: first_file}, seen.get["summary"] if seen else []
+
+
+def _observe_fields(lines: DataFrame, header: str, summarize: Summarize) -> tuple[DataFrame, Observation | None]:
+    """Have the next scan of the lines summarize them too, taking each for a whole record."""
+    names, text = next(csv.reader([header])), F.col("text")
+    aggregates = summarize({name: F.col(f"field_{i}") for i, name in enumerate(names)})
+    if not aggregates:
+        return lines, None
+    lines = lines.withColumn("fields", F.when(~text.isin(*_BLANK, header), _split_fields(_without_line_end(text))))
+    lines = lines.withColumns({f"field_{i}": csv_value(F.get("fields", i)) for i in range(len(names))})
+    seen = Observation()
+    return lines.observe(seen, F.array(*aggregates).alias("summary")), seen
 
 
 class _Reading:

@@ -49,11 +49,15 @@ def _locate(spark: SparkSession, folder: str) -> tuple[dict[str, list[str]], lis
 def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """``read_export`` for all six tables. One error names all missing files and all absent required columns."""
     paths, missing = _locate(spark, folder)
-    opened = dict(zip(paths, in_parallel(spark, lambda table: CsvFiles(spark, paths[table]), paths), strict=True))
+
+    def open_files(table: str) -> CsvFiles:
+        return CsvFiles(spark, paths[table], lambda columns: _judge_extras(table, columns))
+
+    opened = dict(zip(paths, in_parallel(spark, open_files, paths), strict=True))
     lacking = [complaint for table, found in opened.items() for complaint in found.lacking(REQUIRED_COLUMNS[table])]
     if missing or lacking:
         raise (FileNotFoundError if missing else ValueError)(" ".join(missing + lacking))
-    typed = in_parallel(spark, lambda table: _with_types(opened[table].fields(), table), opened)
+    typed = in_parallel(spark, lambda table: _with_types(opened[table].fields(), table, opened[table].summary), opened)
     return dict(zip(opened, typed, strict=True))
 
 
@@ -66,8 +70,11 @@ def read_export(spark: SparkSession, path: str | list[str], table: str) -> DataF
     return _with_types(read_csv_as_text(spark, path, REQUIRED_COLUMNS[table]), table)
 
 
-def _with_types(fields: DataFrame, table: str) -> DataFrame:
-    """Each column's metadata holds its ``origin``: ``expected``, ``absent`` or ``extra``."""
+def _with_types(fields: DataFrame, table: str, judged: Sequence[Row] = ()) -> DataFrame:
+    """Each column's metadata holds its ``origin``: ``expected``, ``absent`` or ``extra``.
+
+    Extra columns cost a scan of their own unless they have been ``judged`` already.
+    """
     schema = StructType.fromDDL(EXPORT_SCHEMAS[table])
     known = [
         _typed(table, field).alias(field.name, metadata={"origin": "expected"})
@@ -75,10 +82,11 @@ def _with_types(fields: DataFrame, table: str) -> DataFrame:
         else F.lit(None).cast(field.dataType).alias(field.name, metadata={"origin": "absent"})
         for field in schema
     ]
-    names = [name for name in fields.columns if name not in schema.names]
+    if not judged and (aggregates := _judge_extras(table, {name: named(name) for name in fields.columns})):
+        (judged,) = fields.agg(F.array(*aggregates).alias("columns")).first()
     extras = [
         named(found.column_name).cast(_spark_type(found)).alias(found.column_name, metadata={"origin": "extra"})
-        for found in (_judge_columns(fields, names).collect() if names else ())
+        for found in judged
     ]
     return fields.select(*known, *extras)
 
@@ -112,25 +120,30 @@ def detect_types(spark: SparkSession, paths: Mapping[str, str | list[str]]) -> D
 
     def detect(table: str) -> DataFrame:
         fields = read_csv_as_text(spark, paths[table])
-        judged = _judge_columns(fields, fields.columns)
+        columns = _judge_columns({name: named(name) for name in fields.columns})
+        judged = fields.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
         return judged.select(F.lit(table).alias("source_table"), "column_name", "column_position", "detected_type")
 
     return stack(in_parallel(spark, detect, paths))
 
 
-def _judge_columns(fields: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per named column, with its type and the most characters before and after a decimal point."""
-    columns = [
+def _judge_extras(table: str, columns: Mapping[str, Column]) -> list[Column]:
+    known = StructType.fromDDL(EXPORT_SCHEMAS[table]).names
+    return _judge_columns({name: text for name, text in columns.items() if name not in known})
+
+
+def _judge_columns(columns: Mapping[str, Column]) -> list[Column]:
+    """One aggregate per named column, with its type and the most characters before and after a decimal point."""
+    return [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("column_position"),
-            _narrowest_type(named(name)).alias("detected_type"),
-            F.max(F.length(F.substring_index(named(name), ".", 1))).alias("whole_digits"),
-            F.max(F.length(F.split_part(named(name), F.lit("."), F.lit(2)))).alias("places"),
+            _narrowest_type(text).alias("detected_type"),
+            F.max(F.length(F.substring_index(text, ".", 1))).alias("whole_digits"),
+            F.max(F.length(F.split_part(text, F.lit("."), F.lit(2)))).alias("places"),
         )
-        for position, name in enumerate(names, 1)
+        for position, (name, text) in enumerate(columns.items(), 1)
     ]
-    return fields.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def _narrowest_type(text: Column) -> Column:

@@ -2,13 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schemas import EXPORT_SCHEMAS, SCHEMAS
 from orderlens.shop import Shop
@@ -63,6 +64,25 @@ def write_export(shop: Shop, folder: Path) -> str:
     return str(folder)
 
 
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark reads from files for this work."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return rows_read_in_group(spark, group)
+
+
+def rows_read_in_group(spark: SparkSession, group: str) -> int:
+    """How many rows the finished jobs of a job group have read from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-8) -> None:
     """The same rows as often, in any order; floats may differ by a relative tolerance."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
