@@ -18,6 +18,9 @@ _BUCKET_BYTES = 16 << 20
 _MOST_BUCKET_BITS = 18
 _FOLD_AFTER = 8
 
+# A batch of this size per bucket has hundreds of rows for each, so looking for buckets to skip would waste a scan.
+_DENSE_BATCH_BYTES = 64 << 10
+
 
 class Buckets:
     """Rows stored in a folder per range of key hashes, in as many folders as keeps each of them small."""
@@ -140,9 +143,11 @@ def _bucket(key: str, bits: int) -> Column:
 
 
 def _near(parts: Sequence[Buckets], batch: DataFrame) -> DataFrame:
-    """Read only the buckets that the batch touches. Their numbers are collected, and are bounded by the layout."""
+    """Read only the buckets that a small batch touches. Their numbers are collected, and are bounded by the layout."""
     spark, key, bits = parts[0].spark, parts[0].key, max(part.bits for part in parts)
-    touched = [row[0] for row in batch.select(_bucket(key, bits)).distinct().collect()] if bits else [0]
+    touched = range(2**bits)
+    if bits and input_bytes(batch) < _DENSE_BATCH_BYTES * len(touched):
+        touched = [row[0] for row in batch.select(_bucket(key, bits)).distinct().collect()]
     folders = {part.folders.get(number >> (bits - part.bits)) for part in parts for number in touched} - {None}
     return candidates(_read(spark, sorted(folders), parts[0].schema), batch, key)
 

@@ -4,7 +4,8 @@ import os
 import random
 import uuid
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,10 +19,11 @@ from orderlens.plans.inputs import models_path, open_shop
 from orderlens.runtime import ensure_checkpoint_folder, input_bytes, materialize, session_settings, small_frame
 from orderlens.shop import Shop
 from orderlens.sources.stored import StoredTable, read_table
-from orderlens.streaming import orders, requests, reviews
+from orderlens.streaming import orders, requests, reviews, state
 from orderlens.streaming.feeds import StreamRun
-from orderlens.streaming.state import BatchLog, History
-from tests.support import EXPORT_DATE, assert_matches_sql
+from orderlens.streaming.state import BatchLog, Buckets, History
+from tests import made_up
+from tests.support import EXPORT_DATE, assert_matches_sql, assert_same_rows, rows_read_by
 
 # The last delivery keeps an old file time, like a late copy.
 LONG_AGO = 1_500_000_000
@@ -134,6 +136,33 @@ def test_features_take_in_late_lines(spark, replay, as_if_large):
     replay.check(read_table(spark, replay.run.output), "FROM $order_features")
 
 
+def test_only_touched_orders_are_rewritten_even_if_all_buckets_are_read(spark, replay, as_if_large, monkeypatch):
+    monkeypatch.setattr(state, "_DENSE_BATCH_BYTES", 0)
+    times = [datetime(2018, 1, day) for day in (1, 1, 2, 12, 10)]
+    at_rest = {
+        "shop_orders": [(order, "c", "delivered", *times) for order in ("early", "late", None)],
+        "order_reviews": [("r", order, 1, None, None, None, None) for order in ("early", "late", None)],
+        "products": [(product, "jogos", 1, 30, 2, 100, 1, 1, 1) for product in ("p", None)],
+        "category_translation": [],
+    }
+    shop = Shop(lambda name: made_up.table(spark, name, at_rest[name]), EXPORT_DATE)
+    inbox, amount = replay.inbox("order_items"), Decimal("2.50")
+
+    def written_for(*lines):
+        rows = [(order, 1, product, "s", None, price, price) for order, product, price in lines]
+        made_up.table(spark, "order_items", rows).coalesce(1).write.parquet(inbox, "append")
+        with session_settings(spark, {"spark.orderlens.stream.bucketBytes": "100"}):
+            orders.start_features(spark, inbox, shop, replay.run).awaitTermination()
+        latest = spark.read.parquet(StoredTable(spark, replay.run.output).writes()[-1].path)
+        return latest.select("order_id", "items_count", "total_order_value").collect()
+
+    assert written_for(("early", "p", amount), *[("late", "p", None)] * 2, (None, "p", amount)) == [("early", 1, 2.5)]
+    assert written_for() == []
+    assert written_for(("late", "p", amount), ("early", None, amount)) == [("late", 3, 2.5)]
+    stored = read_table(spark, replay.run.output).select("order_id", "items_count")
+    assert_same_rows(stored.collect(), [("early", 1), ("late", 3)])
+
+
 def test_statistics_are_published_after_each_batch(spark, replay):
     shop = open_shop(spark, replay.folder)
     replay(lambda inbox: reviews.start_statistics(spark, inbox, shop, replay.run), "order_reviews")
@@ -178,6 +207,15 @@ def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, tmp_path):
     assert input_bytes(found) < input_bytes(history.read()) / 10
 
 
+def test_a_batch_with_many_rows_per_bucket_is_not_scanned_for_buckets_to_skip(spark):
+    rows = materialize(spark.range(50_000).selectExpr("md5(string(nullif(id, 0))) AS key"))
+    with session_settings(spark, {"spark.orderlens.stream.bucketBytes": "500000"}):
+        buckets = Buckets.store(rows, "key")
+    assert len(buckets.folders) > 1
+    assert rows_read_by(spark, lambda: buckets.near(rows)) == 0
+    assert buckets.near(rows).count() == 50_000
+
+
 def test_the_folders_to_read_stay_few_over_many_batches(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     for number in range(30):
