Work out CSV layouts with fewer passes in ingest_csv_sources

Symptom: ingest_csv_sources passed three times over an export with line breaks in its fields before parsing it, and shuffled twice per table to check the layout.
Evidence: On 0.10 GB the reviews cost 398,233 rows for a quick scan that could only fail, and 218,217 more to fetch their header from the scratch copy.
Fix: An open quote in the first 1,000 lines goes straight to the multi-line reader, which notes headers while it writes. The quick scan still covers every line of all other files, and now needs one shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1148 -> 1060 s, shuffle 1.75 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 8.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5606 -> 4182 s, shuffle 9.85 -> 9.60 GB, spill 2.09 -> 0.00 GB, read 51.62 -> 48.37 GB, longest task 64 -> 18 s, peak JVM execution memory of a task 705 -> 884 MB; with hot keys, at 1 GB of input CPU 1221 -> 1045 s, shuffle 1.74 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 7.99 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,6 +29,9 @@ from orderlens.runtime import materialize
 MAX_RECORD_BYTES_SETTING = "spark.orderlens.csv.maxRecordBytes"
 _MAX_RECORD_BYTES = 16 << 20
 
+# An open quote in this many first lines spares the quick scan, which could only confirm it.
+_FIRST_LINES = 1000
+
 _QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED}"|(?!")[^,]*+)'
 _LEAVES_OPEN = rf"\A(?:{_FIELD}[^,]*+,)*+{_QUOTED}\z"
@@ -54,10 +57,8 @@ class CsvFiles:
         if found:
             self._records = lines.where(~text.isin(*_BLANK, *found))
         else:
-            self._pieces = pieces = materialize(lines.mapInArrow(lambda batches: _cut(batches, limit), _PIECES))
-            described = pieces.where("kind = 'header' OR (kind = 'end' AND (split > 0 OR size > 0)) OR kind = 'long'")
-            found = dict(described.groupBy(F.when(kind == "header", text)).agg(F.min("file")).collect())
-            self._records = _settled(pieces, limit) if found.pop(None, None) else pieces.where(kind == "record")
+            self._pieces, found, in_doubt = _store_pieces(lines, limit)
+            self._records = _settled(self._pieces, limit) if in_doubt else self._pieces.where(kind == "record")
         if not found:
             raise ValueError(f"{path} holds no CSV header.")
         self._names = {header: next(csv.reader([header])) for header in sorted(found, key=found.get)}
@@ -128,15 +129,18 @@ def _header_of_whole_lines(lines: DataFrame, limit: int, summarize: Summarize) -
     Both are empty unless all files begin with that header, none repeats it and no line leaves a quote open.
     """
     text, place = F.col("text"), F.col("place")
-    (header,) = lines.select(F.when(F.octet_length(text) < limit, text)).first() or [None]
-    if header in (None, *_BLANK):
+    first_text = F.when((F.monotonically_increasing_id() == 0) & (F.octet_length(text) < limit), text)
+    first_lines = lines.select(first_text.alias("text"), "opens").take(_FIRST_LINES)
+    header = first_lines[0].text if first_lines else None
+    if header in (None, *_BLANK) or any(line.opens for line in first_lines):
         return {}, []
     lines, seen = _observe_fields(lines, header, summarize)
     repeats, leads = F.count_if(text == header), F.min(F.when(text == header, place)) == F.min(place)
     regular = ~F.bool_or("opens") & F.when(F.col("split") == 0, (repeats == 1) & leads).otherwise(repeats == 0)
     numbered = lines.withColumn("place", F.monotonically_increasing_id())
     splits = numbered.groupBy("file", "split").agg(regular.alias("regular"))
-    all_regular, first_file = splits.agg(F.bool_and("regular"), F.min("file")).first()
+    # An irregular split sorts first, which needs one shuffle less than another aggregate.
+    all_regular, first_file = splits.select("regular", "file").orderBy("regular", "file").first()
     if not all_regular:
         return {}, []
     return {header: first_file}, seen.get["summary"] if seen else []
@@ -154,6 +158,24 @@ def _observe_fields(lines: DataFrame, header: str, summarize: Summarize) -> tupl
     return lines.observe(seen, F.array(*aggregates).alias("summary")), seen
 
 
+def _store_pieces(lines: DataFrame, limit: int) -> tuple[DataFrame, dict[str, str], bool]:
+    """The stored pieces, each header with its first file, and whether any pieces have yet to be settled.
+
+    The last two are noted during the write. Only differing headers are looked up in the pieces afterwards.
+    """
+    is_header, seen = F.col("kind") == "header", Observation()
+    header = F.when(is_header, F.struct("text", "file"))
+    in_doubt = F.expr("count_if((kind = 'end' AND (split > 0 OR size > 0)) OR kind = 'long') > 0 AS in_doubt")
+    pieces = lines.mapInArrow(lambda batches: _cut(batches, limit), _PIECES)
+    pieces = materialize(pieces.observe(seen, F.min(header).alias("lowest"), F.max(header).alias("highest"), in_doubt))
+
+    noted = seen.get
+    headers = [noted["lowest"]] if noted["lowest"] else []
+    if headers and noted["lowest"].text != noted["highest"].text:
+        headers = pieces.where(is_header).groupBy("text").agg(F.min("file")).collect()
+    return pieces, dict(headers), noted["in_doubt"]
+
+
 class _Reading:
     """A split's lines as pieces, supposing that it begins inside a quoted field, or that it does not.
 

@@ -72,11 +72,6 @@ def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
         work()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return rows_read_in_group(spark, group)
-
-
-def rows_read_in_group(spark: SparkSession, group: str) -> int:
-    """How many rows the finished jobs of a job group have read from files."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
