Count values by column number and type in ingest_csv_sources

Symptom: About half the CPU of ingest_csv_sources went into counting each column's distinct values.
Evidence: On 0.10 GB every integer and time was spelled out as text, then hashed and shuffled with its table and column name: 6,082,181 rows, 178 MB.
Fix: column_counts groups by a column number and leaves integers and times as they are. The names are added to the finished counts. The report of ingest_changed_exports uses the same counts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1148 -> 1060 s, shuffle 1.75 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 8.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5606 -> 4182 s, shuffle 9.85 -> 9.60 GB, spill 2.09 -> 0.00 GB, read 51.62 -> 48.37 GB, longest task 64 -> 18 s, peak JVM execution memory of a task 705 -> 884 MB; with hot keys, at 1 GB of input CPU 1221 -> 1045 s, shuffle 1.74 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 7.99 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -23,6 +23,10 @@ _STORED_COLUMNS = """
     source_table STRING, column_name STRING, origin STRING, stored_type STRING,
     row_count BIGINT, null_count BIGINT, distinct_count BIGINT, max_value STRING"""
 
+# Integers and times are counted as they are, because spelling them out is slow, and all other values as text.
+# A value goes into the column of its type. The other two hold a filler, so that a null always means a null value.
+_VALUE_COLUMNS = {"text": ("string", ""), "integer": ("bigint", 0), "timestamp": ("timestamp_ntz", "1970-01-01")}
+
 
 def ingest_export(spark: SparkSession, csv_folder: str, output: str, as_of: date | None = None) -> Shop:
     """Store the six tables of a CSV export below ``output``, replacing those of an earlier run all at once.
@@ -69,27 +73,39 @@ def _largest_value(field: StructField) -> Column:
 
 def column_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and characters of text, to reconcile with the sender."""
+    columns, number = [(name, field) for name, rows in tables.items() for field in rows.schema], F.col("column_number")
 
     def values(name: str, rows: DataFrame) -> DataFrame:
-        cells = (part for each in rows.columns for part in (F.lit(each), named(each).cast("string")))
-        stacked = F.stack(F.lit(len(rows.columns)), *cells).alias("column_name", "value")
-        return rows.select(F.lit(name).alias("source_table"), stacked)
+        cells = (part for i, (table, field) in enumerate(columns) if table == name for part in _cell(i, field))
+        return rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("column_number", *_VALUE_COLUMNS))
 
     # One row per column carries its kind, and keeps the columns of an empty table in the report.
-    kinds = small_frame(
-        spark,
-        ((name, column, kind == "string") for name, rows in tables.items() for column, kind in rows.dtypes),
-        "source_table STRING, column_name STRING, is_text BOOLEAN",
-    )
+    is_text = (field.dataType.simpleString() == "string" for _, field in columns)
+    kinds = small_frame(spark, enumerate(is_text), "column_number INT, is_text BOOLEAN")
     counted = count_copies(stack(values(name, rows) for name, rows in tables.items()))
-    return stack([counted, kinds]).groupBy("source_table", "column_name").agg(
+    is_null = F.isnull("text") | F.isnull("integer") | F.isnull("timestamp")
+    measured = stack([counted, kinds]).groupBy(number).agg(
         total("copies").alias("row_count"),
-        total("copies", where=F.col("value").isNull()).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.when(F.bool_or("is_text"), total(F.length("value") * F.col("copies"))).alias("text_length"),
+        total("copies", where=is_null).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.when(F.bool_or("is_text"), total(F.length("text") * F.col("copies"))).alias("text_length"),
+    )
+    return measured.select(
+        F.lit([name for name, _ in columns])[number].alias("source_table"),
+        F.lit([field.name for _, field in columns])[number].alias("column_name"),
+        *measured.columns[1:],
     )
 
 
+def _cell(number: int, field: StructField) -> list[Column]:
+    """A column's number, which is much shorter than its names, and then the ``_VALUE_COLUMNS``."""
+    own = _type_name(field) if _type_name(field) in _VALUE_COLUMNS else "text"
+    return [F.lit(number)] + [
+        (named(field.name) if name == own else F.lit(filler)).cast(kind)
+        for name, (kind, filler) in _VALUE_COLUMNS.items()
+    ]
+
+
 class ReviewStore:
     """The good records of delivered review files in ``reviews``, and the bad ones in ``quarantine``.
 
