@@ -163,12 +163,14 @@ class KeyedTable(_NumberedWrites):
         """Each key's rows from the last of these writes that has the key, removal records included."""
         if len(writes) == 1:
             return self.read_writes(*writes)
-        rows = self._numbered(writes)
+        # Nothing supersedes the last write, so its rows stay out of the join.
+        rows, is_last = self._numbered(writes), F.col("_write") == writes[-1].number
+        earlier, last = rows.where(~is_last), rows.where(is_last)
         newest = self._numbered(writes[1:]).groupBy(self.key).agg(F.max("_write").alias("_newest"))
-        touched, untouched = sift(rows, newest, self.key)
+        touched, untouched = sift(earlier, newest, self.key)
         standing = F.col("_write") >= F.coalesce("_newest", F.lit(0))
-        resolved = lookup_join(touched, newest, self.key, "left", keys_like=rows).where(standing).drop("_newest")
-        return untouched.unionByName(resolved).drop("_write")
+        resolved = lookup_join(touched, newest, self.key, "left", keys_like=earlier).where(standing).drop("_newest")
+        return stack([untouched, resolved, last]).drop("_write")
 
     def _numbered(self, writes: list[Write]) -> DataFrame:
         return stack(self.read_writes(write).withColumn("_write", F.lit(write.number)) for write in writes)

@@ -15,7 +15,7 @@ from orderlens.runtime import small_frame
 from orderlens.sources.order_updates import validate_updates
 from orderlens.sources.stored import KeyedTable, StoredTable
 from tests import brute_force, made_up
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, duckdb_over
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, duckdb_over, rows_read_by
 
 
 def pairs(spark, *rows):
@@ -53,6 +53,16 @@ def test_merges_replace_whole_keys(spark, tmp_path, compact_after, as_if_large):
     assert len(table.superseded()) == (3 if compact_after == 2 else 0)
 
 
+def test_the_last_merge_is_read_only_for_its_keys_and_its_rows(spark, tmp_path, as_if_large):
+    table, kept = KeyedTable(spark, str(tmp_path), "key"), [("kept", 1), (None, 1)] * 2
+    changes = [(str(i), 2) for i in range(500)] * 2
+    table.replace(pairs(spark, ("7", 1), *kept))
+    table.merge(pairs(spark, (None, 2), *changes))
+    assert rows_read_by(spark, lambda: assert_same_rows(table.read().collect(), kept + changes)) // len(changes) == 2
+    table.merge(pairs(spark))
+    assert_same_rows(table.read().collect(), kept + changes)
+
+
 def test_small_merges_are_folded_and_never_rewrite_a_large_table(spark, tmp_path, as_if_large):
     table, expected = KeyedTable(spark, str(tmp_path), "key", compact_after=2), {str(i): i for i in range(30_000)}
     table.replace(pairs(spark, *expected.items()))
